@@ -9,10 +9,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.frames import small_table
+from tickloom.plans.definitions import definitions
+
+Rows = DataFrame | pa.Table | pd.DataFrame
 
 BAR_SCHEMA = (
     "stock_id string, date date, open double, high double, low double, close double, vol double, shares double,"
@@ -42,21 +46,33 @@ def column(rows: DataFrame, name: str, order: str | Sequence[str] = "date") -> l
     return [row[0] for row in rows.orderBy(order).selectExpr(name).collect()]
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in a private in-memory DuckDB over the tables of a data folder."""
+def run_sql(statement: str, data_dir: str | None = None, **tables: pd.DataFrame) -> pa.Table:
+    """Run a statement in a private in-memory DuckDB, over the tables of a data folder and any others."""
     connection = duckdb.connect()
     try:
-        for table in Path(data_dir).glob("*.parquet"):
-            source = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{source}'")
+        for path in Path(data_dir).glob("*.parquet") if data_dir else ():
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        for name, rows in tables.items():
+            connection.register(name, _as_arrow(rows))
         return pa.table(connection.sql(statement))
     finally:
         connection.close()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-12) -> None:
+def defined(name: str, data_dir: str | None = None, **tables: pd.DataFrame) -> pa.Table:
+    """The rows of one of the library's SQL definitions."""
+    return run_sql(definitions()[name], data_dir, **tables)
+
+
+def _as_arrow(rows: Rows) -> pa.Table:
+    if isinstance(rows, pd.DataFrame):
+        return pa.Table.from_pandas(rows, preserve_index=False)
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-12) -> None:
     """Equal columns and equal rows in any order; floating-point values may differ by rounding only."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     schema = pa.schema(field.with_nullable(True) for field in actual.schema)
@@ -82,3 +98,8 @@ def area_under_roc(labels: Iterable[int], scores: Iterable[float]) -> float:
     falls = np.sort(scores[labels == 0])
     beaten = sum(np.searchsorted(falls, scores[labels == 1], side) for side in ("left", "right")) / 2
     return beaten.mean() / len(falls)
+
+
+def data_files(folder: Path | str, containing: str = "") -> set[Path]:
+    """The stored data files below a folder. Writes never reuse a name, so a new file means new work."""
+    return {path for path in Path(folder).rglob("part-*") if containing in str(path.relative_to(folder))}

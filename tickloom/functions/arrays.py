@@ -23,3 +23,12 @@ def list_column(matrix: np.ndarray) -> pa.Array:
 def byte_matrix(column: pa.Array) -> np.ndarray:
     """One matrix row per value of a non-empty binary column whose values are equally long."""
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def keep_freed_memory() -> None:
+    """Call before a loop that makes many temporary arrays.
+
+    Once glibc has freed one large block it reuses blocks up to that size, instead of returning each to
+    the system and faulting it in again. That can halve the time of such a loop.
+    """
+    np.empty(30 << 20, np.uint8)

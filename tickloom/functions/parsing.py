@@ -14,7 +14,10 @@ _DAY_FIRST_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
 def parse_decimal(text: str) -> str:
     """A finite decimal number; sign, exponent and outer spaces are allowed."""
-    return f"IF({text} RLIKE r'{_DECIMAL}', {finite(f'try_cast({text} AS double)')}, NULL)"
+    number = f"try_cast({text} AS double)"
+    # Only an exponent or hundreds of digits can overflow; all other texts are spared a second conversion.
+    plain = f"octet_length({text}) < 300 AND NOT (contains({text}, 'e') OR contains({text}, 'E'))"
+    return f"IF({text} RLIKE r'{_DECIMAL}', IF({plain}, {number}, {finite(number)}), NULL)"
 
 
 def parse_percent(text: str) -> str:

@@ -1,4 +1,4 @@
-"""Scoring samples with stored ensembles, all members in one pass and in double precision."""
+"""Scoring samples with stored ensembles, all members in one pass."""
 
 from __future__ import annotations
 
@@ -11,62 +11,69 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import list_column
-from tickloom.functions.frames import derive, require_columns
+from tickloom.functions.arrays import keep_freed_memory, list_column
+from tickloom.functions.frames import derive, derive_once, require_columns
 from tickloom.functions.numeric import sigmoid
-from tickloom.models.network import network_input, predict
+from tickloom.models.network import fold_normalization, network_input, predict
 from tickloom.models.weights import Ensemble
 
 # Inputs are scored in groups of about this many values, which keeps activations in the processor's cache.
 _VALUES_PER_STEP = 1 << 14
 
 
-def with_outputs(samples: DataFrame, ensembles: Mapping[str, Ensemble], skip: str | None = None) -> DataFrame:
-    """Add ``outputs``, a (member_no, output) entry per member of the ensemble named in ``model_id``.
-
-    A classifier's output is its up logit minus its down logit. Rows of other models get no entries.
-    ``skip`` names an array of flags, by member number, for members that are to leave a row out.
-    """
+def _with_outputs(samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type, skip: str | None) -> DataFrame:
+    """Add ``outputs``, a (member_no, output) entry per member that scored the row."""
     inputs = sorted({name for ensemble in ensembles.values() for name in ensemble.architecture.input_columns})
     columns = ["model_id", *inputs, *([skip] if skip else [])]
     require_columns(samples, columns, "the sample table")
     numbers = sorted({number for ensemble in ensembles.values() for number in ensemble.members})
-    shared = samples.sparkSession.sparkContext.broadcast({name: dict(each.members) for name, each in ensembles.items()})
-    architectures = {name: each.architecture for name, each in ensembles.items()}
+    networks = {
+        (model_id, number): fold_normalization(each.architecture, {k: v.astype(dtype) for k, v in tensors.items()})
+        for model_id, each in ensembles.items()
+        for number, tensors in each.members.items()
+    }
+    architectures = {member: architecture for member, (architecture, _) in networks.items()}
+    weights = samples.sparkSession.sparkContext.broadcast({member: tensors for member, (_, tensors) in networks.items()})
 
     @F.arrow_udf("array<double>")
     def score(*values: pa.Array) -> pa.Array:
+        keep_freed_memory()
         batch = pa.record_batch(list(values), names=columns)
         outputs = np.full((len(batch), len(numbers)), np.nan)
-        for model_id, members in shared.value.items():
-            architecture = architectures[model_id]
+        for (model_id, number), architecture in architectures.items():
+            wanted = pc.equal(batch["model_id"], model_id)
+            if skip:
+                wanted = pc.and_not(wanted, pc.list_element(batch[skip], number))
+            rows = pc.indices_nonzero(wanted).to_numpy()
             step = max(_VALUES_PER_STEP // math.prod(architecture.input_shape), 8)
-            for number, stored in members.items():
-                wanted = pc.equal(batch["model_id"], model_id)
-                if skip:
-                    wanted = pc.and_not(wanted, pc.list_element(batch[skip], number))
-                rows = pc.indices_nonzero(wanted).to_numpy()
-                tensors = {name: tensor.astype(np.float64) for name, tensor in stored.items()} if len(rows) else {}
-                for start in range(0, len(rows), step):
-                    some = rows[start : start + step]
-                    x = network_input(architecture, batch.take(some), np.float64)
-                    outputs[some, numbers.index(number)] = predict(architecture, tensors, x)
+            for start in range(0, len(rows), step):
+                some = rows[start : start + step]
+                x = network_input(architecture, batch.take(some), dtype)
+                outputs[some, numbers.index(number)] = predict(architecture, weights.value[model_id, number], x)
         return list_column(outputs)
 
     member_no = f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
     entries = f"zip_with({member_no}, outputs, (member_no, output) -> struct(member_no, output))"
-    return derive(samples.withColumn("outputs", score(*columns)), outputs=f"filter({entries}, e -> NOT isnan(e.output))")
+    scored = samples.withColumn("outputs", score(*columns))
+    return derive_once(scored, outputs=f"filter({entries}, e -> NOT isnan(e.output))")
 
 
-def member_probabilities(samples: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
-    """One row per sample and ``member_no``, with that member's ``up_prob``."""
-    members = with_outputs(samples, ensembles).selectExpr(*samples.columns, "inline(outputs)")
-    return derive(members, up_prob=sigmoid("output")).drop("output")
+def member_outputs(
+    samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type = np.float64, skip: str | None = None
+) -> DataFrame:
+    """One row per sample and ``member_no`` of the ensemble named in its ``model_id``, with the ``output``.
+
+    A classifier's output is its up logit minus its down logit. ``skip`` names an array of flags, by member
+    number, for members that are to leave a sample out.
+    """
+    return _with_outputs(samples, ensembles, dtype, skip).selectExpr(*samples.columns, "inline(outputs)")
 
 
-def with_forecast(samples: DataFrame, ensembles: Mapping[str, Ensemble], column: str = "up_prob") -> DataFrame:
+def with_forecast(
+    samples: DataFrame, ensembles: Mapping[str, Ensemble], column: str = "up_prob", dtype: type = np.float64
+) -> DataFrame:
     """Add the members' mean probability of a rise, or their mean output for a regression; null without a model."""
     regressions = [model_id for model_id, each in ensembles.items() if each.architecture.outputs == 1]
-    scored = with_outputs(samples, ensembles).withColumn("_regression", F.col("model_id").isin(regressions))
+    scored = _with_outputs(samples, ensembles, dtype, None).withColumn("_regression", F.col("model_id").isin(regressions))
     total = f"aggregate(outputs, 0D, (total, e) -> total + IF(_regression, e.output, {sigmoid('e.output')}))"
     return derive(scored, **{column: f"try_divide({total}, size(outputs))"}).drop("outputs", "_regression")

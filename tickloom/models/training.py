@@ -20,10 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import keep_freed_memory
 from tickloom.functions.frames import aggregate, derive, project, small_table, spread
 from tickloom.models.architecture import Architecture
 from tickloom.models.network import Tensors, gradients, network_input
-from tickloom.models.scoring import with_outputs
+from tickloom.models.scoring import member_outputs
 from tickloom.models.weights import TENSOR_SCHEMA, Ensemble, from_vector, initial_tensors, load_ensembles, to_vector
 from tickloom.operators.evaluation import CONFUSION_RATES, LOSSES, confusion_counts, member_summary, sample_loss
 from tickloom.operators.reduce import sum_vectors
@@ -35,6 +36,9 @@ _METRICS = ("loss", *CONFUSION_RATES)
 # Members are trained together as long as their weights add up to no more than this.
 _WEIGHTS_PER_WAVE = 1 << 24
 
+# Smaller shards would leave too few steps between two averagings to learn anything.
+_MIN_SHARD_SAMPLES = 1500
+
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _NORM_MOMENTUM = 0.1
@@ -87,7 +91,8 @@ class ModelPlan:
 def route_samples(samples: DataFrame, plans: Iterable[ModelPlan]) -> DataFrame:
     """One copy of each sample, with a ``model_id``, for every model of its dataset."""
     routes = {plan.model_id: plan.dataset for plan in plans}
-    return samples.join(small_table(samples.sparkSession, routes.items(), "model_id string, dataset string"), "dataset")
+    models = small_table(samples.sparkSession, routes.items(), "model_id string, dataset string")
+    return samples.join(F.broadcast(models), "dataset")
 
 
 def train_ensembles(
@@ -163,7 +168,8 @@ def _shuffle_into_shards(samples: DataFrame, members: Sequence[_Member], setting
     splits = max(member.number for member in members) + 1
     flagged = with_training_flags(rows, splits, settings.train_share, settings.seed, ["dataset"])
     mixed = derive(flagged, place="xxhash64(date, stock_id)", portion=f"pmod(place, {settings.averagings_per_epoch})")
-    return materialize(spread(mixed, "place").sortWithinPartitions("portion", "place").drop("stock_id", "date", "place"))
+    shards = spread(mixed, "place", at_most=max(rows.count() // _MIN_SHARD_SAMPLES, 2))
+    return materialize(shards.sortWithinPartitions("portion", "place").drop("stock_id", "date", "place"))
 
 
 def _scale_regression_targets(shards: DataFrame, members: Sequence[_Member]) -> None:
@@ -209,8 +215,7 @@ def _validate(shards: DataFrame, members: Sequence[_Member]) -> dict[str, Row]:
         model_id: Ensemble(plan.architecture, {m.number: m.in_target_units() for m in members if m.plan is plan})
         for model_id, plan in plans.items()
     }
-    scored = with_outputs(route_samples(shards, plans.values()), ensembles, skip="trains")
-    outputs = scored.selectExpr("model_id", "target", "inline(outputs)")
+    outputs = member_outputs(route_samples(shards, plans.values()), ensembles, np.float32, skip="trains")
     losses = {m.plan.model_id: sample_loss(m.settings.loss, "output", "target", m.settings.hinge_margin) for m in members}
     loss = F.coalesce(*(F.when(F.col("model_id") == model_id, F.expr(formula)) for model_id, formula in losses.items()))
     counts = aggregate(
@@ -227,6 +232,7 @@ def _average_one_pass(shards: DataFrame, members: Sequence[_Member], pass_id: tu
     jobs = [(m.plan.architecture, m.settings, m.plan.dataset, m.number, m.target_scale) for m in members]
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        keep_freed_memory()
         seed = (*pass_id, TaskContext.get().partitionId())
         copies = [_LocalCopy(tensors, seed, *job) for tensors, job in zip(shared.value, jobs)]
         for batch in batches:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import list_matrix
+from tickloom.functions.arrays import keep_freed_memory, list_matrix
 from tickloom.functions.frames import aggregate, derive, derive_once, project
 from tickloom.functions.images import IMAGE_RECORD, grey_pixels, image_records
 from tickloom.functions.numeric import round_half_even
@@ -127,6 +127,7 @@ def render(coordinates: DataFrame, spec: ChartSpec) -> DataFrame:
 
     @F.arrow_udf(IMAGE_RECORD)
     def rasterize(heights: pa.Array) -> pa.Array:
+        keep_freed_memory()
         charts = list_matrix(heights, len(channels) * days, MISSING).reshape(-1, len(channels), days)
         drawn = [
             image_records(draw(dict(zip(channels, np.ascontiguousarray(some.swapaxes(0, 1)))), *look))
@@ -140,10 +141,15 @@ def render(coordinates: DataFrame, spec: ChartSpec) -> DataFrame:
 
 
 def draw_charts(
-    history: DataFrame, anchor: str, spec: ChartSpec, carry: Sequence[str] = ("date",), keys: Sequence[str] = ("stock_id",)
+    history: DataFrame,
+    anchor: str,
+    spec: ChartSpec,
+    carry: Sequence[str] = ("date",),
+    keys: Sequence[str] = ("stock_id",),
+    order: str = "date",
 ) -> DataFrame:
     """One row per anchor of an indexed history: its chart, or the ``reason`` why it has none."""
-    windows = price.price_windows(history, anchor, spec.days, carry, spec.averages, adjust=spec.adjust, keys=keys)
+    windows = price.price_windows(history, anchor, spec.days, carry, spec.averages, False, spec.adjust, keys, order)
     return render(chart_coordinates(windows, spec), spec)
 
 
@@ -153,7 +159,7 @@ def draw_compressed_charts(
     """Charts whose ``spec.days`` bars together cover ``span`` days, for using a model on a longer time scale."""
     keys = ["stock_id", "date"]
     bars = with_return_index(price.resample_bars(history, anchor, span, spec.days, carry), keys, "bar")
-    return draw_charts(bars, f"bar = {spec.days - 1}", spec, carry, keys)
+    return draw_charts(bars, f"bar = {spec.days - 1}", spec, carry, keys, "bar")
 
 
 def mark_segments(charts: DataFrame, spec: ChartSpec, runs: Sequence[tuple[str | None, int]]) -> DataFrame:

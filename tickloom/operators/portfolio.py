@@ -46,11 +46,12 @@ def assign_buckets(signals: DataFrame, keys: Sequence[str], buckets: int = 10) -
     require_columns(signals, [*keys, "date", "up_prob"], "the signal table")
     ranked = CrossSections.measure(signals.where("up_prob IS NOT NULL AND NOT isnan(up_prob)"), [*keys, "date"]).ranked("up_prob")
     below, ties, last = "up_prob_rank.below", "up_prob_rank.ties", "(up_prob_rank.size - 1)"
-    return derive(
+    bucketed = derive(
         ranked,
         bucket=f"IF({below} = 0, 0, int(({buckets} * {below} - 1) div {last}))",
         undecided=f"10 * {below} <= {last} AND 10 * ({below} + {ties} - 1) >= 9 * {last}",
-    ).drop("up_prob_rank")
+    )
+    return materialize(bucketed.drop("up_prob_rank"))
 
 
 def annualize(rows: DataFrame, keys: Sequence[str], ret: str = "ret", **measures: str) -> DataFrame:

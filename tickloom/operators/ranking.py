@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import ALL_ROWS, aggregate, derive, over, project, record
@@ -23,19 +23,21 @@ class CrossSections:
     rows: DataFrame
     keys: tuple[str, ...]
     total: int
-    largest: int
+    groups_fit: bool
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> CrossSections:
-        """Compute the rows once and count their groups."""
-        rows = materialize(rows)
-        sizes = aggregate(rows, keys, size="count(*)").selectExpr("sum(size)", "max(size)")
-        total, largest = sizes.first()
-        return cls(rows, tuple(keys), total or 0, largest or 0)
+        """Compute the rows once, and count their groups unless even all rows together would fit a task."""
+        written = Observation()
+        rows = materialize(rows.observe(written, F.count("*").alias("total")))
+        total = written.get["total"]
+        limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+        fit = total <= limit or aggregate(rows, keys, size="count(*)").selectExpr("max(size)").first()[0] <= limit
+        return cls(rows, tuple(keys), total, fit)
 
     def subdivide(self, rows: DataFrame, more_keys: Sequence[str], copies: int) -> CrossSections:
         """Rows derived from these, each row giving up to ``copies`` rows that differ in ``more_keys``."""
-        return CrossSections(rows, (*self.keys, *more_keys), self.total * copies, self.largest)
+        return CrossSections(rows, (*self.keys, *more_keys), self.total * copies, self.groups_fit)
 
     def ranked(self, *values: str) -> DataFrame:
         """Add a struct ``<value>_rank`` for each value column; it is null where the value is.
@@ -44,13 +46,12 @@ class CrossSections:
         included) and ``size`` all its non-null ones. Groups that fit a task are ranked by a plain
         window. If one does not, all are cut into value ranges first.
         """
-        limit = int(self.rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
         rows = self.rows
         for value in values:
-            if self.largest <= limit:
+            if self.groups_fit:
                 rows = _rank_by_window(rows, self.keys, value)
             else:
-                slices = max(self.total // limit + 1, rows.sparkSession.sparkContext.defaultParallelism)
+                slices = max(self.total // _DEFAULT_ROWS_PER_TASK + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
                 rows = _rank_in_slices(rows, self.keys, value, slices)
         return rows
 

@@ -66,6 +66,7 @@ def price_windows(
     require_averages: bool = False,
     adjust: bool = True,
     keys: Sequence[str] = ("stock_id",),
+    order: str = "date",
 ) -> DataFrame:
     """Cut the last ``days`` bars at each anchor and rebase them to a first close of 1.
 
@@ -80,17 +81,21 @@ def price_windows(
 
     # Everything that does not depend on the anchor is worked out once per row, on the stock's own scale.
     rows = derive(history, _level="exp(index.log)" if adjust else "close", _wipeouts="index.wipeouts" if adjust else "0L")
-    if lengths:
-        rows = derive(rows, **{name: _level_sum_ahead(keys, length, adjust) for name, length in lengths.items()})
-    in_order = over(keys, "_wipeouts, row_no")
+    in_order = over(keys, order)
     mark = record("close", "_level", "_wipeouts")
+
+    def average(length: int) -> str:
+        frame = over(keys, order, f"ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW")
+        mean = f"sum(_level) {frame} / {length}"
+        return mean if adjust else f"IF(count(_level) {frame} = {length}, {mean}, NULL)"
+
     rows = derive(
         rows,
         _anchor=anchor,
         _day0=f"lag({mark}, {days - 1}) {in_order}",
         _first=f"lag({mark}, {days + warm_up - 1}) {in_order}",
         _before=f"lag(_level, {days}) {in_order}" if warm_up else "double(NULL)",
-        **{name: f"lag({name}, {length - 1}) {in_order} / {length}" for name, length in lengths.items()},
+        **{name: average(length) for name, length in lengths.items()},
         **{name: f"try_divide({name}, close) * _level" if adjust else name for name in PRICES[:-1]},
         close="_level",
     )
@@ -102,16 +107,20 @@ def price_windows(
     rows = derive(rows, reason=reason, _base="_day0._level", _warm="_first IS NOT NULL")
 
     windows = trailing_rows(rows, "_anchor", days, channels, [*carry, "reason", "_base", "_warm", "_before"], keys)
-    windows = derive(windows, _alive=f"coalesce(nullif(array_position(_wipeouts, _wipeouts[0] + 1), 0) - 1, {days})")
+    windows = derive(windows, _alive=f"coalesce(nullif(int(array_position(_wipeouts, _wipeouts[0] + 1)), 0) - 1, {days})")
 
-    def rebased(channel: str, reach: int, wanted: str) -> str:
-        """Prices are 0 from a total loss on, and an average once all its ``reach`` rows are."""
-        return f"IF({wanted}, transform({channel}, (v, i) -> IF(i < _alive + {reach - 1}, v / _base, v * 0)), NULL)"
+    def rebased(channel: str, after_loss: str, wanted: str) -> str:
+        return f"IF({wanted}, transform({channel}, (v, i) -> IF(i < _alive, v, {after_loss}) / _base), NULL)"
 
+    # Prices are 0 from a total loss on, so an average gives back the levels that it counted since.
+    lost = "aggregate(slice(close, _alive + 1, i + 1 - _alive), 0D, (total, level) -> total + level)"
     windows = derive_once(
         windows,
-        **{name: rebased(name, 1, "reason IS NULL") for name in PRICES},
-        **{name: rebased(name, length, "reason IS NULL AND _warm") for name, length in lengths.items()},
+        **{name: rebased(name, "v * 0", "reason IS NULL") for name in PRICES},
+        **{
+            name: rebased(name, f"IF(i + 1 - _alive < {length}, v - {lost} / {length}, 0D)", "reason IS NULL AND _warm")
+            for name, length in lengths.items()
+        },
     )
     return project(
         windows,
@@ -125,13 +134,6 @@ def price_windows(
     )
 
 
-def _level_sum_ahead(keys: Sequence[str], length: int, complete: bool) -> str:
-    """The sum of ``length`` levels from this row on. Levels after a total loss count as 0."""
-    ahead = over([*keys, "_wipeouts"], "row_no", f"ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING")
-    total = f"sum(_level) {ahead}"
-    return total if complete else f"IF(count(_level) {ahead} = {length}, {total}, NULL)"
-
-
 def by_step(windows: DataFrame, keep: Sequence[str], channels: Sequence[str], step: str) -> DataFrame:
     """Unfold channel arrays into one row per window and position, numbered from 0 in ``step``."""
     unfolded = windows.selectExpr(*keep, f"posexplode(arrays_zip({', '.join(channels)})) AS ({step}, _values)")

@@ -68,6 +68,7 @@ def stored_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def us_period_returns(spark: SparkSession, data_dir: str, delays: Sequence[int] = ()) -> DataFrame:
+    """The US period-return table, optionally with the returns of late entries."""
     return returns.period_returns(us_market(spark, data_dir).panel, delays=delays)
 
 
@@ -78,6 +79,7 @@ def signal_returns(spark: SparkSession, data_dir: str, years: tuple[int, int] |
 
 
 def stored_signal_portfolios(spark: SparkSession, data_dir: str, buckets: int = 10) -> Portfolios:
+    """The bucket portfolios of every stored US signal."""
     return Portfolios.form(signal_returns(spark, data_dir), MODEL, buckets)
 
 

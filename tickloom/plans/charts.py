@@ -13,6 +13,7 @@ from tickloom.operators import charts, windows
 from tickloom.operators.charts import ChartSpec
 from tickloom.plans.datasets import ARCHIVE_CHART, archive_charts, build_chart_dataset, chart_anchors, kept
 from tickloom.plans.markets import Market, cn_market, for_both_markets, us_market
+from tickloom.plans.parallel import side_by_side
 from tickloom.sources.archive import unsound_shards
 from tickloom.sources.store import Workspace
 from tickloom.sources.tables import load_table
@@ -24,7 +25,7 @@ _DIGEST = ("stock_id", "date", "lit_count", "image_md5")
 
 
 def _weekly_cn_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.price_windows(cn_market(spark, data_dir).panel, "ends_week", MONTH_CHART.days)
+    return windows.price_windows(cn_market(spark, data_dir).histories, "ends_week", MONTH_CHART.days)
 
 
 def price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +52,12 @@ def chart_dataset_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the US bar charts of all look-backs and rebalancing frequencies."""
     workspace = Workspace(spark, out_dir)
     market = us_market(spark, data_dir).stored_in(workspace)
-    return union_all(
-        build_chart_dataset(market, ChartSpec(days), list(FREQUENCIES), workspace).selectExpr(
-            f"{days} AS ws", "freq", *_DIGEST, "period_ret", "ewma_var", "market_cap"
-        )
-        for days in charts.IMAGE_HEIGHTS
-    )
+
+    def build(days: int) -> DataFrame:
+        samples = build_chart_dataset(market, ChartSpec(days), list(FREQUENCIES), workspace)
+        return samples.selectExpr(f"{days} AS ws", "freq", *_DIGEST, "period_ret", "ewma_var", "market_cap")
+
+    return union_all(side_by_side(spark, build, charts.IMAGE_HEIGHTS))
 
 
 def chart_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def chart_segment_markers(
 
 def resampled_bars(spark: SparkSession, data_dir: str, spans: Sequence[int] = (20, 60)) -> DataFrame:
     """At each month end, every US stock's last 20 and 60 days compressed into five bars, with their warm-up."""
-    panel = us_market(spark, data_dir).panel
+    panel = us_market(spark, data_dir).histories
     return union_all(windows.resample_bars(panel, "ends_month", span).selectExpr(f"{span} AS span", "*") for span in spans)
 
 

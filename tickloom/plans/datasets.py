@@ -53,7 +53,7 @@ def chart_anchors(
     A date that closes several periods is drawn once and then repeated for each ``freq``.
     """
     anchor, carry = _anchor_rule(freqs, values, years)
-    return _per_frequency(charts.draw_charts(market.panel, anchor, spec, carry), freqs)
+    return _per_frequency(charts.draw_charts(market.histories, anchor, spec, carry), freqs)
 
 
 def sequence_anchors(
@@ -61,7 +61,7 @@ def sequence_anchors(
 ) -> DataFrame:
     """Every period-end row that has a ``period_ret``, with its sequence or ``reason``."""
     anchor, carry = _anchor_rule(freqs, values, years)
-    anchors = _per_frequency(sequences.price_sequences(market.panel, anchor, days, carry), freqs)
+    anchors = _per_frequency(sequences.price_sequences(market.histories, anchor, days, carry), freqs)
     return anchors.where("period_ret IS NOT NULL")
 
 
@@ -78,12 +78,10 @@ def build_chart_dataset(
     ``years`` defaults to all. Finished years are reused unless ``rebuild`` is set; other years in the
     store are never touched. Returns the kept samples, read back.
     """
-    calendar = market.calendar.where(F.col("freq").isin([frequency(name).name for name in freqs]))
     return _store_by_year(
-        workspace.folder(f"{market.name}/charts/{spec.name}/{'-'.join(freqs)}"),
+        workspace.folder(f"{market.name}/charts/{spec.name}/{_joined(freqs)}"),
         market.years if years is None else years,
         lambda some_years: chart_anchors(market, spec, freqs, _STORED_VALUES, some_years),
-        lambda anchors: charts.rejection_log(anchors, market.bars, calendar),
         rebuild,
     )
 
@@ -101,29 +99,24 @@ def build_sequence_dataset(
         _sequence_folder(workspace, market, days, freqs),
         market.years if years is None else years,
         lambda some_years: sequence_anchors(market, days, freqs, _STORED_VALUES, some_years),
-        lambda anchors: charts.rejection_counts(anchors, ["freq"]),
         rebuild,
     )
 
 
+def _joined(freqs: Sequence[str]) -> str:
+    return "-".join(frequency(name).name for name in freqs)
+
+
 def _sequence_folder(workspace: Workspace, market: Market, days: int, freqs: Sequence[str]) -> Workspace:
-    return workspace.folder(f"{market.name}/sequences/{days}/{'-'.join(freqs)}")
+    return workspace.folder(f"{market.name}/sequences/{days}/{_joined(freqs)}")
 
 
 def _store_by_year(
-    folder: Workspace,
-    years: Sequence[int],
-    find_anchors: Callable[[Sequence[int]], DataFrame],
-    count: Callable[[DataFrame], DataFrame],
-    rebuild: bool,
+    folder: Workspace, years: Sequence[int], find_anchors: Callable[[Sequence[int]], DataFrame], rebuild: bool
 ) -> DataFrame:
     samples, counts = folder.table("samples", "year"), folder.table("counts", "year")
-    steps = {
-        samples: lambda some_years: with_return_labels(find_anchors(some_years)),
-        counts: lambda some_years: count(samples.read(some_years)).where(F.col("year").isin(list(some_years))),
-    }
-    for table, build in steps.items():
-        table.build_parts(years, build, rebuild)
+    samples.build_parts(years, lambda some_years: with_return_labels(find_anchors(some_years)), rebuild)
+    counts.build_parts(years, lambda some_years: charts.rejection_counts(samples.read(some_years), ["freq"]), rebuild)
     return kept(samples.read(years))
 
 

@@ -11,6 +11,7 @@ from tickloom.operators import cleaning, returns
 from tickloom.operators.incremental import upsert, with_year
 from tickloom.operators.signals import load_signals
 from tickloom.plans.markets import cn_market
+from tickloom.plans.parallel import side_by_side
 from tickloom.sources.formats import FORMATS
 from tickloom.sources.store import Workspace, materialize
 from tickloom.sources.tables import LAYOUTS, load_table
@@ -71,6 +72,8 @@ def table_store_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Save the Chinese bars in every file format and return what loading each of them gives."""
     workspace = Workspace(spark, out_dir)
     bars = materialize(cn_market(spark, data_dir).bars)
-    return union_all(
-        workspace.save("CN/bars", bars, file_format=name).selectExpr(f"'{name}' AS file_format", "*") for name in FORMATS
-    )
+
+    def save_and_load(name: str) -> DataFrame:
+        return workspace.save("CN/bars", bars, file_format=name).selectExpr(f"'{name}' AS file_format", "*")
+
+    return union_all(side_by_side(spark, save_and_load, FORMATS))

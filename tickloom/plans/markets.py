@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.frames import union_all
+from tickloom.functions.frames import spread, union_all
 from tickloom.operators import cleaning
 from tickloom.operators.calendars import benchmark_calendar, calendar_years, observed_calendar
 from tickloom.operators.incremental import with_year
@@ -28,6 +28,13 @@ class Market:
     def panel(self) -> DataFrame:
         return build_panel(self.bars, self.calendar) if self.stored_panel is None else self.stored_panel
 
+    @cached_property
+    def histories(self) -> DataFrame:
+        """The panel with its stocks spread over all cores, for cutting and drawing windows without another shuffle."""
+        if self.stored_panel is None:
+            return build_panel(spread(self.bars, "stock_id"), self.calendar)
+        return spread(self.stored_panel, "stock_id")
+
     @cached_property
     def years(self) -> list[int]:
         return calendar_years(self.calendar)

@@ -29,9 +29,10 @@ from tickloom.plans.forecasts import standardized_archive, stored_ensemble
 from tickloom.plans.markets import cn_market, us_market
 from tickloom.sources.store import Workspace, materialize
 
-QUICK = TrainingSettings(channels=4, learning_rate=3e-3, batch_size=64, max_epochs=4)
-QUICK_HEAD = TrainingSettings(learning_rate=1e-3, batch_size=32, max_epochs=4)
-QUICK_VARIANTS = replace(QUICK, members=1, channels=2, max_epochs=2)
+QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, max_epochs=3)
+QUICK_SEQUENCES = replace(QUICK, channels=8, batch_size=32, max_epochs=6)
+QUICK_HEAD = replace(QUICK, learning_rate=5e-4, batch_size=32)
+QUICK_VARIANTS = replace(QUICK, members=1, batch_size=32, max_epochs=2)
 
 _CLASSIFIED = {"label": "int(actual)", "up_prob": "forecast"}
 
@@ -45,7 +46,7 @@ def train_chart_ensemble(
 
 
 def train_sequence_ensemble(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK_SEQUENCES
 ) -> DataFrame:
     """Train a one-dimensional ensemble on in-sample 20-day Chinese sequences and forecast out of sample."""
     study = Study(cn_market(spark, data_dir), settings, Workspace(spark, out_dir))

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Favour throughput over short pauses, and leave room for the code that Spark generates.
+_BATCH_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:ReservedCodeCacheSize=512m -XX:+ExitOnOutOfMemoryError"
+)
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine. On a cluster, bring your own and set ``spark.checkpoint.dir``."""
@@ -11,9 +17,12 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("tickloom")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", _BATCH_JVM)
+        .config("spark.buffer.pageSize", "4m")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
