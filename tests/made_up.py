@@ -86,7 +86,9 @@ def _cn_daily(random: np.random.Generator) -> list[dict]:
     ]
     for pick, text in enumerate(["2023-02-30", "2023-1-5", " 2023-01-05", "交易日期", ""]):
         rows.append(rows[pick] | {"trddt": text})
-    lines = [{"shard": "aBé"[row["line_no"] % 3] + ".csv"} | row for row in _with_faults(random, rows, "dretwd", "dnshrtrd")]
+    lines = [
+        {"shard": "aBé"[row["line_no"] % 3] + ".csv"} | row for row in _with_faults(random, rows, "dretwd", "dnshrtrd")
+    ]
     return lines + lines[:40]
 
 
@@ -138,7 +140,9 @@ def _chart_archive(random: np.random.Generator) -> list[dict]:
         return {"shard": name, "market": market, "images": b"".join(images), "label_rows": [None, *labels[1:]]}
 
     weeks = PERIOD_ENDS["week"][60:100]
-    shards = [shard(f"{market}_{low}", market, range(low, low + 7), weeks) for market in ("Nord", "Sørland") for low in (0, 5)]
+    shards = [
+        shard(f"{market}_{low}", market, range(low, low + 7), weeks) for market in ("Nord", "Sørland") for low in (0, 5)
+    ]
     first = shards[0]
     return [
         *shards,
@@ -172,9 +176,16 @@ def write_tables(folder: Path) -> str:
         "stock_chars": _stock_chars(random),
         "chart_archive": _chart_archive(random),
         "model_weights": _model_weights(random),
-        "index_daily": [{"index_id": "composite", "trade_date": date, "ret": ret} for date, ret in zip(DAYS, percents)] * 2,
+        "index_daily": [
+            {"index_id": "composite", "trade_date": date, "ret": ret} for date, ret in zip(DAYS, percents)
+        ] * 2,
         "us_benchmark": [
-            {"freq": freq, "period_end": date, "ewretx": random.normal(0, 0.02), "vwretx": None if date.day == 1 else 0.01}
+            {
+                "freq": freq,
+                "period_end": date,
+                "ewretx": random.normal(0, 0.02),
+                "vwretx": None if date.day == 1 else 0.01,
+            }
             for freq, dates in PERIOD_ENDS.items()
             for date in dates
         ],

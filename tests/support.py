@@ -38,7 +38,10 @@ def weekdays(first: str, count: int) -> list[datetime.date]:
 
 def bars_with_returns(spark: SparkSession, returns: Sequence[float], first: str = "2023-01-02") -> DataFrame:
     """One stock with the given daily returns and constant raw prices."""
-    rows = [("A", date, 10.0, 11.0, 9.0, 10.0, 100.0, 5.0, ret, 1.0) for date, ret in zip(weekdays(first, len(returns)), returns)]
+    rows = [
+        ("A", date, 10.0, 11.0, 9.0, 10.0, 100.0, 5.0, ret, 1.0)
+        for date, ret in zip(weekdays(first, len(returns)), returns)
+    ]
     return small_table(spark, rows, BAR_SCHEMA)
 
 
@@ -85,7 +88,9 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-12) ->
             close = np.isclose(ours.fill_null(0).to_numpy(), theirs.fill_null(0).to_numpy(), 1e-10, tolerance)
             same = close & (ours.is_null().to_numpy() == theirs.is_null().to_numpy())
         else:
-            same = np.array([True] if ours.equals(theirs) else [a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())])
+            same = np.array(
+                [True] if ours.equals(theirs) else [a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist())]
+            )
         wrong = np.flatnonzero(~same)
         assert not len(wrong), (
             f"{name} differs in {len(wrong)} rows: {actual.take(wrong[:1]).to_pylist()}"

@@ -31,7 +31,10 @@ def pixels(chart, spec):
 def test_a_hand_drawn_chart(spark):
     prices = [(30, 34, 28, 32), (32, 40, 31, 38), (38, 55, 36, 50), (50, 52, 24, 26), (26, None, 25, 30)]
     closes = [32] + [bar[3] for bar in prices]
-    rows = [("A", date, *bar, 1, 1, bar[3] / before - 1, 1) for date, bar, before in zip(weekdays("2024-01-01", 5), prices, closes)]
+    rows = [
+        ("A", date, *bar, 1, 1, bar[3] / before - 1, 1)
+        for date, bar, before in zip(weekdays("2024-01-01", 5), prices, closes)
+    ]
     spec = ChartSpec(5, volume=False, averages=())
     chart = draw_charts(with_return_index(small_table(spark, rows, BAR_SCHEMA)), "row_no = 5", spec)
 
@@ -48,7 +51,9 @@ def test_charts_do_without_warm_up_but_sequences_do_not(spark):
     anchors, outcome = "row_no IN (4, 5, 9, 10)", "(reason, ma[0] IS NOT NULL)"
     short = (SHORT_HISTORY, False)
     assert column(price_windows(history, anchors, 5), outcome) == [short, (None, False), (None, False), (None, True)]
-    assert column(sequences.price_sequences(history, anchors, 5, ["date"]), outcome) == [short, short] + [(None, True)] * 2
+    assert column(
+        sequences.price_sequences(history, anchors, 5, ["date"]), outcome
+    ) == [short, short] + [(None, True)] * 2
 
 
 def test_flat_prices_are_rejected(spark):
@@ -81,7 +86,9 @@ def test_volatility_scaling_per_channel(spark):
 
 def test_a_chart_ignores_the_price_level_and_later_rows(spark, odd_data):
     bars = cn_market(spark, odd_data).bars
-    scaled = derive(bars.where("date < '2023-01-01'"), **{name: f"{name} * 8" for name in ("open", "high", "low", "close")})
+    scaled = derive(
+        bars.where("date < '2023-01-01'"), **{name: f"{name} * 8" for name in ("open", "high", "low", "close")}
+    )
     drawn = (draw_charts(with_return_index(rows), "year(date) = 2022", ChartSpec(5)) for rows in (bars, scaled))
     assert_same_rows(*drawn)
 
@@ -150,7 +157,9 @@ def test_unsound_shards_are_reported(spark, odd_data, workspace):
 
 def test_image_files_pair_with_label_files_by_position(spark, tmp_path):
     (tmp_path / "y2020_images.dat").write_bytes(b"aaaabbbbcccc")
-    pyarrow.feather.write_feather(pa.table({"unused": [1, 2, 3], "id": ["01", None, "03"]}), tmp_path / "y2020_labels.feather")
+    pyarrow.feather.write_feather(
+        pa.table({"unused": [1, 2, 3], "id": ["01", None, "03"]}), tmp_path / "y2020_labels.feather"
+    )
     paired = read_image_files(spark, str(tmp_path), 4, "id string")
     assert column(paired, "(shard, id, string(image))", "position") == [
         ("y2020", "01", "aaaa"),

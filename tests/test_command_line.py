@@ -17,7 +17,7 @@ def test_a_job_stores_and_shows_its_result(spark, odd_data, workspace, capsys):
 
 def test_options_reach_the_training_settings():
     options = job_options(training.experiment_grid, ["horizons=[60]", "channels=64", "loss=hinge"])
-    assert options == {"horizons": [60], "settings": replace(training.QUICK, channels=64, loss="hinge")}
+    assert options == {"horizons": [60], "settings": replace(training.QUICK_GRID, channels=64, loss="hinge")}
     with pytest.raises(SystemExit, match="no option"):
         job_options(training.experiment_grid, ["colour=red"])
 

@@ -24,8 +24,10 @@ def deliver(folder, files):
 def test_us_files_are_read_by_column_name_whatever_their_compression(spark, tmp_path):
     files = {
         "1 first+.csv": gzip.compress(b"date,PERMNO,PRC,VOL,RET\n2024-01-02,007,-5,-99,C\n2024-01-02,007,-6,0,0.5\n"),
-        "2.csv.gz": gzip.compress(b"RET,SHROUT,PERMNO,date,PRC\n0.1,30,007,2024-01-02,9\n0.2,-30,007,2024-01-03,oops\n"),
-        "3.csv": "﻿permno,date,ret,shrout,other\n007,2024-01-03,0.9,1,x\n007,2024-01-04,-1,,x\n007,never,0,1,x\n",
+        "2.csv.gz": gzip.compress(
+            b"RET,SHROUT,PERMNO,date,PRC\n0.1,30,007,2024-01-02,9\n0.2,-30,007,2024-01-03,oops\n"
+        ),
+        "3.csv": "\ufeffpermno,date,ret,shrout,other\n007,2024-01-03,0.9,1,x\n007,20240104,-1,,x\n007,never,0,1,x\n",
     }
     bars = ingest.ingest_us_downloads(spark, deliver(tmp_path / "us", files))
     assert column(bars, "(stock_id, close, vol, shares, ret)") == [
@@ -37,7 +39,8 @@ def test_us_files_are_read_by_column_name_whatever_their_compression(spark, tmp_
 
 def test_shards_merge_by_name_and_line_and_bad_files_are_reported(spark, tmp_path, workspace):
     files = {
-        "b.csv": "Stkcd,Trddt,Dretwd,Clsprc\n000001,2024-01-02,0.1,5\n000001,2024-01-03,0.2,6\n000001,2024-01-03,0.3,7\n",
+        "b.csv": "Stkcd,Trddt,Dretwd,Clsprc\n"
+        "000001,2024-01-02,0.1,5\n000001,2024-01-03,0.2,6\n000001,2024-01-03,0.3,7\n",
         "a 100%.csv": "Trddt,Dretwd,Stkcd\n2024-13-01,0,000001\n2024-01-02, -- ,000001\n",
         "binary.csv": b"\xff\xfe\x00\x01",
         "cut.csv": gzip.compress(b"stkcd,trddt\n" + b"000002,2024-01-02\n" * 100_000)[:-20],
@@ -77,10 +80,23 @@ def test_lines_of_a_file_that_tasks_share_are_numbered_in_order(spark, tmp_path)
 
 @pytest.mark.parametrize(
     "absent, reported_cap, expected",
-    [((), False, (18, 20, 25)), ((), True, (18, 20, 50)), (("adjprcwd",), False, (9, 10, 100)), (("dsmvosd",), False, (18, 20, 0))],
+    [
+        ((), False, (18, 20, 25)),
+        ((), True, (18, 20, 50)),
+        (("adjprcwd",), False, (9, 10, 100)),
+        (("dsmvosd",), False, (18, 20, 0)),
+    ],
 )
 def test_chinese_adjustment(spark, tmp_path, absent, reported_cap, expected):
-    line = {"stkcd": "01", "trddt": "2024-01-02", "dretwd": 0, "opnprc": 9, "clsprc": 10, "adjprcwd": 20, "dsmvosd": 1000}
+    line = {
+        "stkcd": "01",
+        "trddt": "2024-01-02",
+        "dretwd": 0,
+        "opnprc": 9,
+        "clsprc": 10,
+        "adjprcwd": 20,
+        "dsmvosd": 1000,
+    }
     line = {name: str(value) for name, value in line.items() if name not in absent}
     deliver(tmp_path / "cn_daily", {"a.csv": f"{','.join(line)}\n{','.join(line.values())}\n"})
     bars = cleaning.clean_cn_daily(cleaning.merge_cn_shards(load_table(spark, str(tmp_path), "cn_daily")), reported_cap)
@@ -93,7 +109,18 @@ def test_chinese_adjustment(spark, tmp_path, absent, reported_cap, expected):
 def test_odd_tables_survive_the_way_through_csv(spark, odd_data, tmp_path, table, definition):
     jobs = {"us_daily": ingest.ingest_us_downloads, "cn_daily": ingest.merge_cn_shard_folder}
     write_folder(load_table(spark, odd_data, table).repartition(3), str(tmp_path / table), "csv")
-    assert_same_rows(jobs.get(table, ingest.ingest_predictions)(spark, str(tmp_path / table)), defined(definition, odd_data))
+    assert_same_rows(
+        jobs.get(table, ingest.ingest_predictions)(spark, str(tmp_path / table)), defined(definition, odd_data)
+    )
+
+
+def test_prediction_headers_can_imply_the_frequency(spark, tmp_path):
+    files = {"monthly.csv": "Date,StockID,MarketCap,CNN5D20P,CNN60D20P\n31/1/2024,007,5,0.4,0.6\n"}
+    signals = ingest.ingest_predictions(spark, deliver(tmp_path / "predictions", files))
+    assert column(signals, "(model_id, freq, up_prob)", "up_prob") == [
+        ("I5R20", "month", 0.4),
+        ("I60R20", "month", 0.6),
+    ]
 
 
 def test_index_percentages_become_period_returns(spark, odd_data, tmp_path):
@@ -104,7 +131,9 @@ def test_index_percentages_become_period_returns(spark, odd_data, tmp_path):
 
 def test_weeks_run_across_new_year(spark):
     dates = small_table(spark, [(day(text),) for text in ("2020-12-30", "2021-01-01", "2021-01-04")], "date date")
-    assert column(calendars.observed_calendar(dates).where("freq = 'week'"), "date") == [day("2021-01-01"), day("2021-01-04")]
+    assert column(
+        calendars.observed_calendar(dates).where("freq = 'week'"), "date"
+    ) == [day("2021-01-01"), day("2021-01-04")]
 
 
 def test_an_anchor_must_be_a_trading_day(spark, odd_data):

@@ -36,7 +36,9 @@ def evaluate(spark, formula, values, kind="string"):
     ],
 )
 def test_parsers_accept_only_their_format(spark, parse, readable, unreadable):
-    assert evaluate(spark, parse, [*readable, *unreadable, None]) == [*readable.values()] + [None] * (len(unreadable) + 1)
+    assert evaluate(
+        spark, parse, [*readable, *unreadable, None]
+    ) == [*readable.values()] + [None] * (len(unreadable) + 1)
 
 
 def test_non_finite_numbers_become_null(spark):
@@ -52,6 +54,8 @@ def test_significance_stars(spark):
     def one_sided(value):
         return numeric.starred(value, numeric.stars_by_tstat(value, one_sided=True))
 
-    assert evaluate(spark, numeric.stars_by_tstat, [-3.0, 2.0, 1.96, 1.645, None], "double") == ["***", "**", "*", "", None]
+    assert evaluate(
+        spark, numeric.stars_by_tstat, [-3.0, 2.0, 1.96, 1.645, None], "double"
+    ) == ["***", "**", "*", "", None]
     assert evaluate(spark, numeric.stars_by_pvalue, [0.001, 0.01, 0.07, 0.1], "double") == ["***", "**", "*", ""]
     assert evaluate(spark, one_sided, [-3.0, 0.125, 1.3, None], "double") == ["-3.00", "0.12", "1.30*", None]

@@ -18,7 +18,9 @@ DATES = weekdays("2024-01-01", 6)
 def signals(spark, *sections):
     """One section of (stock, up_prob, next_ret) per date."""
     rows = [("m", date, *row, 1.0) for date, section in zip(DATES, sections) for row in section]
-    return small_table(spark, rows, "model string, date date, stock_id string, up_prob double, next_ret double, market_cap double")
+    return small_table(
+        spark, rows, "model string, date date, stock_id string, up_prob double, next_ret double, market_cap double"
+    )
 
 
 def test_ties_share_a_bucket(spark):
@@ -59,11 +61,15 @@ def test_bad_backtest_requests_fail(spark, workspace, odd_data):
 
 
 def test_signals_can_be_limited_to_years(spark, odd_data):
-    assert backtests.signal_returns(spark, odd_data, (2023, 2023)).selectExpr("year(date)").distinct().collect() == [(2023,)]
+    assert backtests.signal_returns(spark, odd_data, (2023, 2023)).selectExpr("year(date)").distinct().collect() == [
+        (2023,)
+    ]
 
 
 def test_curves_keep_their_sign_after_ruin(spark):
-    series = small_table(spark, [("s", *point) for point in zip(DATES, [1.0, -1.5, 1.0])], "series string, date date, ret double")
+    series = small_table(
+        spark, [("s", *point) for point in zip(DATES, [1.0, -1.5, 1.0])], "series string, date date, ret double"
+    )
     curve = curves.with_cumulative_returns(series, ["series"])
     assert column(curve, "cum_ret") == [1, -2, -3]
     assert column(curve, "cum_log_ret") == pytest.approx([math.log(2), None, None])

@@ -20,7 +20,9 @@ def either_way(request):
 def expected_ranks(rows):
     values = rows.groupby("key")["value"]
     below = values.rank("min") - 1
-    return rows.assign(below=below, ties=values.rank("max") - below, size=values.transform("count").where(below.notna()))
+    return rows.assign(
+        below=below, ties=values.rank("max") - below, size=values.transform("count").where(below.notna())
+    )
 
 
 def test_ranks_and_quantiles_with_a_hot_group_and_a_hot_value(spark, either_way):
@@ -32,12 +34,16 @@ def test_ranks_and_quantiles_with_a_hot_group_and_a_hot_value(spark, either_way)
     assert_same_rows(ranked.selectExpr("id", "key", "value", "value_rank.*"), expected_ranks(rows))
     fractions = {"least": 0.0, "low": 0.13, "middle": 0.5, "most": 1.0}
     found = aggregate(ranked, ["key"], **{name: quantile("value", fraction) for name, fraction in fractions.items()})
-    expected = pd.DataFrame({name: rows.groupby("key")["value"].quantile(fraction) for name, fraction in fractions.items()})
+    expected = pd.DataFrame(
+        {name: rows.groupby("key")["value"].quantile(fraction) for name, fraction in fractions.items()}
+    )
     assert_same_rows(found, expected.reset_index())
 
 
 def test_one_repeated_value_is_spread_over_tasks(spark, tiny_tasks):
-    ranked = CrossSections.measure(spark.range(8000).selectExpr("id", "1 AS key", "0.5D AS value"), ["key"]).ranked("value")
+    ranked = CrossSections.measure(
+        spark.range(8000).selectExpr("id", "1 AS key", "0.5D AS value"), ["key"]
+    ).ranked("value")
     slices = spark.read.parquet(*ranked.inputFiles()).groupBy("_slice").count()
     assert max(column(slices, "count", "_slice")) < 2000
     assert ranked.selectExpr("value_rank.*").distinct().collect() == [(0, 8000, 8000)]
@@ -52,7 +58,11 @@ def test_split_ranks_of_any_small_table(spark, tiny_tasks, cells):
 
 
 def test_rank_normalization_of_ties_nulls_and_constants(spark, either_way):
-    rows = small_table(spark, [(place, 1, x, 7) for place, x in enumerate([10, 10, 20, 30, None])], "id int, key int, x double, y double")
+    rows = small_table(
+        spark,
+        [(place, 1, x, 7) for place, x in enumerate([10, 10, 20, 30, None])],
+        "id int, key int, x double, y double",
+    )
     scaled = rank_normalize(rows, ["key"], ["x", "y"])
     assert column(scaled, "x", "id") == pytest.approx([-1, -1, 0.2, 1, 0])
     assert column(scaled, "y", "id") == [0] * 5

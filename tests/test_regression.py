@@ -79,6 +79,7 @@ def test_signal_on_characteristics(spark, odd_data, research):
     ]
     for terms in fits:
         terms["stars"] = ["*" * sum(abs(t) > level for level in (1.645, 1.96, 2.575)) for t in terms["tstat"]]
+        terms.loc[terms["tstat"].isna(), "stars"] = None
     assert_same_estimates(regressions.signal_on_characteristics(spark, odd_data), fits)
 
 
@@ -110,17 +111,35 @@ def test_return_on_lag_features(spark, odd_data, lags, method):
     for freq, rows in table.groupby("freq"):
         target = rank_normalized(rows, ["period_ret"])["period_ret"] if method == "ols" else rows["period_ret"] > 0
         for spec, features in specs("up_prob", controls):
-            terms = predictive_fit(method, rows.assign(y=target.astype(float)), features, 720 // FREQUENCIES[freq].horizon)
+            terms = predictive_fit(
+                method, rows.assign(y=target.astype(float)), features, 720 // FREQUENCIES[freq].horizon
+            )
             fits.append(terms.assign(freq=freq, spec=spec))
     assert_same_estimates(regressions.return_on_lag_features(spark, odd_data, method=method), fits)
 
 
 def test_signal_on_lag_features(spark, odd_data, lags):
     table, controls = lags
+    later = table[table["date"] >= day("2024-01-01")]
     fits = [
         fit("logit", rank_normalized(rows, controls)[controls], rows["up_prob"] > 0.5).assign(freq=freq)
-        for freq, rows in table[table["date"] >= day("2024-01-01")].groupby("freq")
+        for freq, rows in ((freq, later[later["freq"] == freq]) for freq in FREQUENCIES)
     ]
     for terms in fits:
         terms["pvalue"] = [1 - math.erf(abs(t) / math.sqrt(2)) for t in terms["tstat"]]
     assert_same_estimates(regressions.signal_on_lag_features(spark, odd_data), fits)
+
+
+def test_the_lag_report_sets_both_regressions_side_by_side(spark, odd_data, lags):
+    table, controls = lags
+    rows = table[(table["date"] >= day("2024-01-01")) & (table["freq"] == "week")]
+    ranked = rank_normalized(rows, [*controls, "period_ret"])
+    fits = [
+        fit("ols", ranked[controls], rows["up_prob"]).assign(explained="signal"),
+        fit("ols", rows[controls], ranked["period_ret"]).assign(explained="return"),
+    ]
+    for terms in fits:
+        stars = ["*" * sum(math.erfc(abs(t) / math.sqrt(2)) < p for p in (0.1, 0.05, 0.01)) for t in terms["tstat"]]
+        terms["printed"] = (terms["coef"].round(2) + 0.0).map("{:.2f}".format) + stars
+    report = regressions.lag_regression_report(spark, odd_data).where("freq = 'week' AND spec = 'controls'")
+    assert_same_estimates(report.drop("freq", "spec", "oos_r2"), fits)

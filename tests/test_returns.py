@@ -63,7 +63,12 @@ def test_an_extended_panel_equals_a_rebuilt_one(spark, odd_data, tmp_path):
     bars, late = materialize(market.bars), "date BETWEEN '2023-03-01' AND '2023-03-10'"
     first = derive(bars.where("date < '2024-01-01' AND date != '2023-03-03'"), ret=f"IF({late}, 0.5D, ret)")
     last = bars.where("date >= '2024-12-20'")
-    extend_panel("US", [first, bars.where(f"date >= '2024-01-01' AND date < '2024-12-20' OR {late}"), last], market.calendar, str(tmp_path))
+    extend_panel(
+        "US",
+        [first, bars.where(f"date >= '2024-01-01' AND date < '2024-12-20' OR {late}"), last],
+        market.calendar,
+        str(tmp_path),
+    )
     old_year = data_files(tmp_path, "year=2022")
 
     repeated = extend_panel("US", [last, last.limit(0)], market.calendar, str(tmp_path))

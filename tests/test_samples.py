@@ -13,7 +13,9 @@ from tickloom.plans.samples import train_validation_split
 
 
 def numbered_samples(spark, count):
-    return spark.range(count).selectExpr("string(id div 50) AS stock_id", "date_add('2020-01-01', int(id % 50)) AS date", "id")
+    return spark.range(count).selectExpr(
+        "string(id div 50) AS stock_id", "date_add('2020-01-01', int(id % 50)) AS date", "id"
+    )
 
 
 def test_members_split_the_training_set_exactly_fairly_and_independently(spark, odd_data):
@@ -69,8 +71,14 @@ def test_targets_and_filters(spark):
 )
 def test_june_dates_are_tried_first_then_backwards(spark, coverage, chosen):
     june = [day("2023-06-02"), day("2023-06-16"), day("2023-06-30")]
-    rows = [(str(stock), date, stock) for date, count in zip([*june, day("2023-01-06")], (*coverage, 6)) for stock in range(count)]
+    rows = [
+        (str(stock), date, stock)
+        for date, count in zip([*june, day("2023-01-06")], (*coverage, 6))
+        for stock in range(count)
+    ]
     universe = samples.annual_universe(
-        small_table(spark, rows, "stock_id string, date date, market_cap double"), small_table(spark, zip(june), "date date"), 1
+        small_table(spark, rows, "stock_id string, date date, market_cap double"),
+        small_table(spark, zip(june), "date date"),
+        1,
     )
     assert set(column(universe, "(selection_date, stock_id)")) == {(june[chosen], str(coverage[chosen] - 1))}

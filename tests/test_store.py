@@ -41,7 +41,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
         with pytest.raises((PySparkException, Py4JJavaError)):
             table.write(failing)
         assert table.exists() == before
-        assert column(table.read_or_build(lambda value=after: yearly(spark, [2024], value)), "value", "year") == ["first"]
+        assert column(
+            table.read_or_build(lambda value=after: yearly(spark, [2024], value)), "value", "year"
+        ) == ["first"]
 
 
 def test_building_parts_resumes_after_a_stop(spark, workspace):
@@ -72,12 +74,31 @@ def test_replacing_parts_removes_no_file(spark, workspace, tmp_path):
     assert before < data_files(tmp_path)
 
 
+def test_a_writer_tidies_only_its_own_superseded_folders(spark, workspace):
+    (earlier_run,) = workspace.table("prices").write(
+        yearly(spark, [1], "a")
+    ).write(yearly(spark, [1], "b")).unused_folders()
+    table = workspace.table("prices")
+    for value in "cdef":
+        table.write(yearly(spark, [1], value)).drop_own_superseded()
+    assert [folder.split("data-")[-1][7] for folder in table.unused_folders()] == ["1", "2", "5"]
+    assert earlier_run in table.unused_folders()
+    assert column(table.read(), "value", "year") == ["f"]
+
+
+def test_odd_partition_keys_survive(spark, workspace):
+    rows = small_table(spark, enumerate(["", "007", "a/b=c%", "Sørland"]), "place int, market string")
+    assert_same_rows(workspace.save("markets", rows, "market"), rows)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    ) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

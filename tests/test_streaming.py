@@ -23,7 +23,9 @@ def deliver(spark, odd_data, tmp_path):
 
     def add(table, lines):
         folder = str(tmp_path / "incoming")
-        load_table(spark, odd_data, table).where(lines).coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(folder, "append")
+        load_table(spark, odd_data, table).where(lines).coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(
+            folder, "append"
+        )
         return arriving_files(spark, folder, table, files_per_batch=1)
 
     return add
@@ -53,17 +55,19 @@ def test_an_earlier_line_with_a_bad_return_removes_a_bar(spark, workspace, tmp_p
         rows = [(shard, 1, "01", date, *[1.0] * 6, ret, 1.0, 1.0, 1.0) for shard, date, ret in entries]
         return small_table(spark, rows, LAYOUTS["cn_daily"].schema)
 
-    feed = monitors.cn_bar_feed(workspace)
-    feed.merge(lines(("b", "2023-01-02", "0.1"), ("c", "2024-01-02", "0.2")))
-    untouched = data_files(tmp_path, "year=2023")
-    feed.merge(lines(("a", "2024-01-02", "--")))
+    feed = monitors.cn_bar_feed(workspace, "month")
+    feed.merge(lines(("b", "2024-01-02", "0.1"), ("c", "2024-02-02", "0.2")))
+    untouched = data_files(tmp_path, "period=2024-01")
+    feed.merge(lines(("a", "2024-02-02", "--")))
     assert column(feed.current(), "ret") == [0.1]
-    assert data_files(tmp_path, "year=2023") == untouched
+    assert untouched and data_files(tmp_path, "period=2024-01") == untouched
 
 
 def test_a_feed_without_files_is_empty(spark, workspace, tmp_path):
     (tmp_path / "incoming").mkdir()
-    assert monitors.volatility_feed(workspace).catch_up(arriving_files(spark, str(tmp_path / "incoming"), "us_daily")).isEmpty()
+    assert monitors.volatility_feed(workspace).catch_up(
+        arriving_files(spark, str(tmp_path / "incoming"), "us_daily")
+    ).isEmpty()
 
 
 def test_volatility(odd_data, workspace, deliver):
@@ -78,11 +82,15 @@ def test_volatility(odd_data, workspace, deliver):
 
 
 def test_latest_charts(spark, odd_data, workspace, deliver):
-    history = derive(with_return_index(cn_market(spark, odd_data).bars), latest="max(date) OVER (PARTITION BY stock_id)")
+    history = derive(
+        with_return_index(cn_market(spark, odd_data).bars), latest="max(date) OVER (PARTITION BY stock_id)"
+    )
     current = in_two_runs(monitors.latest_chart_feed(workspace, ChartSpec(20)), deliver, "cn_daily")
     assert_same_rows(current, draw_charts(history, "date = latest", ChartSpec(20)).select(current.columns))
 
 
 def test_signal_accuracy(spark, odd_data, workspace, deliver):
     feed = monitors.accuracy_feed(workspace, workspace.save("returns", us_period_returns(spark, odd_data)))
-    assert_same_rows(in_two_runs(feed, deliver, "predictions"), monthly_accuracy(signal_returns(spark, odd_data), ["model_id"]))
+    assert_same_rows(
+        in_two_runs(feed, deliver, "predictions"), monthly_accuracy(signal_returns(spark, odd_data), ["model_id"])
+    )

@@ -16,7 +16,7 @@ from tickloom.operators.charts import ChartSpec
 from tickloom.operators.sequences import CHANNELS
 from tickloom.plans import training
 from tickloom.plans.experiments import Experiment, Study
-from tickloom.plans.markets import us_market
+from tickloom.plans.markets import cn_market, us_market
 from tickloom.sources.tables import load_table
 
 PAIR = replace(training.QUICK, members=2)
@@ -38,14 +38,14 @@ def noise(spark, count=200):
 
 
 def test_chart_ensemble_learns_and_never_sees_later_samples(spark, odd_data, later_samples, workspace):
-    forecasts = training.train_chart_ensemble(spark, odd_data, workspace.root, PAIR).toPandas()
+    forecasts = training.train_chart_ensemble(spark, odd_data, workspace.root).toPandas()
     assert_same_rows(forecasts.drop(columns="up_prob"), later_samples[["stock_id", "date", "label"]])
     assert forecasts["up_prob"].between(0, 1).all()
     assert area_under_roc(forecasts["label"], forecasts["up_prob"]) > 0.6
 
     market = us_market(spark, odd_data)
     other_future = replace(market, bars=derive(market.bars, ret="IF(date >= '2024-02-01', abs(ret), ret)"))
-    studies = Study(market, PAIR, workspace), Study(other_future, PAIR, workspace.folder("other"))
+    studies = Study(market, training.QUICK, workspace), Study(other_future, training.QUICK, workspace.folder("other"))
     studies[1].forecast([Experiment("I5R5", ChartSpec(5))])
     weights = (study.results.load(f"{ChartSpec(5).name}/members") for study in studies)
     assert_same_rows(*(rows.selectExpr("member_no", "tensor_name", "posexplode(weights)") for rows in weights))
@@ -140,6 +140,20 @@ def test_training_can_be_narrowed_without_narrowing_the_forecasts(spark, odd_dat
     assert not np.allclose(side_by_side["all"], side_by_side["narrowed"])
 
 
+def test_a_chart_model_is_trained_and_backtested_on_the_chinese_market(spark, odd_data, workspace):
+    results = training.cn_chart_experiment(spark, odd_data, workspace.root)
+    study = Study(cn_market(spark, odd_data), training.QUICK, workspace)
+    stored = study.results.load(f"{ChartSpec(5).name}/signals").toPandas()
+    assert area_under_roc(stored["actual"], stored["forecast"]) > 0.6
+    paid = stored.merge(defined("period_return_tables", odd_data).to_pandas().query("market == 'CN'"))
+    assert column(results, "samples", "weighting") == [len(paid.dropna(subset=["next_ret", "market_cap"]))] * 2
+
+
+def test_filters_change_the_models_but_not_their_test_samples(spark, odd_data):
+    results = training.training_filter_comparison(spark, odd_data, largest_stocks=10).toPandas()
+    assert results["samples"].nunique() == 1 and results["loss"].nunique() == 3
+
+
 def test_every_variant_is_trained_and_backtested(spark, odd_data):
     results = training.architecture_comparison(spark, odd_data).toPandas()
     assert sorted(results["variant"]) == sorted([*variants(chart_network(20))] * 2)

@@ -25,8 +25,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
             signature = inspect.signature(function)
             needs = [each.name for each in signature.parameters.values() if each.default is each.empty]
-            is_job = needs in (["spark", "data_dir"], ["spark", "folder"]) and signature.return_annotation == "DataFrame"
-            if is_job and not name.startswith("_"):
+            takes_folder = needs in (["spark", "data_dir"], ["spark", "folder"])
+            if takes_folder and signature.return_annotation == "DataFrame" and not name.startswith("_"):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -31,6 +31,9 @@ FREQUENCIES = {
     "quarter": Frequency("quarter", 60, 4, 1 / 3, (10, 1)),
 }
 
+# Lengths, in trading days, of the price histories that models look at.
+LOOK_BACKS = (5, 20, 60)
+
 # Lengths, in trading days, of the forward returns in a panel.
 FORWARD_HORIZONS = (5, 20, 60, 65, 180, 250, 260)
 

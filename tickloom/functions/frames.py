@@ -81,14 +81,17 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
-def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy all cores, and at least as many as the session asks for in a shuffle."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores ahead of work whose cost per row is far above the row's size.
 
     The count is explicit because adaptive execution sizes partitions by bytes and would merge them.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(min(tasks, at_most or tasks), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tickloom.functions.numeric import finite
 
 _DECIMAL = r"\A *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_COMPACT_DATE = r"\A(?!0000)(\d{4})(\d{2})(\d{2})\z"
 _DAY_FIRST_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
 
@@ -33,5 +34,13 @@ def parse_iso_date(text: str) -> str:
 
 def parse_day_first_date(text: str) -> str:
     """A date written as day/month/year, with or without padding."""
-    reordered = f"regexp_replace({text}, r'{_DAY_FIRST_DATE}', '$3-$2-$1')"
-    return f"IF({text} RLIKE r'{_DAY_FIRST_DATE}', try_cast({reordered} AS date), NULL)"
+    return _rewritten_date(text, _DAY_FIRST_DATE, "$3-$2-$1")
+
+
+def parse_compact_date(text: str) -> str:
+    """A date written as yyyyMMdd."""
+    return _rewritten_date(text, _COMPACT_DATE, "$1-$2-$3")
+
+
+def _rewritten_date(text: str, pattern: str, iso_form: str) -> str:
+    return f"IF({text} RLIKE r'{pattern}', try_cast(regexp_replace({text}, r'{pattern}', '{iso_form}') AS date), NULL)"

@@ -33,7 +33,9 @@ def _with_outputs(samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype:
         for number, tensors in each.members.items()
     }
     architectures = {member: architecture for member, (architecture, _) in networks.items()}
-    weights = samples.sparkSession.sparkContext.broadcast({member: tensors for member, (_, tensors) in networks.items()})
+    weights = samples.sparkSession.sparkContext.broadcast(
+        {member: tensors for member, (_, tensors) in networks.items()}
+    )
 
     @F.arrow_udf("array<double>")
     def score(*values: pa.Array) -> pa.Array:
@@ -74,6 +76,7 @@ def with_forecast(
 ) -> DataFrame:
     """Add the members' mean probability of a rise, or their mean output for a regression; null without a model."""
     regressions = [model_id for model_id, each in ensembles.items() if each.architecture.outputs == 1]
-    scored = _with_outputs(samples, ensembles, dtype, None).withColumn("_regression", F.col("model_id").isin(regressions))
+    scored = _with_outputs(samples, ensembles, dtype, None)
+    scored = scored.withColumn("_regression", F.col("model_id").isin(regressions))
     total = f"aggregate(outputs, 0D, (total, e) -> total + IF(_regression, e.output, {sigmoid('e.output')}))"
     return derive(scored, **{column: f"try_divide({total}, size(outputs))"}).drop("outputs", "_regression")

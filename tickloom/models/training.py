@@ -8,8 +8,9 @@ keeps no state between passes, so a lost one is simply run again.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import keep_freed_memory
-from tickloom.functions.frames import aggregate, derive, project, small_table, spread
+from tickloom.functions.frames import aggregate, derive, project, small_table, task_count
 from tickloom.models.architecture import Architecture
 from tickloom.models.network import Tensors, gradients, network_input
 from tickloom.models.scoring import member_outputs
@@ -51,6 +52,8 @@ class TrainingSettings:
     ``channels`` is the width of the first block. A member stops ``patience`` epochs after its lowest
     validation loss. ``loss`` applies to classifiers; regressions use the squared error. Raise
     ``averagings_per_epoch`` when shards are so large that their weights drift apart within an epoch.
+    ``head_start`` scales the head's random starting weights; at full size, a short run spends most of its
+    steps unlearning them.
     """
 
     members: int = 5
@@ -64,6 +67,7 @@ class TrainingSettings:
     loss: str = "cross_entropy"
     hinge_margin: float = 1.0
     averagings_per_epoch: int = 1
+    head_start: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -114,8 +118,10 @@ def train_ensembles(
     finished = store.parts()
     pending = [member for member in members if member.key not in finished]
     if pending:
-        shards = _shuffle_into_shards(samples, pending, settings)
-        _scale_regression_targets(shards, pending)
+        wanted = samples.where(F.col("dataset").isin(sorted({member.plan.dataset for member in pending})))
+        datasets = aggregate(wanted, ["dataset"], size="count(*)", scale="stddev_pop(target)").collect()
+        _scale_regression_targets(pending, {row.dataset: row.scale for row in datasets})
+        shards = _shuffle_into_shards(wanted, {row.dataset: row.size for row in datasets}, pending, settings)
         for wave in _waves(pending):
             _train_together(shards, wave, settings, store)
     stored = store.read(member.key for member in members)
@@ -144,7 +150,9 @@ class _Member:
             source = self.plan.source.members[self.number]
             self.tensors = {name: tensor * (not name.startswith("head")) for name, tensor in source.items()}
         else:
-            self.tensors = initial_tensors(self.plan.architecture, np.random.default_rng([self.settings.seed, self.number]))
+            random = np.random.default_rng([self.settings.seed, self.number])
+            self.tensors = initial_tensors(self.plan.architecture, random)
+            self.tensors["head.weight"] *= self.settings.head_start
 
     def in_target_units(self) -> Tensors:
         return self.tensors | {name: self.tensors[name] * self.target_scale for name in ("head.weight", "head.bias")}
@@ -153,32 +161,43 @@ class _Member:
         """Note an epoch's validation metrics, which are None if the dataset is empty."""
         if self.best_metrics is None or (metrics is not None and metrics.loss < self.best_metrics.loss):
             self.best_epoch, self.best_metrics, self.best_tensors = epoch, metrics, self.in_target_units()
-        return metrics is None or epoch - self.best_epoch >= self.settings.patience or epoch + 1 == self.settings.max_epochs
+        stalled = epoch - self.best_epoch >= self.settings.patience
+        return metrics is None or stalled or epoch + 1 == self.settings.max_epochs
 
     def stored_rows(self) -> Iterator[tuple]:
         metrics = [self.best_metrics[name] if self.best_metrics else None for name in _METRICS]
+        outcome = (self.key, self.best_epoch, *metrics)
         for name, tensor in self.best_tensors.items():
-            yield self.plan.model_id, self.number, name, tensor.shape, tensor.ravel(), self.key, self.best_epoch, *metrics
+            yield self.plan.model_id, self.number, name, tensor.shape, tensor.ravel(), *outcome
 
 
-def _shuffle_into_shards(samples: DataFrame, members: Sequence[_Member], settings: TrainingSettings) -> DataFrame:
+def _shuffle_into_shards(
+    samples: DataFrame, sizes: Mapping[str, int], members: Sequence[_Member], settings: TrainingSettings
+) -> DataFrame:
+    """Store samples in random order with their splits, each dataset over as many tasks as its size supports."""
+    spark, tasks = samples.sparkSession, task_count(samples.sparkSession)
     inputs = sorted({name for member in members for name in member.plan.architecture.input_columns})
-    wanted = samples.where(F.col("dataset").isin(sorted({member.plan.dataset for member in members})))
-    rows = project(wanted, "dataset", "stock_id", "date", *inputs, target="double(target)")
+    rows = project(samples, "dataset", "stock_id", "date", *inputs, target="double(target)")
     splits = max(member.number for member in members) + 1
     flagged = with_training_flags(rows, splits, settings.train_share, settings.seed, ["dataset"])
-    mixed = derive(flagged, place="xxhash64(date, stock_id)", portion=f"pmod(place, {settings.averagings_per_epoch})")
-    shards = spread(mixed, "place", at_most=max(rows.count() // _MIN_SHARD_SAMPLES, 2))
-    return materialize(shards.sortWithinPartitions("portion", "place").drop("stock_id", "date", "place"))
+
+    widths = {name: min(max(size // _MIN_SHARD_SAMPLES, 2), tasks) for name, size in sorted(sizes.items())}
+    layout = zip(widths, widths.values(), itertools.accumulate(widths.values(), initial=0))
+    placed = derive(
+        flagged.join(F.broadcast(small_table(spark, layout, "dataset string, shards int, first_task int")), "dataset"),
+        place="xxhash64(date, stock_id)",
+        portion=f"pmod(place >> 32, {settings.averagings_per_epoch})",
+    )
+    shards = placed.repartitionById(tasks, F.expr("int(first_task + pmod(place, shards))"))
+    ordered = shards.sortWithinPartitions("portion", "place")
+    return materialize(ordered.selectExpr("portion", "dataset", "target", "trains", *inputs))
 
 
-def _scale_regression_targets(shards: DataFrame, members: Sequence[_Member]) -> None:
+def _scale_regression_targets(members: Sequence[_Member], deviations: Mapping[str, float]) -> None:
     """Let regressions learn targets of unit size, so that one learning rate suits returns of any scale."""
-    regressions = [member for member in members if member.plan.architecture.outputs == 1]
-    if regressions:
-        scales = dict(aggregate(shards, ["dataset"], scale="stddev_pop(target)").collect())
-        for member in regressions:
-            member.target_scale = scales.get(member.plan.dataset) or 1.0
+    for member in members:
+        if member.plan.architecture.outputs == 1:
+            member.target_scale = deviations.get(member.plan.dataset) or 1.0
 
 
 def _waves(members: Sequence[_Member]) -> Iterator[list[_Member]]:
@@ -216,7 +235,9 @@ def _validate(shards: DataFrame, members: Sequence[_Member]) -> dict[str, Row]:
         for model_id, plan in plans.items()
     }
     outputs = member_outputs(route_samples(shards, plans.values()), ensembles, np.float32, skip="trains")
-    losses = {m.plan.model_id: sample_loss(m.settings.loss, "output", "target", m.settings.hinge_margin) for m in members}
+    losses = {
+        m.plan.model_id: sample_loss(m.settings.loss, "output", "target", m.settings.hinge_margin) for m in members
+    }
     loss = F.coalesce(*(F.when(F.col("model_id") == model_id, F.expr(formula)) for model_id, formula in losses.items()))
     counts = aggregate(
         outputs.withColumn("loss", loss),
@@ -269,7 +290,7 @@ class _LocalCopy:
 
     def learn(self, batch: pa.RecordBatch) -> None:
         mine = pc.and_(pc.equal(batch["dataset"], self.dataset), pc.list_element(batch["trains"], self.number))
-        rows = self.random.permutation(pc.indices_nonzero(mine).to_numpy())
+        rows = self.random.permutation(np.flatnonzero(mine.to_numpy(zero_copy_only=False)))
         self.samples += len(rows)
         if len(rows):
             for some in np.array_split(rows, math.ceil(len(rows) / self.settings.batch_size)):

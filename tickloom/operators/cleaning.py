@@ -54,9 +54,7 @@ def clean_us_daily(raw: DataFrame) -> DataFrame:
 
 
 def latest_corrections(usable: DataFrame) -> DataFrame:
-    """Let each day's last usable line win, remembering the first. Applying it to its own output is harmless."""
-    if "first_line_no" not in usable.columns:
-        usable = derive(usable, first_line_no="line_no")
+    """Let each day's last usable line win, keeping the lowest ``first_line_no``; safe to apply repeatedly."""
     return keep_last(usable, BAR_KEY, ["line_no"], first_line_no="min(first_line_no)")
 
 

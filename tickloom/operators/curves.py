@@ -51,4 +51,6 @@ def at_benchmark_risk(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         _own=f"stddev_samp(ret) {over(own)}",
     )
     scaled = derive(derive(risks, scale=f"IF(_own >= {MIN_DEVIATION}, _target / _own, NULL)"), scaled_ret="ret * scale")
-    return scaled.selectExpr(*own, "date", "scale", "scaled_ret", f"{_cumulative_log('scaled_ret', own)} AS cum_log_ret")
+    return scaled.selectExpr(
+        *own, "date", "scale", "scaled_ret", f"{_cumulative_log('scaled_ret', own)} AS cum_log_ret"
+    )

@@ -94,9 +94,13 @@ def extreme_bucket_correlations(holdings: DataFrame, keys: Sequence[str], bucket
     contributions = fan_out(
         record(weighting=f"'{name}'", contribution=f"{name}_weight * round(next_ret, 10) + 0D") for name in WEIGHTINGS
     )
-    traded = holdings.where(f"bucket IN (0, {buckets - 1})").selectExpr(*keys, "date", "stock_id", "up_prob", contributions)
+    traded = holdings.where(f"bucket IN (0, {buckets - 1})").selectExpr(
+        *keys, "date", "stock_id", "up_prob", contributions
+    )
     dates = rank_correlations(CrossSections.measure(traded, [*keys, "weighting", "date"]), "up_prob", "contribution")
-    return aggregate(dates, [*keys, "weighting"], dates="count(spearman)", spearman="avg(spearman)", pearson="avg(pearson)")
+    return aggregate(
+        dates, [*keys, "weighting"], dates="count(spearman)", spearman="avg(spearman)", pearson="avg(pearson)"
+    )
 
 
 def mean_rank_correlations(rows: DataFrame, signals: Sequence[str], characteristics: Sequence[str]) -> DataFrame:
@@ -172,7 +176,9 @@ def loss_curves(outputs: DataFrame) -> DataFrame:
         outputs,
         _EPOCH,
         samples="count(*)",
-        **{name: f"avg({sample_loss(name, 'margin', 'label')})" for name in ("cross_entropy", "kl_divergence", "hinge")},
+        **{
+            name: f"avg({sample_loss(name, 'margin', 'label')})" for name in ("cross_entropy", "kl_divergence", "hinge")
+        },
         loss_all_up=f"avg({sample_loss('cross_entropy', 'margin', '1')})",
         loss_all_down=f"avg({sample_loss('cross_entropy', 'margin', '0')})",
     )
@@ -188,7 +194,9 @@ def best_epochs(outputs: DataFrame, patience: int = 2) -> DataFrame:
         loss=f"avg({sample_loss('cross_entropy', 'margin', 'label')})",
     )
     # Losses are compared after rounding, so that the order of summation cannot break a tie.
-    entry = record("round(loss, 13) AS score", "epoch_no AS best_epoch", "samples", "up_share", "loss", **CONFUSION_RATES)
+    entry = record(
+        "round(loss, 13) AS score", "epoch_no AS best_epoch", "samples", "up_share", "loss", **CONFUSION_RATES
+    )
     running = derive(epochs, best=f"min({entry}) {over(_EPOCH[:2], 'epoch_no', THROUGH_HERE)}")
     at_stop = f"min_by(best, IF(epoch_no - best.best_epoch >= {patience}, epoch_no, NULL))"
     members = aggregate(running, _EPOCH[:2], best=f"coalesce({at_stop}, max_by(best, epoch_no))")

@@ -1,4 +1,4 @@
-"""Merging loads into stored tables that are kept by year, rewriting only the years that a load touches.
+"""Merging loads into stored tables that are kept by date, rewriting only the periods that a load touches.
 
 Every merge gives the same table when it is repeated, so a load that may have failed is simply run again.
 """
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tickloom.conventions import FORWARD_HORIZONS, FREQUENCIES
-from tickloom.functions.frames import aggregate, derive, project, record
+from tickloom.functions.frames import aggregate, derive, over, project, record
 from tickloom.operators import returns
 from tickloom.operators.calendars import calendar_years, mark_period_ends
 from tickloom.operators.cleaning import BAR_COLUMNS, BAR_KEY
@@ -30,37 +30,64 @@ def with_year(rows: DataFrame) -> DataFrame:
     return derive(rows, year="year(date)")
 
 
-def upsert(table: Table, load: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[int]:
-    """Merge dated rows into a table kept by ``year`` and return the years that changed.
+def period_of(unit: str, date: str = "date") -> str:
+    """SQL for the name of the year, quarter or month that a date lies in."""
+    if unit not in ("year", "quarter", "month"):
+        raise ValueError(f"tables are kept by year, quarter or month, not by {unit!r}")
+    return f"date_format(trunc({date}, '{unit}'), 'yyyy-MM')"
+
+
+def upsert(table: Table, load: DataFrame, resolve: Callable[[DataFrame], DataFrame], unit: str = "year") -> list[str]:
+    """Merge dated rows into a table kept by ``period`` and return the periods that changed.
 
     ``resolve`` reduces rows to one per key. Its choice must depend on the rows alone, not on which
-    load they came in; then neither the order nor the split of loads matters.
+    load they came in; then neither the order nor the split of loads matters. A finer ``unit`` makes
+    small loads cheaper, and must stay the same for the life of the table.
     """
-    years = calendar_years(load)
-    rows = resolve(load)
+    periods = [period for (period,) in load.selectExpr(period_of(unit)).distinct().collect()]
     if table.exists():
-        if not years:
-            return years
-        rows = resolve(table.read(years).drop("year").unionByName(rows))
-    table.write_parts(with_year(rows), years)
-    return years
+        if not periods:
+            return periods
+        load = table.read(periods).drop("period").unionByName(load)
+    table.write_parts(derive(resolve(load), period=period_of(unit)), periods)
+    return periods
+
+
+def _with_bookkeeping(panel: DataFrame) -> DataFrame:
+    return derive(with_year(panel), in_tail=f"row_no >= {_first_open_row(over(['stock_id']))}")
+
+
+def _first_open_row(window: str = "") -> str:
+    """Aggregate: the first of a stock's rows whose forward returns can reach beyond its last row."""
+    last_ends = ", ".join(f"max(IF(ends_{name}, row_no, NULL)) {window}" for name in FREQUENCIES)
+    return f"least(max(row_no) {window} - {max(FORWARD_HORIZONS) - 1}, {last_ends})"
 
 
 def start_panel(table: Table, bars: DataFrame, calendar: DataFrame) -> None:
     """Store a first panel that :func:`merge_into_panel` can extend."""
     panel = derive(returns.build_panel(bars, calendar), open_at_start=_OPEN_RETURNS)
-    table.write_parts(with_year(panel), calendar_years(bars))
+    table.write_parts(_with_bookkeeping(panel), calendar_years(bars))
 
 
 def merge_into_panel(table: Table, bars: DataFrame, calendar: DataFrame) -> None:
     """Insert or replace bars in a stored panel and bring every value that depends on them up to date.
 
     A stock's running sums continue from its last stored row before the load. Of its earlier rows, only
-    those whose forward returns can reach the load are computed again.
+    those whose forward returns can reach the load are computed again. A load of new days alone needs no
+    stored rows but those flagged ``in_tail``.
     """
+    (first_year,) = bars.selectExpr("year(min(date))").first()
+    if first_year is None:
+        return
     touched = table.read().join(aggregate(bars, ["stock_id"], _since="min(date)"), "stock_id")
-    settled = touched.where("date < _since")
-    last_ends = ", ".join(f"max(IF(ends_{name}, row_no, NULL))" for name in FREQUENCIES)
+    overlap = touched.where(f"year >= {first_year} AND date >= _since")
+    settled, replayed = touched.where("date < _since"), project(bars, *BAR_COLUMNS, open_at_start="int(NULL)")
+    if overlap.isEmpty():
+        settled = settled.where("in_tail")
+    else:
+        versions = project(overlap, *replayed.columns, _new="0").unionByName(derive(replayed, _new="1"))
+        replayed = keep_last(versions, BAR_KEY, ["_new"], open_at_start="max(open_at_start)").drop("_new")
+
     state = aggregate(
         settled,
         ["stock_id"],
@@ -68,20 +95,18 @@ def merge_into_panel(table: Table, bars: DataFrame, calendar: DataFrame) -> None
         _log="max_by(index.log, row_no)",
         _wipeouts="max(index.wipeouts)",
         _squares=f"max_by(ret * ret + coalesce(ewma_var, 0) * ({returns.decayed_count('row_no')} - 1), row_no)",
-        _reopen=f"least(max(row_no) - {max(FORWARD_HORIZONS) - 1}, {last_ends})",
+        _reopen=_first_open_row(),
     )
     state = materialize(state)
-
-    overlap = project(touched.where("date >= _since"), *BAR_COLUMNS, "open_at_start", _new="0")
-    arrived = project(bars, *BAR_COLUMNS, open_at_start="int(NULL)", _new="1")
-    replayed = keep_last(overlap.unionByName(arrived), BAR_KEY, ["_new"], open_at_start="max(open_at_start)")
-    continued = _continue_from(state, mark_period_ends(replayed.drop("_new"), calendar))
+    continued = _continue_from(state, mark_period_ends(replayed, calendar))
     reopened = settled.join(state, "stock_id").where("row_no >= _reopen").selectExpr(*continued.columns)
-    changed = materialize(with_year(returns.with_levels(returns.with_forward_returns(reopened.unionByName(continued)))))
+    changed = returns.with_levels(returns.with_forward_returns(reopened.unionByName(continued)))
+    changed = materialize(_with_bookkeeping(changed))
 
     years = calendar_years(changed)
-    if years:
-        table.write_parts(table.read(years).join(changed, list(BAR_KEY), "left_anti").unionByName(changed), years)
+    cuts = aggregate(changed, ["stock_id"], _cut="min(row_no)")
+    unchanged = table.read(years).join(cuts, "stock_id", "left").where("(row_no >= _cut) IS NOT TRUE").drop("_cut")
+    table.write_parts(unchanged.unionByName(changed), years)
 
 
 def _continue_from(state: DataFrame, marked: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def assign_buckets(signals: DataFrame, keys: Sequence[str], buckets: int = 10) -
     if buckets < 2:
         raise ValueError("a long-short portfolio needs at least two buckets")
     require_columns(signals, [*keys, "date", "up_prob"], "the signal table")
-    ranked = CrossSections.measure(signals.where("up_prob IS NOT NULL AND NOT isnan(up_prob)"), [*keys, "date"]).ranked("up_prob")
+    scored = signals.where("up_prob IS NOT NULL AND NOT isnan(up_prob)")
+    ranked = CrossSections.measure(scored, ["date", *keys]).ranked("up_prob")
     below, ties, last = "up_prob_rank.below", "up_prob_rank.ties", "(up_prob_rank.size - 1)"
     bucketed = derive(
         ranked,
@@ -163,7 +164,9 @@ class Portfolios:
         volume = aggregate(trades, [*self.keys, "date"], **{name: f"sum(abs({name})) / 2" for name in WEIGHTINGS})
 
         earlier = over(self.keys, "date", BEFORE_HERE)
-        dates = derive(ledger, _earlier=f"count(*) {earlier}", **{name: f"last({name}, true) {earlier}" for name in values})
+        dates = derive(
+            ledger, _earlier=f"count(*) {earlier}", **{name: f"last({name}, true) {earlier}" for name in values}
+        )
         shares = fan_out(
             record(
                 weighting=f"'{name}'",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.frames import BEFORE_HERE, aggregate, complete, derive, fan_out, over, project, record
+from tickloom.functions.frames import BEFORE_HERE, aggregate, complete, derive, over, project, record
 from tickloom.operators.ranking import CrossSections
 
 # A stock whose last row is more than this many calendar days older than the market's counts as delisted.
@@ -24,7 +24,9 @@ def listing_coverage(rows: DataFrame) -> DataFrame:
     silence = f"datediff(max(last_date) {over(['market'])}, last_date)"
     exits = derive(exits, status=f"IF({silence} > {DELISTED_AFTER_DAYS}, 'delisted', 'active')")
     exits = derive(exits, status_count=f"sum(stocks) {over(['market', 'status'])}")
-    return stocks.join(F.broadcast(exits), ["market", "last_date"]).selectExpr(*stocks.columns, "status", "status_count")
+    return stocks.join(F.broadcast(exits), ["market", "last_date"]).selectExpr(
+        *stocks.columns, "status", "status_count"
+    )
 
 
 def universe_counts(rows: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def select_rows(
 def year_slices(panel: DataFrame, first: int, last: int, years_before: int = 2) -> DataFrame:
     """For each ``slice_year``, the rows of that year and of the ``years_before`` that its windows reach into."""
     reached = select_rows(panel, years=(first - years_before, last))
-    return derive(reached, slice_year=f"explode(sequence(greatest(year, {first}), least(year + {years_before}, {last})))")
+    return derive(
+        reached, slice_year=f"explode(sequence(greatest(year, {first}), least(year + {years_before}, {last})))"
+    )
 
 
 def ordered_chunks(bars: DataFrame, chunks: int) -> DataFrame:
@@ -123,7 +127,9 @@ def ordered_chunks(bars: DataFrame, chunks: int) -> DataFrame:
     dates = CrossSections.measure(bars, ["date"])
     counts = aggregate(dates.rows, ["date"], size="count(*)")
     offsets = project(counts, "date", _offset=f"coalesce(sum(size) {over([], 'date', BEFORE_HERE)}, 0)")
-    placed = derive(dates.ranked("stock_id").join(F.broadcast(offsets), "date"), position="_offset + stock_id_rank.below")
+    placed = derive(
+        dates.ranked("stock_id").join(F.broadcast(offsets), "date"), position="_offset + stock_id_rank.below"
+    )
     size = dates.total // chunks
     chunk = f"IF(position < {size * chunks}L, int(position div {max(size, 1)}L), NULL) AS chunk"
     return placed.selectExpr("position", chunk, *bars.columns)

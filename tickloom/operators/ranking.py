@@ -51,10 +51,17 @@ class CrossSections:
             if self.groups_fit:
                 rows = _rank_by_window(rows, self.keys, value)
             else:
-                slices = max(self.total // _DEFAULT_ROWS_PER_TASK + 1, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+                cores = rows.sparkSession.sparkContext.defaultParallelism
+                slices = max(self.total // _DEFAULT_ROWS_PER_TASK + 1, 2 * cores)
                 rows = _rank_in_slices(rows, self.keys, value, slices)
         return rows
 
+    def with_totals(self, rows: DataFrame, **measures: str) -> DataFrame:
+        """Add aggregates of each row's whole group to the output of :meth:`ranked`."""
+        if self.groups_fit:
+            return derive(rows, **{name: f"{measure} {over(self.keys)}" for name, measure in measures.items()})
+        return rows.join(materialize(aggregate(rows, self.keys, **measures)), list(self.keys))
+
 
 def _rank_by_window(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     order = f"{value} NULLS LAST"
@@ -84,7 +91,9 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], value: str, slices: in
     earlier = over(keys, "_slice", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     edges = derive(edges, _offset=f"coalesce({slice_rows} {earlier}, 0)", _size=f"{slice_rows} {over(keys)}")
     same_value = over([*keys, value])
-    whole = record(below=f"min(_offset + {rank}.below) {same_value}", ties=f"sum({rank}.ties) {same_value}", size="_size")
+    whole = record(
+        below=f"min(_offset + {rank}.below) {same_value}", ties=f"sum({rank}.ties) {same_value}", size="_size"
+    )
     shifts = aggregate(
         derive(edges, _whole=whole),
         in_slice,
@@ -94,7 +103,7 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], value: str, slices: in
     )
     inner = record(below=f"_offset + {rank}.below", ties=f"{rank}.ties", size="_first.size")
     completed = f"CASE WHEN {opens} THEN _first WHEN {closes} THEN _last WHEN {value} IS NOT NULL THEN {inner} END"
-    return project(local.join(shifts, in_slice, "left"), *rows.columns, **{rank: completed})
+    return project(local.join(materialize(shifts), in_slice, "left"), *rows.columns, **{rank: completed})
 
 
 def mean_rank(value: str) -> str:
@@ -119,11 +128,10 @@ def rank_normalize(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     others = [name for name in rows.columns if name not in columns]
     sections = CrossSections.measure(rows, keys)
     cells = sections.rows.selectExpr(*others, f"posexplode(array({', '.join(columns)})) AS (_column, _value)")
-    ranked = sections.subdivide(cells, ["_column"], len(columns)).ranked("_value")
-    ranks = materialize(project(ranked, *others, "_column", _rank=mean_rank("_value")))
-    group = [*keys, "_column"]
-    extremes = aggregate(ranks, group, _low="min(_rank)", _high="max(_rank)")
-    scaled = derive(ranks.join(extremes, group), _value="coalesce(try_divide(2 * (_rank - _low), _high - _low) - 1, 0)")
+    by_column = sections.subdivide(cells, ["_column"], len(columns))
+    ranks = project(by_column.ranked("_value"), *others, "_column", _rank=mean_rank("_value"))
+    ranks = by_column.with_totals(ranks, _low="min(_rank)", _high="max(_rank)")
+    scaled = derive(ranks, _value="coalesce(try_divide(2 * (_rank - _low), _high - _low) - 1, 0)")
     wide = {name: f"max(IF(_column = {position}, _value, NULL))" for position, name in enumerate(columns)}
     return aggregate(scaled, others, **wide).selectExpr(*rows.columns)
 

@@ -64,7 +64,9 @@ def with_ewma_variance(indexed: DataFrame, decay: float = EWMA_DECAY) -> DataFra
     era_rows = int(400 / -math.log(decay))
     weight = f"pow({decay!r}D, _age)"
     rows = derive(indexed, _era=f"(row_no - 1) div {era_rows}", _age=f"(row_no - 1) % {era_rows}")
-    rows = derive(rows, _sum=f"{weight} * sum(ret * ret / {weight}) {over(['stock_id', '_era'], 'row_no', THROUGH_HERE)}")
+    rows = derive(
+        rows, _sum=f"{weight} * sum(ret * ret / {weight}) {over(['stock_id', '_era'], 'row_no', THROUGH_HERE)}"
+    )
     in_era = f"IF(_age = 0, 0D, lag(_sum) {over(['stock_id'], '_era, row_no')})"
     closing = f"last(IF(_age = {era_rows - 1}, _sum, NULL), true) {over(['stock_id'], '_era, row_no', BEFORE_HERE)}"
     variance = f"try_divide({in_era} + {weight} * coalesce({closing}, 0D), {decayed_count('row_no - 1', decay)})"
@@ -82,7 +84,10 @@ def with_forward_returns(marked: DataFrame) -> DataFrame:
 def with_levels(indexed: DataFrame) -> DataFrame:
     """Add ``market_cap``, ``log_ret`` and ``cum_log_ret``, which is null from a total loss on."""
     return derive(
-        indexed, market_cap="close * shares", log_ret="log1p(ret)", cum_log_ret="IF(index.wipeouts = 0, index.log, NULL)"
+        indexed,
+        market_cap="close * shares",
+        log_ret="log1p(ret)",
+        cum_log_ret="IF(index.wipeouts = 0, index.log, NULL)",
     )
 
 
@@ -136,7 +141,9 @@ def period_returns(
     ends = by_period(derive(rows, **shifted) if shifted else rows)
     in_order = over(["stock_id", "freq"], "date")
     spans = {
-        name: record(entry=f"lead({name}, {skip_periods}) {in_order}", exit=f"lead({name}, {skip_periods + 1}) {in_order}")
+        name: record(
+            entry=f"lead({name}, {skip_periods}) {in_order}", exit=f"lead({name}, {skip_periods + 1}) {in_order}"
+        )
         for name in shifted
     }
     ends = derive(ends, next_ret=f"lead(period_ret, {skip_periods}) {in_order}", **spans)

@@ -48,7 +48,9 @@ def with_targets(samples: DataFrame, ret: str = "period_ret", drop_unlabelled: b
     """
     if drop_unlabelled:
         samples = samples.where(f"{ret} IS NOT NULL")
-    return derive(samples, label=f"int(({ret} > 0) IS TRUE)", raw_ret=ret, vol_adjust_ret=f"try_divide({ret}, sqrt(ewma_var))")
+    return derive(
+        samples, label=f"int(({ret} > 0) IS TRUE)", raw_ret=ret, vol_adjust_ret=f"try_divide({ret}, sqrt(ewma_var))"
+    )
 
 
 def only_stocks(samples: DataFrame, allow_list: DataFrame | None) -> DataFrame:
@@ -63,7 +65,9 @@ def usable_samples(samples: DataFrame, allow_list: DataFrame | None = None) -> D
 
 def before_embargo(first_test_year: int = FIRST_TEST_YEAR, freq: str = "freq") -> str:
     """SQL condition: a sample of this frequency is early enough that its label ends before the test years."""
-    cutoffs = (f"WHEN '{name}' THEN DATE'{each.training_cutoff(first_test_year)}'" for name, each in FREQUENCIES.items())
+    cutoffs = (
+        f"WHEN '{name}' THEN DATE'{each.training_cutoff(first_test_year)}'" for name, each in FREQUENCIES.items()
+    )
     return f"(date < CASE {freq} {' '.join(cutoffs)} END)"
 
 
@@ -101,7 +105,8 @@ def keep_large_moves(scored: DataFrame, percentile: float) -> DataFrame:
     years = CrossSections.measure(scored, ["year"])
     scores = years.subdivide(years.rows.select("year", "stock_id", "date", "score"), [], 1)
     thresholds = aggregate(scores.ranked("score"), ["year"], threshold=quantile("score", percentile / 100))
-    return years.rows.join(thresholds, "year").where("score > threshold")
+    # One threshold per calendar year.
+    return years.rows.join(F.broadcast(thresholds), "year").where("score > threshold")
 
 
 def annual_universe(
@@ -121,10 +126,11 @@ def annual_universe(
     covered = aggregate(samples.where("month(date) = 6"), ["year", "date"], covered="count(*)")
     stocks = aggregate(samples, ["year"], stocks="count(DISTINCT stock_id)")
     preference = record("IF(2 * covered > stocks, 0, stocks - covered)", "attempt")
+    # One date per calendar year.
     chosen = aggregate(covered.join(june, "date").join(stocks, "year"), ["year"], date=f"min_by(date, {preference})")
     candidates = only_stocks(samples.select("year", "date", "stock_id", "market_cap"), allow_list)
     order = "market_cap DESC NULLS LAST, stock_id"
-    largest = top_rows(candidates.join(chosen, ["year", "date"]), ["year"], order, size, "size_rank")
+    largest = top_rows(candidates.join(F.broadcast(chosen), ["year", "date"]), ["year"], order, size, "size_rank")
     members = project(largest, "year", "stock_id", "size_rank", selection_date="date")
     return samples.join(members, ["year", "stock_id"])
 
@@ -147,12 +153,18 @@ def with_training_flags(
         aggregate(tickets, [*group, "bin"], size="count(*)"),
         wanted=f"{quota} - coalesce(sum(size) {over(group, 'bin', BEFORE_HERE)}, 0)",
     )
-    undecided = tickets.join(bins.where("wanted >= 0 AND wanted < size"), [*group, "bin"])
+    # Both broadcasts hold one entry per group and member, that is, per network to be trained.
+    undecided = tickets.join(F.broadcast(bins.where("wanted >= 0 AND wanted < size")), [*group, "bin"])
     first_left_out = derive(undecided, place=f"row_number() {over(group, 'draw, stock_id, date')} - 1")
     cutoffs = aggregate(
-        first_left_out.where("place = wanted"), keys, _cutoffs="sort_array(collect_list((member, draw, stock_id, date)))"
+        first_left_out.where("place = wanted"),
+        keys,
+        _cutoffs="sort_array(collect_list((member, draw, stock_id, date)))",
     )
-    flagged = samples.join(cutoffs, list(keys)) if keys else samples.withColumn("_cutoffs", cutoffs.scalar())
+    if keys:
+        flagged = samples.join(F.broadcast(cutoffs), list(keys))
+    else:
+        flagged = samples.withColumn("_cutoffs", cutoffs.scalar())
     trains = F.expr(f"transform({draws}, (draw, member) -> (member, draw, stock_id, date) < _cutoffs[member])")
     return flagged.withColumn("trains", trains).drop("_cutoffs")
 

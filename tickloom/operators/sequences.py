@@ -72,10 +72,12 @@ def channel_statistics(sequences: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def standardize(sequences: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn values into z-scores; missing values and constant channels become 0."""
-    scores = {
-        name: f"transform({name}, v -> IF(v IS NULL OR {name}_std < {MIN_DEVIATION}, 0D, (v - {name}_mean) / {name}_std))"
-        for name in CHANNELS
-    }
+
+    def z_scores(name: str) -> str:
+        score = f"IF(v IS NULL OR {name}_std < {MIN_DEVIATION}, 0D, (v - {name}_mean) / {name}_std)"
+        return f"transform({name}, v -> {score})"
+
+    scores = {name: z_scores(name) for name in CHANNELS}
     return derive_once(sequences.join(statistics, list(keys)), **scores).selectExpr(*sequences.columns)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.conventions import by_frequency
+from tickloom.conventions import LOOK_BACKS, by_frequency
 from tickloom.functions.frames import aggregate, derive, derive_once, fan_out, record, require_columns
 from tickloom.functions.numeric import sigmoid
 from tickloom.functions.parsing import parse_day_first_date
@@ -16,9 +16,6 @@ from tickloom.operators.ranking import top_rows
 
 SIGNAL_KEY = ("freq", "stock_id", "date")
 
-# Wide prediction files have one column for each of these look-backs.
-LOOK_BACKS = (5, 20, 60)
-
 
 def parse_predictions(raw: DataFrame) -> DataFrame:
     """Wide prediction lines that have a stock, a known frequency and a readable date; repeats remain."""

@@ -47,7 +47,9 @@ def trailing_rows(
         _rows=f"sort_array(collect_list({record('row_no', *channels)}))",
         _anchors=f"collect_list(IF(({anchor}) AND _block = {home}, {record('row_no', *carry)}, NULL))",
     )
-    blocks = project(blocks, *keys, "_anchors", _start="_rows[0].row_no", **{name: f"_rows.{name}" for name in channels})
+    blocks = project(
+        blocks, *keys, "_anchors", _start="_rows[0].row_no", **{name: f"_rows.{name}" for name in channels}
+    )
     taken = f"least(row_no, {length})"
     return project(
         blocks.selectExpr(*keys, "_start", *channels, "inline(_anchors)"),
@@ -80,7 +82,9 @@ def price_windows(
     channels = [*PRICES, *lengths, "vol", "_wipeouts"]
 
     # Everything that does not depend on the anchor is worked out once per row, on the stock's own scale.
-    rows = derive(history, _level="exp(index.log)" if adjust else "close", _wipeouts="index.wipeouts" if adjust else "0L")
+    rows = derive(
+        history, _level="exp(index.log)" if adjust else "close", _wipeouts="index.wipeouts" if adjust else "0L"
+    )
     in_order = over(keys, order)
     mark = record("close", "_level", "_wipeouts")
 
@@ -107,7 +111,9 @@ def price_windows(
     rows = derive(rows, reason=reason, _base="_day0._level", _warm="_first IS NOT NULL")
 
     windows = trailing_rows(rows, "_anchor", days, channels, [*carry, "reason", "_base", "_warm", "_before"], keys)
-    windows = derive(windows, _alive=f"coalesce(nullif(int(array_position(_wipeouts, _wipeouts[0] + 1)), 0) - 1, {days})")
+    windows = derive(
+        windows, _alive=f"coalesce(nullif(int(array_position(_wipeouts, _wipeouts[0] + 1)), 0) - 1, {days})"
+    )
 
     def rebased(channel: str, after_loss: str, wanted: str) -> str:
         return f"IF({wanted}, transform({channel}, (v, i) -> IF(i < _alive, v, {after_loss}) / _base), NULL)"

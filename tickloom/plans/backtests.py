@@ -86,7 +86,9 @@ def stored_signal_portfolios(spark: SparkSession, data_dir: str, buckets: int =
 def decile_holdings(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
     """The stocks in each signal decile on each rebalancing date, with equal and value weights."""
     holdings = stored_signal_portfolios(spark, data_dir, buckets).holdings()
-    return holdings.selectExpr("model_id", "date", "stock_id", "up_prob", "bucket", "ew_weight", "vw_weight", "next_ret")
+    return holdings.selectExpr(
+        "model_id", "date", "stock_id", "up_prob", "bucket", "ew_weight", "vw_weight", "next_ret"
+    )
 
 
 def decile_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 10) -> DataFrame:
@@ -114,6 +116,13 @@ def backtest_net_of_fees(spark: SparkSession, data_dir: str, out_dir: str | None
     return run_backtest(signal_returns(spark, data_dir), ["model_id"], folder, fee="transaction_fee").summary
 
 
+def backtest_immediate_entry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored signals paid the period that starts at once, which their models were trained to forecast."""
+    paid_from = returns.period_returns(us_market(spark, data_dir).panel, skip_periods=0)
+    folder = Workspace(spark, out_dir).folder("backtests/immediate")
+    return run_backtest(stored_signals(spark, data_dir), ["model_id"], folder, period_returns=paid_from).summary
+
+
 def backtest_delayed_entry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delays: Sequence[int] = range(returns.MAX_DELAY + 1)
 ) -> DataFrame:
@@ -139,7 +148,9 @@ def backtest_return_segments(
         for freq, listed in segments.items()
         for column in listed
     )
-    portfolios = Portfolios.form(paid.drop("next_ret").selectExpr("*", parts).where("freq = _freq"), [*MODEL, "segment"])
+    portfolios = Portfolios.form(
+        paid.drop("next_ret").selectExpr("*", parts).where("freq = _freq"), [*MODEL, "segment"]
+    )
     folder = Workspace(spark, out_dir).folder("backtests/segments")
     return _report(portfolios, ["model_id", "segment"], folder, layout=["segment"]).summary
 
@@ -166,7 +177,9 @@ def reversal_backtest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _series_beside_us_benchmark(spark: SparkSession, data_dir: str, signals: DataFrame) -> DataFrame:
-    benchmark = curves.benchmark_by_weighting(load_table(spark, data_dir, "us_benchmark"), "period_end", "ewretx", "vwretx")
+    benchmark = curves.benchmark_by_weighting(
+        load_table(spark, data_dir, "us_benchmark"), "period_end", "ewretx", "vwretx"
+    )
     return curves.beside_benchmark(Portfolios.form(signals, MODEL).returns(), benchmark, ["model_id"])
 
 

@@ -70,19 +70,24 @@ def chart_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_markets(spark, data_dir, log)
 
 
-def _styled_us_charts(spark: SparkSession, data_dir: str, out_dir: str | None, style: str) -> DataFrame:
+def _styled_us_charts(spark: SparkSession, data_dir: str, out_dir: str | None, spec: ChartSpec) -> DataFrame:
     market, workspace = us_market(spark, data_dir), Workspace(spark, out_dir)
-    return build_chart_dataset(market, ChartSpec(5, style), ["week"], workspace).selectExpr(*_DIGEST)
+    return build_chart_dataset(market, spec, ["week"], workspace).selectExpr(*_DIGEST)
 
 
 def chart_pixel_style(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store weekly 5-day US charts that show dots in place of bars and lines."""
-    return _styled_us_charts(spark, data_dir, out_dir, "pixel")
+    return _styled_us_charts(spark, data_dir, out_dir, ChartSpec(5, "pixel"))
 
 
 def chart_centered_style(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store weekly 5-day US charts that show every price relative to the same day's close."""
-    return _styled_us_charts(spark, data_dir, out_dir, "centered")
+    return _styled_us_charts(spark, data_dir, out_dir, ChartSpec(5, "centered"))
+
+
+def chart_price_only_style(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store weekly 5-day US bar charts without volume or moving average, so that prices fill the image."""
+    return _styled_us_charts(spark, data_dir, out_dir, ChartSpec(5, volume=False, averages=()))
 
 
 def chart_segment_markers(
@@ -96,7 +101,9 @@ def chart_segment_markers(
 def resampled_bars(spark: SparkSession, data_dir: str, spans: Sequence[int] = (20, 60)) -> DataFrame:
     """At each month end, every US stock's last 20 and 60 days compressed into five bars, with their warm-up."""
     panel = us_market(spark, data_dir).histories
-    return union_all(windows.resample_bars(panel, "ends_month", span).selectExpr(f"{span} AS span", "*") for span in spans)
+    return union_all(
+        windows.resample_bars(panel, "ends_month", span).selectExpr(f"{span} AS span", "*") for span in spans
+    )
 
 
 def chart_archive_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +113,16 @@ def chart_archive_import(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace.table("archive/unsound_shards", file_format="csv").write(unsound)
     samples = workspace.save("archive/samples", archive_charts(spark, data_dir), "market", "year")
     return samples.selectExpr(
-        "market", "stock_id", "date", "shard", "position", "lit_count", "image_md5", "market_cap", "ewma_var", "next_ret"
+        "market",
+        "stock_id",
+        "date",
+        "shard",
+        "position",
+        "lit_count",
+        "image_md5",
+        "market_cap",
+        "ewma_var",
+        "next_ret",
     )
 
 

@@ -14,7 +14,7 @@ from tickloom.operators.returns import FORWARD_RETURNS, by_period
 from tickloom.operators.samples import with_return_labels
 from tickloom.plans.markets import Market
 from tickloom.sources import archive
-from tickloom.sources.store import Workspace
+from tickloom.sources.store import Workspace, materialize
 from tickloom.sources.tables import load_table
 
 ARCHIVE_CHART = charts.ChartSpec(5)
@@ -121,8 +121,11 @@ def _store_by_year(
 
 
 def standardized_charts(samples: DataFrame, spec: charts.ChartSpec, keys: Sequence[str]) -> DataFrame:
-    """Stored charts with the pixel values that follow from the statistics of their own group."""
-    return charts.standardize_images(samples, charts.pixel_statistics(samples, spec, keys), keys)
+    """Stored charts with the pixel values that follow from the statistics of their own group.
+
+    The statistics are stored first, so that Spark knows their size and joins them without shuffling images.
+    """
+    return charts.standardize_images(samples, materialize(charts.pixel_statistics(samples, spec, keys)), keys)
 
 
 def standardized_sequences(
@@ -132,7 +135,9 @@ def standardized_sequences(
     scaled = sequences.scale(build_sequence_dataset(market, days, freqs, workspace), scalings)
     keys = ["scaling", "freq", "year"]
     table = _sequence_folder(workspace, market, days, freqs).table("statistics", "scaling")
-    table.build_parts(scalings, lambda some: sequences.channel_statistics(scaled.where(F.col("scaling").isin(some)), keys))
+    table.build_parts(
+        scalings, lambda some: sequences.channel_statistics(scaled.where(F.col("scaling").isin(some)), keys)
+    )
     return sequences.standardize(scaled, table.read(scalings), keys)
 
 

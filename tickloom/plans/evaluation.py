@@ -21,7 +21,9 @@ def oos_metrics(
     """Store each model's out-of-sample confusion counts, loss and correlation with returns."""
 
     def measure() -> DataFrame:
-        return evaluation.forecast_metrics(signal_returns(spark, data_dir).where(out_of_sample(first_test_year)), ["model_id"])
+        return evaluation.forecast_metrics(
+            signal_returns(spark, data_dir).where(out_of_sample(first_test_year)), ["model_id"]
+        )
 
     return Workspace(spark, out_dir).table(f"metrics_from_{first_test_year}", "model_id").read_or_build(measure)
 

@@ -6,12 +6,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.frames import union_all
+from tickloom.functions.frames import derive, union_all
 from tickloom.operators import cleaning, returns
+from tickloom.operators.charts import ChartSpec
 from tickloom.operators.incremental import upsert, with_year
 from tickloom.operators.signals import load_signals
 from tickloom.plans.markets import cn_market
 from tickloom.plans.parallel import side_by_side
+from tickloom.sources import archive
 from tickloom.sources.formats import FORMATS
 from tickloom.sources.store import Workspace, materialize
 from tickloom.sources.tables import LAYOUTS, load_table
@@ -46,7 +48,9 @@ def cn_period_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Workspace(spark, out_dir).save("CN/calendar", cn_market(spark, data_dir).calendar, "freq")
 
 
-def ingest_index_returns(spark: SparkSession, folder: str, calendar: DataFrame, out_dir: str | None = None) -> DataFrame:
+def ingest_index_returns(
+    spark: SparkSession, folder: str, calendar: DataFrame, out_dir: str | None = None
+) -> DataFrame:
     """Store period benchmark returns, as CSV per frequency, from CSV files of daily index percentages."""
     days = cleaning.clean_index_daily(read_csv_folder(spark, folder, LAYOUTS["index_daily"]).rows)
     periods = returns.index_period_returns(days, calendar)
@@ -57,15 +61,27 @@ def ingest_predictions(spark: SparkSession, folder: str, out_dir: str | None = N
     """Store wide prediction CSV files as one long signal table, by model and year."""
     signals = load_signals(read_csv_folder(spark, folder, LAYOUTS["predictions"]).rows)
     layout = ("model_id", "year")
-    return Workspace(spark, out_dir).save("signals", with_year(signals).hint("rebalance", *layout), *layout).drop("year")
+    balanced = with_year(signals).hint("rebalance", *layout)
+    return Workspace(spark, out_dir).save("signals", balanced, *layout).drop("year")
 
 
-def apply_corrections(spark: SparkSession, loads: Iterable[DataFrame], out_dir: str | None = None) -> DataFrame:
+def ingest_image_files(spark: SparkSession, folder: str, out_dir: str | None = None, days: int = 5) -> DataFrame:
+    """Store the charts in a folder of header-less image files and Feather label files, by market and year."""
+    spec = ChartSpec(days)
+    labelled = archive.read_image_files(spark, folder, spec.height * spec.width, archive.LABEL_FILE_SCHEMA)
+    return Workspace(spark, out_dir).save("archive/samples", archive.archived_charts(labelled), "market", "year")
+
+
+def apply_corrections(
+    spark: SparkSession, loads: Iterable[DataFrame], out_dir: str | None = None, unit: str = "year"
+) -> DataFrame:
     """Keep a clean US table current over loads of raw vendor lines; each day's latest usable line wins."""
-    table = Workspace(spark, out_dir).table("US/corrected_bars", "year")
+    table = Workspace(spark, out_dir).table("US/corrected_bars", "period")
     for load in loads:
-        upsert(table, cleaning.usable_us_rows(load), cleaning.latest_corrections)
-    return table.read().drop("year")
+        lines = derive(cleaning.usable_us_rows(load), first_line_no="line_no")
+        upsert(table, lines, cleaning.latest_corrections, unit)
+        table.drop_own_superseded()
+    return table.read().drop("period")
 
 
 def table_store_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,9 @@ def universe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def count(market: Market) -> DataFrame:
         stages = {"raw": raw.where(f"market = '{market.name}'"), "clean": market.bars}
-        return union_all(profiling.universe_counts(rows).selectExpr(f"'{name}' AS stage", "*") for name, rows in stages.items())
+        return union_all(
+            profiling.universe_counts(rows).selectExpr(f"'{name}' AS stage", "*") for name, rows in stages.items()
+        )
 
     return for_both_markets(spark, data_dir, count)
 
@@ -50,7 +52,9 @@ def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_return_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and exactly zero values in every return column of both panels."""
-    return for_both_markets(spark, data_dir, lambda market: profiling.audit_columns(market.panel, ["ret", *FORWARD_RETURNS]))
+    return for_both_markets(
+        spark, data_dir, lambda market: profiling.audit_columns(market.panel, ["ret", *FORWARD_RETURNS])
+    )
 
 
 def period_end_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,9 @@ def period_end_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
         "us_observed": calendars.observed_calendar(us.bars),
         "cn_observed": cn_market(spark, data_dir).calendar,
     }
-    weeks = union_all(project(days.where("freq = 'week'"), "date", calendar=f"'{name}'") for name, days in named.items())
+    weeks = union_all(
+        project(days.where("freq = 'week'"), "date", calendar=f"'{name}'") for name, days in named.items()
+    )
     return calendars.weekday_counts(weeks, "calendar")
 
 

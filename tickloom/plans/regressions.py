@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.conventions import FIRST_TEST_YEAR, FREQUENCIES, by_frequency, out_of_sample
 from tickloom.functions.frames import complete, derive, small_table
-from tickloom.functions.numeric import stars_by_tstat
+from tickloom.functions.numeric import starred, stars_by_pvalue, stars_by_tstat
 from tickloom.operators import sequences
 from tickloom.operators.cleaning import clean_characteristics
 from tickloom.operators.evaluation import mean_rank_correlations
@@ -18,6 +18,7 @@ from tickloom.operators.regression import Fit, Regression, fit_regressions, fore
 from tickloom.operators.signals import SIGNAL_KEY
 from tickloom.plans.backtests import stored_signals
 from tickloom.plans.markets import us_market
+from tickloom.plans.parallel import side_by_side
 from tickloom.plans.sequences import LAG_DAYS, lag_features
 from tickloom.sources.store import Workspace, materialize
 from tickloom.sources.tables import CHARACTERISTICS, FUTURE_RETURN_COLUMNS, SIGNAL_COLUMNS, load_table
@@ -60,7 +61,8 @@ def _term_table(
             estimates = (fit.coef[place], fit.tstat[place], fit.pvalue[place], fit.r2) if fit else (None,) * 4
             rows.append((*labels, term, *estimates, (oos_r2 or {}).get(regression)))
     texts = ", ".join(f"{name} string" for name in (*label_columns, "term"))
-    return small_table(spark, rows, f"{texts}, coef double, tstat double, pvalue double, r2_fit double, oos_r2 double")
+    schema = f"{texts}, coef double, tstat double, pvalue double, r2_fit double, oos_r2 double"
+    return small_table(spark, rows, schema).coalesce(1)
 
 
 def _predictive_table(
@@ -79,7 +81,9 @@ def _predictive_table(
 
     targets = dict.fromkeys(each.target for each in regressions.values())
     baseline_of = {target: f"baseline_{number}" for number, target in enumerate(targets)}
-    baselines = stock_baselines(design, {name: target for target, name in baseline_of.items()}, f"NOT {later}", baseline_rows, keys)
+    baselines = stock_baselines(
+        design, {name: target for target, name in baseline_of.items()}, f"NOT {later}", baseline_rows, keys
+    )
     forecasts = [replace(fits[trained[each]], regression=each) for each in trained if fits[trained[each]]]
     tested = design.where(later).join(baselines, [*keys, "stock_id"])
     scores = forecast_r2(tested, {fit: baseline_of[fit.regression.target] for fit in forecasts})
@@ -101,7 +105,9 @@ def rank_normalized_characteristics(spark: SparkSession, data_dir: str) -> DataF
 def stock_baseline(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """The naive forecast that models must beat: a stock's own in-sample share of rises, or the market's."""
     target = {"baseline": _rose("future_ret_5d")}
-    return stock_baselines(_research_table(spark, data_dir), target, f"NOT {out_of_sample(first_test_year)}", _BASELINE_MONTHS)
+    return stock_baselines(
+        _research_table(spark, data_dir), target, f"NOT {out_of_sample(first_test_year)}", _BASELINE_MONTHS
+    )
 
 
 def signal_characteristic_corr(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -138,7 +144,9 @@ def return_on_characteristics_logit(
     return _return_on_characteristics(rows, [*signals, *CHARACTERISTICS], "logit", targets, first_test_year)
 
 
-def return_on_characteristics_ols(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def return_on_characteristics_ols(
+    spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR
+) -> DataFrame:
     """Whether each signal predicts the rank of returns beyond the characteristics, with out-of-sample R2."""
     ranked = [*SIGNAL_COLUMNS, *FUTURE_RETURN_COLUMNS, *CHARACTERISTICS]
     targets = {name: f"future_ret_{name.split('_r')[1]}d" for name in SIGNAL_COLUMNS}
@@ -164,16 +172,7 @@ def _lags_with_signal(spark: SparkSession, data_dir: str, days: int) -> DataFram
     return complete(lag_features(us_market(spark, data_dir), days)).join(signals, list(SIGNAL_KEY))
 
 
-def return_on_lag_features(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    days: int = LAG_DAYS,
-    method: str = "logit",
-    first_test_year: int = FIRST_TEST_YEAR,
-) -> DataFrame:
-    """Whether the chart signal predicts returns beyond a regression on the same scaled prices and volumes."""
-    rows = _lags_with_signal(spark, data_dir, days)
+def _return_on_lags(rows: DataFrame, days: int, method: str, first_test_year: int) -> DataFrame:
     if method == "ols":
         rows = rank_normalize(rows, ["freq", "date"], ["period_ret"])
     target = "period_ret" if method == "ols" else _rose("period_ret")
@@ -183,9 +182,30 @@ def return_on_lag_features(
         for spec, features in _specs("up_prob", list(sequences.lag_features(days))).items()
     }
     own_baseline = f"{BASELINE_DAYS} div {by_frequency('horizon')}"
-    terms = _predictive_table(materialize(rows), ("freq", "spec"), regressions, first_test_year, own_baseline, ["freq"])
+    return _predictive_table(materialize(rows), ("freq", "spec"), regressions, first_test_year, own_baseline, ["freq"])
+
+
+def _signal_on_lags(rows: DataFrame, days: int, method: str, first_test_year: int) -> DataFrame:
+    features = tuple(sequences.lag_features(days))
+    later = rows.where(out_of_sample(first_test_year)).drop("period_ret")
+    target = "up_prob" if method == "ols" else "(up_prob > 0.5)"
+    regressions = {(freq,): Regression(method, target, features, f"freq = '{freq}'") for freq in FREQUENCIES}
+    fits = fit_regressions(materialize(rank_normalize(later, ["freq", "date"], features)), regressions.values())
+    return _term_table(rows.sparkSession, ("freq",), regressions, fits)
+
+
+def return_on_lag_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = LAG_DAYS,
+    method: str = "logit",
+    first_test_year: int = FIRST_TEST_YEAR,
+) -> DataFrame:
+    """Whether the chart signal predicts returns beyond a regression on the same scaled prices and volumes."""
+    terms = _return_on_lags(_lags_with_signal(spark, data_dir, days), days, method, first_test_year)
     table = terms.selectExpr("freq", "spec", "term", "coef", "tstat", "oos_r2")
-    return Workspace(spark, out_dir).save("return_on_lag_features", table.coalesce(1), file_format="csv")
+    return Workspace(spark, out_dir).save("return_on_lag_features", table, file_format="csv")
 
 
 def signal_on_lag_features(
@@ -197,10 +217,26 @@ def signal_on_lag_features(
     first_test_year: int = FIRST_TEST_YEAR,
 ) -> DataFrame:
     """How much of the chart signal a simple regression on ranked prices and volumes explains."""
-    features = tuple(sequences.lag_features(days))
-    rows = _lags_with_signal(spark, data_dir, days).where(out_of_sample(first_test_year)).drop("period_ret")
-    target = "up_prob" if method == "ols" else "(up_prob > 0.5)"
-    regressions = {(freq,): Regression(method, target, features, f"freq = '{freq}'") for freq in FREQUENCIES}
-    fits = fit_regressions(materialize(rank_normalize(rows, ["freq", "date"], features)), regressions.values())
-    table = _term_table(spark, ("freq",), regressions, fits).drop("oos_r2")
-    return Workspace(spark, out_dir).save("signal_on_lag_features", table.coalesce(1), file_format="csv")
+    terms = _signal_on_lags(_lags_with_signal(spark, data_dir, days), days, method, first_test_year)
+    return Workspace(spark, out_dir).save("signal_on_lag_features", terms.drop("oos_r2"), file_format="csv")
+
+
+def lag_regression_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: int = LAG_DAYS,
+    method: str = "ols",
+    first_test_year: int = FIRST_TEST_YEAR,
+) -> DataFrame:
+    """The regressions of the signal and of returns on the lag features in one table, with starred coefficients."""
+    rows = materialize(_lags_with_signal(spark, data_dir, days))
+    of_signal, of_return = side_by_side(
+        spark, lambda regress: regress(rows, days, method, first_test_year), (_signal_on_lags, _return_on_lags)
+    )
+    terms = derive(of_signal, explained="'signal'", spec="'controls'").unionByName(
+        derive(of_return, explained="'return'")
+    )
+    printed = derive(terms, printed=starred("coef", stars_by_pvalue("pvalue")))
+    table = printed.selectExpr("explained", "freq", "spec", "term", "coef", "tstat", "printed", "r2_fit", "oos_r2")
+    return Workspace(spark, out_dir).save("lag_regression_report", table, file_format="csv")

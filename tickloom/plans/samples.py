@@ -19,7 +19,9 @@ from tickloom.sources.store import Workspace, materialize
 WEEK_CHART = ChartSpec(5)
 
 
-def _training_samples(spark: SparkSession, data_dir: str, freqs: Sequence[str], allow_list: DataFrame | None) -> DataFrame:
+def _training_samples(
+    spark: SparkSession, data_dir: str, freqs: Sequence[str], allow_list: DataFrame | None
+) -> DataFrame:
     charts = kept(chart_anchors(us_market(spark, data_dir), WEEK_CHART, freqs, ["ewma_var"]))
     return samples.with_targets(samples.usable_samples(charts, allow_list).where(samples.before_embargo()))
 
@@ -50,7 +52,9 @@ def train_validation_split(
     """An exact 70/30 split of the weekly training set for each ensemble member; stores their class balance."""
     labels = materialize(_training_samples(spark, data_dir, ["week"], None).selectExpr("stock_id", "date", "label"))
     workspace = Workspace(spark, out_dir)
-    splits = samples.split_by_member(workspace.save("US/splits", samples.with_training_flags(labels, members, seed=seed)))
+    splits = samples.split_by_member(
+        workspace.save("US/splits", samples.with_training_flags(labels, members, seed=seed))
+    )
     workspace.table("US/split_balance", file_format="csv").write(samples.class_balance(splits, ["member", "split"]))
     return splits.selectExpr("member", "stock_id", "date", "label", "split")
 
@@ -60,7 +64,8 @@ def annual_top_universe(
 ) -> DataFrame:
     """Each year's weekly US samples, restricted to the stocks that were largest in that June."""
     market = us_market(spark, data_dir)
-    caps = kept(chart_anchors(market, WEEK_CHART, ["week"], ["market_cap"])).selectExpr("stock_id", "date", "market_cap")
+    charts = kept(chart_anchors(market, WEEK_CHART, ["week"], ["market_cap"]))
+    caps = charts.selectExpr("stock_id", "date", "market_cap")
     largest = samples.annual_universe(caps, market.calendar.where("freq = 'week'"), max(sizes), allow_list)
     return within_sizes(largest, sizes).selectExpr("top_n", "stock_id", "date", "selection_date", "size_rank")
 

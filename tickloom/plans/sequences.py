@@ -45,7 +45,9 @@ def sequence_vol_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_standardization(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weekly Chinese sequences under all scalings, standardized per year and channel for a model."""
     market, workspace = cn_market(spark, data_dir), Workspace(spark, out_dir)
-    return _steps(standardized_sequences(market, SEQUENCE_DAYS, ["week"], list(sequences.SCALINGS), workspace), "scaling")
+    return _steps(
+        standardized_sequences(market, SEQUENCE_DAYS, ["week"], list(sequences.SCALINGS), workspace), "scaling"
+    )
 
 
 def lag_features(market: Market, days: int = LAG_DAYS) -> DataFrame:

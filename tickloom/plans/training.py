@@ -29,10 +29,11 @@ from tickloom.plans.forecasts import standardized_archive, stored_ensemble
 from tickloom.plans.markets import cn_market, us_market
 from tickloom.sources.store import Workspace, materialize
 
-QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, max_epochs=3)
+QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, max_epochs=3, head_start=0.1)
 QUICK_SEQUENCES = replace(QUICK, channels=8, batch_size=32, max_epochs=6)
 QUICK_HEAD = replace(QUICK, learning_rate=5e-4, batch_size=32)
-QUICK_VARIANTS = replace(QUICK, members=1, batch_size=32, max_epochs=2)
+QUICK_GRID = replace(QUICK, batch_size=32, max_epochs=2)
+QUICK_VARIANTS = replace(QUICK_GRID, members=1)
 
 _CLASSIFIED = {"label": "int(actual)", "up_prob": "forecast"}
 
@@ -76,7 +77,9 @@ def finetune_market_head(
     markets = aggregate(earlier, ["market"], samples="count(*)").where("samples >= 2").collect()
     network = replace(source.architecture, frozen=True)
     plans = [ModelPlan(market, network, market, source) for market, _ in sorted(markets)]
-    adapted = train_ensembles(earlier, plans, settings, Workspace(spark, out_dir).folder(f"adapted/chart5/{settings.name}"))
+    adapted = train_ensembles(
+        earlier, plans, settings, Workspace(spark, out_dir).folder(f"adapted/chart5/{settings.name}")
+    )
     scored = with_forecast(spread(samples.where(out_of_sample()), "stock_id", "date"), adapted)
     return scored.selectExpr("market", "stock_id", "date", "label", "up_prob")
 
@@ -87,11 +90,13 @@ def experiment_grid(
     out_dir: str | None = None,
     look_backs: Sequence[int] = (5, 20),
     horizons: Sequence[int] = (5, 20),
-    settings: TrainingSettings = QUICK,
+    settings: TrainingSettings = QUICK_GRID,
 ) -> DataFrame:
     """Train, score, measure and backtest a US chart ensemble for every look-back and horizon."""
     grid = [(f"I{days}R{horizon}", days, horizon) for days in look_backs for horizon in horizons]
-    experiments = [Experiment(name, ChartSpec(days), frequency_of_horizon(horizon).name) for name, days, horizon in grid]
+    experiments = [
+        Experiment(name, ChartSpec(days), frequency_of_horizon(horizon).name) for name, days, horizon in grid
+    ]
     workspace = Workspace(spark, out_dir)
     results = Study(us_market(spark, data_dir).stored_in(workspace), settings, workspace).run(experiments)
     return small_table(spark, grid, "model_id string, ws int, pw int").join(results, "model_id").drop("model_id")
@@ -111,11 +116,42 @@ def architecture_comparison(
         for name, network in variants(chart_network(look_back, settings.channels)).items()
     ]
     workspace = Workspace(spark, out_dir).folder(f"variants/I{look_back}R{horizon}")
-    return Study(us_market(spark, data_dir), settings, workspace).run(experiments).withColumnRenamed("model_id", "variant")
+    results = Study(us_market(spark, data_dir), settings, workspace).run(experiments)
+    return results.withColumnRenamed("model_id", "variant")
+
+
+def cn_chart_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    look_back: int = 5,
+    horizon: int = 5,
+    settings: TrainingSettings = QUICK,
+) -> DataFrame:
+    """Train a chart ensemble on the Chinese market itself, then measure and backtest it out of sample."""
+    experiment = Experiment(f"I{look_back}R{horizon}", ChartSpec(look_back), frequency_of_horizon(horizon).name)
+    return Study(cn_market(spark, data_dir), settings, Workspace(spark, out_dir)).run([experiment])
+
+
+def training_filter_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    largest_stocks: int = 1000,
+    move_percentile: float = 25,
+    settings: TrainingSettings = QUICK_VARIANTS,
+) -> DataFrame:
+    """Whether training on only large stocks or only large moves helps; all models are tested on every US stock."""
+    experiments = [
+        Experiment("all_samples", ChartSpec(5)),
+        Experiment(f"largest_{largest_stocks}_stocks", ChartSpec(5), largest_stocks=largest_stocks),
+        Experiment(f"moves_above_percentile_{move_percentile}", ChartSpec(5), move_percentile=move_percentile),
+    ]
+    return Study(us_market(spark, data_dir), settings, Workspace(spark, out_dir)).run(experiments)
 
 
 def linear_baseline_signal(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 5) -> DataFrame:
-    """Fit linear and logistic rivals to the networks on weekly US sequences under each scaling, and score all samples."""
+    """Fit and apply linear and logistic rivals to the networks, on weekly US sequences under each scaling."""
     market, workspace = us_market(spark, data_dir), Workspace(spark, out_dir)
     labelled = with_targets(usable_samples(standardized_sequences(market, days, ["week"], list(SCALINGS), workspace)))
     design = materialize(project(labelled, "scaling", "stock_id", "date", "label", *CHANNELS, trained=before_embargo()))

@@ -67,7 +67,13 @@ def session_folder(spark: SparkSession, parent: str) -> str:
     system, target = _hadoop_path(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
     system.mkdirs(target)
     system.deleteOnExit(target)
-    return target.toString()
+    return system.makeQualified(target).toString()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that the caller itself made earlier in this run."""
+    system, target = _hadoop_path(spark, folder)
+    system.delete(target, True)
 
 
 def task_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tickloom.functions.frames import union_all
 from tickloom.sources import files
@@ -62,6 +62,8 @@ class Table:
         self.path = path
         self.file_format = file_format
         self.partition_by = tuple(partition_by)
+        self._own_folders: set[str] = set()
+        self._retired_folders: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._commit_names())
@@ -83,7 +85,11 @@ class Table:
             if live != []:
                 scan = read_folder(self.spark, f"{self.path}/{folder}", commit["format"], schema)
                 scans.append(scan if live is None else scan.where(F.col(commit["partition_by"][0]).isin(live)))
-        return union_all(scans) if scans else self.spark.createDataFrame([], schema).limit(0)
+        if not scans:
+            return self.spark.createDataFrame([], schema).limit(0)
+        # Folder names cannot tell empty text from null, and partition keys are never null.
+        texts = [name for name in commit["partition_by"] if schema[name].dataType == StringType()]
+        return union_all(scans).fillna("", texts) if texts else union_all(scans)
 
     def write(self, rows: DataFrame) -> Table:
         """Replace the whole table."""
@@ -126,6 +132,16 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in live]
 
+    def drop_own_superseded(self) -> None:
+        """Remove folders that this very object wrote and has since replaced, so a long stream stays small.
+
+        A folder goes only on the second call after it was replaced, which gives readers time to finish.
+        """
+        for folder in self._retired_folders:
+            files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+        self._retired_folders = self._own_folders - self._folders().keys()
+        self._own_folders -= self._retired_folders
+
     def _commit_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
 
@@ -142,6 +158,7 @@ class Table:
         version = int(names[-1].removesuffix(".json")) + 1 if names else 1
         folder = f"data-{version:08d}-{uuid.uuid4().hex[:8]}"
         write_folder(rows, f"{self.path}/{folder}", self.file_format, self.partition_by)
+        self._own_folders.add(folder)
         written = {folder: parts} if files.exists(self.spark, f"{self.path}/{folder}") else {}
         commit = {
             "format": self.file_format,

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.conventions import FREQUENCIES, LOOK_BACKS
 from tickloom.sources.files import exists
 from tickloom.sources.vendor_csv import Layout, read_csv_folder
 
 # Columns of the monthly research table: model signals by look-back (i) and horizon (r), their labels,
 # and the known stock characteristics.
-SIGNAL_COLUMNS = tuple(f"i{days}_r{horizon}" for days in (5, 20, 60) for horizon in (5, 20, 60))
+SIGNAL_COLUMNS = tuple(f"i{days}_r{freq.horizon}" for days in LOOK_BACKS for freq in FREQUENCIES.values())
 FUTURE_RETURN_COLUMNS = ("future_ret_5d", "future_ret_20d", "future_ret_60d")
 CHARACTERISTICS = (
     "mom",
@@ -28,6 +29,11 @@ CHARACTERISTICS = (
 )
 RESEARCH_COLUMNS = SIGNAL_COLUMNS + FUTURE_RETURN_COLUMNS + CHARACTERISTICS
 
+# A prediction file without a frequency column names the horizon in its headers, as in CNN20D5P.
+_FORECAST_HEADERS = {
+    f"cnn{days}d{freq.horizon}p": (days, name) for days in LOOK_BACKS for name, freq in FREQUENCIES.items()
+}
+
 LAYOUTS = {
     "us_daily": Layout(
         "line_no bigint, permno string, trade_date date, openprc double, askhi double, bidlo double, prc double,"
@@ -48,7 +54,9 @@ LAYOUTS = {
         "line_no bigint, freq string, date_text string, stock_id string, market_cap double, cnn5d double,"
         " cnn20d double, cnn60d double, transaction_fee double",
         required=("freq", "date_text", "stock_id"),
-        synonyms={"date": "date_text", "stockid": "stock_id", "marketcap": "market_cap"},
+        synonyms={"date": "date_text", "stockid": "stock_id", "marketcap": "market_cap"}
+        | {name: f"cnn{days}d" for name, (days, _) in _FORECAST_HEADERS.items()},
+        implied={name: {"freq": f"'{freq}'"} for name, (_, freq) in _FORECAST_HEADERS.items()},
     ),
     "stock_chars": Layout(
         "line_no bigint, stock_id string, month_end date, " + ", ".join(f"{name} double" for name in RESEARCH_COLUMNS),
@@ -63,13 +71,17 @@ LAYOUTS = {
         " market_cap double, ewma_var double, next_ret double>>"
     ),
     "rule_returns": Layout("rule_id bigint, freq string, period_end date, ew_ret double, vw_ret double"),
-    "us_benchmark": Layout("freq string, period_end date, ewretx double, vwretx double", synonyms={"date": "period_end"}),
+    "us_benchmark": Layout(
+        "freq string, period_end date, ewretx double, vwretx double", synonyms={"date": "period_end"}
+    ),
     "index_daily": Layout(
         "index_id string, trade_date date, ret string",
         required=("index_id", "trade_date", "ret"),
         synonyms={"date": "trade_date"},
     ),
-    "model_weights": Layout("model_id string, member_no int, tensor_name string, dims array<int>, weights array<float>"),
+    "model_weights": Layout(
+        "model_id string, member_no int, tensor_name string, dims array<int>, weights array<float>"
+    ),
     "run_returns": Layout(
         "country string, model_kind string, scaling string, regime string, ws int, pw int, weighting string,"
         " period_end date, hl_ret double"

@@ -13,7 +13,7 @@ import logging
 import shutil
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.functions.frames import BEFORE_HERE, aggregate, derive, over, project, small_table, union_all
-from tickloom.sources.files import list_files, qualified, session_folder, task_file_system
+from tickloom.functions.parsing import parse_compact_date
+from tickloom.sources.files import list_files, session_folder, task_file_system
 from tickloom.sources.formats import CSV_READ_OPTIONS
 from tickloom.sources.store import materialize, shared_folder
 
@@ -34,7 +35,8 @@ _COPY_SUFFIX = ".copy.gz"
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a vendor table. Header names match whatever their case.
+    """The columns of a vendor table. Header names match whatever their case, also through ``synonyms``,
+    and a name listed in ``implied`` gives constant values to other columns.
 
     A file without all ``required`` columns is unreadable. Any other column that a file lacks takes its
     ``defaults`` expression, or null; an ``optional`` one is left out if no file has it. Where files have
@@ -47,6 +49,12 @@ class Layout:
     optional: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     synonyms: Mapping[str, str] = field(default_factory=dict)
+    implied: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def sources(self, header: Sequence[str]) -> dict[str, str]:
+        """SQL for each column that a file with this header provides; its fields are named c0, c1 and so on."""
+        constants = {column: value for name in header for column, value in self.implied.get(name, {}).items()}
+        return constants | {self.synonyms.get(name, name): f"c{header.index(name)}" for name in header}
 
 
 @dataclass(frozen=True)
@@ -63,7 +71,7 @@ def read_csv_folder(
     An unreadable file is an error unless ``skip_unreadable`` is set; then it is logged and listed in
     ``skipped``. If no field holds a line break, ``multi_line=False`` lets tasks share large files.
     """
-    copies = qualified(spark, session_folder(spark, shared_folder(spark)))
+    copies = session_folder(spark, shared_folder(spark))
 
     def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = pa.schema({"path": pa.string(), "header": pa.list_(pa.string()), "problem": pa.string()})
@@ -83,14 +91,14 @@ def read_csv_folder(
     if not readable:
         raise ValueError(f"no readable CSV file in {folder}")
 
-    seen = {name for header, _ in readable for name in header}
+    seen = {name for header, _ in readable for name in layout.sources(header)}
     types = {
         column.name: column.dataType.simpleString()
         for column in StructType.fromDDL(layout.schema)
         if column.name in seen or column.name not in layout.optional
     }
     rows = union_all(
-        _scan(spark, [path for _, path in group], header, types, layout.defaults, multi_line)
+        _scan(spark, [path for _, path in group], header, types, layout, multi_line)
         for header, group in itertools.groupby(readable, key=lambda file: file[0])
     )
     if "line_no" in types and any("line_no" not in header for header, _ in readable):
@@ -107,13 +115,12 @@ def _inspect(path: str, layout: Layout, copies: str, verify: bool) -> dict:
         try:
             stream = gzip.GzipFile(fileobj=source, mode="rb") if compressed else source
             line = io.BytesIO(stream.read(_MAX_HEADER_BYTES)).readline().decode("utf-8-sig")
-            names = [name.strip().lower() for name in next(csv.reader([line]), [])]
+            header = [name.strip().lower() for name in next(csv.reader([line]), [])]
             while compressed and verify and stream.read(1 << 20):
                 pass
         except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error) as error:
             return {"path": path, "problem": str(error)}
-        header = [layout.synonyms.get(name, name) for name in names]
-        missing = [name for name in layout.required if name not in header]
+        missing = [name for name in layout.required if name not in layout.sources(header)]
         if missing:
             return {"path": path, "problem": f"no column {', '.join(missing)}"}
         if compressed and not path.endswith(".gz"):
@@ -133,22 +140,27 @@ def _scan(
     paths: list[str],
     header: list[str],
     types: Mapping[str, str],
-    defaults: Mapping[str, str],
+    layout: Layout,
     multi_line: bool,
 ) -> DataFrame:
     """Scan files that share a header. A bad value nulls only its own field."""
     reader = spark.read.schema(", ".join(f"c{position} string" for position in range(len(header))))
     text = reader.options(**CSV_READ_OPTIONS | {"multiLine": multi_line}).csv(paths)
     file_name = f"replace(url_decode(replace(_metadata.file_name, '+', '%2B')), '{_COPY_SUFFIX}', '')"
-    values = {"shard": file_name, **defaults} | {name: f"c{header.index(name)}" for name in header}
+    values = {"shard": file_name, **layout.defaults, **layout.sources(header)}
     return project(
         text,
-        **{name: f"try_cast({values.get(name, 'NULL')} AS {kind})" for name, kind in types.items()},
+        **{name: _typed(values.get(name, "NULL"), kind) for name, kind in types.items()},
         _file=f"struct({file_name} AS name, _metadata.file_path AS path)",
         _block="_metadata.file_block_start",
     )
 
 
+def _typed(text: str, kind: str) -> str:
+    cast = f"try_cast({text} AS {kind})"
+    return f"coalesce({cast}, {parse_compact_date(text)})" if kind == "date" else cast
+
+
 def _number_lines(rows: DataFrame, per_file: bool) -> DataFrame:
     """Number rows from 1 by adding up the sizes of earlier file blocks, so no file meets in one task."""
     rows = materialize(derive(rows, _serial="monotonically_increasing_id()"))

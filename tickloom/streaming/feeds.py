@@ -1,7 +1,7 @@
 """Streams of arriving files, and the merge that makes their order irrelevant.
 
 A vendor may restate any day at any time, so no watermark could ever release state. The state is therefore
-a stored table with the winning line of each key, kept by year, and a batch rewrites only the years that it
+a stored table with the winning line of each key, kept by period, and a batch rewrites only the periods that it
 touches. Replaying a batch changes nothing, which together with the stream's checkpoint gives exactly-once
 results across restarts.
 """
@@ -9,14 +9,13 @@ results across restarts.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.incremental import upsert
 from tickloom.sources.formats import CSV_READ_OPTIONS
-from tickloom.sources.store import Table, Workspace
+from tickloom.sources.store import Workspace
 from tickloom.sources.tables import LAYOUTS
 
 Step = Callable[[DataFrame], DataFrame]
@@ -30,44 +29,55 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
     return reader.csv(folder)
 
 
-@dataclass(frozen=True)
 class Feed:
     """A result that is kept current from raw lines.
 
     ``parse`` gives the lines that can matter, each with a ``date``, and ``resolve`` keeps one per key.
-    ``digest`` turns the winning lines of whole years into rows that keep their ``year``. Those rows are the
-    result, unless ``per_stock`` goes on to combine all years of a stock.
+    ``digest`` turns the winning lines of whole periods into rows that keep their ``period``. Those rows are
+    the result, unless ``per_stock`` goes on to combine all periods of the stocks, named in the lines'
+    ``stock_column``, that a batch touched. ``unit`` is the length of a period: year, quarter or month.
     """
 
-    workspace: Workspace
-    parse: Step
-    resolve: Step
-    digest: Step
-    per_stock: Step | None = None
-
-    @property
-    def _digests(self) -> Table:
-        return self.workspace.table("by_year", "year")
-
-    @property
-    def _stocks(self) -> Table:
-        return self.workspace.table("by_stock")
+    def __init__(
+        self,
+        workspace: Workspace,
+        unit: str,
+        parse: Step,
+        resolve: Step,
+        digest: Step,
+        per_stock: Step | None = None,
+        stock_column: str = "stock_id",
+    ):
+        self.workspace, self.unit, self.stock_column = workspace, unit, stock_column
+        self.parse, self.resolve, self.digest, self.per_stock = parse, resolve, digest, per_stock
+        self._winners = workspace.table("winning_lines", "period")
+        self._digests = workspace.table("by_period", "period")
+        self._stocks = workspace.table("by_stock")
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Apply one batch of raw lines."""
         lines = self.parse(batch).persist()
         try:
-            winners = self.workspace.table("winning_lines", "year")
-            years = upsert(winners, lines, self.resolve)
+            periods = upsert(self._winners, lines, self.resolve, self.unit)
+            self._digests.write_parts(self.digest(self._winners.read(periods)), periods)
+            if self.per_stock:
+                self._refresh_stocks(lines.selectExpr(f"{self.stock_column} AS stock_id").distinct())
         finally:
             lines.unpersist()
-        self._digests.write_parts(self.digest(winners.read(years)), years)
-        if self.per_stock:
-            self._stocks.write(self.per_stock(self._digests.read()))
+        for table in (self._winners, self._digests, self._stocks):
+            table.drop_own_superseded()
+
+    def _refresh_stocks(self, touched: DataFrame) -> None:
+        rows = self.per_stock(self._digests.read().join(touched, "stock_id", "left_semi"))
+        if self._stocks.exists():
+            rows = rows.unionByName(self._stocks.read().join(touched, "stock_id", "left_anti"))
+        self._stocks.write(rows)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume merging a stream; ``trigger`` is that of Spark's stream writer."""
-        writer = stream.writeStream.foreachBatch(self.merge).option("checkpointLocation", f"{self.workspace.root}/progress")
+        writer = stream.writeStream.foreachBatch(self.merge).option(
+            "checkpointLocation", f"{self.workspace.root}/progress"
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -78,4 +88,4 @@ class Feed:
         return self.current()
 
     def current(self) -> DataFrame:
-        return self._stocks.read() if self.per_stock else self._digests.read().drop("year")
+        return self._stocks.read() if self.per_stock else self._digests.read().drop("period")

@@ -9,6 +9,7 @@ from tickloom.operators import cleaning, signals
 from tickloom.operators.charts import ChartSpec, draw_charts
 from tickloom.operators.dedupe import keep_first
 from tickloom.operators.evaluation import monthly_accuracy
+from tickloom.operators.incremental import period_of
 from tickloom.operators.ranking import top_rows
 from tickloom.operators.returns import BY_STOCK, EWMA_DECAY, decayed_count, with_return_index
 from tickloom.sources.store import Workspace
@@ -24,36 +25,38 @@ def _first_cn_lines(lines: DataFrame) -> DataFrame:
     return keep_first(lines, cleaning.CN_KEY, cleaning.CN_ORDER)
 
 
-def cn_bar_feed(workspace: Workspace) -> Feed:
+def cn_bar_feed(workspace: Workspace, unit: str = "year") -> Feed:
     """Clean Chinese bars from arriving shards, each with the shard and line that it came from."""
 
     def clean(lines: DataFrame) -> DataFrame:
-        return cleaning.clean_cn_daily(lines, keep=(*cleaning.CN_ORDER, "year"))
+        return cleaning.clean_cn_daily(lines, keep=(*cleaning.CN_ORDER, "period"))
 
-    return Feed(workspace, _keyed_cn_lines, _first_cn_lines, clean)
+    return Feed(workspace, unit, _keyed_cn_lines, _first_cn_lines, clean)
 
 
-def latest_chart_feed(workspace: Workspace, spec: ChartSpec) -> Feed:
+def latest_chart_feed(workspace: Workspace, spec: ChartSpec, unit: str = "year") -> Feed:
     """Every Chinese stock's chart as of its latest day, or the reason why there is none."""
     needed = spec.days + max(spec.averages, default=0)
 
     def last_bars(bars: DataFrame, *keys: str) -> DataFrame:
         return top_rows(bars, keys, "date DESC", needed, "_age").drop("_age")
 
-    def year_ends(lines: DataFrame) -> DataFrame:
-        return last_bars(cleaning.clean_cn_daily(lines, keep=("year",)), "stock_id", "year")
+    def period_tails(lines: DataFrame) -> DataFrame:
+        return last_bars(cleaning.clean_cn_daily(lines, keep=("period",)), "stock_id", "period")
 
     def draw(bars: DataFrame) -> DataFrame:
         history = derive(with_return_index(last_bars(bars, "stock_id")), is_latest=f"lead(date) {BY_STOCK} IS NULL")
-        return draw_charts(history, "is_latest", spec).selectExpr("stock_id", "date", "image", "lit_count", "image_md5", "reason")
+        return draw_charts(history, "is_latest", spec).selectExpr(
+            "stock_id", "date", "image", "lit_count", "image_md5", "reason"
+        )
 
-    return Feed(workspace, _keyed_cn_lines, _first_cn_lines, year_ends, draw)
+    return Feed(workspace, unit, _keyed_cn_lines, _first_cn_lines, period_tails, draw, "stkcd")
 
 
-def volatility_feed(workspace: Workspace) -> Feed:
+def volatility_feed(workspace: Workspace, unit: str = "year") -> Feed:
     """Every US stock's variance forecast, total return and last close.
 
-    Each stock-year is condensed into sums that combine exactly, so a late row costs one year's work.
+    A stock's days in a period are condensed into sums that combine exactly, so a late row costs one period's work.
     """
 
     def parse(raw: DataFrame) -> DataFrame:
@@ -71,25 +74,25 @@ def volatility_feed(workspace: Workspace) -> Feed:
             last_close="max_by(last_close, IF(last_close IS NULL, NULL, last_date))",
         )
 
-    def years(bars: DataFrame) -> DataFrame:
+    def periods(bars: DataFrame) -> DataFrame:
         log_growth = "IF(ret > -1, log1p(ret), double('-infinity'))"
         days = derive(bars, days="1L", last_date="date", squares="ret * ret", log_growth=log_growth, last_close="close")
-        return condense(days, "stock_id", "year")
+        return condense(days, "stock_id", "period")
 
-    def stocks(stock_years: DataFrame) -> DataFrame:
-        return condense(stock_years, "stock_id").selectExpr(
+    def stocks(stock_periods: DataFrame) -> DataFrame:
+        return condense(stock_periods, "stock_id").selectExpr(
             *("stock_id", "days", "last_date", f"squares / {decayed_count('days')} AS next_ewma_var"),
             *("expm1(log_growth) AS total_ret", "last_close"),
         )
 
-    return Feed(workspace, parse, lambda lines: keep_first(lines, cleaning.BAR_KEY, ["line_no"]), years, stocks)
+    return Feed(workspace, unit, parse, lambda lines: keep_first(lines, cleaning.BAR_KEY, ["line_no"]), periods, stocks)
 
 
-def accuracy_feed(workspace: Workspace, period_returns: DataFrame) -> Feed:
+def accuracy_feed(workspace: Workspace, period_returns: DataFrame, unit: str = "year") -> Feed:
     """Each model's monthly hit rate, from arriving predictions and a stored table of period returns."""
 
     def report(lines: DataFrame) -> DataFrame:
         paid = signals.attach_returns(signals.unpivot_predictions(lines), period_returns)
-        return derive(monthly_accuracy(paid, ["model_id"]), year="year(month)")
+        return derive(monthly_accuracy(paid, ["model_id"]), period=period_of(unit, "month"))
 
-    return Feed(workspace, signals.parse_predictions, signals.first_predictions, report)
+    return Feed(workspace, unit, signals.parse_predictions, signals.first_predictions, report)
