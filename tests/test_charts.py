@@ -79,7 +79,7 @@ def test_unadjusted_prices_and_several_averages(spark):
 def test_volatility_scaling_per_channel(spark):
     history = with_ewma_variance(with_return_index(bars_with_returns(spark, [0.02] * 39)))
     sample = sequences.price_sequences(history, "row_no = 39", 20, ["ewma_var"])
-    scaled = sequences.volatility_scale(sample, per_channel=True).first()
+    scaled = sequences.scale(sample, ["change_scale"]).first()
     assert scaled.high == pytest.approx([0] + [1] * 19)
     assert scaled.vol == [0] * 20
 

@@ -80,6 +80,11 @@ def test_each_market_gets_its_own_head_on_unchanged_blocks(spark, odd_data, work
     assert_same_rows(*(rows.selectExpr("member_no", "tensor_name", "posexplode(weights)") for rows in blocks), 0)
 
 
+def test_models_retrained_per_market_earn_its_planted_pattern(spark, odd_data):
+    summary = training.market_retrain_backtest(spark, odd_data).where("weighting = 'ew' AND bucket = 'H-L'")
+    assert column(summary, "(market, sharpe > 3)", "market") == [("Nord", True), ("Sørland", True)]
+
+
 def test_members_stop_after_their_best_epoch_and_survive_a_stop(spark, workspace, monkeypatch):
     settings = TrainingSettings(members=3, learning_rate=0.02, batch_size=16, max_epochs=30)
     plans = [ModelPlan("m", replace(sequence_network(5, 8), dropout=0.0), "noise")]

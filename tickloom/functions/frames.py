@@ -15,6 +15,8 @@ THROUGH_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_INPUT_BYTES_PER_TASK = 8 << 20
+
 
 def _aliased(columns: dict[str, str]) -> list[str]:
     return [f"{formula} AS {name}" for name, formula in columns.items()]
@@ -81,9 +83,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
-def task_count(spark: SparkSession) -> int:
-    """Enough tasks to occupy all cores, and at least as many as the session asks for in a shuffle."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(rows: DataFrame) -> int:
+    """One task per core, growing with the size of the files behind the rows up to the session's shuffle width."""
+    spark = rows.sparkSession
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(size // _INPUT_BYTES_PER_TASK, widest))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -91,7 +97,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit because adaptive execution sizes partitions by bytes and would merge them.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -175,7 +175,7 @@ def _shuffle_into_shards(
     samples: DataFrame, sizes: Mapping[str, int], members: Sequence[_Member], settings: TrainingSettings
 ) -> DataFrame:
     """Store samples in random order with their splits, each dataset over as many tasks as its size supports."""
-    spark, tasks = samples.sparkSession, task_count(samples.sparkSession)
+    spark, tasks = samples.sparkSession, task_count(samples)
     inputs = sorted({name for member in members for name in member.plan.architecture.input_columns})
     rows = project(samples, "dataset", "stock_id", "date", *inputs, target="double(target)")
     splits = max(member.number for member in members) + 1

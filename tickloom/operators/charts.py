@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import keep_freed_memory, list_matrix
 from tickloom.functions.frames import aggregate, derive, derive_once, project
 from tickloom.functions.images import IMAGE_RECORD, grey_pixels, image_records
-from tickloom.functions.numeric import round_half_even
 from tickloom.operators import windows as price
 from tickloom.operators.raster import MISSING, draw
 from tickloom.operators.returns import with_return_index
@@ -26,9 +25,6 @@ IMAGE_COLUMNS = ("image", "lit_count", "image_md5")
 # of the rows, with one blank row above it.
 IMAGE_HEIGHTS = {5: 32, 20: 64, 60: 96}
 
-# Prices that span less than this cannot be scaled.
-MIN_RANGE = 1e-9
-
 # Stocks count as candidates for this many years after their last row.
 CANDIDATE_YEARS = 2
 
@@ -91,19 +87,23 @@ def chart_coordinates(windows: DataFrame, spec: ChartSpec) -> DataFrame:
     kept = [name for name in windows.columns if name not in (*channels, "prev_close", "vol")]
     if spec.style == "centered":
         windows = _relative_to_close(windows, spec)
-    everything = f"concat({', '.join(channels)})"
-    scaled = derive_once(windows, _lo=f"array_min({everything})", _hi=f"array_max({everything})", _top="array_max(vol)")
-    scaled = derive(scaled, reason=f"coalesce(reason, IF(_hi - _lo >= {MIN_RANGE}, NULL, {price.FLAT_PRICES}))")
+    # Heights are first rounded to billionths of a row, which removes floating-point noise, so that
+    # exact halves go to the even row.
+    scaled = derive_once(
+        derive_once(windows, **price.price_extremes(channels)),
+        reason=f"coalesce(reason, IF(_hi - _lo >= {price.MIN_RANGE}, NULL, {price.FLAT_PRICES}))",
+        _per_price=f"try_divide({spec.price_rows - 1}e9, _hi - _lo)",
+        _per_share=f"try_divide({spec.volume_rows}e9, array_max(vol))",
+    )
 
-    def heights(channel: str, position: str) -> str:
-        # The first rounding removes floating-point noise, so that exact halves go to the even row.
-        return f"IF(reason IS NULL, transform({channel}, v -> tinyint(rint({round_half_even(position, 9)}))), NULL)"
+    def heights(channel: str, billionths: str) -> str:
+        return f"IF(reason IS NULL, transform({channel}, v -> tinyint(rint(rint({billionths}) / 1e9))), NULL)"
 
     return project(
         scaled,
         *kept,
-        **{f"y_{name}": heights(name, f"(v - _lo) * {spec.price_rows - 1} / (_hi - _lo)") for name in channels},
-        vol_height=heights("vol", f"try_divide(v * {spec.volume_rows}, _top)"),
+        **{f"y_{name}": heights(name, "(v - _lo) * _per_price") for name in channels},
+        vol_height=heights("vol", "v * _per_share"),
     )
 
 

@@ -23,6 +23,7 @@ from tickloom.functions.frames import (
     require_columns,
 )
 from tickloom.functions.numeric import MIN_DEVIATION
+from tickloom.operators.cleaning import finite_doubles
 from tickloom.operators.ranking import CrossSections
 from tickloom.sources.store import materialize
 
@@ -44,8 +45,7 @@ def assign_buckets(signals: DataFrame, keys: Sequence[str], buckets: int = 10) -
     if buckets < 2:
         raise ValueError("a long-short portfolio needs at least two buckets")
     require_columns(signals, [*keys, "date", "up_prob"], "the signal table")
-    scored = signals.where("up_prob IS NOT NULL AND NOT isnan(up_prob)")
-    ranked = CrossSections.measure(scored, ["date", *keys]).ranked("up_prob")
+    ranked = CrossSections.measure(complete(signals, ["up_prob"]), ["date", *keys]).ranked("up_prob")
     below, ties, last = "up_prob_rank.below", "up_prob_rank.ties", "(up_prob_rank.size - 1)"
     bucketed = derive(
         ranked,
@@ -80,7 +80,7 @@ class Portfolios:
     """The bucket portfolios of rows that have a ``stock_id``, ``date``, ``next_ret`` and ``market_cap``.
 
     Stock rows are aggregated once into a small ledger with one row per strategy and date; everything
-    that compares dates works on that. With a ``fee`` column, the top and bottom buckets pay a round trip.
+    that compares dates works on that. With a ``fee`` column, the top and bottom buckets pay it twice.
     """
 
     def __init__(self, bucketed: DataFrame, keys: Sequence[str], buckets: int = 10, fee: str | None = None):
@@ -91,10 +91,10 @@ class Portfolios:
 
     @classmethod
     def form(cls, signals: DataFrame, keys: Sequence[str], buckets: int = 10, fee: str | None = None) -> Portfolios:
-        """Sort signals into buckets. Rows without a return, a market cap or the named fee are left out first."""
+        """Sort signals into buckets. Rows that lack a finite signal, return, market cap or fee are left out."""
         needed = ["stock_id", "date", "up_prob", "next_ret", "market_cap", *([fee] if fee else [])]
         require_columns(signals, [*keys, *needed], "the signal table")
-        tradable = complete(signals.selectExpr(*keys, *needed), needed)
+        tradable = complete(finite_doubles(signals.selectExpr(*keys, *needed)), needed)
         return cls(assign_buckets(tradable, keys, buckets), keys, buckets, fee)
 
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import ALL_ROWS, aggregate, derive, over, project, record
@@ -28,9 +28,8 @@ class CrossSections:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> CrossSections:
         """Compute the rows once, and count their groups unless even all rows together would fit a task."""
-        written = Observation()
-        rows = materialize(rows.observe(written, F.count("*").alias("total")))
-        total = written.get["total"]
+        rows = materialize(rows)
+        total = rows.count()
         limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
         fit = total <= limit or aggregate(rows, keys, size="count(*)").selectExpr("max(size)").first()[0] <= limit
         return cls(rows, tuple(keys), total, fit)
@@ -84,7 +83,9 @@ def _rank_in_slices(rows: DataFrame, keys: Sequence[str], value: str, slices: in
     opens, closes = f"{rank}.below = 0", f"{rank}.below + {rank}.ties = {rank}.size"
     in_slice = [*keys, "_slice"]
     ranges = rows.repartitionByRange(slices, *keys, value, F.xxhash64(*rows.columns))
-    local = materialize(_rank_by_window(derive(ranges, _slice="spark_partition_id()"), in_slice, value))
+    # Placed by number: the window's own hashing could put several slices into one task.
+    placed = derive(ranges, _slice="spark_partition_id()").repartitionById(slices, "_slice")
+    local = materialize(_rank_by_window(placed, in_slice, value))
 
     edges = local.where(f"{opens} OR {closes}").select(*in_slice, value, rank).distinct()
     slice_rows = f"sum(IF({opens}, {rank}.size, 0))"

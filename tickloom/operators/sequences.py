@@ -6,61 +6,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.frames import aggregate, derive, derive_once, union_all
+from tickloom.functions.frames import aggregate, derive_once, fan_out, record
 from tickloom.functions.numeric import MIN_DEVIATION, round_half_even
-from tickloom.operators.charts import MIN_RANGE
-from tickloom.operators.windows import PRICES, price_windows
+from tickloom.operators.windows import MIN_RANGE, PRICES, price_extremes, price_windows
 
 CHANNELS = (*PRICES, "ma", "vol")
 
+# The scalings that models are compared under.
+SCALINGS = ("ret_scale", "image_scale", "vol_scale")
+
 
 def price_sequences(history: DataFrame, anchor: str, days: int, carry: Sequence[str]) -> DataFrame:
     """Rebased windows whose moving average is complete; other anchors stay with a ``reason``."""
     return price_windows(history, anchor, days, carry, require_averages=True).drop("prev_close")
 
 
-def minmax_scale(sequences: DataFrame) -> DataFrame:
-    """Scale as a chart would: all price channels together, and volume alone, to run from 0 to 1."""
-    prices = f"concat({', '.join(CHANNELS[:-1])})"
-    bounds = {
-        "_price": f"array(array_min({prices}), array_max({prices}))",
-        "_volume": "array(array_min(vol), array_max(vol))",
-    }
+def _unchanged(channel: str) -> str:
+    return channel
 
-    def scaled(channel: str, ends: str) -> str:
-        width = f"({ends}[1] - {ends}[0])"
-        return f"transform({channel}, v -> IF({width} >= {MIN_RANGE}, (v - {ends}[0]) / {width}, NULL))"
 
-    channels = {name: scaled(name, "_volume" if name == "vol" else "_price") for name in CHANNELS}
-    return derive_once(derive_once(sequences, **bounds), **channels).drop(*bounds)
+def _between_extremes(channel: str) -> str:
+    """As a chart would show it: all price channels together, and volume alone, run from 0 to 1."""
+    low, high = ("_least_vol", "_most_vol") if channel == "vol" else ("_lo", "_hi")
+    return f"transform({channel}, v -> IF({high} - {low} >= {MIN_RANGE}, (v - {low}) / ({high} - {low}), NULL))"
 
 
-def volatility_scale(sequences: DataFrame, per_channel: bool = False) -> DataFrame:
-    """Express sequences in units of the anchor's daily volatility, starting from 0.
+def _in_volatility_units(channel: str, later_steps: str) -> str:
+    return f"transform({channel}, (v, i) -> try_divide(IF(i = 0, 0D, {later_steps}), sqrt(ewma_var)))"
 
-    By convention only steps 1 to 4 become changes, each against the previous step's open. With
-    ``per_channel`` every step becomes the change against the same channel's previous step.
-    """
 
-    def scaled(channel: str) -> str:
-        if per_channel:
-            later = f"try_divide(v, {channel}[i - 1]) - 1"
-        else:
-            later = "IF(i <= 4, try_divide(v, open[i - 1]) - 1, v)"
-        return f"transform({channel}, (v, i) -> try_divide(IF(i = 0, 0D, {later}), sqrt(ewma_var)))"
+def _early_changes(channel: str) -> str:
+    """By convention only steps 1 to 4 become changes, each against the previous step's open."""
+    return _in_volatility_units(channel, "IF(i <= 4, try_divide(v, open[i - 1]) - 1, v)")
 
-    return derive_once(sequences, **{name: scaled(name) for name in CHANNELS})
 
+def _own_changes(channel: str) -> str:
+    """Every step becomes the change against the same channel's previous step."""
+    return _in_volatility_units(channel, f"try_divide(v, {channel}[i - 1]) - 1")
 
-SCALINGS = {"ret_scale": lambda sequences: sequences, "image_scale": minmax_scale, "vol_scale": volatility_scale}
 
+_FORMULAS = {
+    "ret_scale": _unchanged,
+    "image_scale": _between_extremes,
+    "vol_scale": _early_changes,
+    "change_scale": _own_changes,
+}
 
-def scale(sequences: DataFrame, scalings: Sequence[str] = tuple(SCALINGS)) -> DataFrame:
-    """One copy of each sequence per scaling, named in the ``scaling`` column."""
-    unknown = set(scalings) - set(SCALINGS)
+
+def scale(sequences: DataFrame, scalings: Sequence[str]) -> DataFrame:
+    """One copy of each sequence per scaling, named in the ``scaling`` column.
+
+    ``ret_scale`` leaves the rebased values as they are and ``image_scale`` maps them to the range 0 to 1.
+    ``vol_scale`` and ``change_scale`` start from 0 and count in units of the anchor's daily volatility.
+    """
+    unknown = set(scalings) - set(_FORMULAS)
     if unknown:
-        raise ValueError(f"unknown scaling {sorted(unknown)}; choose from {', '.join(SCALINGS)}")
-    return union_all(derive(SCALINGS[name](sequences), scaling=f"'{name}'") for name in scalings)
+        raise ValueError(f"unknown scaling {sorted(unknown)}; choose from {', '.join(_FORMULAS)}")
+    others = [name for name in sequences.columns if name not in CHANNELS]
+    if "image_scale" in scalings:
+        volume_extremes = {"_least_vol": "array_min(vol)", "_most_vol": "array_max(vol)"}
+        sequences = derive_once(sequences, **price_extremes(CHANNELS[:-1]), **volume_extremes)
+    copies = (
+        record(scaling=f"'{name}'", **{channel: _FORMULAS[name](channel) for channel in CHANNELS}) for name in scalings
+    )
+    return sequences.selectExpr(*others, fan_out(copies))
 
 
 def channel_statistics(sequences: DataFrame, keys: Sequence[str]) -> DataFrame:

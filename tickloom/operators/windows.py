@@ -17,6 +17,9 @@ NO_FIRST_CLOSE = 2
 WORTHLESS_START = 3
 FLAT_PRICES = 5
 
+# Prices that span less than this cannot be scaled.
+MIN_RANGE = 1e-9
+
 _BLOCK_ROWS = 512
 
 
@@ -140,6 +143,14 @@ def price_windows(
     )
 
 
+def price_extremes(channels: Sequence[str]) -> dict[str, str]:
+    """Columns ``_lo`` and ``_hi``: the extremes of a window's non-null values in several channels."""
+    return {
+        "_lo": f"least({', '.join(f'array_min({name})' for name in channels)})",
+        "_hi": f"greatest({', '.join(f'array_max({name})' for name in channels)})",
+    }
+
+
 def by_step(windows: DataFrame, keep: Sequence[str], channels: Sequence[str], step: str) -> DataFrame:
     """Unfold channel arrays into one row per window and position, numbered from 0 in ``step``."""
     unfolded = windows.selectExpr(*keep, f"posexplode(arrays_zip({', '.join(channels)})) AS ({step}, _values)")

@@ -111,7 +111,7 @@ def backtest_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def backtest_net_of_fees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same after round-trip trading costs on the long and the short side."""
+    """The stored signals backtested after the costs of opening and closing every long and short position."""
     folder = Workspace(spark, out_dir).folder("backtests/net")
     return run_backtest(signal_returns(spark, data_dir), ["model_id"], folder, fee="transaction_fee").summary
 

@@ -35,7 +35,7 @@ def price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pixel heights of those windows in the price and volume panels of their charts; a row per day."""
+    """The pixel heights of the weekly Chinese windows in their price and volume panels; a row per day."""
     heights = [*(f"y_{name}" for name in MONTH_CHART.price_channels), "vol_height"]
     coordinates = kept(charts.chart_coordinates(_weekly_cn_windows(spark, data_dir), MONTH_CHART))
     days = windows.by_step(coordinates, ["stock_id", "date"], heights, "day")

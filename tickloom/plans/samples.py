@@ -79,7 +79,7 @@ def tstat_sample_filter(spark: SparkSession, data_dir: str, percentile: float =
 def approx_tstat_thresholds(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90)
 ) -> DataFrame:
-    """Estimated yearly percentiles of those volatility-adjusted moves, for choosing a filter cheaply."""
+    """Estimated yearly percentiles of weekly volatility-adjusted US moves, for choosing a filter cheaply."""
     estimates = approximate_quantiles(_scored_moves(spark, data_dir), ["year"], "score", percentiles, 100, 0.0005)
     return project(estimates, "year", percentile="level", samples="size", threshold="estimate")
 

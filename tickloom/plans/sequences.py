@@ -34,12 +34,12 @@ def sequence_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def sequence_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly Chinese sequences scaled to the range 0 to 1, as a chart would show them."""
-    return _steps(sequences.minmax_scale(_weekly_cn_sequences(spark, data_dir)))
+    return _steps(sequences.scale(_weekly_cn_sequences(spark, data_dir), ["image_scale"]))
 
 
 def sequence_vol_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly Chinese sequences in units of each stock's own recent volatility."""
-    return _steps(sequences.volatility_scale(_weekly_cn_sequences(spark, data_dir, "ewma_var")))
+    return _steps(sequences.scale(_weekly_cn_sequences(spark, data_dir, "ewma_var"), ["vol_scale"]))
 
 
 def sequence_standardization(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def sequence_standardization(spark: SparkSession, data_dir: str, out_dir: str |
 
 def lag_features(market: Market, days: int = LAG_DAYS) -> DataFrame:
     """Chart-scaled windows at every period end, flattened into one column per channel and lag."""
-    scaled = sequences.minmax_scale(kept(sequence_anchors(market, days, list(FREQUENCIES))))
+    scaled = sequences.scale(kept(sequence_anchors(market, days, list(FREQUENCIES))), ["image_scale"])
     return project(scaled, "freq", "stock_id", "date", "period_ret", **sequences.lag_features(days))
 
 

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.conventions import frequency_of_horizon, out_of_sample
 from tickloom.functions.frames import aggregate, derive, project, small_table, spread
-from tickloom.models.architecture import chart_network, variants
+from tickloom.models.architecture import Architecture, chart_network, variants
 from tickloom.models.linear import fit_linear_models, score_linear_models
 from tickloom.models.scoring import with_forecast
 from tickloom.models.training import ModelPlan, TrainingSettings, train_ensembles
+from tickloom.models.weights import Ensemble
 from tickloom.operators.charts import ChartSpec
 from tickloom.operators.portfolio import Portfolios
 from tickloom.operators.returns import period_returns
 from tickloom.operators.samples import before_embargo, usable_samples, with_targets
 from tickloom.operators.sequences import CHANNELS, SCALINGS
 from tickloom.operators.signals import attach_returns
+from tickloom.plans.backtests import run_backtest
 from tickloom.plans.datasets import standardized_sequences
 from tickloom.plans.experiments import TARGETS, Experiment, SequenceSpec, Study
 from tickloom.plans.forecasts import standardized_archive, stored_ensemble
@@ -65,25 +67,42 @@ def train_return_regressor(
     return forecasts.selectExpr("target", "stock_id", "date", "actual", "forecast")
 
 
+def _forecast_archived_markets(
+    charts: DataFrame, network: Architecture, source: Ensemble | None, settings: TrainingSettings, folder: Workspace
+) -> DataFrame:
+    """Train one ensemble per market on its earlier charts, and give its later ones an ``up_prob``."""
+    labelled = with_targets(usable_samples(charts), "next_ret")
+    samples = derive(labelled, freq="'week'", dataset="market", model_id="market", target="label")
+    earlier = samples.where(before_embargo())
+    # Two samples are the fewest that can be split into training and validation.
+    markets = aggregate(earlier, ["market"], samples="count(*)").where("samples >= 2").collect()
+    plans = [ModelPlan(market, network, market, source) for market, _ in sorted(markets)]
+    ensembles = train_ensembles(earlier, plans, settings, folder)
+    return with_forecast(spread(samples.where(out_of_sample()), "stock_id", "date"), ensembles)
+
+
 def finetune_market_head(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK_HEAD
 ) -> DataFrame:
     """Adapt the stored 5-day ensemble to each archived market by fitting only new heads, and forecast there."""
     source = stored_ensemble(spark, data_dir, "chart5")["chart5"]
-    charts = with_targets(usable_samples(standardized_archive(spark, data_dir)), "next_ret")
-    samples = derive(charts, freq="'week'", dataset="market", model_id="market", target="label")
-    earlier = samples.where(before_embargo())
-    # Two samples are the fewest that can be split into training and validation.
-    markets = aggregate(earlier, ["market"], samples="count(*)").where("samples >= 2").collect()
+    folder = Workspace(spark, out_dir).folder(f"adapted/chart5/{settings.name}")
     network = replace(source.architecture, frozen=True)
-    plans = [ModelPlan(market, network, market, source) for market, _ in sorted(markets)]
-    adapted = train_ensembles(
-        earlier, plans, settings, Workspace(spark, out_dir).folder(f"adapted/chart5/{settings.name}")
-    )
-    scored = with_forecast(spread(samples.where(out_of_sample()), "stock_id", "date"), adapted)
+    scored = _forecast_archived_markets(standardized_archive(spark, data_dir), network, source, settings, folder)
     return scored.selectExpr("market", "stock_id", "date", "label", "up_prob")
 
 
+def market_retrain_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK
+) -> DataFrame:
+    """Train a new 5-day ensemble in each archived market and backtest it out of sample; the rival of transfer."""
+    folder = Workspace(spark, out_dir).folder(f"retrained/{settings.name}")
+    network = chart_network(5, settings.channels)
+    scored = _forecast_archived_markets(standardized_archive(spark, data_dir), network, None, settings, folder)
+    signals = scored.selectExpr("market", "stock_id", "date", "up_prob", "next_ret", "market_cap")
+    return run_backtest(folder.save("signals", signals), ["market"], folder, freq="week").summary
+
+
 def experiment_grid(
     spark: SparkSession,
     data_dir: str,
