@@ -2,13 +2,15 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.feather
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, column, data_files, day
 from tickloom.functions.frames import small_table
-from tickloom.sources.formats import FORMATS
+from tickloom.sources.formats import FORMATS, read_feather
 from tickloom.sources.store import materialize, shared_folder
 
 
@@ -27,6 +29,13 @@ def test_values_survive_and_saving_twice_does_not_double(spark, workspace, file_
     assert_same_rows(workspace.save("prices", rows.limit(0), file_format=file_format), rows.limit(0))
 
 
+def test_a_feather_file_from_elsewhere_is_read_by_column_name(spark, tmp_path):
+    theirs = pa.table({"unused": [0, 0, 0], "ret": pa.array([0.5, None, -1], pa.float32()), "id": ["01", "02", "03"]})
+    pyarrow.feather.write_feather(theirs, tmp_path / "panel.feather", chunksize=2)
+    rows = read_feather(spark, str(tmp_path / "panel.feather"), "id string, ret double")
+    assert sorted(rows.collect()) == [("01", 0.5), ("02", None), ("03", -1)]
+
+
 def test_unknown_formats_and_missing_tables_fail(workspace):
     with pytest.raises(ValueError, match="unknown file format"):
         workspace.load("prices", "pickle")
