@@ -17,6 +17,9 @@ ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _INPUT_BYTES_PER_TASK = 8 << 20
 
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_SIZE = (1 << 63) - 1
+
 
 def _aliased(columns: dict[str, str]) -> list[str]:
     return [f"{formula} AS {name}" for name, formula in columns.items()]
@@ -83,13 +86,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
-def task_count(rows: DataFrame) -> int:
-    """One task per core, growing with the size of the files behind the rows up to the session's shuffle width."""
+def task_count(rows: DataFrame, bytes_per_task: int = _INPUT_BYTES_PER_TASK) -> int:
+    """One task per ``bytes_per_task`` of the files behind the rows, without a limit, and at least one per core."""
     spark = rows.sparkSession
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
-    widest = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(size // _INPUT_BYTES_PER_TASK, widest))
+    tasks = size // bytes_per_task if size < _UNKNOWN_SIZE else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, tasks)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ Part = int | str
 # Session setting: how many parts, such as years, one job builds and commits.
 PARTS_PER_COMMIT = "spark.tickloom.store.partsPerCommit"
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -38,15 +44,38 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, for plans that use them more than once.
 
     Unlike a cache this survives the loss of executors, and later scans get column pruning and true sizes.
+    The files stay until they are released, their :func:`scratch_scope` ends, or else the application does.
     """
     spark = rows.sparkSession
-    folder = f"{files.session_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = files.session_folder(spark, shared_folder(spark))
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _scratch_folders[stored] = folder
+    _scope.get([]).append(stored)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of materialized rows that nothing will read again. Any other DataFrame is left alone."""
+    for rows in stored:
+        if folder := _scratch_folders.pop(rows, None):
+            files.remove_own_folder(rows.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release on exit whatever was materialized inside. The result must have been stored or collected by then."""
+    made: list[DataFrame] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*made)
 
 
 class Table:
