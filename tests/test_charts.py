@@ -3,12 +3,12 @@
 import hashlib
 import struct
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.feather
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.support import BAR_SCHEMA, assert_same_rows, bars_with_returns, column, data_files, defined, weekdays
 from tickloom.functions.frames import derive, small_table
@@ -18,8 +18,9 @@ from tickloom.operators.charts import ChartSpec, draw_charts, mark_segments
 from tickloom.operators.returns import with_ewma_variance, with_return_index
 from tickloom.operators.windows import FLAT_PRICES, SHORT_HISTORY, price_windows
 from tickloom.plans import charts
-from tickloom.plans.datasets import build_chart_dataset
-from tickloom.plans.markets import cn_market
+from tickloom.plans.datasets import build_chart_dataset, build_sequence_dataset
+from tickloom.plans.markets import FEATHER_PANEL_NAMES, cn_market
+from tickloom.plans.panels import datasets_from_feather_panel
 from tickloom.sources.archive import read_image_files
 
 
@@ -160,11 +161,54 @@ def test_image_files_pair_with_label_files_by_position(spark, tmp_path):
     pyarrow.feather.write_feather(
         pa.table({"unused": [1, 2, 3], "id": ["01", None, "03"]}), tmp_path / "y2020_labels.feather"
     )
-    paired = read_image_files(spark, str(tmp_path), 4, "id string")
+    paired = read_image_files(spark, str(tmp_path), 4, "id string").rows
     assert column(paired, "(shard, id, string(image))", "position") == [
         ("y2020", "01", "aaaa"),
         ("y2020", None, "bbbb"),
         ("y2020", "03", "cccc"),
     ]
-    with pytest.raises(PySparkException, match="12 bytes for 3 labels"):
-        read_image_files(spark, str(tmp_path), 5, "id string").collect()
+    misfit = read_image_files(spark, str(tmp_path), 5, "id string")
+    assert misfit.rows.isEmpty() and column(misfit.unsound, "problem", "shard") == ["12 image bytes for 3 labels"]
+
+
+def test_unsound_image_files_are_skipped_and_reported(spark, tmp_path):
+    # The damage to these files is made up for the test.
+    images = {"sound": b"aaaa", "cut": b"aaa", "empty": b"", "unlabelled": b"aaaa", "garbled": b"aaaa", "void": b"aaaa"}
+    for shard, content in images.items():
+        (tmp_path / f"{shard}_images.dat").write_bytes(content)
+    for shard in ("sound", "cut", "empty", "imageless"):
+        pyarrow.feather.write_feather(pa.table({"id": ["01"]}), tmp_path / f"{shard}_labels.feather")
+    (tmp_path / "garbled_labels.feather").write_bytes((tmp_path / "sound_labels.feather").read_bytes()[:-9])
+    (tmp_path / "void_labels.feather").touch()
+    found = read_image_files(spark, str(tmp_path), 4, "id string")
+    assert column(found.rows, "shard", "shard") == ["sound"]
+    assert dict(column(found.unsound, "(shard, substring_index(problem, ':', 1))", "shard")) == {
+        "cut": "3 image bytes for 1 labels",
+        "empty": "0 image bytes for 1 labels",
+        "garbled": "unreadable label file",
+        "imageless": "no image file",
+        "unlabelled": "no label file",
+        "void": "unreadable label file",
+    }
+
+
+@pytest.mark.parametrize(("build", "look"), [(build_chart_dataset, ChartSpec(20)), (build_sequence_dataset, 20)])
+def test_one_year_alone_equals_that_year_of_a_full_build(spark, odd_data, workspace, build, look):
+    market = cn_market(spark, odd_data)
+    halt = "stock_id = '000005' AND date BETWEEN '2022-12-01' AND '2024-12-20'"
+    market = replace(market, bars=market.bars.where(f"NOT ({halt})")).stored_in(workspace)
+    alone = build(market, look, ["week"], workspace.folder("alone"), [2025])
+    assert not alone.where("stock_id = '000005'").isEmpty()
+    in_full = build(market, look, ["week"], workspace.folder("full")).where("year = 2025")
+    assert alone.orderBy("stock_id", "date").collect() == in_full.orderBy("stock_id", "date").collect()
+
+
+def test_datasets_can_start_from_a_feather_panel(spark, odd_data, tmp_path):
+    panel = defined("cn_panel_build", odd_data).to_pandas(date_as_object=False).rename(columns=FEATHER_PANEL_NAMES)
+    panel[::-1][panel.columns[::-1]].fillna({"Vol": np.inf}).to_feather(tmp_path / "panel.feather", chunksize=1000)
+    found = datasets_from_feather_panel(str(tmp_path / "panel.feather"), "CN", cn_market(spark, odd_data).calendar)
+    expected = defined("chart_dataset_build", odd_data).rename_columns({"ret_week": "period_ret"})
+    assert_same_rows(found.select(expected.column_names), expected)
+    sequences = defined("sequence_dataset_build", odd_data).to_pandas().query("step == 0")[["stock_id", "date"]]
+    with_chart = sequences.merge(expected.to_pandas())[sequences.columns]
+    assert_same_rows(found.where("has_sequence").select(*sequences.columns), with_chart)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tickloom.plans import backtests, forecasts, profiles, regressions, training
+from tickloom.plans import backtests, forecasts, profiles, regressions, training, transfers
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,14 @@ def no_rows(odd_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "job", [backtests.backtest_summary, forecasts.ensemble_signal_by_year, training.finetune_market_head]
+    "job",
+    [
+        backtests.backtest_summary,
+        forecasts.ensemble_signal_by_year,
+        forecasts.latest_rebalance_trades,
+        training.walk_forward_experiment,
+        transfers.finetune_market_head,
+    ],
 )
 def test_no_rows_in_no_rows_out(spark, no_rows, job):
     assert job(spark, no_rows).collect() == []

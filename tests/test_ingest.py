@@ -57,6 +57,28 @@ def test_shards_merge_by_name_and_line_and_bad_files_are_reported(spark, tmp_pat
     assert_same_rows(ingest.merge_cn_shard_folder(spark, f"{workspace.root}/CN/merged.csv"), merged)
 
 
+def test_empty_misnamed_and_oddly_named_shards(spark, tmp_path, workspace):
+    names = ["b[1].csv", "{x,y}*?.csv", "plain.csv.gz"]
+    files = {name: f"stkcd,trddt\n{number},2024-01-02\n" for number, name in enumerate(names)}
+    folder = deliver(tmp_path / "cn [2024]", files | {"empty é%20.csv": b""})
+    assert column(ingest.merge_cn_shard_folder(spark, folder, workspace.root), "shard", "stkcd") == names
+    skipped = workspace.load("CN/skipped_shards", "csv").collect()
+    assert skipped == [(f"file:{folder}/empty é%20.csv", "the file is empty")]
+
+
+@pytest.mark.parametrize(("pack", "note"), [(bytes, '"a,""b"""'), (gzip.compress, ""), (bytes, '"two\nlines"')])
+def test_one_large_download_is_cleaned_by_several_tasks(spark, tmp_path, pack, note):
+    lines = "".join(f"{number},{number},2024-01-02,0.1,{note}\n" for number in range(3000))
+    folder = deliver(tmp_path / "us", {"all.csv": pack(f"line_no,permno,date,ret,note\n{lines}".encode())})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_csv_folder(spark, folder, LAYOUTS["us_daily"]).rows
+        found = rows.selectExpr("int(permno)", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(stock for stock, _ in found) == list(range(3000)) and len({task for _, task in found}) >= 4
+
+
 def test_unreadable_folders_fail(spark, tmp_path):
     folder = deliver(tmp_path / "cn", {"only.csv": "nothing useful\n"})
     with pytest.raises(ValueError, match="no readable CSV file"):
@@ -72,7 +94,7 @@ def test_lines_of_a_file_that_tasks_share_are_numbered_in_order(spark, tmp_path)
     folder = deliver(tmp_path / "cn", {"large.csv": "stkcd,trddt\n" + lines})
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
-        rows = read_csv_folder(spark, folder, LAYOUTS["cn_daily"], multi_line=False).rows
+        rows = read_csv_folder(spark, folder, LAYOUTS["cn_daily"]).rows
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows.where("line_no = bigint(stkcd)").count() == 2000

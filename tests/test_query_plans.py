@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import day
+from tests.support import data_files, day
 from tickloom.operators.charts import ChartSpec
 from tickloom.operators.profiling import select_rows
 from tickloom.plans import backtests, charts, forecasts, samples, sequences
@@ -31,6 +31,23 @@ def test_a_stored_panel_is_pruned_and_shuffled_once(spark, odd_data, workspace):
     assert one_row.count() == 1
 
 
+def test_a_one_year_build_reads_that_year_and_its_warm_up(spark, odd_data, workspace):
+    nearby = cn_market(spark, odd_data).around([2024], 40, workspace)
+    plan = plan_of(chart_anchors(nearby, ChartSpec(20), ["week"], years=[2024]))
+    filters = re.findall(r"PartitionFilters: \[([^]]+)]", re.sub(r"#\d+", "", plan))
+    assert filters == ["isnotnull(year), (year >= 2024), (year <= 2024)", "isnotnull(year), (year = 2023)"]
+    assert {row[1] for row in nearby.panel.where("year < 2024").groupBy("stock_id").count().collect()} == {40}
+
+
+def test_a_second_backtest_reads_only_its_years_of_the_stored_returns(spark, odd_data, workspace, tmp_path):
+    backtests.backtest_summary(spark, odd_data, workspace.root)
+    stored = data_files(tmp_path, "period_returns")
+    again = backtests.signal_returns(spark, odd_data, workspace.root, years=(2024, 9999))
+    assert stored and data_files(tmp_path, "period_returns") == stored
+    assert not any("us_daily" in path for path in again.inputFiles())
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >= 2024", plan_of(again))
+
+
 def test_a_calendar_reads_only_the_date_column(spark, odd_data):
     assert "ReadSchema: struct<trddt:string>" in plan_of(cn_market(spark, odd_data).calendar)
 

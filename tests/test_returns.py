@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, bars_with_returns, column, data_files, defined, run_sql, weekdays
+from tickloom.conventions import FORWARD_HORIZONS
 from tickloom.functions.frames import derive, small_table
 from tickloom.operators import returns
 from tickloom.plans.ingest import apply_corrections
@@ -69,11 +70,11 @@ def test_an_extended_panel_equals_a_rebuilt_one(spark, odd_data, tmp_path):
         market.calendar,
         str(tmp_path),
     )
-    old_year = data_files(tmp_path, "year=2022")
+    old_year = data_files(tmp_path, "period=2022")
 
     repeated = extend_panel("US", [last, last.limit(0)], market.calendar, str(tmp_path))
     assert_same_rows(repeated.drop("change"), defined("us_panel_build", odd_data))
-    assert data_files(tmp_path, "year=2022") == old_year
+    assert old_year and data_files(tmp_path, "period=2022") == old_year
     probes = repeated.where("stock_id = '10020' AND date IN ('2022-06-01', '2023-12-01', '2024-01-02')")
     assert column(probes, "change") == ["unchanged", "updated", "inserted"]
 
@@ -86,3 +87,26 @@ def test_corrections_do_not_depend_on_the_order_or_repetition_of_loads(spark, od
         WINDOW day AS (PARTITION BY stock_id, date) QUALIFY line_no = max(line_no) OVER day
     """
     assert_same_rows(apply_corrections(spark, loads), run_sql(latest, usable=defined("usable_us_lines", odd_data)))
+
+
+def rewritten_periods(folder, before):
+    return {path.parent.name.removeprefix("period=") for path in data_files(folder) - before}
+
+
+def test_a_correction_of_one_day_rewrites_one_month(spark, odd_data, tmp_path):
+    raw = load_table(spark, odd_data, "us_daily")
+    apply_corrections(spark, [raw], str(tmp_path))
+    before = data_files(tmp_path)
+    restated = derive(raw.where("trade_date = '2023-05-10'"), line_no="line_no + 1000000", ret="'0.5'")
+    corrected = apply_corrections(spark, [restated], str(tmp_path))
+    assert rewritten_periods(tmp_path, before) == {"2023-05-01"}
+    assert set(column(corrected.where("date = '2023-05-10'"), "ret")) == {0.5}
+
+
+def test_a_new_day_rewrites_only_the_days_whose_outlook_it_completes(spark, tmp_path):
+    bars, dates = bars_with_returns(spark, [0.01] * 300), weekdays("2023-01-02", 300)
+    calendar = small_table(spark, [], "freq string, date date")
+    extend_panel("US", [bars.where(f"date < '{dates[-1]}'")], calendar, str(tmp_path), "day")
+    before = data_files(tmp_path)
+    extend_panel("US", [bars.where(f"date = '{dates[-1]}'")], calendar, str(tmp_path), "day")
+    assert rewritten_periods(tmp_path, before) == {str(dates[-1 - days]) for days in (0, *FORWARD_HORIZONS)}

@@ -1,5 +1,6 @@
 """Stored tables: lossless formats, reuse, and what a stop halfway leaves behind."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from tests.support import assert_same_rows, column, data_files, day
 from tickloom.functions.frames import small_table
 from tickloom.sources.formats import FORMATS, read_feather
-from tickloom.sources.store import materialize, shared_folder
+from tickloom.sources.store import materialize, release, scratch_scope, shared_folder
 
 
 def yearly(spark, years, value):
@@ -104,6 +105,18 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_and_nothing_else(spark, workspace):
+    def on_disk(rows):
+        return [Path(path.removeprefix("file://")).exists() for path in rows.inputFiles()]
+
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = materialize(outer)
+        result = workspace.save("result", inner)
+    release(result)
+    assert not any(on_disk(inner)) and all(on_disk(outer)) and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(

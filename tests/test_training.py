@@ -4,18 +4,22 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.brute_force import total_loss
 from tests.support import area_under_roc, assert_same_rows, column, data_files, day, defined
 from tickloom.functions.frames import derive, project
 from tickloom.models import training as trainer
+from tickloom.models import weights as stored_weights
 from tickloom.models.architecture import chart_network, sequence_network, variants
 from tickloom.models.linear import fit_linear_models, score_linear_models
+from tickloom.models.scoring import with_forecast
 from tickloom.models.training import ModelPlan, TrainingSettings, train_ensembles
 from tickloom.operators.charts import ChartSpec
 from tickloom.operators.sequences import CHANNELS
-from tickloom.plans import training
+from tickloom.plans import training, transfers
 from tickloom.plans.experiments import Experiment, Study
+from tickloom.plans.forecasts import stored_ensemble
 from tickloom.plans.markets import cn_market, us_market
 from tickloom.sources.tables import load_table
 
@@ -69,19 +73,21 @@ def test_return_regressors_forecast_in_the_units_of_their_target(spark, odd_data
 
 
 def test_each_market_gets_its_own_head_on_unchanged_blocks(spark, odd_data, workspace):
-    forecasts = training.finetune_market_head(spark, odd_data, workspace.root).toPandas()
+    forecasts = transfers.finetune_market_head(spark, odd_data, workspace.root).toPandas()
     markets = dict(list(forecasts.groupby("market")))
     assert markets["Young"]["up_prob"].isna().all()
     for name in ("Nord", "Sørland"):
         assert area_under_roc(markets[name]["label"], markets[name]["up_prob"]) > 0.8
-    adapted = workspace.load(f"adapted/chart5/{training.QUICK_HEAD.name}/members").where("model_id = 'Nord'")
+    origin = stored_ensemble(spark, odd_data, "chart5")["chart5"].digest[:10]
+    adapted = workspace.load(f"adapted/chart5-{origin}/{transfers.HEAD_SETTINGS.name}/members")
+    adapted = adapted.where("model_id = 'Nord'")
     source = load_table(spark, odd_data, "model_weights").where("model_id = 'chart5'")
     blocks = (rows.where("tensor_name NOT LIKE 'head%'") for rows in (adapted, source))
     assert_same_rows(*(rows.selectExpr("member_no", "tensor_name", "posexplode(weights)") for rows in blocks), 0)
 
 
 def test_models_retrained_per_market_earn_its_planted_pattern(spark, odd_data):
-    summary = training.market_retrain_backtest(spark, odd_data).where("weighting = 'ew' AND bucket = 'H-L'")
+    summary = transfers.market_retrain_backtest(spark, odd_data).where("weighting = 'ew' AND bucket = 'H-L'")
     assert column(summary, "(market, sharpe > 3)", "market") == [("Nord", True), ("Sørland", True)]
 
 
@@ -90,10 +96,10 @@ def test_members_stop_after_their_best_epoch_and_survive_a_stop(spark, workspace
     plans = [ModelPlan("m", replace(sequence_network(5, 8), dropout=0.0), "noise")]
     store, validate, losses = workspace.table("members", "member_key"), trainer._validate, {}
 
-    def watch(shards, members, interrupt):
+    def watch(rows, members, networks, interrupt):
         if interrupt and store.parts():
             raise InterruptedError
-        metrics = validate(shards, members)
+        metrics = validate(rows, members, networks)
         for key, row in metrics.items():
             losses.setdefault(key, []).append(row.loss)
         return metrics
@@ -115,8 +121,68 @@ def test_members_stop_after_their_best_epoch_and_survive_a_stop(spark, workspace
     assert summary["Mean"].loss == pytest.approx(np.mean([summary[number].loss for number in "012"]))
 
 
+def test_the_number_of_tasks_does_not_change_the_model(spark, workspace):
+    samples = derive(noise(spark, 6000), target="int(open[0] + close[4] > 0)")
+    settings = replace(PAIR, max_epochs=5, replicas=16, samples_per_update=3000, batch_size=8, learning_rate=0.02)
+    results = []
+    for tasks in (4, 32):
+        spark.conf.set(trainer.TRAINING_TASKS, str(tasks))
+        try:
+            folder, plans = workspace.folder(str(tasks)), [ModelPlan("m", sequence_network(5, 8), "noise")]
+            train_ensembles(samples.repartition(tasks), plans, settings, folder)
+            results.append(folder.load("validation", "csv").where("member = 'Mean'").first())
+        finally:
+            spark.conf.unset(trainer.TRAINING_TASKS)
+    assert results[0].loss == pytest.approx(results[1].loss, abs=1e-5) and results[0].accuracy > 0.9
+
+
+def test_every_training_sample_is_used_once_per_epoch_and_adam_carries_on(spark, workspace, monkeypatch):
+    steps, validate = [], trainer._validate
+
+    def count_steps(rows, members, networks):
+        steps.append(members[0].state[-1])
+        return validate(rows, members, networks)
+
+    monkeypatch.setattr(trainer, "_validate", count_steps)
+    settings = TrainingSettings(members=1, batch_size=1, max_epochs=2, replicas=1, samples_per_update=70)
+    train_ensembles(noise(spark, 200), [ModelPlan("m", sequence_network(5, 2), "noise")], settings, workspace)
+    assert steps == [140, 280]
+
+
+def test_a_diverged_member_fails_the_job(spark, workspace):
+    plans, settings = [ModelPlan("m", sequence_network(5, 2), "noise")], replace(PAIR, max_epochs=1)
+    with pytest.raises(PythonException, match="not finite"):
+        train_ensembles(noise(spark), plans, replace(settings, learning_rate=1e38), workspace)
+    sound = train_ensembles(noise(spark), plans, settings, workspace)["m"]
+    spoilt = replace(sound, members=sound.members | {1: sound.members[1] | {"head.bias": np.full(2, np.nan)}})
+    with pytest.raises(PythonException, match="member 1 of m"):
+        with_forecast(derive(noise(spark), model_id="'m'"), {"m": spoilt}).collect()
+
+
+def test_a_changed_experiment_never_gets_the_results_of_an_old_one(spark, odd_data, workspace):
+    study = Study(us_market(spark, odd_data), replace(PAIR, members=1, max_epochs=1), workspace)
+    first = Experiment("model", ChartSpec(5))
+    changes = [{}, {"architecture": chart_network(5, 3)}, {"target": "raw_ret"}, {"move_percentile": 50}, {}]
+    losses = []
+    for experiment in (replace(first, **change) for change in changes):
+        signals = study.with_returns(study.forecast([experiment]))
+        losses.append(study.measure(signals, {"model": experiment}).first().loss)
+    assert len(set(losses)) == 4 and losses[0] == losses[-1]
+    assert study.ensemble(replace(first, **changes[1])).architecture.channels == (3, 6)
+
+
+def test_models_are_scored_in_groups_that_fit_the_weight_limit(spark, odd_data, later_samples, workspace, monkeypatch):
+    study = Study(us_market(spark, odd_data), replace(PAIR, max_epochs=1), workspace)
+    experiments = [Experiment(name, ChartSpec(5)) for name in "abc"]
+    monkeypatch.setattr(stored_weights, "MAX_LOADED_WEIGHTS", 5 * chart_network(5, PAIR.channels).size)
+    counts = study.forecast(experiments).where("forecast IS NOT NULL").groupBy("model_id").count()
+    assert dict(counts.collect()) == dict.fromkeys("abc", len(later_samples))
+    with pytest.raises(ValueError, match="too many weights"):
+        study.forecast([Experiment("wide", ChartSpec(5), architecture=chart_network(5, 64))])
+
+
 def test_experiment_results_agree_with_their_stored_signals(spark, odd_data, workspace, tmp_path):
-    settings = replace(training.QUICK, members=1, max_epochs=1, averagings_per_epoch=2)
+    settings = replace(training.QUICK, members=1, max_epochs=1, samples_per_update=1500)
     training.experiment_grid(spark, odd_data, workspace.root, settings=settings)
     reused = [data_files(tmp_path, f"{name}.parquet") for name in ("samples", "members", "signals", "metrics")]
     results = training.experiment_grid(spark, odd_data, workspace.root, settings=settings).collect()
@@ -155,12 +221,25 @@ def test_a_chart_model_is_trained_and_backtested_on_the_chinese_market(spark, od
 
 
 def test_filters_change_the_models_but_not_their_test_samples(spark, odd_data):
-    results = training.training_filter_comparison(spark, odd_data, largest_stocks=10).toPandas()
+    results = training.training_filter_comparison(spark, odd_data).toPandas()
     assert results["samples"].nunique() == 1 and results["loss"].nunique() == 3
-
-
-def test_every_variant_is_trained_and_backtested(spark, odd_data):
-    results = training.architecture_comparison(spark, odd_data).toPandas()
+    sizes = dict(zip(results["model_id"], results["train_samples"]))
+    large_moves = defined("tstat_sample_filter", odd_data).to_pandas()
+    assert sizes["all_samples"] == len(defined("training_set_build", odd_data).to_pandas().query("pw == 5"))
+    assert sizes["moves_above_percentile_25"] == (large_moves["date"] < day("2023-12-24")).sum()
+    assert 0.25 < sizes["largest_10_stocks"] / sizes["all_samples"] < 0.4
+
+
+def test_every_variant_is_trained_and_backtested(spark, odd_data, workspace):
+    results = training.architecture_comparison(spark, odd_data, workspace.root).toPandas()
+    stored = workspace.load(f"variants/I20R20/US/experiments/{training.QUICK_GRID.name}/{ChartSpec(20).name}/members")
+    shapes = {tuple(row[:3]): tuple(row.dims) for row in stored.drop("weights").collect()}
+    assert shapes == {
+        (variant, member, name): shape
+        for variant, network in variants(chart_network(20, training.QUICK_GRID.channels)).items()
+        for member in range(5)
+        for name, shape in network.tensor_shapes.items()
+    }
     assert sorted(results["variant"]) == sorted([*variants(chart_network(20))] * 2)
     assert results["samples"].nunique() == 1 and results["loss"].nunique() == 16
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import plans
 from tickloom.session import local_session
 from tickloom.sources.formats import FORMATS
-from tickloom.sources.store import Workspace
+from tickloom.sources.store import Workspace, scratch_scope
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -71,10 +71,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = arguments.out
     spark = local_session(arguments.local) if arguments.local else SparkSession.builder.getOrCreate()
-    result = job(spark, arguments.data, **options)
-    if arguments.out:
-        result = Workspace(spark, arguments.out).save(f"results/{arguments.job}", result, file_format=arguments.format)
-    result.show()
+    with scratch_scope():
+        result = job(spark, arguments.data, **options)
+        if arguments.out:
+            results = Workspace(spark, arguments.out).folder("results")
+            result = results.save(arguments.job, result, file_format=arguments.format)
+        result.show()
 
 
 if __name__ == "__main__":

@@ -31,6 +31,23 @@ FREQUENCIES = {
     "quarter": Frequency("quarter", 60, 4, 1 / 3, (10, 1)),
 }
 
+
+@dataclass(frozen=True)
+class Horizon:
+    """What a model learns from: the samples of a frequency, in some ``months`` or all, and their return ``ret``."""
+
+    sample_freq: str
+    ret: str
+    embargo_freq: str
+    months: tuple[int, ...] = ()
+
+
+# By length in trading days. The two longest reuse monthly samples, thinned so that their labels hardly overlap.
+HORIZONS = {each.horizon: Horizon(name, f"ret_{name}", name) for name, each in FREQUENCIES.items()} | {
+    65: Horizon("month", "ret_quarter", "quarter", (3, 6, 9, 12)),
+    260: Horizon("month", "ret_260d", "quarter", (12,)),
+}
+
 # Lengths, in trading days, of the price histories that models look at.
 LOOK_BACKS = (5, 20, 60)
 

@@ -14,10 +14,11 @@ def list_matrix(column: pa.Array, width: int, fill: float = 0) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False).reshape(len(column) - column.null_count, width)
 
 
-def list_column(matrix: np.ndarray) -> pa.Array:
-    """One list per matrix row."""
+def list_column(matrix: np.ndarray, missing: np.ndarray) -> pa.Array:
+    """One list per matrix row, with nulls where values are ``missing``."""
     rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+    values = pa.array(matrix.ravel(), mask=missing.ravel())
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values)
 
 
 def byte_matrix(column: pa.Array) -> np.ndarray:

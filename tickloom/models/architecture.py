@@ -21,8 +21,8 @@ class Architecture:
     """A network over inputs of ``input_shape`` = (channels, rows, columns); a sequence is one column wide.
 
     Kernels are padded by half their size. ``stride`` and ``dilation`` apply to the rows of the first
-    block. The head has two outputs, down and up, or one for a regression. In a ``frozen`` network only
-    the head learns.
+    block. The head has two outputs, down and up, or one for a regression. A network without blocks
+    is a bare head, which reads ready-made features.
     """
 
     input_shape: tuple[int, int, int]
@@ -36,13 +36,18 @@ class Architecture:
     dropout: float = 0.5
     xavier: bool = True
     outputs: int = 2
-    frozen: bool = False
 
     def __post_init__(self) -> None:
         if self.norm not in NORM_PLACES:
             raise ValueError(f"norm must be one of {NORM_PLACES}, not {self.norm!r}")
-        if not self.channels or not all(size % 2 for size in self.kernel):
-            raise ValueError("a network needs at least one block, and kernels of odd size")
+        if not all(size % 2 for size in self.kernel):
+            raise ValueError("kernels must be of odd size")
+
+    @property
+    def head(self) -> Architecture:
+        """What is left to learn if the blocks stay as they are."""
+        _, features = self.tensor_shapes["head.weight"]
+        return Architecture((features, 1, 1), (), dropout=self.dropout, outputs=self.outputs)
 
     @property
     def reads_charts(self) -> bool:
@@ -50,6 +55,8 @@ class Architecture:
 
     @property
     def input_columns(self) -> tuple[str, ...]:
+        if not self.channels:
+            return ("features",)
         return ("image", "lit_value", "dark_value") if self.reads_charts else CHANNELS
 
     @property

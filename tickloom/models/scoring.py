@@ -3,72 +3,91 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import keep_freed_memory, list_column
 from tickloom.functions.frames import derive, derive_once, require_columns
 from tickloom.functions.numeric import sigmoid
-from tickloom.models.network import fold_normalization, network_input, predict
+from tickloom.models.architecture import Architecture
+from tickloom.models.network import Tensors, fold_normalization, head_features, network_input, predict
 from tickloom.models.weights import Ensemble
+from tickloom.sources.store import scoped_broadcast
 
 # Inputs are scored in groups of about this many values, which keeps activations in the processor's cache.
 _VALUES_PER_STEP = 1 << 14
 
 
-def _with_outputs(samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type, skip: str | None) -> DataFrame:
-    """Add ``outputs``, a (member_no, output) entry per member that scored the row."""
-    inputs = sorted({name for ensemble in ensembles.values() for name in ensemble.architecture.input_columns})
-    columns = ["model_id", *inputs, *([skip] if skip else [])]
-    require_columns(samples, columns, "the sample table")
-    numbers = sorted({number for ensemble in ensembles.values() for number in ensemble.members})
-    networks = {
-        (model_id, number): fold_normalization(each.architecture, {k: v.astype(dtype) for k, v in tensors.items()})
-        for model_id, each in ensembles.items()
-        for number, tensors in each.members.items()
-    }
-    architectures = {member: architecture for member, (architecture, _) in networks.items()}
-    weights = samples.sparkSession.sparkContext.broadcast(
-        {member: tensors for member, (_, tensors) in networks.items()}
-    )
+@dataclass(frozen=True)
+class _SharedNetworks:
+    """The members of some ensembles as tasks see them, each fed the rows that name its ``model_id``."""
 
-    @F.arrow_udf("array<double>")
-    def score(*values: pa.Array) -> pa.Array:
+    columns: list[str]
+    dtype: type
+    architectures: dict[tuple[str, int], Architecture]
+    weights: Broadcast
+
+    def steps(
+        self, values: tuple[pa.Array, ...]
+    ) -> Iterator[tuple[tuple[str, int], np.ndarray, tuple[Architecture, Tensors, np.ndarray]]]:
+        """A member, some of its rows, and the network and input for them."""
         keep_freed_memory()
-        batch = pa.record_batch(list(values), names=columns)
-        outputs = np.full((len(batch), len(numbers)), np.nan)
-        for (model_id, number), architecture in architectures.items():
-            wanted = pc.equal(batch["model_id"], model_id)
-            if skip:
-                wanted = pc.and_not(wanted, pc.list_element(batch[skip], number))
-            rows = pc.indices_nonzero(wanted).to_numpy()
+        batch = pa.record_batch(list(values), names=self.columns)
+        for member, architecture in self.architectures.items():
+            rows = pc.indices_nonzero(pc.equal(batch["model_id"], member[0])).to_numpy()
             step = max(_VALUES_PER_STEP // math.prod(architecture.input_shape), 8)
             for start in range(0, len(rows), step):
                 some = rows[start : start + step]
-                x = network_input(architecture, batch.take(some), dtype)
-                outputs[some, numbers.index(number)] = predict(architecture, weights.value[model_id, number], x)
-        return list_column(outputs)
+                x = network_input(architecture, batch.take(some), self.dtype)
+                yield member, some, (architecture, self.weights.value[member], x)
+
+
+def _share(samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type) -> _SharedNetworks:
+    inputs = sorted({name for ensemble in ensembles.values() for name in ensemble.architecture.input_columns})
+    require_columns(samples, ["model_id", *inputs], "the sample table")
+    architectures, weights = {}, {}
+    for model_id, each in ensembles.items():
+        for number, tensors in each.members.items():
+            typed = {name: tensor.astype(dtype) for name, tensor in tensors.items()}
+            architectures[model_id, number], weights[model_id, number] = fold_normalization(each.architecture, typed)
+    return _SharedNetworks(["model_id", *inputs], dtype, architectures, scoped_broadcast(samples.sparkSession, weights))
+
+
+def _with_outputs(samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type) -> DataFrame:
+    """Add ``outputs``, a (member_no, output) entry per member of the row's model."""
+    networks = _share(samples, ensembles, dtype)
+    numbers = sorted({number for ensemble in ensembles.values() for number in ensemble.members})
+
+    @F.arrow_udf("array<double>")
+    def score(*values: pa.Array) -> pa.Array:
+        outputs = np.zeros((len(values[0]), len(numbers)))
+        unscored = np.ones(outputs.shape, bool)
+        for (model_id, number), rows, arguments in networks.steps(values):
+            found = predict(*arguments)
+            if not np.isfinite(found).all():
+                raise FloatingPointError(f"member {number} of {model_id} gives an output that is not finite")
+            outputs[rows, numbers.index(number)], unscored[rows, numbers.index(number)] = found, False
+        return list_column(outputs, unscored)
 
     member_no = f"CAST(array({', '.join(map(str, numbers))}) AS array<int>)"
     entries = f"zip_with({member_no}, outputs, (member_no, output) -> struct(member_no, output))"
-    scored = samples.withColumn("outputs", score(*columns))
-    return derive_once(scored, outputs=f"filter({entries}, e -> NOT isnan(e.output))")
+    scored = samples.withColumn("outputs", score(*networks.columns))
+    return derive_once(scored, outputs=f"filter({entries}, e -> e.output IS NOT NULL)")
 
 
-def member_outputs(
-    samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type = np.float64, skip: str | None = None
-) -> DataFrame:
+def member_outputs(samples: DataFrame, ensembles: Mapping[str, Ensemble], dtype: type = np.float64) -> DataFrame:
     """One row per sample and ``member_no`` of the ensemble named in its ``model_id``, with the ``output``.
 
-    A classifier's output is its up logit minus its down logit. ``skip`` names an array of flags, by member
-    number, for members that are to leave a sample out.
+    A classifier's output is its up logit minus its down logit. One that is not finite fails the job.
     """
-    return _with_outputs(samples, ensembles, dtype, skip).selectExpr(*samples.columns, "inline(outputs)")
+    return _with_outputs(samples, ensembles, dtype).selectExpr(*samples.columns, "inline(outputs)")
 
 
 def with_forecast(
@@ -76,7 +95,22 @@ def with_forecast(
 ) -> DataFrame:
     """Add the members' mean probability of a rise, or their mean output for a regression; null without a model."""
     regressions = [model_id for model_id, each in ensembles.items() if each.architecture.outputs == 1]
-    scored = _with_outputs(samples, ensembles, dtype, None)
+    scored = _with_outputs(samples, ensembles, dtype)
     scored = scored.withColumn("_regression", F.col("model_id").isin(regressions))
     total = f"aggregate(outputs, 0D, (total, e) -> total + IF(_regression, e.output, {sigmoid('e.output')}))"
     return derive(scored, **{column: f"try_divide({total}, size(outputs))"}).drop("outputs", "_regression")
+
+
+def with_features(samples: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
+    """Add ``features``: what the blocks of the only member of each row's model hand to its head."""
+    networks = _share(samples, ensembles, np.float32)
+
+    @F.arrow_udf("binary")
+    def extract(*values: pa.Array) -> pa.Array:
+        features = np.full(len(values[0]), None)
+        for _, rows, arguments in networks.steps(values):
+            for row, found in zip(rows, head_features(*arguments)):
+                features[row] = found.tobytes()
+        return pa.array(features, pa.binary())
+
+    return samples.withColumn("features", extract(*networks.columns))

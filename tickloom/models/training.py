@@ -1,8 +1,9 @@
-"""Data-parallel training of network ensembles.
+"""Data-parallel training of network ensembles, with the same result on a cluster of any width.
 
-Samples are shuffled once into stored shards. In each pass every task takes the current weights of all
-unfinished members, runs Adam over its own shard, and Spark averages the results by sample count. A task
-keeps no state between passes, so a lost one is simply run again.
+A hash of its key puts each sample in one portion of its dataset. For each portion, every member deals its training
+samples out to a fixed number of replicas. Each replica continues the member's weights and Adam state over its share,
+and Spark averages both by sample count. Tasks only carry replicas and keep no state, so neither their number nor the
+loss of one changes anything.
 """
 
 from __future__ import annotations
@@ -10,305 +11,365 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import keep_freed_memory
-from tickloom.functions.frames import aggregate, derive, project, small_table, task_count
+from tickloom.functions.frames import aggregate, derive, project, small_table, spread
 from tickloom.models.architecture import Architecture
 from tickloom.models.network import Tensors, gradients, network_input
-from tickloom.models.scoring import member_outputs
-from tickloom.models.weights import TENSOR_SCHEMA, Ensemble, from_vector, initial_tensors, load_ensembles, to_vector
+from tickloom.models.scoring import member_outputs, with_features
+from tickloom.models.weights import (
+    TENSOR_SCHEMA,
+    Ensemble,
+    from_vector,
+    groups_within,
+    initial_tensors,
+    load_ensembles,
+    loadable_groups,
+    to_vector,
+)
 from tickloom.operators.evaluation import CONFUSION_RATES, LOSSES, confusion_counts, member_summary, sample_loss
-from tickloom.operators.reduce import sum_vectors
+from tickloom.operators.reduce import BLOCK_SCHEMA, as_blocks, sum_blocks
 from tickloom.operators.samples import with_training_flags
-from tickloom.sources.store import Table, Workspace, materialize
+from tickloom.sources.store import Table, Workspace, materialize, scoped_broadcast, scratch_scope
+
+# Session setting: the most tasks among which the replicas of a pass are shared.
+TRAINING_TASKS = "spark.tickloom.training.tasks"
 
 _METRICS = ("loss", *CONFUSION_RATES)
+_STORED_SCHEMA = (
+    f"{TENSOR_SCHEMA}, member_key string, train_samples bigint, train_mean double, best_epoch int, "
+    + ", ".join(f"{name} double" for name in _METRICS)
+)
 
 # Members are trained together as long as their weights add up to no more than this.
 _WEIGHTS_PER_WAVE = 1 << 24
 
-# Smaller shards would leave too few steps between two averagings to learn anything.
-_MIN_SHARD_SAMPLES = 1500
-
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _NORM_MOMENTUM = 0.1
 
 
+def settings_digest(*settings: object) -> str:
+    """A short name that changes with any of the settings, so that results of other settings are never reused."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:10]
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     """How ensembles are trained.
 
     ``channels`` is the width of the first block. A member stops ``patience`` epochs after its lowest
-    validation loss. ``loss`` applies to classifiers; regressions use the squared error. Raise
-    ``averagings_per_epoch`` when shards are so large that their weights drift apart within an epoch.
-    ``head_start`` scales the head's random starting weights; at full size, a short run spends most of its
-    steps unlearning them.
+    validation loss, or after ``max_epochs``; without that limit, also once it gets every validation sample right.
+    ``loss`` applies to classifiers; regressions use the squared error. The ``replicas`` of a member are averaged
+    after at most about ``samples_per_update`` samples of the dataset. More replicas keep more cores busy but take
+    fewer steps in sequence; a single one is plain Adam. ``head_start`` scales the head's random starting weights;
+    at full size, a short run spends most of its steps unlearning them.
     """
 
     members: int = 5
     channels: int = 64
     learning_rate: float = 1e-5
     batch_size: int = 128
-    max_epochs: int = 50
+    max_epochs: int | None = 50
     patience: int = 2
     train_share: float = 0.7
     weight_decay: float = 0.0
     loss: str = "cross_entropy"
     hinge_margin: float = 1.0
-    averagings_per_epoch: int = 1
+    replicas: int = 3
+    samples_per_update: int = 100_000
     head_start: float = 1.0
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"unknown loss {self.loss!r}; choose from {', '.join(LOSSES)}")
-        if not 0 < self.train_share < 1 or self.max_epochs < 1:
-            raise ValueError("training needs at least one epoch, and samples on both sides of the split")
+        if not 0 < self.train_share < 1:
+            raise ValueError("training needs samples on both sides of the split")
+        if min(self.replicas, self.samples_per_update, 1 if self.max_epochs is None else self.max_epochs) < 1:
+            raise ValueError("training needs at least one epoch, one replica and one sample per update")
 
     @property
     def name(self) -> str:
-        """A folder name that changes with every setting, so that results of other settings are never reused."""
-        return f"settings-{hashlib.sha256(repr(self).encode()).hexdigest()[:10]}"
+        return f"settings-{settings_digest(self)}"
 
 
 @dataclass(frozen=True)
 class ModelPlan:
-    """A model to train on the samples of one ``dataset``. With a ``source``, it starts from that model's blocks."""
+    """A model to train on the samples of one ``dataset``, whose name must change whenever its rules do.
+
+    With a ``source``, each of that ensemble's members keeps its blocks and learns only a new head.
+    """
 
     model_id: str
     architecture: Architecture
     dataset: str
     source: Ensemble | None = None
 
+    def key(self, settings: TrainingSettings) -> str:
+        """The name under which the model is stored: its id, and everything that decides its weights."""
+        origin = self.source.digest if self.source else None
+        return f"{self.model_id}-{settings_digest(self.architecture, self.dataset, origin, settings)}"
+
+
+@dataclass(frozen=True)
+class TrainedModels:
+    """Finished models. Their weights stay in the store until a model, or one of the ``groups``, is loaded.
+
+    ``training_sets`` holds each model's ``train_samples``, and in ``train_mean`` the mean of their targets.
+    """
+
+    weights: DataFrame
+    architectures: Mapping[str, Architecture]
+    groups: Sequence[Sequence[str]]
+    training_sets: Mapping[str, Row]
 
-def route_samples(samples: DataFrame, plans: Iterable[ModelPlan]) -> DataFrame:
-    """One copy of each sample, with a ``model_id``, for every model of its dataset."""
-    routes = {plan.model_id: plan.dataset for plan in plans}
-    models = small_table(samples.sparkSession, routes.items(), "model_id string, dataset string")
-    return samples.join(F.broadcast(models), "dataset")
+    def load(self, model_ids: Iterable[str]) -> dict[str, Ensemble]:
+        return load_ensembles(self.weights, {model_id: self.architectures[model_id] for model_id in model_ids})
 
+    def __getitem__(self, model_id: str) -> Ensemble:
+        return self.load([model_id])[model_id]
 
+
+@scratch_scope()
 def train_ensembles(
     samples: DataFrame, plans: Sequence[ModelPlan], settings: TrainingSettings, workspace: Workspace
-) -> dict[str, Ensemble]:
-    """Train all members that the workspace does not hold yet, and load every model from there.
+) -> TrainedModels:
+    """Train all members that the workspace does not hold yet.
 
     ``samples`` needs ``dataset``, ``stock_id``, ``date``, ``target`` and the networks' inputs. A member's
-    best weights and validation metrics are committed as soon as it stops.
+    best weights and validation metrics are committed as soon as it stops. One that diverges fails the job.
     """
-    if not plans:
-        return {}
     store = workspace.table("members", "member_key")
-    members = [
-        _Member(plan, number, settings)
-        for plan in plans
-        for number in (plan.source.members if plan.source else range(settings.members))
-    ]
-    finished = store.parts()
-    pending = [member for member in members if member.key not in finished]
-    if pending:
-        wanted = samples.where(F.col("dataset").isin(sorted({member.plan.dataset for member in pending})))
-        datasets = aggregate(wanted, ["dataset"], size="count(*)", scale="stddev_pop(target)").collect()
-        _scale_regression_targets(pending, {row.dataset: row.scale for row in datasets})
-        shards = _shuffle_into_shards(wanted, {row.dataset: row.size for row in datasets}, pending, settings)
-        for wave in _waves(pending):
-            _train_together(shards, wave, settings, store)
-    stored = store.read(member.key for member in members)
-    metrics = stored.where("tensor_name = 'head.bias'").selectExpr("model_id", "member_no", "best_epoch", *_METRICS)
-    workspace.table("validation", file_format="csv").write(member_summary(metrics))
-    return load_ensembles(stored, {plan.model_id: plan.architecture for plan in plans})
+    members = _members(plans, settings)
+    sizes = {plan.model_id: plan.architecture.size * sum(each.plan is plan for each in members) for plan in plans}
+    groups, finished = loadable_groups(sizes), store.parts()
+    if pending := [member for member in members if member.key not in finished]:
+        portions = _store_in_portions(_with_splits(samples, pending, settings), pending)
+        for wave in groups_within({member: member.network.size for member in pending}, _WEIGHTS_PER_WAVE):
+            _train_together(portions, wave, settings, store)
+    keys = [member.key for member in members]
+    stored = store.read(keys) if keys else small_table(workspace.spark, [], _STORED_SCHEMA)
+    outcomes = stored.where("tensor_name = 'head.bias'")
+    summary = member_summary(outcomes.select("model_id", "member_no", "best_epoch", *_METRICS))
+    workspace.table("validation", file_format="csv").write(summary)
+    training_sets = {row.model_id: row for row in outcomes.select("model_id", "train_samples", "train_mean").collect()}
+    return TrainedModels(stored, {plan.model_id: plan.architecture for plan in plans}, groups, training_sets)
+
+
+@scratch_scope()
+def validate_sources(samples: DataFrame, plans: Sequence[ModelPlan], settings: TrainingSettings) -> DataFrame:
+    """How the unchanged members of each plan's source do on the samples that would validate their new heads."""
+    members = _members(plans, settings)
+    networks = {each.key: Ensemble(each.plan.architecture, {0: each.source_tensors}) for each in members}
+    metrics = _validate(_with_splits(samples, members, settings), members, networks) if members else {}
+    rows = [(each.plan.model_id, each.number, *metrics[each.key][1:]) for each in members if each.key in metrics]
+    schema = "model_id string, member_no int, " + ", ".join(f"{name} double" for name in _METRICS)
+    return member_summary(small_table(samples.sparkSession, rows, schema))
 
 
 class _Member:
-    """The progress of one network, kept by the caller between passes."""
+    """The progress of one network, kept by the caller between passes.
+
+    ``state`` is one vector: the weights of the part that learns, Adam's two moments, and the steps taken.
+    """
 
     def __init__(self, plan: ModelPlan, number: int, settings: TrainingSettings):
-        self.plan = plan
-        self.number = number
-        self.key = f"{plan.model_id}-{number}"
+        self.plan, self.number, self.dataset = plan, number, plan.dataset
+        self.key = f"{plan.key(settings)}-{number}"
         self.settings = replace(settings, loss="squared_error") if plan.architecture.outputs == 1 else settings
-        self.target_scale = 1.0
-        self.tensors: Tensors = {}
+        self.network = plan.architecture.head if plan.source else plan.architecture
+        self.source_tensors = plan.source.members[number] if plan.source else {}
+        self.samples, self.target_mean, self.target_scale = 0, None, 1.0
+        self.state = np.empty(0, np.float32)
         self.best_tensors: Tensors = {}
         self.best_epoch = 0
         self.best_metrics: Row | None = None
 
+    @property
+    def portions(self) -> int:
+        return math.ceil(self.samples / self.settings.samples_per_update)
+
+    def learn_about(self, dataset: Row) -> None:
+        self.samples, self.target_mean = dataset.samples, dataset.mean
+        # Regressions learn targets of unit size, so that one learning rate suits returns of any scale.
+        if self.network.outputs == 1:
+            self.target_scale = float(np.float32(dataset.deviation)) or 1.0
+
     def start(self) -> None:
-        if self.plan.source:
-            # Fitting a head alone is a convex problem, so it needs no random start.
-            source = self.plan.source.members[self.number]
-            self.tensors = {name: tensor * (not name.startswith("head")) for name, tensor in source.items()}
-        else:
-            random = np.random.default_rng([self.settings.seed, self.number])
-            self.tensors = initial_tensors(self.plan.architecture, random)
-            self.tensors["head.weight"] *= self.settings.head_start
+        tensors = initial_tensors(self.network, np.random.default_rng([self.settings.seed, self.number]))
+        # Fitting a head alone is a convex problem, so it needs no random start.
+        tensors["head.weight"] *= 0 if self.plan.source else self.settings.head_start
+        self.state = np.pad(to_vector(self.network, tensors), (0, 2 * self.network.size + 1))
 
     def in_target_units(self) -> Tensors:
-        return self.tensors | {name: self.tensors[name] * self.target_scale for name in ("head.weight", "head.bias")}
+        tensors = from_vector(self.network, self.state[: self.network.size].copy())
+        return tensors | {name: tensors[name] * self.target_scale for name in ("head.weight", "head.bias")}
 
     def stops_after(self, epoch: int, metrics: Row | None) -> bool:
         """Note an epoch's validation metrics, which are None if the dataset is empty."""
-        if self.best_metrics is None or (metrics is not None and metrics.loss < self.best_metrics.loss):
+        if metrics is not None and not math.isfinite(metrics.loss):
+            raise FloatingPointError(f"member {self.number} of {self.plan.model_id} has a loss that is not finite")
+        if self.best_metrics is None or metrics.loss < self.best_metrics.loss:
             self.best_epoch, self.best_metrics, self.best_tensors = epoch, metrics, self.in_target_units()
-        stalled = epoch - self.best_epoch >= self.settings.patience
-        return metrics is None or stalled or epoch + 1 == self.settings.max_epochs
-
-    def stored_rows(self) -> Iterator[tuple]:
+        if metrics is None or epoch - self.best_epoch >= self.settings.patience:
+            return True
+        if self.settings.max_epochs is None:
+            # Once no validation sample is misjudged, the loss falls for ever as the weights grow.
+            return self.network.outputs == 2 and metrics.accuracy == 1 and epoch >= self.settings.patience
+        return epoch + 1 == self.settings.max_epochs
+
+    def finish(self) -> list[tuple]:
+        """The rows to store. The member lets go of its weights, so that only one wave is ever held."""
         metrics = [self.best_metrics[name] if self.best_metrics else None for name in _METRICS]
-        outcome = (self.key, self.best_epoch, *metrics)
-        for name, tensor in self.best_tensors.items():
-            yield self.plan.model_id, self.number, name, tensor.shape, tensor.ravel(), *outcome
+        outcome = (self.key, self.samples, self.target_mean, self.best_epoch, *metrics)
+        tensors, self.best_tensors, self.state = self.source_tensors | self.best_tensors, {}, np.empty(0, np.float32)
+        member = (self.plan.model_id, self.number)
+        return [(*member, name, tensor.shape, tensor.ravel(), *outcome) for name, tensor in tensors.items()]
+
+
+def _members(plans: Sequence[ModelPlan], settings: TrainingSettings) -> list[_Member]:
+    if len({plan.model_id for plan in plans}) < len(plans):
+        raise ValueError("models that are trained together need different ids")
+    for plan in plans:
+        if plan.source and (missing := set(range(max(plan.source.members))) - plan.source.members.keys()):
+            raise ValueError(f"the source of {plan.model_id} lacks the member(s) {sorted(missing)}")
+    return [
+        _Member(plan, number, settings)
+        for plan in plans
+        for number in (plan.source.members if plan.source else range(settings.members))
+    ]
 
 
-def _shuffle_into_shards(
-    samples: DataFrame, sizes: Mapping[str, int], members: Sequence[_Member], settings: TrainingSettings
-) -> DataFrame:
-    """Store samples in random order with their splits, each dataset over as many tasks as its size supports."""
-    spark, tasks = samples.sparkSession, task_count(samples)
+def _with_splits(samples: DataFrame, members: Sequence[_Member], settings: TrainingSettings) -> DataFrame:
+    """The members' samples, each with its random ``place`` and with who ``trains`` on it."""
     inputs = sorted({name for member in members for name in member.plan.architecture.input_columns})
-    rows = project(samples, "dataset", "stock_id", "date", *inputs, target="double(target)")
+    wanted = samples.where(F.col("dataset").isin(sorted({member.dataset for member in members})))
+    rows = materialize(project(wanted, "dataset", "stock_id", "date", *inputs, target="double(target)"))
+    sizes = aggregate(rows, ["dataset"], samples="count(*)", mean="avg(target)", deviation="stddev_pop(target)")
+    for row, member in itertools.product(sizes.collect(), members):
+        if row.dataset == member.dataset:
+            member.learn_about(row)
     splits = max(member.number for member in members) + 1
     flagged = with_training_flags(rows, splits, settings.train_share, settings.seed, ["dataset"])
+    return project(flagged, "dataset", "target", "trains", *inputs, place="xxhash64(date, stock_id)")
+
+
+def _store_in_portions(flagged: DataFrame, members: Sequence[_Member]) -> DataFrame:
+    """Store samples so that a pass reads only its portion. Fixed blocks are applied here, once and for all."""
+    counts = {member.dataset: max(member.portions, 1) for member in members}
+    counts = F.broadcast(small_table(flagged.sparkSession, counts.items(), "dataset string, portions int"))
+    rows = derive(flagged.join(counts, "dataset"), portion="int(pmod(place, portions))").drop("portions")
+    if heads := [member for member in members if member.plan.source]:
+        blocks = {member.key: Ensemble(member.plan.architecture, {0: member.source_tensors}) for member in heads}
+        featured = with_features(_for_members(spread(rows, "place"), heads), blocks)
+        featured = project(featured, "portion", "place", "target", "trains", "features", dataset="model_id")
+        for member in heads:
+            member.dataset = member.key
+        still_needed = F.col("dataset").isin(sorted({member.dataset for member in members}))
+        rows = rows.where(still_needed).unionByName(featured, allowMissingColumns=True)
+    return materialize(rows, partition_by=["portion"])
+
+
+def _for_members(rows: DataFrame, members: Sequence[_Member]) -> DataFrame:
+    """One copy of a sample for each member of its dataset, with that member's key as ``model_id``."""
+    listed = [(member.dataset, member.key, job, member.number) for job, member in enumerate(members)]
+    table = small_table(rows.sparkSession, listed, "dataset string, model_id string, job int, split int")
+    return rows.join(F.broadcast(table), "dataset")
+
 
-    widths = {name: min(max(size // _MIN_SHARD_SAMPLES, 2), tasks) for name, size in sorted(sizes.items())}
-    layout = zip(widths, widths.values(), itertools.accumulate(widths.values(), initial=0))
-    placed = derive(
-        flagged.join(F.broadcast(small_table(spark, layout, "dataset string, shards int, first_task int")), "dataset"),
-        place="xxhash64(date, stock_id)",
-        portion=f"pmod(place >> 32, {settings.averagings_per_epoch})",
-    )
-    shards = placed.repartitionById(tasks, F.expr("int(first_task + pmod(place, shards))"))
-    ordered = shards.sortWithinPartitions("portion", "place")
-    return materialize(ordered.selectExpr("portion", "dataset", "target", "trains", *inputs))
-
-
-def _scale_regression_targets(members: Sequence[_Member], deviations: Mapping[str, float]) -> None:
-    """Let regressions learn targets of unit size, so that one learning rate suits returns of any scale."""
-    for member in members:
-        if member.plan.architecture.outputs == 1:
-            member.target_scale = deviations.get(member.plan.dataset) or 1.0
-
-
-def _waves(members: Sequence[_Member]) -> Iterator[list[_Member]]:
-    wave: list[_Member] = []
-    for member in members:
-        if wave and sum(each.plan.architecture.size for each in (*wave, member)) > _WEIGHTS_PER_WAVE:
-            yield wave
-            wave = []
-        wave.append(member)
-    yield wave
-
-
-def _train_together(shards: DataFrame, active: list[_Member], settings: TrainingSettings, store: Table) -> None:
-    schema = f"{TENSOR_SCHEMA}, member_key string, best_epoch int, " + ", ".join(f"{name} double" for name in _METRICS)
+def _train_together(portions: DataFrame, active: list[_Member], settings: TrainingSettings, store: Table) -> None:
     for member in active:
         member.start()
-    for epoch in range(settings.max_epochs):
-        for portion in range(settings.averagings_per_epoch):
-            _average_one_pass(shards.where(f"portion = {portion}"), active, (epoch, portion))
-        metrics = _validate(shards, active)
-        stopped = [member for member in active if member.stops_after(epoch, metrics.get(member.key))]
-        if stopped:
-            rows = small_table(shards.sparkSession, (row for member in stopped for row in member.stored_rows()), schema)
+    for epoch in itertools.count():
+        draws = np.random.default_rng([settings.seed, epoch]).random(max(member.portions for member in active))
+        for portion in np.argsort(draws).tolist():
+            _update(portions.where(f"portion = {portion}"), active, settings, (epoch, portion))
+        networks = {member.key: Ensemble(member.network, {0: member.in_target_units()}) for member in active}
+        metrics = _validate(portions, active, networks)
+        if stopped := [member for member in active if member.stops_after(epoch, metrics.get(member.key))]:
+            rows = small_table(store.spark, (row for member in stopped for row in member.finish()), _STORED_SCHEMA)
             store.write_parts(rows.repartition("member_key"), (member.key for member in stopped))
-        active = [member for member in active if member not in stopped]
-        if not active:
+        if not (active := [member for member in active if member not in stopped]):
             return
 
 
-def _validate(shards: DataFrame, members: Sequence[_Member]) -> dict[str, Row]:
-    """Each member's loss and confusion rates on the samples that it does not train on."""
-    plans = {member.plan.model_id: member.plan for member in members}
-    ensembles = {
-        model_id: Ensemble(plan.architecture, {m.number: m.in_target_units() for m in members if m.plan is plan})
-        for model_id, plan in plans.items()
-    }
-    outputs = member_outputs(route_samples(shards, plans.values()), ensembles, np.float32, skip="trains")
-    losses = {
-        m.plan.model_id: sample_loss(m.settings.loss, "output", "target", m.settings.hinge_margin) for m in members
-    }
-    loss = F.coalesce(*(F.when(F.col("model_id") == model_id, F.expr(formula)) for model_id, formula in losses.items()))
-    counts = aggregate(
-        outputs.withColumn("loss", loss),
-        ["concat(model_id, '-', member_no) AS key"],
-        **confusion_counts("(output > 0)", "(target > 0)"),
-        loss="avg(loss)",
-    )
-    return {row.key: row for row in project(counts, "key", "loss", **CONFUSION_RATES).collect()}
-
-
-def _average_one_pass(shards: DataFrame, members: Sequence[_Member], pass_id: tuple[int, int]) -> None:
-    shared = shards.sparkSession.sparkContext.broadcast([member.tensors for member in members])
-    jobs = [(m.plan.architecture, m.settings, m.plan.dataset, m.number, m.target_scale) for m in members]
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        keep_freed_memory()
-        seed = (*pass_id, TaskContext.get().partitionId())
-        copies = [_LocalCopy(tensors, seed, *job) for tensors, job in zip(shared.value, jobs)]
-        for batch in batches:
-            for copy in copies:
-                copy.learn(batch)
-        for number, copy in enumerate(copies):
-            if copy.samples:
-                yield number, copy.samples * np.append(to_vector(copy.architecture, copy.tensors), 1.0)
-
-    for number, total in sum_vectors(shards, train_shard).items():
-        members[number].tensors = from_vector(members[number].plan.architecture, total[:-1] / total[-1])
-    shared.destroy()
-
-
-class _LocalCopy:
-    """One member inside one task: a private copy of its weights, and Adam's running moments."""
-
-    def __init__(
-        self,
-        tensors: Tensors,
-        seed: tuple[int, ...],
-        architecture: Architecture,
-        settings: TrainingSettings,
-        dataset: str,
-        number: int,
-        target_scale: float,
-    ):
-        self.tensors = {name: tensor.copy() for name, tensor in tensors.items()}
-        self.moments = {name: np.zeros((2, *tensor.shape), np.float32) for name, tensor in tensors.items()}
-        self.random = np.random.default_rng([settings.seed, number, *seed])
-        self.architecture, self.settings = architecture, settings
-        self.dataset, self.number, self.target_scale = dataset, number, target_scale
-        self.samples = self.steps = 0
-
-    def learn(self, batch: pa.RecordBatch) -> None:
-        mine = pc.and_(pc.equal(batch["dataset"], self.dataset), pc.list_element(batch["trains"], self.number))
-        rows = self.random.permutation(np.flatnonzero(mine.to_numpy(zero_copy_only=False)))
-        self.samples += len(rows)
-        if len(rows):
-            for some in np.array_split(rows, math.ceil(len(rows) / self.settings.batch_size)):
-                self._step(batch.take(some))
-
-    def _step(self, samples: pa.RecordBatch) -> None:
-        self.steps += 1
-        settings, (fast, slow) = self.settings, _ADAM_DECAYS
-        slope = partial(loss_slope, settings, samples["target"].to_numpy() / self.target_scale)
-        momentum = None if self.architecture.frozen else max(_NORM_MOMENTUM, 1 / self.steps)
-        x = network_input(self.architecture, samples, np.float32)
-        for name, gradient in gradients(self.architecture, self.tensors, x, slope, self.random, momentum).items():
-            gradient = gradient + settings.weight_decay * self.tensors[name]
-            mean, square = self.moments[name]
-            mean += (1 - fast) * (gradient - mean)
-            square += (1 - slow) * (gradient**2 - square)
-            size = np.sqrt(square / (1 - slow**self.steps)) + _ADAM_EPSILON
-            self.tensors[name] -= settings.learning_rate / (1 - fast**self.steps) * mean / size
+@scratch_scope()
+def _validate(rows: DataFrame, members: Sequence[_Member], networks: Mapping[str, Ensemble]) -> dict[str, Row]:
+    """The loss and confusion rates of each member's network on the samples that the member does not train on."""
+    held_out = _for_members(rows, members).where("NOT trains[split]")
+    outputs = member_outputs(spread(held_out, "place"), networks, np.float32)
+    users: dict[str, list[int]] = {}
+    for job, member in enumerate(members):
+        formula = sample_loss(member.settings.loss, "output", "target", member.settings.hinge_margin)
+        users.setdefault(formula, []).append(job)
+    loss = F.coalesce(*(F.when(F.col("job").isin(jobs), F.expr(formula)) for formula, jobs in users.items()))
+    outcomes = confusion_counts("(output > 0)", "(target > 0)")
+    counts = aggregate(outputs.withColumn("loss", loss), ["model_id"], **outcomes, loss="avg(loss)")
+    return {row.model_id: row for row in project(counts, "model_id", "loss", **CONFUSION_RATES).collect()}
+
+
+@scratch_scope()
+def _update(rows: DataFrame, members: Sequence[_Member], settings: TrainingSettings, pass_id: tuple[int, int]) -> None:
+    """Take every member through its training samples among the rows, in a new random order."""
+    spark, replicas = rows.sparkSession, settings.replicas
+    states = scoped_broadcast(spark, [member.state for member in members])
+    jobs = [(member.network, member.settings, member.number, member.target_scale) for member in members]
+
+    def train_replica(share: pa.Table) -> pa.Table:
+        job, replica = divmod(share["replica"][0].as_py(), replicas)
+        network, own_settings, number, target_scale = jobs[job]
+        random = np.random.default_rng([settings.seed, number, *pass_id, replica])
+        state = _descend(network, own_settings, states.value[job], share.sort_by("place"), target_scale, random)
+        return pa.table(as_blocks(job, len(share) * np.append(state, 1.0)))
+
+    training = _for_members(rows, members).where("trains[split]")
+    shuffled = derive(training, place=f"xxhash64(place, split, {settings.seed}L, {pass_id[0]})")
+    dealt = derive(shuffled, replica=f"int(job * {replicas} + pmod(place, {replicas}))")
+    dealt = dealt.drop("dataset", "model_id", "job", "split", "trains", "portion")
+    most_tasks = int(spark.conf.get(TRAINING_TASKS, str(2 * spark.sparkContext.defaultParallelism)))
+    tasks = min(len(members) * replicas, most_tasks)
+    blocks = dealt.repartitionById(tasks, "replica").groupBy("replica").applyInArrow(train_replica, BLOCK_SCHEMA)
+    for job, total in sum_blocks(blocks).items():
+        members[job].state = (total[:-1] / total[-1]).astype(np.float32)
+
+
+def _descend(
+    network: Architecture,
+    settings: TrainingSettings,
+    state: np.ndarray,
+    samples: pa.Table,
+    target_scale: float,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """A member's state after one Adam step per batch of the samples."""
+    keep_freed_memory()
+    state, (fast, slow) = state.copy(), _ADAM_DECAYS
+    weights, mean, square = state[:-1].reshape(3, -1)
+    tensors, slope = from_vector(network, weights), np.zeros_like(weights)
+    slopes = from_vector(network, slope)
+    (rows,) = samples.combine_chunks().to_batches()
+    bounds = np.linspace(0, len(rows), math.ceil(len(rows) / settings.batch_size) + 1).astype(int).tolist()
+    for low, high in itertools.pairwise(bounds):
+        batch, steps = rows[low:high], float(state[-1]) + 1
+        output_slope = partial(loss_slope, settings, batch["target"].to_numpy() / target_scale)
+        x, momentum = network_input(network, batch, np.float32), max(_NORM_MOMENTUM, 1 / steps)
+        for name, gradient in gradients(network, tensors, x, output_slope, random, momentum).items():
+            slopes[name][...] = gradient + settings.weight_decay * tensors[name]
+        mean += (1 - fast) * (slope - mean)
+        square += (1 - slow) * (slope**2 - square)
+        size = np.sqrt(square / (1 - slow**steps)) + _ADAM_EPSILON
+        weights -= settings.learning_rate / (1 - fast**steps) * mean / size
+        state[-1] = steps
+    return state
 
 
 def loss_slope(settings: TrainingSettings, target: np.ndarray, output: np.ndarray) -> np.ndarray:

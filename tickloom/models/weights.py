@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +23,8 @@ MAX_LOADED_WEIGHTS = 1 << 27
 
 _HEAD_BIAS = 0.01
 
+Item = TypeVar("Item")
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -36,6 +41,32 @@ class Ensemble:
                 if tensors[name].shape != shape:
                     raise ValueError(f"{name} of member {number} has shape {tensors[name].shape}, not {shape}")
 
+    @cached_property
+    def digest(self) -> str:
+        """Changes with any weight of any member."""
+        vectors = (to_vector(self.architecture, self.members[number]) for number in sorted(self.members))
+        return hashlib.sha256(b"".join(hashlib.sha256(vector).digest() for vector in vectors)).hexdigest()
+
+
+def groups_within(sizes: Mapping[Item, int], limit: int) -> list[list[Item]]:
+    """Cut items into consecutive groups whose sizes add up to at most ``limit``; a larger item stands alone."""
+    groups: list[list[Item]] = []
+    room = -1
+    for item, size in sizes.items():
+        if size > room:
+            groups.append([])
+            room = limit
+        groups[-1].append(item)
+        room -= size
+    return groups
+
+
+def loadable_groups(sizes: Mapping[str, int]) -> list[list[str]]:
+    """Models, given with their numbers of weights, in groups that :func:`load_ensembles` accepts."""
+    if too_large := [model_id for model_id, size in sizes.items() if size > MAX_LOADED_WEIGHTS]:
+        raise ValueError(f"the members of {', '.join(too_large)} have too many weights to be scored together")
+    return groups_within(sizes, MAX_LOADED_WEIGHTS)
+
 
 def load_ensembles(weights: DataFrame, architectures: Mapping[str, Architecture]) -> dict[str, Ensemble]:
     """Load models by id. Each block's number of channels is taken from the stored kernels."""
@@ -87,6 +118,7 @@ def to_vector(architecture: Architecture, tensors: Tensors) -> np.ndarray:
 
 
 def from_vector(architecture: Architecture, vector: np.ndarray) -> Tensors:
+    """The tensors as views of the vector, so that changing either changes both."""
     shapes = architecture.tensor_shapes
-    pieces = np.split(vector.astype(np.float32), np.cumsum([math.prod(shape) for shape in shapes.values()]))
+    pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
     return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}

@@ -89,6 +89,15 @@ def forecast_metrics(signals: DataFrame, keys: Sequence[str], clip: float | None
     return project(totals, *keys, *counts, **CONFUSION_RATES, loss="loss", spearman="spearman", pearson="pearson")
 
 
+def roc_areas(signals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The chance that ``up_prob`` ranks a row with ``label`` 1 above one with 0; ties count half."""
+    rows = signals.select(*keys, "stock_id", "date", "up_prob", "label")
+    ranked = CrossSections.measure(rows, keys).ranked("up_prob")
+    rises = "sum(double(label))"
+    wins = f"sum(label * {mean_rank('up_prob')}) - {rises} * ({rises} + 1) / 2"
+    return aggregate(ranked, keys, roc_area=f"try_divide({wins}, {rises} * (count(*) - {rises}))")
+
+
 def extreme_bucket_correlations(holdings: DataFrame, keys: Sequence[str], buckets: int = 10) -> DataFrame:
     """Mean daily correlation of the signal with weight times return, over the top and bottom buckets."""
     contributions = fan_out(
@@ -155,8 +164,11 @@ def _with_mean_rows(rows: DataFrame, keys: Sequence[str], column: str, own: str,
     return aggregate(derive(rows, **{column: f"explode(array(string({own}), {shared}))"}), [*keys, column], **measures)
 
 
-def yearly_report(signals: DataFrame, keys: Sequence[str], first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
-    """Up shares and hit rates per year, with the means of the in-sample and the out-of-sample years."""
+def yearly_report(signals: DataFrame, keys: Sequence[str], first_test_year: int | str = FIRST_TEST_YEAR) -> DataFrame:
+    """Up shares and hit rates per year, with the means of the in-sample and the out-of-sample years.
+
+    ``first_test_year`` may also name a key column that holds it.
+    """
     years = aggregate(
         signals,
         [*keys, "year(date) AS year"],

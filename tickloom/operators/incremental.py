@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from tickloom.conventions import FORWARD_HORIZONS, FREQUENCIES
 from tickloom.functions.frames import aggregate, derive, over, project, record
 from tickloom.operators import returns
-from tickloom.operators.calendars import calendar_years, mark_period_ends
+from tickloom.operators.calendars import mark_period_ends
 from tickloom.operators.cleaning import BAR_COLUMNS, BAR_KEY
 from tickloom.operators.dedupe import keep_last
 from tickloom.sources.store import Table, materialize
 
+UNITS = ("day", "week", "month", "quarter", "year")
+
 # One bit for each forward return that is still null.
 _OPEN_RETURNS = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(returns.FORWARD_RETURNS))
 
@@ -31,30 +33,44 @@ def with_year(rows: DataFrame) -> DataFrame:
 
 
 def period_of(unit: str, date: str = "date") -> str:
-    """SQL for the name of the year, quarter or month that a date lies in."""
-    if unit not in ("year", "quarter", "month"):
-        raise ValueError(f"tables are kept by year, quarter or month, not by {unit!r}")
-    return f"date_format(trunc({date}, '{unit}'), 'yyyy-MM')"
+    """SQL for the name of the period that a date lies in, which is its first day."""
+    if unit not in UNITS:
+        raise ValueError(f"tables are kept by {', '.join(UNITS)}, not by {unit!r}")
+    return f"string({date})" if unit == "day" else f"string(trunc({date}, '{unit}'))"
+
+
+def _periods(rows: DataFrame, unit: str) -> list[str]:
+    return [period for (period,) in rows.selectExpr(period_of(unit)).distinct().collect()]
+
+
+def _by_period(rows: DataFrame, unit: str) -> DataFrame:
+    """Rows with their ``period``, gathered so that each task writes few files. Spark splits a large period."""
+    return derive(rows, period=period_of(unit)).hint("rebalance", "period")
 
 
-def upsert(table: Table, load: DataFrame, resolve: Callable[[DataFrame], DataFrame], unit: str = "year") -> list[str]:
+def upsert(
+    table: Table, load: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame], unit: str = "month"
+) -> list[str]:
     """Merge dated rows into a table kept by ``period`` and return the periods that changed.
 
-    ``resolve`` reduces rows to one per key. Its choice must depend on the rows alone, not on which
-    load they came in; then neither the order nor the split of loads matters. A finer ``unit`` makes
-    small loads cheaper, and must stay the same for the life of the table.
+    ``resolve`` reduces rows to one per ``key``. Its choice must depend on the rows alone, not on which
+    load they came in; then neither the order nor the split of loads matters. Only the load's own keys are
+    resolved. It should be a stored table, so that Spark can see when it is small enough to copy the other
+    rows of its periods without a shuffle. The ``unit`` must stay the same for the life of the table.
     """
-    periods = [period for (period,) in load.selectExpr(period_of(unit)).distinct().collect()]
-    if table.exists():
-        if not periods:
-            return periods
-        load = table.read(periods).drop("period").unionByName(load)
-    table.write_parts(derive(resolve(load), period=period_of(unit)), periods)
+    periods = _periods(load, unit)
+    if not table.exists():
+        table.write_parts(_by_period(resolve(load), unit), periods)
+    elif periods:
+        stored, keys = table.read(periods), load.select(*key)
+        rivals = stored.join(keys, list(key), "left_semi").select(*load.columns)
+        winners = _by_period(resolve(load.unionByName(rivals)), unit)
+        table.write_parts(winners.unionByName(stored.join(keys, list(key), "left_anti")), periods)
     return periods
 
 
-def _with_bookkeeping(panel: DataFrame) -> DataFrame:
-    return derive(with_year(panel), in_tail=f"row_no >= {_first_open_row(over(['stock_id']))}")
+def _with_tail_flags(panel: DataFrame) -> DataFrame:
+    return derive(panel, in_tail=f"row_no >= {_first_open_row(over(['stock_id']))}")
 
 
 def _first_open_row(window: str = "") -> str:
@@ -63,24 +79,24 @@ def _first_open_row(window: str = "") -> str:
     return f"least(max(row_no) {window} - {max(FORWARD_HORIZONS) - 1}, {last_ends})"
 
 
-def start_panel(table: Table, bars: DataFrame, calendar: DataFrame) -> None:
+def start_panel(table: Table, bars: DataFrame, calendar: DataFrame, unit: str = "month") -> None:
     """Store a first panel that :func:`merge_into_panel` can extend."""
     panel = derive(returns.build_panel(bars, calendar), open_at_start=_OPEN_RETURNS)
-    table.write_parts(_with_bookkeeping(panel), calendar_years(bars))
+    table.write_parts(_by_period(_with_tail_flags(panel), unit), _periods(bars, unit))
 
 
-def merge_into_panel(table: Table, bars: DataFrame, calendar: DataFrame) -> None:
+def merge_into_panel(table: Table, bars: DataFrame, calendar: DataFrame, unit: str = "month") -> None:
     """Insert or replace bars in a stored panel and bring every value that depends on them up to date.
 
     A stock's running sums continue from its last stored row before the load. Of its earlier rows, only
     those whose forward returns can reach the load are computed again. A load of new days alone needs no
-    stored rows but those flagged ``in_tail``.
+    stored rows but those flagged ``in_tail``. Only periods in which a value really changes are rewritten.
     """
-    (first_year,) = bars.selectExpr("year(min(date))").first()
-    if first_year is None:
+    (first_period,) = bars.selectExpr(period_of(unit, "min(date)")).first()
+    if first_period is None:
         return
     touched = table.read().join(aggregate(bars, ["stock_id"], _since="min(date)"), "stock_id")
-    overlap = touched.where(f"year >= {first_year} AND date >= _since")
+    overlap = touched.where(f"period >= '{first_period}' AND date >= _since")
     settled, replayed = touched.where("date < _since"), project(bars, *BAR_COLUMNS, open_at_start="int(NULL)")
     if overlap.isEmpty():
         settled = settled.where("in_tail")
@@ -99,14 +115,15 @@ def merge_into_panel(table: Table, bars: DataFrame, calendar: DataFrame) -> None
     )
     state = materialize(state)
     continued = _continue_from(state, mark_period_ends(replayed, calendar))
-    reopened = settled.join(state, "stock_id").where("row_no >= _reopen").selectExpr(*continued.columns)
-    changed = returns.with_levels(returns.with_forward_returns(reopened.unionByName(continued)))
-    changed = materialize(_with_bookkeeping(changed))
-
-    years = calendar_years(changed)
-    cuts = aggregate(changed, ["stock_id"], _cut="min(row_no)")
-    unchanged = table.read(years).join(cuts, "stock_id", "left").where("(row_no >= _cut) IS NOT TRUE").drop("_cut")
-    table.write_parts(unchanged.unionByName(changed), years)
+    reopened = settled.join(state, "stock_id").where("row_no >= _reopen")
+    outlook = record(*returns.FORWARD_RETURNS, "in_tail")
+    recent = project(reopened, *continued.columns, _outlook=outlook).unionByName(continued, allowMissingColumns=True)
+    recomputed = _with_tail_flags(returns.with_levels(returns.with_forward_returns(recent)))
+    changed = materialize(recomputed.where(f"_outlook IS DISTINCT FROM {outlook}").drop("_outlook"))
+
+    periods = _periods(changed, unit)
+    unchanged = table.read(periods).join(changed.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+    table.write_parts(unchanged.unionByName(_by_period(changed, unit)), periods)
 
 
 def _continue_from(state: DataFrame, marked: DataFrame) -> DataFrame:

@@ -178,6 +178,36 @@ class Portfolios:
         rebalanced = dates.where("_earlier > 0").join(volume, [*self.keys, "date"], "left")
         return rebalanced.selectExpr(*self.keys, "date", shares).selectExpr(*self.keys, "weighting", "date", "turnover")
 
+    def traded_dates(self) -> DataFrame:
+        """Each strategy's dates that are not skipped."""
+        return self._ledger.where("books IS NOT NULL").select(*self.keys, "date")
+
+    def latest_trades(self) -> DataFrame:
+        """Per stock, its long-short position on the last traded ``date``, and the ``trade`` that gets there.
+
+        ``held`` is the position of the traded date before, grown by its return and taken as a share of the book.
+        """
+        newest_first = over(self.keys, "date DESC")
+        last_two = derive(self._ledger.where("books IS NOT NULL"), age=f"row_number() {newest_first}").where("age <= 2")
+        values = {
+            f"{name}_value": f"1 + sum(IF(age = 2, {self._spread(f'{name}_gross')}, 0)) {over(self.keys)}"
+            for name in WEIGHTINGS
+        }
+        ledger = derive(last_two, latest=f"max(date) {over(self.keys)}", **values)
+        sides = fan_out(
+            record(weighting=f"'{name}'", position=f"IF(bucket = 0, -1, 1) * {name}_weight", value=f"{name}_value")
+            for name in WEIGHTINGS
+        )
+        stocks = aggregate(
+            self._weighted(self.rows.where(f"bucket IN (0, {self.top})"), ledger).selectExpr("*", sides),
+            [*self.keys, "weighting", "stock_id"],
+            date="max(latest)",
+            target="sum(IF(age = 1, position, 0))",
+            held=f"IF(abs(max(value)) > {_MIN_BOOK_VALUE},"
+            " sum(IF(age = 2, position * (1 + next_ret), 0)) / max(value), NULL)",
+        )
+        return derive(stocks, trade="target - held")
+
     def periods(self) -> DataFrame:
         """:meth:`returns` with the ``turnover`` of the long-short rows beside them."""
         turnover = derive(self.turnover(), bucket=f"'{LONG_SHORT}'")

@@ -8,26 +8,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.functions.arrays import list_column
-from tickloom.functions.frames import aggregate
-
 PartialSums = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]]
 
+BLOCK_SCHEMA = "number bigint, start bigint, block binary"
 
-def sum_vectors(rows: DataFrame, partial_sums: PartialSums) -> dict[int, np.ndarray]:
-    """Add up the numbered vectors that ``partial_sums`` makes of each partition.
+_VALUES_PER_BLOCK = 1 << 14
+
+
+def as_blocks(number: int, vector: np.ndarray) -> pa.RecordBatch:
+    """A numbered vector as rows of :data:`BLOCK_SCHEMA`."""
+    starts = range(0, len(vector), _VALUES_PER_BLOCK)
+    blocks = [vector[start : start + _VALUES_PER_BLOCK].astype(np.float64).tobytes() for start in starts]
+    return pa.record_batch({"number": [number] * len(starts), "start": list(starts), "block": blocks})
+
+
+def sum_blocks(blocks: DataFrame) -> dict[int, np.ndarray]:
+    """Add up the vectors of each number. Blocks are added in a shuffle, so the caller receives each only once."""
 
-    Spark adds them element by element in a shuffle, so the caller receives one vector per number
-    however many partitions there are.
-    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for number, start, block in zip(batch["number"].to_pylist(), batch["start"].to_pylist(), batch["block"]):
+                totals[number, start] = totals.get((number, start), 0) + np.frombuffer(block.as_buffer())
+        for (number, start), total in totals.items():
+            yield pa.record_batch({"number": [number], "start": [start], "block": [total.tobytes()]})
+
+    pieces: dict[int, list[np.ndarray]] = {}
+    for number, _, block in sorted(blocks.repartition("number", "start").mapInArrow(add, BLOCK_SCHEMA).collect()):
+        pieces.setdefault(number, []).append(np.frombuffer(block))
+    return {number: np.concatenate(vector) for number, vector in pieces.items()}
+
+
+def sum_vectors(rows: DataFrame, partial_sums: PartialSums) -> dict[int, np.ndarray]:
+    """Add up the numbered vectors that ``partial_sums`` makes of each partition."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, vector in partial_sums(batches):
-            yield pa.record_batch({"number": [number], "vector": list_column(vector.astype(np.float64)[None])})
-
-    partial = rows.mapInArrow(emit, "number bigint, vector array<double>")
-    cells = partial.selectExpr("number", "posexplode(vector) AS (place, value)")
-    totals = aggregate(cells, ["number", "place"], value="sum(value)").toArrow()
-    totals = totals.sort_by([("number", "ascending"), ("place", "ascending")])
-    numbers, starts = np.unique(totals["number"].to_numpy(), return_index=True)
-    return dict(zip(numbers.tolist(), np.split(totals["value"].to_numpy(), starts[1:])))
+            yield as_blocks(number, vector)
+
+    return sum_blocks(rows.mapInArrow(emit, BLOCK_SCHEMA))

@@ -121,6 +121,11 @@ def with_segment_returns(panel: DataFrame, forward: bool = False) -> DataFrame:
     return derive(rows, **segments).drop("_start")
 
 
+def check_delays(delays: Sequence[int]) -> None:
+    if not set(delays) <= set(range(MAX_DELAY + 1)):
+        raise ValueError(f"delays must lie between 0 and {MAX_DELAY} days, not {list(delays)}")
+
+
 def period_returns(
     panel: DataFrame,
     skip_periods: int = 1,
@@ -134,8 +139,7 @@ def period_returns(
     ``skip_periods`` = 1 period; 0 pays the period that starts at once. For each of ``delays``,
     ``next_ret_delay<D>`` is the same stretch of rows entered and left D rows later.
     """
-    if not set(delays) <= set(range(MAX_DELAY + 1)):
-        raise ValueError(f"delays must lie between 0 and {MAX_DELAY} days, not {list(delays)}")
+    check_delays(delays)
     rows = with_segment_returns(panel, forward_segments)
     shifted = {f"next_ret_delay{delay}": f"lead(index, {delay}) {BY_STOCK}" for delay in delays}
     ends = by_period(derive(rows, **shifted) if shifted else rows)

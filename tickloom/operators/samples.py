@@ -41,6 +41,12 @@ def labels_by_horizon(samples: DataFrame) -> DataFrame:
     return with_return_labels(samples).selectExpr("stock_id", "date", horizons)
 
 
+def targets(ret: str) -> dict[str, str]:
+    """SQL for each thing that a model can learn about a return column."""
+    in_volatility_units = f"try_divide({ret}, sqrt(ewma_var))"
+    return {"label": f"int(({ret} > 0) IS TRUE)", "raw_ret": ret, "vol_adjust_ret": in_volatility_units}
+
+
 def with_targets(samples: DataFrame, ret: str = "period_ret", drop_unlabelled: bool = False) -> DataFrame:
     """Add the targets ``label``, ``raw_ret`` and ``vol_adjust_ret`` from a return column.
 
@@ -48,9 +54,7 @@ def with_targets(samples: DataFrame, ret: str = "period_ret", drop_unlabelled: b
     """
     if drop_unlabelled:
         samples = samples.where(f"{ret} IS NOT NULL")
-    return derive(
-        samples, label=f"int(({ret} > 0) IS TRUE)", raw_ret=ret, vol_adjust_ret=f"try_divide({ret}, sqrt(ewma_var))"
-    )
+    return derive(samples, **targets(ret))
 
 
 def only_stocks(samples: DataFrame, allow_list: DataFrame | None) -> DataFrame:

@@ -13,11 +13,13 @@ from tickloom.operators import curves, returns
 from tickloom.operators.portfolio import Portfolios, assign_buckets, returns_by_date, summarize
 from tickloom.operators.signals import attach_returns, largest_stocks, load_signals
 from tickloom.plans.markets import Market, for_both_markets, us_market
-from tickloom.sources.store import Workspace
+from tickloom.sources.store import Workspace, scratch_scope
 from tickloom.sources.tables import load_table
 
 MODEL = ("model_id", "freq")
 
+ALL_DELAYS = range(returns.MAX_DELAY + 1)
+
 # The first week of a horizon, and the rest of it.
 SEGMENTS = {"month": ("ret_5d", "ret_6_20d"), "quarter": ("ret_5d", "ret_6_60d")}
 
@@ -30,6 +32,7 @@ class Backtest:
     summary: DataFrame
 
 
+@scratch_scope()
 def run_backtest(
     signals: DataFrame,
     keys: Sequence[str],
@@ -51,14 +54,31 @@ def run_backtest(
     signals = derive(signals, freq=f"IF({by_frequency('horizon')} IS NULL, {unknown}, freq)")
     if period_returns is not None:
         signals = attach_returns(signals, period_returns)
-    return _report(Portfolios.form(signals, list(dict.fromkeys([*keys, "freq"])), buckets, fee), keys, workspace)
+    portfolios = Portfolios.form(signals, list(dict.fromkeys([*keys, "freq"])), buckets, fee)
+    return store_backtest(portfolios.periods(), keys, workspace)
+
+
+@scratch_scope()
+def run_delayed_backtests(
+    signals: DataFrame, period_returns: DataFrame, delays: Sequence[int], workspace: Workspace, traded: str = "true"
+) -> Backtest:
+    """Backtest each ``model_id`` at every ``delay`` for which ``traded`` holds. Stocks are ranked once for all."""
+    columns = {delay: f"next_ret_delay{delay}" for delay in delays}
+    delayed = list(columns.values())
+    paid = complete(attach_returns(signals, period_returns, delayed), delayed)
+    ranked = assign_buckets(paid.selectExpr(*MODEL, "stock_id", "date", "up_prob", "market_cap", *delayed), MODEL)
+    entries = fan_out(record(delay=str(delay), next_ret=column) for delay, column in columns.items())
+    portfolios = Portfolios(ranked.selectExpr("*", entries).where(traded), [*MODEL, "delay"])
+    return store_backtest(portfolios.periods(), ["model_id", "delay"], workspace, layout=["delay"])
 
 
-def _report(portfolios: Portfolios, keys: Sequence[str], workspace: Workspace, layout: Sequence[str] = ()) -> Backtest:
-    """Write the return series and the summary as CSV, by default per strategy and weighting."""
+def store_backtest(
+    periods: DataFrame, keys: Sequence[str], workspace: Workspace, layout: Sequence[str] = ()
+) -> Backtest:
+    """Write the return series and their summary as CSV, by default per strategy and weighting."""
     layout = layout or [*keys, "weighting"]
-    periods = workspace.save("returns", portfolios.periods(), *layout, file_format="csv")
-    summary = summarize(periods, portfolios.keys).drop(*(set(portfolios.keys) - set(keys)))
+    periods = workspace.save("returns", periods, *layout, file_format="csv")
+    summary = summarize(periods, list(dict.fromkeys([*keys, "freq"]))).drop(*{"freq"}.difference(keys))
     return Backtest(periods, workspace.save("summary", summary, *layout, file_format="csv"))
 
 
@@ -67,25 +87,32 @@ def stored_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_signals(load_table(spark, data_dir, "predictions"))
 
 
-def us_period_returns(spark: SparkSession, data_dir: str, delays: Sequence[int] = ()) -> DataFrame:
-    """The US period-return table, optionally with the returns of late entries."""
-    return returns.period_returns(us_market(spark, data_dir).panel, delays=delays)
+def us_period_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored US period-return table, which is built from the vendor rows only if the workspace lacks it."""
+    return us_market(spark, data_dir).return_table(Workspace(spark, out_dir))
 
 
-def signal_returns(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> DataFrame:
+def signal_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: tuple[int, int] | None = None
+) -> DataFrame:
     """Every stored US signal with the return that it is paid and the stock's current market cap."""
-    paid = attach_returns(stored_signals(spark, data_dir), us_period_returns(spark, data_dir), years=years)
+    table = us_period_returns(spark, data_dir, out_dir)
+    if years is not None:
+        table = table.where(f"year BETWEEN {years[0]} AND {years[1]}")
+    paid = attach_returns(stored_signals(spark, data_dir), table, years=years)
     return paid.selectExpr(*MODEL, "stock_id", "date", "up_prob", "next_ret", "market_cap", "transaction_fee")
 
 
-def stored_signal_portfolios(spark: SparkSession, data_dir: str, buckets: int = 10) -> Portfolios:
+def stored_signal_portfolios(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 10
+) -> Portfolios:
     """The bucket portfolios of every stored US signal."""
-    return Portfolios.form(signal_returns(spark, data_dir), MODEL, buckets)
+    return Portfolios.form(signal_returns(spark, data_dir, out_dir), MODEL, buckets)
 
 
-def decile_holdings(spark: SparkSession, data_dir: str, buckets: int = 10) -> DataFrame:
+def decile_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 10) -> DataFrame:
     """The stocks in each signal decile on each rebalancing date, with equal and value weights."""
-    holdings = stored_signal_portfolios(spark, data_dir, buckets).holdings()
+    holdings = stored_signal_portfolios(spark, data_dir, out_dir, buckets).holdings()
     return holdings.selectExpr(
         "model_id", "date", "stock_id", "up_prob", "bucket", "ew_weight", "vw_weight", "next_ret"
     )
@@ -93,56 +120,54 @@ def decile_holdings(spark: SparkSession, data_dir: str, buckets: int = 10) -> Da
 
 def decile_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 10) -> DataFrame:
     """The return series of each decile and of the long-short portfolio; also stored as dates by buckets."""
-    series = stored_signal_portfolios(spark, data_dir, buckets).returns().drop("freq")
+    series = stored_signal_portfolios(spark, data_dir, out_dir, buckets).returns().drop("freq")
     table = Workspace(spark, out_dir).table("decile_returns", "model_id", "weighting", file_format="csv")
     table.write(returns_by_date(series, ["model_id"], buckets).sortWithinPartitions("model_id", "weighting", "date"))
     return series
 
 
-def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much of each long-short portfolio is traded at each rebalancing."""
-    return stored_signal_portfolios(spark, data_dir).turnover().drop("freq")
+    return stored_signal_portfolios(spark, data_dir, out_dir).turnover().drop("freq")
 
 
 def backtest_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 10) -> DataFrame:
     """Annual return, volatility, Sharpe ratio and turnover of every decile of every stored signal."""
     folder = Workspace(spark, out_dir).folder("backtests/gross")
-    return run_backtest(signal_returns(spark, data_dir), ["model_id"], folder, buckets=buckets).summary
+    return run_backtest(signal_returns(spark, data_dir, out_dir), ["model_id"], folder, buckets=buckets).summary
 
 
 def backtest_net_of_fees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored signals backtested after the costs of opening and closing every long and short position."""
     folder = Workspace(spark, out_dir).folder("backtests/net")
-    return run_backtest(signal_returns(spark, data_dir), ["model_id"], folder, fee="transaction_fee").summary
+    return run_backtest(signal_returns(spark, data_dir, out_dir), ["model_id"], folder, fee="transaction_fee").summary
 
 
 def backtest_immediate_entry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored signals paid the period that starts at once, which their models were trained to forecast."""
-    paid_from = returns.period_returns(us_market(spark, data_dir).panel, skip_periods=0)
-    folder = Workspace(spark, out_dir).folder("backtests/immediate")
+    workspace = Workspace(spark, out_dir)
+    paid_from = us_market(spark, data_dir).return_table(workspace, skip_periods=0)
+    folder = workspace.folder("backtests/immediate")
     return run_backtest(stored_signals(spark, data_dir), ["model_id"], folder, period_returns=paid_from).summary
 
 
 def backtest_delayed_entry(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delays: Sequence[int] = range(returns.MAX_DELAY + 1)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delays: Sequence[int] = ALL_DELAYS
 ) -> DataFrame:
-    """How fast each signal decays: the same deciles traded some days late. Stocks are ranked once for all delays."""
-    columns = {delay: f"next_ret_delay{delay}" for delay in delays}
-    delayed = list(columns.values())
-    paid = attach_returns(stored_signals(spark, data_dir), us_period_returns(spark, data_dir, delays), delayed)
-    tradable = complete(paid, delayed).selectExpr(*MODEL, "stock_id", "date", "up_prob", "market_cap", *delayed)
-    entries = fan_out(record(delay=str(delay), next_ret=column) for delay, column in columns.items())
-    portfolios = Portfolios(assign_buckets(tradable, MODEL).selectExpr("*", entries), [*MODEL, "delay"])
-    folder = Workspace(spark, out_dir).folder("backtests/delayed")
-    return _report(portfolios, ["model_id", "delay"], folder, layout=["delay"]).summary
+    """How fast each signal decays: the same deciles traded some days late."""
+    workspace = Workspace(spark, out_dir)
+    paid_from = us_market(spark, data_dir).return_table(workspace, delays=delays)
+    folder = workspace.folder("backtests/delayed")
+    return run_delayed_backtests(stored_signals(spark, data_dir), paid_from, delays, folder).summary
 
 
+@scratch_scope()
 def backtest_return_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: Mapping[str, Sequence[str]] = SEGMENTS
 ) -> DataFrame:
     """Monthly and quarterly performance split into the first five days and the rest of the horizon."""
     columns = sorted({column for listed in segments.values() for column in listed})
-    paid = attach_returns(stored_signals(spark, data_dir), us_period_returns(spark, data_dir), columns)
+    paid = attach_returns(stored_signals(spark, data_dir), us_period_returns(spark, data_dir, out_dir), columns)
     parts = fan_out(
         record(_freq=f"'{frequency(freq).name}'", segment=f"'{column}'", next_ret=column)
         for freq, listed in segments.items()
@@ -152,17 +177,19 @@ def backtest_return_segments(
         paid.drop("next_ret").selectExpr("*", parts).where("freq = _freq"), [*MODEL, "segment"]
     )
     folder = Workspace(spark, out_dir).folder("backtests/segments")
-    return _report(portfolios, ["model_id", "segment"], folder, layout=["segment"]).summary
+    return store_backtest(portfolios.periods(), ["model_id", "segment"], folder, layout=["segment"]).summary
 
 
+@scratch_scope()
 def backtest_largest_stocks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sequence[int] = (500, 20)
 ) -> DataFrame:
     """The stored signals backtested on only the largest stocks of each date."""
     largest = largest_stocks(stored_signals(spark, data_dir), ["model_id"], sizes)
-    portfolios = Portfolios.form(attach_returns(largest, us_period_returns(spark, data_dir)), [*MODEL, "top_n"])
+    paid = attach_returns(largest, us_period_returns(spark, data_dir, out_dir))
     folder = Workspace(spark, out_dir).folder("backtests/largest")
-    return _report(portfolios, ["model_id", "top_n"], folder, layout=["top_n"]).summary
+    periods = Portfolios.form(paid, [*MODEL, "top_n"]).periods()
+    return store_backtest(periods, ["model_id", "top_n"], folder, layout=["top_n"]).summary
 
 
 def reversal_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,13 +210,14 @@ def _series_beside_us_benchmark(spark: SparkSession, data_dir: str, signals: Dat
     return curves.beside_benchmark(Portfolios.form(signals, MODEL).returns(), benchmark, ["model_id"])
 
 
-def benchmark_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The cumulative return curve of every decile portfolio beside the market's."""
-    series = _series_beside_us_benchmark(spark, data_dir, signal_returns(spark, data_dir))
+    series = _series_beside_us_benchmark(spark, data_dir, signal_returns(spark, data_dir, out_dir))
     return curves.with_cumulative_returns(series, ["model_id", "weighting", "series"])
 
 
-def vol_adjusted_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def vol_adjusted_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weekly equal-weight portfolios compared at equal risk, each scaled to the market's volatility."""
-    series = _series_beside_us_benchmark(spark, data_dir, signal_returns(spark, data_dir).where("freq = 'week'"))
+    weekly = signal_returns(spark, data_dir, out_dir).where("freq = 'week'")
+    series = _series_beside_us_benchmark(spark, data_dir, weekly)
     return curves.at_benchmark_risk(series.where("weighting = 'ew'"), ["model_id"])

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.conventions import frequency
+from tickloom.functions.frames import derive
 from tickloom.operators import charts, sequences
 from tickloom.operators.incremental import with_year
 from tickloom.operators.returns import FORWARD_RETURNS, by_period
-from tickloom.operators.samples import with_return_labels
+from tickloom.operators.samples import targets, with_return_labels
 from tickloom.plans.markets import Market
 from tickloom.sources import archive
 from tickloom.sources.store import Workspace, materialize
@@ -76,14 +77,16 @@ def build_chart_dataset(
     """Store a market's charts with all returns and labels, and the yearly counts of kept and rejected ones.
 
     ``years`` defaults to all. Finished years are reused unless ``rebuild`` is set; other years in the
-    store are never touched. Returns the kept samples, read back.
+    store are never touched. A build of only some years reads only those and their warm-up from the
+    stored panel. Returns the kept samples, read back.
     """
-    return _store_by_year(
-        workspace.folder(f"{market.name}/charts/{spec.name}/{_joined(freqs)}"),
-        market.years if years is None else years,
-        lambda some_years: chart_anchors(market, spec, freqs, _STORED_VALUES, some_years),
-        rebuild,
-    )
+
+    def find_anchors(some_years: Sequence[int]) -> DataFrame:
+        nearby = market.around(some_years, spec.days + max(spec.averages, default=0), workspace)
+        return chart_anchors(nearby, spec, freqs, _STORED_VALUES, some_years)
+
+    folder = workspace.folder(f"{market.name}/charts/{spec.name}/{_joined(freqs)}")
+    return _store_by_year(folder, market.years if years is None else years, find_anchors, rebuild)
 
 
 def build_sequence_dataset(
@@ -95,12 +98,30 @@ def build_sequence_dataset(
     rebuild: bool = False,
 ) -> DataFrame:
     """Like :func:`build_chart_dataset`, for six-channel sequences of ``days`` steps."""
-    return _store_by_year(
-        _sequence_folder(workspace, market, days, freqs),
-        market.years if years is None else years,
-        lambda some_years: sequence_anchors(market, days, freqs, _STORED_VALUES, some_years),
-        rebuild,
-    )
+
+    def find_anchors(some_years: Sequence[int]) -> DataFrame:
+        return sequence_anchors(market.around(some_years, 2 * days, workspace), days, freqs, _STORED_VALUES, some_years)
+
+    folder = _sequence_folder(workspace, market, days, freqs)
+    return _store_by_year(folder, market.years if years is None else years, find_anchors, rebuild)
+
+
+def compressed_charts(market: Market, span: int, spec: charts.ChartSpec, workspace: Workspace) -> DataFrame:
+    """Store month-end charts of ``span`` days with their labels, and give them standardized by year.
+
+    Those that close a quarter come a second time, with the ``freq`` quarter.
+    """
+
+    def draw(years: Sequence[int]) -> DataFrame:
+        anchor, _ = _anchor_rule(["month"], (), years)
+        values = ["market_cap", "ewma_var", "ret_month", "ret_quarter", "ret_260d"]
+        histories = market.around(years, 2 * span, workspace).histories
+        labels = {f"{name}_label": targets(name)["label"] for name in ("ret_month", "ret_quarter")}
+        return derive(with_year(kept(charts.draw_compressed_charts(histories, anchor, span, spec, values))), **labels)
+
+    table = workspace.table(f"{market.name}/charts/compressed{span}-{spec.name}/samples", "year")
+    monthly = standardized_charts(table.build_parts(market.years, draw).read(), spec, ["year"])
+    return derive(monthly, freq="explode(IF(month(date) % 3 = 0, array('month', 'quarter'), array('month')))")
 
 
 def _joined(freqs: Sequence[str]) -> str:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.conventions import FIRST_TEST_YEAR, out_of_sample
+from tickloom.conventions import FIRST_TEST_YEAR
 from tickloom.functions.frames import project
 from tickloom.operators import evaluation
 from tickloom.operators.incremental import with_year
@@ -21,33 +23,33 @@ def oos_metrics(
     """Store each model's out-of-sample confusion counts, loss and correlation with returns."""
 
     def measure() -> DataFrame:
-        return evaluation.forecast_metrics(
-            signal_returns(spark, data_dir).where(out_of_sample(first_test_year)), ["model_id"]
-        )
+        tested = signal_returns(spark, data_dir, out_dir, (first_test_year, datetime.MAXYEAR))
+        return evaluation.forecast_metrics(tested, ["model_id"])
 
     return Workspace(spark, out_dir).table(f"metrics_from_{first_test_year}", "model_id").read_or_build(measure)
 
 
-def information_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+def information_coefficient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """On each date, how well each model's signal orders the later stock returns."""
-    return evaluation.information_coefficients(signal_returns(spark, data_dir), ["model_id"], stocks="count(*)")
+    signals = signal_returns(spark, data_dir, out_dir)
+    return evaluation.information_coefficients(signals, ["model_id"], stocks="count(*)")
 
 
-def extreme_bucket_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_bucket_ic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How well each signal orders the return contributions within the traded top and bottom deciles."""
-    return evaluation.extreme_bucket_correlations(decile_holdings(spark, data_dir), ["model_id"])
+    return evaluation.extreme_bucket_correlations(decile_holdings(spark, data_dir, out_dir), ["model_id"])
 
 
-def accuracy_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_decile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How hit rate and realized return vary across each model's signal deciles."""
-    return evaluation.accuracy_by_bucket(decile_holdings(spark, data_dir), ["model_id"])
+    return evaluation.accuracy_by_bucket(decile_holdings(spark, data_dir, out_dir), ["model_id"])
 
 
 def yearly_prediction_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
     """Store each model's hit rates and up shares year by year, with in-sample and out-of-sample means."""
-    report = evaluation.yearly_report(signal_returns(spark, data_dir), ["model_id"], first_test_year)
+    report = evaluation.yearly_report(signal_returns(spark, data_dir, out_dir), ["model_id"], first_test_year)
     return Workspace(spark, out_dir).save("yearly_report", report, file_format="csv")
 
 

@@ -15,17 +15,19 @@ from tickloom.plans.markets import cn_market
 from tickloom.plans.parallel import side_by_side
 from tickloom.sources import archive
 from tickloom.sources.formats import FORMATS
-from tickloom.sources.store import Workspace, materialize
+from tickloom.sources.store import Workspace, materialize, scratch_scope
 from tickloom.sources.tables import LAYOUTS, load_table
 from tickloom.sources.vendor_csv import read_csv_folder
 
 
+@scratch_scope()
 def ingest_us_downloads(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store one clean bar per stock and day from a folder of US vendor CSV files, gzipped or not."""
     raw = read_csv_folder(spark, folder, LAYOUTS["us_daily"]).rows
     return Workspace(spark, out_dir).save("US/bars", cleaning.clean_us_daily(raw))
 
 
+@scratch_scope()
 def merge_cn_shard_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge overlapping Chinese CSV shards into CSV without repeated stock-days, reporting unreadable files."""
     workspace = Workspace(spark, out_dir)
@@ -57,6 +59,7 @@ def ingest_index_returns(
     return Workspace(spark, out_dir).save("index_returns", periods, "freq", file_format="csv")
 
 
+@scratch_scope()
 def ingest_predictions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Store wide prediction CSV files as one long signal table, by model and year."""
     signals = load_signals(read_csv_folder(spark, folder, LAYOUTS["predictions"]).rows)
@@ -65,25 +68,29 @@ def ingest_predictions(spark: SparkSession, folder: str, out_dir: str | None = N
     return Workspace(spark, out_dir).save("signals", balanced, *layout).drop("year")
 
 
+@scratch_scope()
 def ingest_image_files(spark: SparkSession, folder: str, out_dir: str | None = None, days: int = 5) -> DataFrame:
-    """Store the charts in a folder of header-less image files and Feather label files, by market and year."""
-    spec = ChartSpec(days)
-    labelled = archive.read_image_files(spark, folder, spec.height * spec.width, archive.LABEL_FILE_SCHEMA)
-    return Workspace(spark, out_dir).save("archive/samples", archive.archived_charts(labelled), "market", "year")
+    """Store the charts in a folder of header-less image files and Feather label files, reporting unsound shards."""
+    spec, workspace = ChartSpec(days), Workspace(spark, out_dir)
+    shards = archive.read_image_files(spark, folder, spec.height * spec.width, archive.LABEL_FILE_SCHEMA)
+    workspace.table("archive/unsound_files", file_format="csv").write(shards.unsound)
+    return workspace.save("archive/samples", archive.archived_charts(shards.rows), "market", "year")
 
 
 def apply_corrections(
-    spark: SparkSession, loads: Iterable[DataFrame], out_dir: str | None = None, unit: str = "year"
+    spark: SparkSession, loads: Iterable[DataFrame], out_dir: str | None = None, unit: str = "month"
 ) -> DataFrame:
     """Keep a clean US table current over loads of raw vendor lines; each day's latest usable line wins."""
     table = Workspace(spark, out_dir).table("US/corrected_bars", "period")
     for load in loads:
-        lines = derive(cleaning.usable_us_rows(load), first_line_no="line_no")
-        upsert(table, lines, cleaning.latest_corrections, unit)
+        with scratch_scope():
+            lines = materialize(derive(cleaning.usable_us_rows(load), first_line_no="line_no"))
+            upsert(table, lines, cleaning.BAR_KEY, cleaning.latest_corrections, unit)
         table.drop_own_superseded()
     return table.read().drop("period")
 
 
+@scratch_scope()
 def table_store_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the Chinese bars in every file format and return what loading each of them gives."""
     workspace = Workspace(spark, out_dir)

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.frames import spread, union_all
-from tickloom.operators import cleaning
-from tickloom.operators.calendars import benchmark_calendar, calendar_years, observed_calendar
+from tickloom.functions.frames import aggregate, spread, union_all
+from tickloom.operators import cleaning, returns
+from tickloom.operators.calendars import benchmark_calendar, calendar_years, mark_period_ends, observed_calendar
 from tickloom.operators.incremental import with_year
 from tickloom.operators.returns import build_panel
-from tickloom.sources.store import Workspace
+from tickloom.plans.parallel import side_by_side
+from tickloom.sources.formats import read_feather
+from tickloom.sources.store import Workspace, materialize
 from tickloom.sources.tables import load_table
 
+# The names that panels from other research tools give to our columns.
+FEATHER_PANEL_NAMES = {name: name.capitalize() for name in returns.PANEL_COLUMNS} | {
+    "stock_id": "StockID",
+    "exchange": "EXCHCD",
+    "market_cap": "MarketCap",
+    "log_ret": "log_ret",
+    "cum_log_ret": "cum_log_ret",
+    "ewma_var": "EWMA_vol",
+}
+
 
 @dataclass(frozen=True)
 class Market:
@@ -41,10 +54,64 @@ class Market:
 
     def stored_in(self, workspace: Workspace) -> Market:
         """This market backed by stored calendars and a stored panel, building whichever is not finished."""
-        calendar = workspace.table(f"{self.name}/calendar", "freq").read_or_build(lambda: self.calendar)
-        table = workspace.table(f"{self.name}/panel", "year")
-        panel = table.read_or_build(lambda: with_year(build_panel(self.bars, calendar)))
-        return Market(self.name, panel.selectExpr(*cleaning.BAR_COLUMNS), calendar, panel)
+        if self.stored_panel is not None:
+            return self
+        return _stored_market(self.name, self.calendar, lambda calendar: build_panel(self.bars, calendar), workspace)
+
+    def return_table(self, workspace: Workspace, skip_periods: int = 1, delays: Sequence[int] = ()) -> DataFrame:
+        """The stored period returns, by ``freq`` and ``year``; built on first use, from the stored panel if any."""
+
+        def build() -> DataFrame:
+            stored = workspace.table(f"{self.name}/panel")
+            panel = stored.read() if stored.exists() else self.panel
+            return with_year(returns.period_returns(panel, skip_periods, delays))
+
+        name = "-".join([f"skip{skip_periods}", *(f"delay{delay}" for delay in delays)])
+        return workspace.table(f"{self.name}/period_returns/{name}", "freq", "year").read_or_build(build)
+
+    def around(self, years: Sequence[int], earlier_rows: int, workspace: Workspace) -> Market:
+        """This market with only the panel rows of a span of years and each stock's ``earlier_rows`` before them.
+
+        A small stored index of the rows that each stock has in each year says which earlier years must be read.
+        A margin of dates could not, because a stock may have been halted for years.
+        """
+        if set(years) >= set(self.years):
+            return self
+        market, first, last = self.stored_in(workspace), min(years, default=0), max(years, default=0)
+        index = workspace.table(f"{self.name}/panel_index").read_or_build(
+            lambda: aggregate(market.panel, ["stock_id", "year"], first_row="min(row_no)", last_row="max(row_no)")
+        )
+        span = F.col("year").between(first, last)
+        starts = materialize(aggregate(index.where(span), ["stock_id"], _start=f"min(first_row) - {earlier_rows}"))
+        reached = index.where(f"year < {first}").join(starts, "stock_id").where("last_row >= _start")
+        earlier = F.col("year").isin([row.year for row in reached.select("year").distinct().collect()])
+        warm_up = market.panel.where(earlier).join(starts, "stock_id").where("row_no >= _start").drop("_start")
+        panel = market.panel.where(span).unionByName(warm_up)
+        return Market(self.name, panel.selectExpr(*cleaning.BAR_COLUMNS), market.calendar, panel)
+
+
+def _stored_market(
+    name: str, calendar: DataFrame, build: Callable[[DataFrame], DataFrame], workspace: Workspace
+) -> Market:
+    stored_calendar = workspace.table(f"{name}/calendar", "freq").read_or_build(lambda: calendar)
+    panel = workspace.table(f"{name}/panel", "year").read_or_build(lambda: with_year(build(stored_calendar)))
+    return Market(name, panel.selectExpr(*cleaning.BAR_COLUMNS), stored_calendar, panel)
+
+
+def feather_market(path: str, name: str, calendar: DataFrame, workspace: Workspace) -> Market:
+    """A market from an existing Feather panel with one row per stock and day, whose derived columns are trusted.
+
+    NaN and infinite numbers become null, and rows without a stock, a date or a usable return are left out.
+    """
+
+    def build(stored_calendar: DataFrame) -> DataFrame:
+        kinds = {"stock_id": "string", "date": "date"}
+        schema = ", ".join(f"{theirs} {kinds.get(ours, 'double')}" for ours, theirs in FEATHER_PANEL_NAMES.items())
+        rows = cleaning.finite_doubles(read_feather(workspace.spark, path, schema).toDF(*FEATHER_PANEL_NAMES))
+        usable = rows.where("stock_id IS NOT NULL AND date IS NOT NULL AND ret >= -1")
+        return returns.with_return_index(mark_period_ends(usable, stored_calendar))
+
+    return _stored_market(name, calendar, build, workspace)
 
 
 def us_market(spark: SparkSession, data_dir: str) -> Market:
@@ -63,4 +130,5 @@ def cn_market(spark: SparkSession, data_dir: str) -> Market:
 def for_both_markets(spark: SparkSession, data_dir: str, job: Callable[[Market], DataFrame]) -> DataFrame:
     """The rows that a job gives for each market, led by a ``market`` column."""
     markets = us_market(spark, data_dir), cn_market(spark, data_dir)
-    return union_all(job(market).selectExpr(f"'{market.name}' AS market", "*") for market in markets)
+    results = side_by_side(spark, job, markets)
+    return union_all(rows.selectExpr(f"'{market.name}' AS market", "*") for market, rows in zip(markets, results))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,5 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a step for a few items at once, so that cores left idle by one step's small stages serve another's."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
         return [each.result() for each in started]

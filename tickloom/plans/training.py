@@ -1,51 +1,62 @@
 """Jobs that train models.
 
-The network jobs default to narrow networks and few epochs, which learn a simple pattern within a minute
+The network jobs default to narrow networks and a high learning rate, which learn a simple pattern within a minute
 on a few cores. Pass ``TrainingSettings()`` for full-size research runs.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.conventions import frequency_of_horizon, out_of_sample
-from tickloom.functions.frames import aggregate, derive, project, small_table, spread
-from tickloom.models.architecture import Architecture, chart_network, variants
+from tickloom.conventions import LOOK_BACKS, frequency_of_horizon, out_of_sample
+from tickloom.functions.frames import aggregate, derive, project, small_table, union_all
+from tickloom.models.architecture import chart_network, variants
 from tickloom.models.linear import fit_linear_models, score_linear_models
-from tickloom.models.scoring import with_forecast
-from tickloom.models.training import ModelPlan, TrainingSettings, train_ensembles
-from tickloom.models.weights import Ensemble
+from tickloom.models.training import TrainingSettings, settings_digest
 from tickloom.operators.charts import ChartSpec
+from tickloom.operators.evaluation import roc_areas, yearly_report
 from tickloom.operators.portfolio import Portfolios
-from tickloom.operators.returns import period_returns
 from tickloom.operators.samples import before_embargo, usable_samples, with_targets
 from tickloom.operators.sequences import CHANNELS, SCALINGS
 from tickloom.operators.signals import attach_returns
-from tickloom.plans.backtests import run_backtest
+from tickloom.plans.backtests import ALL_DELAYS, run_delayed_backtests
 from tickloom.plans.datasets import standardized_sequences
-from tickloom.plans.experiments import TARGETS, Experiment, SequenceSpec, Study
-from tickloom.plans.forecasts import standardized_archive, stored_ensemble
+from tickloom.plans.experiments import ALL_YEARS, TARGETS, CompressedSpec, Experiment, SequenceSpec, Study, by_id
 from tickloom.plans.markets import cn_market, us_market
-from tickloom.sources.store import Workspace, materialize
+from tickloom.plans.parallel import side_by_side
+from tickloom.sources.store import Workspace, materialize, scratch_scope
 
-QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, max_epochs=3, head_start=0.1)
-QUICK_SEQUENCES = replace(QUICK, channels=8, batch_size=32, max_epochs=6)
-QUICK_HEAD = replace(QUICK, learning_rate=5e-4, batch_size=32)
-QUICK_GRID = replace(QUICK, batch_size=32, max_epochs=2)
-QUICK_VARIANTS = replace(QUICK_GRID, members=1)
+QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, head_start=0.1)
+QUICK_SEQUENCES = replace(QUICK, channels=8, batch_size=32)
+QUICK_GRID = replace(QUICK, batch_size=32)
+
+WEEKLY_CHARTS = Experiment("I5R5", ChartSpec(5))
 
 _CLASSIFIED = {"label": "int(actual)", "up_prob": "forecast"}
 
 
+def _us_study(spark: SparkSession, data_dir: str, out_dir: str | None, settings: TrainingSettings) -> Study:
+    """A study on the stored US panel, for jobs that read it more than once."""
+    workspace = Workspace(spark, out_dir)
+    return Study(us_market(spark, data_dir).stored_in(workspace), settings, workspace)
+
+
+def _described(rows: DataFrame, models: Sequence[tuple], columns: str) -> DataFrame:
+    """Add the columns that describe each model; ``models`` holds its id, followed by their values."""
+    return small_table(rows.sparkSession, models, f"model_id string, {columns}").join(rows, "model_id")
+
+
 def train_chart_ensemble(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK
 ) -> DataFrame:
     """Train an ensemble on in-sample 5-day US charts and forecast the chance of a weekly rise out of sample."""
     study = Study(us_market(spark, data_dir), settings, Workspace(spark, out_dir))
-    return project(study.forecast([Experiment("I5R5", ChartSpec(5))]), "stock_id", "date", **_CLASSIFIED)
+    return project(study.forecast([WEEKLY_CHARTS]), "stock_id", "date", **_CLASSIFIED)
 
 
 def train_sequence_ensemble(
@@ -63,46 +74,11 @@ def train_return_regressor(
     study = Study(us_market(spark, data_dir), settings, Workspace(spark, out_dir))
     experiments = [Experiment(f"I5R5_{target}", ChartSpec(5), target=target) for target in TARGETS if target != "label"]
     forecasts = study.forecast(experiments)
-    study.measure(study.with_returns(forecasts), experiments)
+    with scratch_scope():
+        study.measure(study.with_returns(forecasts), by_id(experiments))
     return forecasts.selectExpr("target", "stock_id", "date", "actual", "forecast")
 
 
-def _forecast_archived_markets(
-    charts: DataFrame, network: Architecture, source: Ensemble | None, settings: TrainingSettings, folder: Workspace
-) -> DataFrame:
-    """Train one ensemble per market on its earlier charts, and give its later ones an ``up_prob``."""
-    labelled = with_targets(usable_samples(charts), "next_ret")
-    samples = derive(labelled, freq="'week'", dataset="market", model_id="market", target="label")
-    earlier = samples.where(before_embargo())
-    # Two samples are the fewest that can be split into training and validation.
-    markets = aggregate(earlier, ["market"], samples="count(*)").where("samples >= 2").collect()
-    plans = [ModelPlan(market, network, market, source) for market, _ in sorted(markets)]
-    ensembles = train_ensembles(earlier, plans, settings, folder)
-    return with_forecast(spread(samples.where(out_of_sample()), "stock_id", "date"), ensembles)
-
-
-def finetune_market_head(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK_HEAD
-) -> DataFrame:
-    """Adapt the stored 5-day ensemble to each archived market by fitting only new heads, and forecast there."""
-    source = stored_ensemble(spark, data_dir, "chart5")["chart5"]
-    folder = Workspace(spark, out_dir).folder(f"adapted/chart5/{settings.name}")
-    network = replace(source.architecture, frozen=True)
-    scored = _forecast_archived_markets(standardized_archive(spark, data_dir), network, source, settings, folder)
-    return scored.selectExpr("market", "stock_id", "date", "label", "up_prob")
-
-
-def market_retrain_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TrainingSettings = QUICK
-) -> DataFrame:
-    """Train a new 5-day ensemble in each archived market and backtest it out of sample; the rival of transfer."""
-    folder = Workspace(spark, out_dir).folder(f"retrained/{settings.name}")
-    network = chart_network(5, settings.channels)
-    scored = _forecast_archived_markets(standardized_archive(spark, data_dir), network, None, settings, folder)
-    signals = scored.selectExpr("market", "stock_id", "date", "up_prob", "next_ret", "market_cap")
-    return run_backtest(folder.save("signals", signals), ["market"], folder, freq="week").summary
-
-
 def experiment_grid(
     spark: SparkSession,
     data_dir: str,
@@ -116,9 +92,8 @@ def experiment_grid(
     experiments = [
         Experiment(name, ChartSpec(days), frequency_of_horizon(horizon).name) for name, days, horizon in grid
     ]
-    workspace = Workspace(spark, out_dir)
-    results = Study(us_market(spark, data_dir).stored_in(workspace), settings, workspace).run(experiments)
-    return small_table(spark, grid, "model_id string, ws int, pw int").join(results, "model_id").drop("model_id")
+    results = _us_study(spark, data_dir, out_dir, settings).run(experiments)
+    return _described(results, grid, "ws int, pw int").drop("model_id", "train_samples")
 
 
 def architecture_comparison(
@@ -127,7 +102,7 @@ def architecture_comparison(
     out_dir: str | None = None,
     look_back: int = 20,
     horizon: int = 20,
-    settings: TrainingSettings = QUICK_VARIANTS,
+    settings: TrainingSettings = QUICK_GRID,
 ) -> DataFrame:
     """Train, score and backtest the networks that each differ from the standard one in a single respect."""
     experiments = [
@@ -156,17 +131,177 @@ def training_filter_comparison(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    largest_stocks: int = 1000,
+    largest_stocks: int | None = None,
     move_percentile: float = 25,
-    settings: TrainingSettings = QUICK_VARIANTS,
+    settings: TrainingSettings = QUICK,
 ) -> DataFrame:
-    """Whether training on only large stocks or only large moves helps; all models are tested on every US stock."""
+    """Whether training on only large stocks or only large moves helps; all models are tested on every US stock.
+
+    By default the large stocks are a third as many as the market has in a typical year.
+    """
+    study = _us_study(spark, data_dir, out_dir, settings)
+    if largest_stocks is None:
+        yearly = aggregate(study.market.panel, ["year"], stocks="count(DISTINCT stock_id)")
+        largest_stocks = yearly.selectExpr("int(ceil(median(stocks) / 3))").first()[0] or 1
     experiments = [
         Experiment("all_samples", ChartSpec(5)),
         Experiment(f"largest_{largest_stocks}_stocks", ChartSpec(5), largest_stocks=largest_stocks),
         Experiment(f"moves_above_percentile_{move_percentile}", ChartSpec(5), move_percentile=move_percentile),
     ]
-    return Study(us_market(spark, data_dir), settings, Workspace(spark, out_dir)).run(experiments)
+    return study.run(experiments)
+
+
+def walk_forward_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs: Sequence[tuple[tuple[int, int], tuple[int, int]]] = tuple(
+        ((year - 2, year - 1), (year - 2, year)) for year in (2023, 2024, 2025)
+    ),
+    settings: TrainingSettings = QUICK,
+) -> DataFrame:
+    """Retrain the weekly chart ensemble for each test year, and score it both in and out of sample.
+
+    Each of the ``runs`` gives the first and last year to train on, and the first and last to score.
+    """
+    study = _us_study(spark, data_dir, out_dir, settings)
+    experiments = [
+        Experiment(f"I5R5_for_{train[1] + 1}", ChartSpec(5), train_years=tuple(train), score_years=tuple(score))
+        for train, score in runs
+    ]
+    test_years = [(each.model_id, each.train_years[1] + 1) for each in experiments]
+    forecasts = _described(study.forecast(experiments).where("train_samples >= 2"), test_years, "test_year int")
+    with scratch_scope():
+        signals = study.with_returns(forecasts)
+        study.report(signals, by_id(experiments))
+        study.results.save("walk_forward_report", yearly_report(signals, ["test_year"], "test_year"), file_format="csv")
+    return project(forecasts, "test_year", "stock_id", "date", "in_sample", **_CLASSIFIED)
+
+
+def delayed_label_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delays: Sequence[int] = (1, 5),
+    settings: TrainingSettings = QUICK,
+) -> DataFrame:
+    """Train weekly chart ensembles on returns that start some days late; backtest each with and without its delay."""
+    experiments = [Experiment(f"I5R5_delay{delay}", ChartSpec(5), delay=delay) for delay in delays]
+    study = _us_study(spark, data_dir, out_dir, settings)
+    forecasts = study.forecast(experiments)
+    with scratch_scope():
+        signals = study.with_returns(forecasts)
+        study.measure(signals, by_id(experiments))
+        paid_from = study.market.return_table(study.workspace, delays=ALL_DELAYS)
+        own_or_none = "delay = 0 OR model_id = 'I5R5_delay' || delay"
+        run_delayed_backtests(signals, paid_from, ALL_DELAYS, study.results.folder("backtests/delayed"), own_or_none)
+    described = _described(forecasts, [(each.model_id, each.delay) for each in experiments], "delay int")
+    return project(described, "delay", "stock_id", "date", delayed_ret="target_ret", **_CLASSIFIED)
+
+
+def long_horizon_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizons: Sequence[int] = (65, 260),
+    trading_freq: str = "month",
+    settings: TrainingSettings = QUICK_GRID,
+) -> DataFrame:
+    """Train 60-day chart ensembles on quarterly and yearly returns, then score and trade them more often."""
+    experiments = [Experiment(f"I60R{horizon}", ChartSpec(60), trading_freq, horizon=horizon) for horizon in horizons]
+    study, key = _us_study(spark, data_dir, out_dir, settings), ["model_id", "stock_id", "date"]
+    signals = study.with_returns(study.forecast(experiments).where("train_samples >= 2"))
+    study.report(signals, by_id(experiments))
+    buckets = Portfolios.form(signals, ["model_id"]).holdings().select(*key, "bucket")
+    described = _described(signals, [(each.model_id, each.horizon) for each in experiments], "pw int")
+    return project(
+        described.join(buckets, key, "left"),
+        *("pw", "stock_id", "date", "train_samples", "train_mean AS train_up_share", "next_ret", "up_prob", "bucket"),
+    )
+
+
+def compressed_chart_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spans: Sequence[int] = (20, 60),
+    settings: TrainingSettings = QUICK,
+) -> DataFrame:
+    """Train on long histories compressed to five bars, beside the weekly 5-day ensemble applied to them unchanged."""
+    sources = {"retrain": None, "transfer": WEEKLY_CHARTS}
+    models = [(f"C{span}_{regime}", span, regime) for span in spans for regime in sources]
+    experiments = [
+        Experiment(
+            name, CompressedSpec(span), frequency_of_horizon(span).name, score_years=ALL_YEARS, source=sources[regime]
+        )
+        for name, span, regime in models
+    ]
+    study = _us_study(spark, data_dir, out_dir, settings)
+    forecasts = derive(study.forecast(experiments), forecast="IF(train_samples >= 2, forecast, NULL)")
+    with scratch_scope():
+        study.report(study.with_returns(forecasts.where("forecast IS NOT NULL")), by_id(experiments))
+    described = _described(forecasts, models, "span int, regime string")
+    return project(described, "span", "regime", "stock_id", "date", "in_sample", **_CLASSIFIED)
+
+
+@scratch_scope()
+def sequence_scaling_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scalings: Sequence[str] = SCALINGS,
+    look_backs: Sequence[int] = LOOK_BACKS,
+    horizons: Sequence[int] = (5, 20, 60),
+    settings: TrainingSettings = QUICK_SEQUENCES,
+) -> DataFrame:
+    """Compare one-dimensional ensembles with logistic baselines on US sequences, under each scaling."""
+    study = _us_study(spark, data_dir, out_dir, settings)
+    freqs = {horizon: frequency_of_horizon(horizon).name for horizon in sorted(horizons)}
+    models = [
+        (f"{kind}_{scaling}_{days}_{freqs[horizon]}", kind, scaling, days, horizon)
+        for kind, scaling, days, horizon in itertools.product(("cnn1d", "linear"), scalings, look_backs, horizons)
+    ]
+    networks = [
+        Experiment(name, SequenceSpec(days, scaling), freqs[horizon])
+        for name, kind, scaling, days, horizon in models
+        if kind == "cnn1d"
+    ]
+    forecasts = study.forecast(networks)
+    linear = side_by_side(spark, lambda days: _logit_forecasts(study, days, [*freqs.values()], scalings), look_backs)
+    signals = study.with_returns(union_all([forecasts.select(linear[0].columns), *linear]))
+
+    areas = roc_areas(derive(signals, label="int(actual)"), ["model_id", "train_samples"]).where("train_samples >= 2")
+    results = study.report(signals, {name: traits for name, *traits in models}).join(areas, "model_id")
+    table = _described(results, models, "model_kind string, scaling string, ws int, pw int").selectExpr(
+        *("model_kind", "scaling", "ws", "pw", "weighting", "train_samples", "samples", "periods", "roc_area"),
+        *("ann_ret", "ann_std", "sharpe"),
+    )
+    return study.results.save("scaling_comparison", table, file_format="csv")
+
+
+def _logit_forecasts(study: Study, days: int, freqs: Sequence[str], scalings: Sequence[str]) -> DataFrame:
+    """The stored out-of-sample forecasts of one logit per scaling and frequency, laid out like a network's."""
+    folder = study.workspace.folder(f"{study.market.name}/linear/{days}/{settings_digest(freqs, list(scalings))}")
+    names = [f"linear_{scaling}_{days}_{freq}" for scaling in scalings for freq in freqs]
+
+    def fit_and_score() -> DataFrame:
+        rows = usable_samples(standardized_sequences(study.market, days, freqs, scalings, study.workspace))
+        added = {"model_id": f"concat('linear_', scaling, '_{days}_', freq)", "trained": before_embargo()}
+        design = project(with_targets(rows), "freq", "year", "stock_id", "date", "label", *CHANNELS, **added)
+        design = materialize(design)
+        fits = folder.table("models").read_or_build(lambda: fit_linear_models(design, days, names, key="model_id"))
+        sizes = aggregate(design, ["model_id"], train_samples="count_if(trained)")
+        logits = F.broadcast(fits.where("method = 'logit'").join(sizes, "model_id"))
+        return project(
+            score_linear_models(design.where(out_of_sample()), logits, "model_id"),
+            *("model_id", "year", "freq", "stock_id", "date", "train_samples"),
+            target="'label'",
+            in_sample="trained",
+            actual="double(label)",
+            forecast="score",
+        )
+
+    return folder.table("signals", "model_id", "year").read_or_build(fit_and_score).drop("year")
 
 
 def linear_baseline_signal(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 5) -> DataFrame:
@@ -180,6 +315,6 @@ def linear_baseline_signal(spark: SparkSession, data_dir: str, out_dir: str | No
     scored = score_linear_models(design, models).selectExpr(*strategy, "stock_id", "date", "trained", "label", "score")
     scores = folder.save("scores", scored)
     signals = derive(scores.where(out_of_sample()), freq="'week'", up_prob="score")
-    deciles = Portfolios.form(attach_returns(signals, period_returns(market.panel)), strategy).returns()
+    deciles = Portfolios.form(attach_returns(signals, market.return_table(workspace)), strategy).returns()
     folder.table("returns", *strategy, "weighting", file_format="csv").write(deciles)
     return scores

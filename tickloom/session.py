@@ -20,6 +20,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.extraJavaOptions", _BATCH_JVM)
         .config("spark.buffer.pageSize", "4m")
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 4096)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.ui.explainMode", "simple")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.frames import aggregate, small_table
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,9 +37,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``path`` and ``length`` of every non-empty file below a folder, without reading any."""
+    """The ``path`` and ``length`` of every file below a folder, without reading any."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "length")
+    listing = reader.load(literal(folder)).select("path", "length")
+    # A scan leaves out empty files, but the list that it was planned from has them.
+    paths = [(unquote(uri).replace(":///", ":/", 1), 0) for uri in listing.inputFiles()]
+    everything = listing.unionByName(small_table(spark, paths, "path string, length bigint"))
+    return aggregate(everything, ["path"], length="max(length)")
+
+
+def literal(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task of a scan reads at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

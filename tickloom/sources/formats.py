@@ -21,6 +21,9 @@ FORMATS = ("parquet", "csv", "tsv", "feather")
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
 CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A CSV file whose fields may hold line breaks is read by one task, so none may grow without bound.
+CSV_ROWS_PER_FILE = 1_000_000
+
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 _FEATHER_SPLIT_BYTES = 128 << 20
 
@@ -40,7 +43,8 @@ def write_folder(rows: DataFrame, folder: str, file_format: str, partition_by: S
     elif file_format == "parquet":
         rows.write.partitionBy(*partition_by).parquet(folder)
     else:
-        rows.write.partitionBy(*partition_by).options(**CSV_WRITE_OPTIONS).csv(folder, sep=_SEPARATORS[file_format])
+        writer = rows.write.partitionBy(*partition_by).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+        writer.csv(folder, sep=_SEPARATORS[file_format])
 
 
 def read_folder(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:

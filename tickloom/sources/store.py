@@ -11,10 +11,11 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -29,7 +30,7 @@ Part = int | str
 PARTS_PER_COMMIT = "spark.tickloom.store.partsPerCommit"
 
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into the shared folder, for plans that use them more than once.
 
     Unlike a cache this survives the loss of executors, and later scans get column pruning and true sizes.
@@ -52,10 +53,11 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = files.session_folder(spark, shared_folder(spark))
-    rows.write.parquet(f"{folder}/rows", compression=compression)
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression=compression)
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _scratch_folders[stored] = folder
-    _scope.get([]).append(stored)
+    if scope := _scope.get():
+        scope.callback(release, stored)
     return stored
 
 
@@ -66,16 +68,20 @@ def release(*stored: DataFrame) -> None:
             files.remove_own_folder(rows.sparkSession, folder)
 
 
+def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value until the end of the :func:`scratch_scope`, if there is one."""
+    shared = spark.sparkContext.broadcast(value)
+    if scope := _scope.get():
+        scope.callback(shared.destroy)
+    return shared
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release on exit whatever was materialized inside. The result must have been stored or collected by then."""
-    made: list[DataFrame] = []
-    token = _scope.set(made)
-    try:
+    """Free on exit what was materialized or broadcast inside. The result must be stored or collected by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope.reset(token)
-        release(*made)
 
 
 class Table:
@@ -133,6 +139,7 @@ class Table:
         remaining = {folder: sorted(set(held) - set(parts)) for folder, held in folders.items()}
         return self._commit(rows, parts, {folder: held for folder, held in remaining.items() if held})
 
+    @scratch_scope()
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Reuse the table if it is finished, and build it otherwise."""
         return (self if self.exists() else self.write(build())).read()
@@ -152,7 +159,8 @@ class Table:
         pending = sorted(set(parts) if rebuild else set(parts) - self.parts())
         size = parts_per_commit or int(self.spark.conf.get(PARTS_PER_COMMIT, "10"))
         for start in range(0, len(pending), size):
-            self.write_parts(build(pending[start : start + size]), pending[start : start + size])
+            with scratch_scope():
+                self.write_parts(build(pending[start : start + size]), pending[start : start + size])
         return self if self.exists() else self.write_parts(build([]), [])
 
     def unused_folders(self) -> list[str]:
@@ -200,11 +208,11 @@ class Table:
 
 
 class Workspace:
-    """A folder of named tables. Without a ``root`` it is a new folder inside the shared folder."""
+    """A folder of named tables. Without a ``root`` it lies in the shared folder until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = files.qualified(spark, root or f"{shared_folder(spark)}/tickloom-{uuid.uuid4().hex}")
+        self.root = files.qualified(spark, root or files.session_folder(spark, shared_folder(spark)))
 
     def folder(self, name: str) -> Workspace:
         return Workspace(self.spark, f"{self.root}/{name}")

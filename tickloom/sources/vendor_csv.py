@@ -8,7 +8,6 @@ from __future__ import annotations
 import csv
 import gzip
 import io
-import itertools
 import logging
 import shutil
 import uuid
@@ -18,11 +17,12 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.functions.frames import BEFORE_HERE, aggregate, derive, over, project, small_table, union_all
+from tickloom.functions.frames import BEFORE_HERE, aggregate, derive, over, project, small_table, spread, union_all
 from tickloom.functions.parsing import parse_compact_date
-from tickloom.sources.files import list_files, session_folder, task_file_system
+from tickloom.sources import files
 from tickloom.sources.formats import CSV_READ_OPTIONS
 from tickloom.sources.store import materialize, shared_folder
 
@@ -30,7 +30,15 @@ log = logging.getLogger(__name__)
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _MAX_HEADER_BYTES = 1 << 16
-_COPY_SUFFIX = ".copy.gz"
+_BUFFER_BYTES = 1 << 20
+_COPY_SUFFIX = ".copy.txt"
+
+# About how much larger a vendor file gets when it is unpacked.
+_GZIP_RATIO = 4
+
+_FINDINGS = pa.schema(
+    {"path": pa.string(), "header": pa.list_(pa.string()), "problem": pa.string(), "is_large": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)
@@ -63,27 +71,26 @@ class CsvFolder:
     skipped: DataFrame
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, layout: Layout, skip_unreadable: bool = False, multi_line: bool = True
-) -> CsvFolder:
+def read_csv_folder(spark: SparkSession, folder: str, layout: Layout, skip_unreadable: bool = False) -> CsvFolder:
     """Read all CSV files below a folder by column name, with the layout's types.
 
-    An unreadable file is an error unless ``skip_unreadable`` is set; then it is logged and listed in
-    ``skipped``. If no field holds a line break, ``multi_line=False`` lets tasks share large files.
+    An unreadable file, such as an empty one, is an error unless ``skip_unreadable`` is set; then it is logged and
+    listed in ``skipped``. Tasks share a large file unless one of its fields holds a line break, in which case one
+    task parses it and the rows are spread afterwards.
     """
-    copies = session_folder(spark, shared_folder(spark))
+    copies, large = files.session_folder(spark, shared_folder(spark)), files.split_bytes(spark)
 
     def inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = pa.schema({"path": pa.string(), "header": pa.list_(pa.string()), "problem": pa.string()})
         for batch in batches:
-            found = [_inspect(path, layout, copies, skip_unreadable) for path in batch["path"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(found, fields)
-
-    # One row per file: the same list that Spark itself keeps in order to plan a scan.
-    listing = list_files(spark, folder, "*.{csv,CSV,gz}")
-    found = listing.mapInArrow(inspect_files, "path string, header array<string>, problem string").collect()
-    skipped = sorted((file.path, file.problem) for file in found if file.problem)
-    readable = sorted((file.header, file.path) for file in found if not file.problem)
+            found = [_inspect(path, layout, copies, large, skip_unreadable) for path in batch["path"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(found, _FINDINGS)
+
+    listing = spread(files.list_files(spark, folder, "*.{csv,CSV,gz}"), "path")
+    findings = listing.mapInArrow(inspect_files, from_arrow_schema(_FINDINGS))
+    # One row per header or problem. The paths are the same list that Spark itself keeps in order to plan a scan.
+    kinds = aggregate(findings, ["header", "problem", "is_large"], paths="sort_array(collect_list(path))").collect()
+    skipped = sorted((path, kind.problem) for kind in kinds if kind.problem for path in kind.paths)
+    readable = [kind for kind in kinds if not kind.problem]
     for path, problem in skipped:
         if not skip_unreadable:
             raise ValueError(f"cannot read {path}: {problem}")
@@ -91,48 +98,61 @@ def read_csv_folder(
     if not readable:
         raise ValueError(f"no readable CSV file in {folder}")
 
-    seen = {name for header, _ in readable for name in layout.sources(header)}
+    seen = {name for kind in readable for name in layout.sources(kind.header)}
     types = {
         column.name: column.dataType.simpleString()
         for column in StructType.fromDDL(layout.schema)
         if column.name in seen or column.name not in layout.optional
     }
-    rows = union_all(
-        _scan(spark, [path for _, path in group], header, types, layout, multi_line)
-        for header, group in itertools.groupby(readable, key=lambda file: file[0])
-    )
-    if "line_no" in types and any("line_no" not in header for header, _ in readable):
+    scans = [(kind, not kind.is_large or _has_broken_lines(spark, kind.paths)) for kind in readable]
+    rows = union_all(_scan(spark, kind.paths, kind.header, types, layout, whole) for kind, whole in scans)
+    if "line_no" in types and any("line_no" not in kind.header for kind in readable):
         rows = _number_lines(rows, per_file="shard" in types)
+    if any(kind.is_large and whole for kind, whole in scans):
+        rows = spread(rows)
     return CsvFolder(rows.select(*types), small_table(spark, skipped, "path string, problem string"))
 
 
-def _inspect(path: str, layout: Layout, copies: str, verify: bool) -> dict:
-    """Read one file's header. Spark knows gzip only by its suffix, so a misnamed file is copied."""
-    system, location = task_file_system(path)
+def _inspect(path: str, layout: Layout, copies: str, large: int, verify: bool) -> dict:
+    """Read one file's header.
+
+    Spark knows gzip only by its suffix and cannot split it, so a misnamed or large file is first copied as plain text.
+    """
+    system, location = files.task_file_system(path)
     with system.open_input_file(location) as source:
-        compressed = source.read(2) == _GZIP_MAGIC
+        size, compressed = source.size(), source.read(2) == _GZIP_MAGIC
+        if not size:
+            return {"path": path, "problem": "the file is empty"}
         source.seek(0)
         try:
             stream = gzip.GzipFile(fileobj=source, mode="rb") if compressed else source
             line = io.BytesIO(stream.read(_MAX_HEADER_BYTES)).readline().decode("utf-8-sig")
             header = [name.strip().lower() for name in next(csv.reader([line]), [])]
-            while compressed and verify and stream.read(1 << 20):
+            if missing := [name for name in layout.required if name not in layout.sources(header)]:
+                return {"path": path, "problem": f"no column {', '.join(missing)}"}
+            if compressed != path.endswith(".gz") or (compressed and size * _GZIP_RATIO > large):
+                stream.seek(0)
+                path, size = _copy_as_text(stream, f"{copies}/{uuid.uuid4().hex}", path.rsplit("/", 1)[1])
+            while compressed and verify and stream.read(_BUFFER_BYTES):
                 pass
         except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError, csv.Error) as error:
             return {"path": path, "problem": str(error)}
-        missing = [name for name in layout.required if name not in layout.sources(header)]
-        if missing:
-            return {"path": path, "problem": f"no column {', '.join(missing)}"}
-        if compressed and not path.endswith(".gz"):
-            folder = f"{copies}/{uuid.uuid4().hex}"
-            name = path.rsplit("/", 1)[1] + _COPY_SUFFIX
-            target_system, target = task_file_system(folder)
-            target_system.create_dir(target)
-            source.seek(0)
-            with target_system.open_output_stream(f"{target}/{name}", compression=None) as sink:
-                shutil.copyfileobj(source, sink)
-            path = f"{folder}/{name}"
-    return {"path": path, "header": header}
+    return {"path": path, "header": header, "is_large": size > large}
+
+
+def _copy_as_text(stream: io.IOBase, folder: str, name: str) -> tuple[str, int]:
+    system, location = files.task_file_system(folder)
+    system.create_dir(location)
+    with system.open_output_stream(f"{location}/{name}{_COPY_SUFFIX}") as sink:
+        shutil.copyfileobj(stream, sink, _BUFFER_BYTES)
+        return f"{folder}/{name}{_COPY_SUFFIX}", sink.tell()
+
+
+def _has_broken_lines(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether any line ends inside quotes. All tasks share this look, which costs far less than parsing."""
+    lines = spark.read.text([files.literal(path) for path in paths])
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return lines.where(f"({quotes}) % 2 = 1").count() > 0
 
 
 def _scan(
@@ -145,7 +165,7 @@ def _scan(
 ) -> DataFrame:
     """Scan files that share a header. A bad value nulls only its own field."""
     reader = spark.read.schema(", ".join(f"c{position} string" for position in range(len(header))))
-    text = reader.options(**CSV_READ_OPTIONS | {"multiLine": multi_line}).csv(paths)
+    text = reader.options(**CSV_READ_OPTIONS | {"multiLine": multi_line}).csv([files.literal(path) for path in paths])
     file_name = f"replace(url_decode(replace(_metadata.file_name, '+', '%2B')), '{_COPY_SUFFIX}', '')"
     values = {"shard": file_name, **layout.defaults, **layout.sources(header)}
     return project(

@@ -8,18 +8,21 @@ results across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.frames import derive
 from tickloom.operators.incremental import upsert
 from tickloom.sources.formats import CSV_READ_OPTIONS
-from tickloom.sources.store import Workspace
+from tickloom.sources.store import Workspace, materialize, scratch_scope
 from tickloom.sources.tables import LAYOUTS
 
 Step = Callable[[DataFrame], DataFrame]
 
+_STOCK_BUCKET = "int(pmod(xxhash64(stock_id), 16))"
+
 
 def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV files of an input table as they appear in a folder. A header that differs from the schema is an error."""
@@ -32,46 +35,45 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
 class Feed:
     """A result that is kept current from raw lines.
 
-    ``parse`` gives the lines that can matter, each with a ``date``, and ``resolve`` keeps one per key.
-    ``digest`` turns the winning lines of whole periods into rows that keep their ``period``. Those rows are
-    the result, unless ``per_stock`` goes on to combine all periods of the stocks, named in the lines'
-    ``stock_column``, that a batch touched. ``unit`` is the length of a period: year, quarter or month.
+    ``parse`` gives the lines that can matter, each with a ``date``, and ``resolve`` keeps one per ``key``,
+    whose first column names the stock. ``digest`` turns the winning lines of whole periods into rows that keep
+    their ``period``. Those rows are the result, unless ``per_stock`` goes on to combine all periods of the
+    stocks that a batch touched. ``unit`` is the length of a period, from a day to a year.
     """
 
     def __init__(
         self,
         workspace: Workspace,
         unit: str,
+        key: Sequence[str],
         parse: Step,
         resolve: Step,
         digest: Step,
         per_stock: Step | None = None,
-        stock_column: str = "stock_id",
     ):
-        self.workspace, self.unit, self.stock_column = workspace, unit, stock_column
+        self.workspace, self.unit, self.key = workspace, unit, key
         self.parse, self.resolve, self.digest, self.per_stock = parse, resolve, digest, per_stock
         self._winners = workspace.table("winning_lines", "period")
         self._digests = workspace.table("by_period", "period")
-        self._stocks = workspace.table("by_stock")
+        self._stocks = workspace.table("by_stock", "bucket")
 
+    @scratch_scope()
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Apply one batch of raw lines."""
-        lines = self.parse(batch).persist()
-        try:
-            periods = upsert(self._winners, lines, self.resolve, self.unit)
-            self._digests.write_parts(self.digest(self._winners.read(periods)), periods)
-            if self.per_stock:
-                self._refresh_stocks(lines.selectExpr(f"{self.stock_column} AS stock_id").distinct())
-        finally:
-            lines.unpersist()
+        lines = materialize(self.parse(batch))
+        periods = upsert(self._winners, lines, self.key, self.resolve, self.unit)
+        self._digests.write_parts(self.digest(self._winners.read(periods)), periods)
+        if self.per_stock:
+            self._refresh_stocks(materialize(lines.selectExpr(f"{self.key[0]} AS stock_id").distinct()))
         for table in (self._winners, self._digests, self._stocks):
             table.drop_own_superseded()
 
     def _refresh_stocks(self, touched: DataFrame) -> None:
-        rows = self.per_stock(self._digests.read().join(touched, "stock_id", "left_semi"))
+        buckets = [bucket for (bucket,) in touched.selectExpr(_STOCK_BUCKET).distinct().collect()]
+        rows = derive(self.per_stock(self._digests.read().join(touched, "stock_id", "left_semi")), bucket=_STOCK_BUCKET)
         if self._stocks.exists():
-            rows = rows.unionByName(self._stocks.read().join(touched, "stock_id", "left_anti"))
-        self._stocks.write(rows)
+            rows = rows.unionByName(self._stocks.read(buckets).join(touched, "stock_id", "left_anti"))
+        self._stocks.write_parts(rows.repartition("bucket"), buckets)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume merging a stream; ``trigger`` is that of Spark's stream writer."""
@@ -88,4 +90,4 @@ class Feed:
         return self.current()
 
     def current(self) -> DataFrame:
-        return self._stocks.read() if self.per_stock else self._digests.read().drop("period")
+        return self._stocks.read().drop("bucket") if self.per_stock else self._digests.read().drop("period")

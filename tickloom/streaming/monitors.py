@@ -25,16 +25,16 @@ def _first_cn_lines(lines: DataFrame) -> DataFrame:
     return keep_first(lines, cleaning.CN_KEY, cleaning.CN_ORDER)
 
 
-def cn_bar_feed(workspace: Workspace, unit: str = "year") -> Feed:
+def cn_bar_feed(workspace: Workspace, unit: str = "month") -> Feed:
     """Clean Chinese bars from arriving shards, each with the shard and line that it came from."""
 
     def clean(lines: DataFrame) -> DataFrame:
         return cleaning.clean_cn_daily(lines, keep=(*cleaning.CN_ORDER, "period"))
 
-    return Feed(workspace, unit, _keyed_cn_lines, _first_cn_lines, clean)
+    return Feed(workspace, unit, cleaning.CN_KEY, _keyed_cn_lines, _first_cn_lines, clean)
 
 
-def latest_chart_feed(workspace: Workspace, spec: ChartSpec, unit: str = "year") -> Feed:
+def latest_chart_feed(workspace: Workspace, spec: ChartSpec, unit: str = "month") -> Feed:
     """Every Chinese stock's chart as of its latest day, or the reason why there is none."""
     needed = spec.days + max(spec.averages, default=0)
 
@@ -50,10 +50,10 @@ def latest_chart_feed(workspace: Workspace, spec: ChartSpec, unit: str = "year")
             "stock_id", "date", "image", "lit_count", "image_md5", "reason"
         )
 
-    return Feed(workspace, unit, _keyed_cn_lines, _first_cn_lines, period_tails, draw, "stkcd")
+    return Feed(workspace, unit, cleaning.CN_KEY, _keyed_cn_lines, _first_cn_lines, period_tails, draw)
 
 
-def volatility_feed(workspace: Workspace, unit: str = "year") -> Feed:
+def volatility_feed(workspace: Workspace, unit: str = "month") -> Feed:
     """Every US stock's variance forecast, total return and last close.
 
     A stock's days in a period are condensed into sums that combine exactly, so a late row costs one period's work.
@@ -85,14 +85,18 @@ def volatility_feed(workspace: Workspace, unit: str = "year") -> Feed:
             *("expm1(log_growth) AS total_ret", "last_close"),
         )
 
-    return Feed(workspace, unit, parse, lambda lines: keep_first(lines, cleaning.BAR_KEY, ["line_no"]), periods, stocks)
+    key = cleaning.BAR_KEY
+    return Feed(workspace, unit, key, parse, lambda lines: keep_first(lines, key, ["line_no"]), periods, stocks)
 
 
-def accuracy_feed(workspace: Workspace, period_returns: DataFrame, unit: str = "year") -> Feed:
+def accuracy_feed(workspace: Workspace, period_returns: DataFrame, unit: str = "month") -> Feed:
     """Each model's monthly hit rate, from arriving predictions and a stored table of period returns."""
 
     def report(lines: DataFrame) -> DataFrame:
         paid = signals.attach_returns(signals.unpivot_predictions(lines), period_returns)
         return derive(monthly_accuracy(paid, ["model_id"]), period=period_of(unit, "month"))
 
-    return Feed(workspace, unit, signals.parse_predictions, signals.first_predictions, report)
+    if unit in ("day", "week"):
+        raise ValueError("monthly hit rates need periods of whole months")
+    key = ("stock_id", "date", "freq")
+    return Feed(workspace, unit, key, signals.parse_predictions, signals.first_predictions, report)
