@@ -109,7 +109,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettings)
         found = docs.select(doc_id(), "text").join(chosen, "doc_id")
         found = materialize(found.select("draw", row_key(), "label", text_bytes().alias("text")).distinct())
         sizes = found.selectExpr("draw", "row_key", "length(text) AS size")
-        first = sizes.where(f"16L * size <= {settings.sample_bytes}").orderBy("draw", "row_key").limit(settings.sample_rows)
+        sizes = sizes.where(f"16L * size <= {settings.sample_bytes}")
+        first = sizes.orderBy("draw", "row_key").limit(settings.sample_rows)
         fitting = derive(first, total=f"size + {sum_before('size', [], 'draw, row_key')}")
         fitting = F.broadcast(fitting.where(f"total <= {settings.sample_bytes}").select("row_key"))
         sample = found.join(fitting, "row_key").select("draw", "text", "label").toArrow()
