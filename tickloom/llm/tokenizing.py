@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
+import operator
 import os
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +19,18 @@ from tickloom.llm.batches import binary_column, flat_bytes
 from tickloom.sources import files
 
 # How much text a task encodes at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _MAX_DEFINITION_CHARS = 64 << 20
-_WORDS_PER_LOOKUP = 1 << 21
-_WORDS_PER_CALL = 1 << 12
-_CACHED_WORD_BYTES = 16 << 20
+_WORDS_PER_LOOKUP = 1 << 20
+_WORDS_PER_CALL = 1 << 8
+_CACHED_WORDS = 1_200_000
+_LONGEST_CACHED_WORD = 40
 
-# Tokenizer steps that never look across the start of a run of white space.
+_PUNCTUATION = ".,:;!?"
+_DIVIDER = " ~"
+
+# Tokenizer steps that never look across the end of a word, be it at white space or at that punctuation.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -31,7 +39,6 @@ _LOCAL_NORMALIZERS = (
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -77,43 +84,63 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _words_are_independent(json.loads(definition))
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        is_cut = _gap_starts(data) if self.by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self.by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts)
         lookups = range(0, len(cuts), _WORDS_PER_LOOKUP)
-        ids = pa.concat_arrays([self._look_up(words.slice(first, _WORDS_PER_LOOKUP)) for first in lookups])
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        found = pa.concat_arrays([self._look_up(words.slice(first, _WORDS_PER_LOOKUP)) for first in lookups])
+        ids, id_bounds = flat_bytes(found)
+        return ids.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        calls = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        learnt = [self._encode_each(coded.dictionary.slice(first, _WORDS_PER_CALL)) for first in calls]
-        word_ids = pa.concat_arrays([self._word_ids, *learnt])
+        """The ids of each word, as the bytes of 32-bit integers."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(np.fromiter(map(operator.is_, ids, itertools.repeat(None)), bool, len(ids)))
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[first : first + _WORDS_PER_CALL]
+            ids[places] = self._encode_new(distinct[places])
+        short = unknown[np.diff(flat_bytes(coded.dictionary)[1])[unknown] <= _LONGEST_CACHED_WORD]
+        self._known.update(zip(distinct[short], ids[short]))
         # Common words are met early, so a full cache keeps its older half.
-        ends = flat_bytes(coded.dictionary)[1]
-        kept = len(word_ids) if ends[-1] <= _CACHED_WORD_BYTES else np.searchsorted(ends, _CACHED_WORD_BYTES // 2) - 1
-        self._words, self._word_ids = coded.dictionary[:kept], word_ids[:kept]
-        return word_ids.take(coded.indices[known:])
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        if len(self._known) > _CACHED_WORDS:
+            self._known = dict(itertools.islice(self._known.items(), _CACHED_WORDS // 2))
+        return pa.array(ids, pa.large_binary()).take(coded.indices)
+
+    def _encode_new(self, words: np.ndarray) -> list[bytes]:
+        """Each text costs the library as much as a word does, so plain words go in as one, divided by a rare sign."""
+        texts = [word.decode(errors="replace") for word in words]
+        plain = [text for text in texts if self.by_word and text[0] in " \n" and not text[-1].isspace()]
+        joined, divider = self._encode_whole([_DIVIDER.join(plain), _DIVIDER])
+        found = {}
+        if len(divider) == 4:
+            ends = 4 * np.flatnonzero(np.frombuffer(joined + divider, np.uint32) == np.frombuffer(divider, np.uint32))
+            if len(ends) == len(plain):
+                spans = itertools.pairwise([-4, *ends.tolist()])
+                found = {text: joined[before + 4 : end] for text, (before, end) in zip(plain, spans)}
+        others = [text for text in texts if text not in found]
+        found.update(zip(others, self._encode_whole(others)))
+        return [found[text] for text in texts]
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._word_ids.type)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def _gap_starts(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows a character which is surely not white space."""
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks a space or line feed after what is surely not white space, and punctuation after an ASCII letter."""
     marks = np.zeros(len(data) + 1, bool)
     gaps = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     # In UTF-8, white space beyond ASCII takes two bytes led by C2, or three led by E1 to E3.
     marks[gaps] = (data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & (data[gaps - 3] - np.uint8(0xE1) > 2)
+    stops = np.flatnonzero(functools.reduce(operator.or_, (data[1:] == mark for mark in _PUNCTUATION.encode()))) + 1
+    marks[stops] = (data[stops - 1] | 0x20) - np.uint8(ord("a")) < 26
     return marks
 
 
@@ -124,13 +151,16 @@ def _words_are_independent(config: dict) -> bool:
     def all_among(found: list[dict], known: tuple[dict, ...]) -> bool:
         return all(any(step | settings == step for settings in known) for step in found)
 
+    def spans_words(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return looks_around or any(mark in _PUNCTUATION or mark.isspace() for mark in token["content"])
+
     splitters = steps("pre_tokenizer", "pretokenizers")
-    added = config.get("added_tokens", [])
     return (
         bool(splitters)
         and all_among(splitters[:1], _WORD_SPLITTERS)
         and all_among(splitters[1:], _PIECE_REWRITERS)
         and all_among(steps("normalizer", "normalizers"), _LOCAL_NORMALIZERS)
         and not config["model"].get("dropout")
-        and not any(each["lstrip"] or each["rstrip"] or each["content"].split() != [each["content"]] for each in added)
+        and not any(map(spans_words, config.get("added_tokens", [])))
     )
