@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.functions.frames import aggregate, fan_out, project, record
+from tickloom.llm.skew import hottest, salted_join
 from tickloom.sources.store import materialize, release
 
 
@@ -23,17 +24,18 @@ def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> Dat
     while True:
         ends = edges.selectExpr(fan_out([record("node", "parent"), record(node="parent", parent="bigint(NULL)")]))
         is_leaf = "min(parent) = max(parent) AND count(parent) = count(*)"
-        nodes = aggregate(ends, ["node"], root="min(parent)", is_leaf=is_leaf).where("root IS NOT NULL")
-        nodes = materialize(nodes)
+        nodes = aggregate(ends, ["node"], root="min(parent)", count="count(*)", is_leaf=is_leaf)
+        nodes = materialize(nodes.where("root IS NOT NULL"))
         if nodes.where("NOT is_leaf").isEmpty():
             release(edges)
             return nodes.select("node", "root")
-        # Both sides are stored tables, so adaptive execution can split the partition of a parent with many children.
-        handed_on = edges.join(project(nodes, "root", parent="node"), "parent", "left")
+        parents, size = nodes.withColumnRenamed("node", "parent"), edges.count()
+        hubs = hottest(parents, "parent", 2 * size)
+        handed_on = salted_join(edges, parents.select("parent", "root"), "parent", "node", hubs)
         lifted = project(handed_on, "node", parent="coalesce(root, parent)")
-        by_node = lifted.repartition(-(-edges.count() // links_per_task), "node")
+        by_node = lifted.repartition(-(-size // links_per_task), "node")
         used, edges = edges, materialize(by_node.mapInArrow(_join_parents, "node bigint, parent bigint"))
-        release(used, nodes)
+        release(used, nodes, hubs)
 
 
 def _join_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import task_count
+from tickloom.sources.files import split_bytes
 
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -51,4 +52,4 @@ def keep_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
 
 def scan_width(rows: DataFrame) -> int:
     """As many partitions as a scan of the files behind the rows has, and at least one per core."""
-    return task_count(rows, rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return task_count(rows, split_bytes(rows.sparkSession))

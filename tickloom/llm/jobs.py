@@ -22,7 +22,7 @@ from tickloom.llm.simhash import near_duplicates
 from tickloom.llm.substring_dedup import remove_repeats
 from tickloom.llm.token_counts import TokenLedger, count_tokens
 from tickloom.llm.token_files import read_token_files, write_token_files
-from tickloom.sources.store import Workspace
+from tickloom.sources.store import Workspace, materialize
 from tickloom.sources.tables import load_table
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
@@ -51,7 +51,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """Deal the weights of a repeating cycle to the sources in code point order, null last."""
-    sources = docs.select(F.col("source").cast("string")).distinct()
+    sources = materialize(docs.select(F.col("source").cast("string")).distinct())
     numbered = with_sums_before(sources, ["source IS NULL", "source"], number="1")
     return numbered.select("source", F.lit(list(cycle))[(F.col("number") % len(cycle)).cast("int")].alias("weight"))
 

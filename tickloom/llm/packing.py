@@ -56,7 +56,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     bases = project(totals, "part", base=sum_before("tokens", [], "part"))
 
     placed = derive(encoded.join(F.broadcast(bases), "part"), doc_offset="base + part_offset")
-    windows = f"sequence(doc_offset div {sequence_length}, (doc_offset + doc_tokens - 1) div {sequence_length})"
+    # Measuring the ids here makes Spark fetch them once per document instead of once per piece.
+    windows = f"sequence(doc_offset div {sequence_length}, (doc_offset + length(ids) div 4 - 1) div {sequence_length})"
     pieces = derive(
         derive(placed, sequence_id=f"explode({windows})"),
         piece_start=f"greatest(doc_offset, sequence_id * {sequence_length})",

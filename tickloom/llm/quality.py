@@ -101,19 +101,22 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return docs.where(model.score() >= threshold)
 
 
+@scratch_scope()
 def _draw_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> tuple[Sequence[bytes], np.ndarray]:
+    """Ids are drawn first, so that only the texts of the sample are ever moved."""
     marked = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(F.min("quality").alias("label"))
-    drawn = derive(marked.join(docs.select(doc_id()), "doc_id", "left_semi"), draw=f"xxhash64(doc_id, {settings.seed})")
+    known = materialize(marked.join(docs.select(doc_id()), "doc_id", "left_semi"))
+    one_in = max(known.count() // (4 * settings.sample_rows), 1)
+    drawn = derive(known, draw=f"xxhash64(doc_id, {settings.seed})").where(f"draw % {one_in} = 0")
     chosen = F.broadcast(drawn.orderBy("draw").limit(settings.sample_rows))
-    with scratch_scope():
-        found = docs.select(doc_id(), "text").join(chosen, "doc_id")
-        found = materialize(found.select("draw", row_key(), "label", text_bytes().alias("text")).distinct())
-        sizes = found.selectExpr("draw", "row_key", "length(text) AS size")
-        sizes = sizes.where(f"16L * size <= {settings.sample_bytes}")
-        first = sizes.orderBy("draw", "row_key").limit(settings.sample_rows)
-        fitting = derive(first, total=f"size + {sum_before('size', [], 'draw, row_key')}")
-        fitting = F.broadcast(fitting.where(f"total <= {settings.sample_bytes}").select("row_key"))
-        sample = found.join(fitting, "row_key").select("draw", "text", "label").toArrow()
+
+    found = docs.select(doc_id(), "text").join(chosen, "doc_id")
+    found = materialize(found.select("draw", row_key(), "label", text_bytes().alias("text")).distinct())
+    sizes = found.selectExpr("draw", "row_key", "length(text) AS size").where(f"16L * size <= {settings.sample_bytes}")
+    first = sizes.orderBy("draw", "row_key").limit(settings.sample_rows)
+    fitting = derive(first, total=f"size + {sum_before('size', [], 'draw, row_key')}")
+    fitting = F.broadcast(fitting.where(f"total <= {settings.sample_bytes}").select("row_key"))
+    sample = found.join(fitting, "row_key").select("draw", "text", "label").toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
     return sample["text"].to_pylist(), sample["label"].to_numpy()
 

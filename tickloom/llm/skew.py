@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from tickloom.functions.frames import derive, project
 from tickloom.sources.store import materialize
 
-# Bounds the broadcast. A key that does not make the list holds less than one row in this many.
-_MAX_HOT_KEYS = 20_000
+# A key is hot if it holds at least one row in this many. So there cannot be more, which bounds the broadcast.
+_MAX_HOT_KEYS = 100_000
 _MIN_HOT_ROWS = 32
 
 
-def hottest(counts: DataFrame, key: str) -> DataFrame:
-    """The keys with the largest ``count``, each with a number of ``salts`` that equals the rows left per salt."""
-    top = counts.where(F.col("count") >= _MIN_HOT_ROWS).orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS)
-    return materialize(project(top, key, salts="int(sqrt(count))"))
+def hottest(counts: DataFrame, key: str, total: int) -> DataFrame:
+    """The hot keys by their ``count`` among ``total`` rows, each with as many ``salts`` as rows are left per salt."""
+    hot = counts.where(F.col("count") >= max(-(-total // _MAX_HOT_KEYS), _MIN_HOT_ROWS))
+    return materialize(project(hot, key, salts="int(sqrt(count))"))
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    return hottest(rows.groupBy(key).count(), key)
+    return hottest(rows.groupBy(key).count(), key, rows.count())
 
 
 def with_salts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:

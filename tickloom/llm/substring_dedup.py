@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,7 @@ from tickloom.llm.batches import bounded_batches, flat_bytes
 from tickloom.llm.documents import ROW_KEY_TYPE, row_key, text_bytes
 from tickloom.llm.skew import hottest, salted_join
 from tickloom.llm.suffixes import WindowShape, find_anchors, window_classes
-from tickloom.sources.store import materialize
+from tickloom.sources.store import materialize, release
 
 _ANCHORED_BYTES_AT_ONCE = 1 << 20
 
@@ -44,7 +45,7 @@ _BUCKET_SCHEMA = (
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 1 << 15, segment_bytes: int = 1 << 20
+    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 1 << 15, segment_bytes: int = 1 << 16
 ) -> DataFrame:
     """Each document without the bytes that lie in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -56,19 +57,17 @@ def remove_repeats(
     if min(min_bytes, bucket_rows, segment_bytes) < 1:
         raise ValueError("lengths and sizes must be positive")
     texts = docs.select(row_key(), text_bytes().alias("text"))
-    spans = _merge_spans(_repeated_stretches(texts, WindowShape(min_bytes), bucket_rows, segment_bytes))
-    cut = derive(texts.join(materialize(spans), "row_key", "left"), spans="coalesce(spans, array())")
-    gaps = (
-        "zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(text))),"
-        " (low, high) -> string(substring(text, int(low + 1), int(high - low))))"
-    )
+    spans = _repeated_spans(texts, WindowShape(min_bytes), bucket_rows, segment_bytes)
+    marked = texts.join(spans, "row_key", "left")
+    shortened = F.arrow_udf(_cut_out, "binary")(F.expr("IF(spans IS NULL, NULL, text)"), "spans")
     return project(
-        cut, "row_key.doc_id", "bigint(length(text)) AS n_bytes", "spans", kept=f"binary(array_join({gaps}, ''))"
+        marked.withColumn("kept", F.coalesce(shortened, "text")),
+        *("row_key.doc_id", "bigint(length(text)) AS n_bytes", "coalesce(spans, array()) AS spans", "kept"),
     )
 
 
-def _repeated_stretches(texts: DataFrame, shape: WindowShape, bucket_rows: int, segment_bytes: int) -> DataFrame:
-    """Stretches from ``start`` to ``end`` that together cover exactly the repeated windows."""
+def _repeated_spans(texts: DataFrame, shape: WindowShape, bucket_rows: int, segment_bytes: int) -> DataFrame:
+    """The stored ``spans`` of each document that has a repeated window."""
     long_enough = texts.where(f"length(text) >= {shape.length}")
     segments = derive(long_enough, segment=f"explode(sequence(0L, length(text) - {shape.length}, {segment_bytes}))")
     segments = derive(segments, text=f"substring(text, int(segment + 1), {segment_bytes + shape.length - 1})")
@@ -79,6 +78,7 @@ def _repeated_stretches(texts: DataFrame, shape: WindowShape, bucket_rows: int,
 
     suffixes = materialize(_suffixes_with_shared_leads(segments, anchors.where("NOT repeated"), shape), "zstd")
     forwards = _sort_in_buckets(suffixes, "after", shape, bucket_rows)
+    release(suffixes)
     backwards = _sort_in_buckets(forwards.where("anchor IS NOT NULL"), "before", shape, bucket_rows)
 
     at_boundaries = project(
@@ -89,7 +89,10 @@ def _repeated_stretches(texts: DataFrame, shape: WindowShape, bucket_rows: int,
         twins=f"count(*) {over(['after', 'before'])}",
     )
     found = [periodic, forwards, backwards, at_boundaries.where("twins > 1")]
-    return union_all(rows.select("row_key", "start", "end") for rows in found).where("start IS NOT NULL")
+    stretches = union_all(rows.select("row_key", "start", "end") for rows in found).where("start IS NOT NULL")
+    spans = materialize(_merge_spans(stretches))
+    release(anchors, forwards, backwards)
+    return spans
 
 
 def _anchors(segments: DataFrame, shape: WindowShape) -> DataFrame:
@@ -105,7 +108,7 @@ def _anchors(segments: DataFrame, shape: WindowShape) -> DataFrame:
 def _suffixes_with_shared_leads(segments: DataFrame, anchors: DataFrame, shape: WindowShape) -> DataFrame:
     """The bytes that an anchor's windows hold ``after`` it, and those ``up_to_lead``, which end with its lead."""
     leads = materialize(aggregate(anchors, ["lead_hash"], count="count(*)").where("count > 1"))
-    shared = salted_join(anchors, leads, "lead_hash", "row_key, anchor", hottest(leads, "lead_hash"))
+    shared = salted_join(anchors, leads, "lead_hash", "row_key, anchor", hottest(leads, "lead_hash", anchors.count()))
     wanted = aggregate(
         shared.where("count IS NOT NULL"), ["row_key", "segment"], places="collect_set(struct(anchor, first, last))"
     )
@@ -179,3 +182,12 @@ def _merge_spans(stretches: DataFrame) -> DataFrame:
     runs = derive(marked, start=f"max(run_start) {over(['row_key'], 'start, end')}")
     merged = aggregate(runs, ["row_key", "start"], end="max(end)")
     return aggregate(merged, ["row_key"], spans="sort_array(collect_list(struct(start, end)))")
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def between_spans(text: bytes, removed: list[dict]) -> bytes:
+        edges = [0, *(edge for span in removed for edge in (span["start"], span["end"])), len(text)]
+        return b"".join(text[low:high] for low, high in zip(edges[::2], edges[1::2]))
+
+    pairs = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([removed and between_spans(text, removed) for text, removed in pairs], pa.binary())
