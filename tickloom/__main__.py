@@ -18,11 +18,11 @@ from tickloom.sources.formats import FORMATS
 from tickloom.sources.store import Workspace, scratch_scope
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of :mod:`tickloom.plans` that need nothing but a session and a folder."""
+def find_jobs(modules: Sequence[str] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that need nothing but a session and a folder, by default in :mod:`tickloom.plans`."""
     jobs = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+    for module in modules or [entry.name for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]:
+        for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
             signature = inspect.signature(function)
             needs = [each.name for each in signature.parameters.values() if each.default is each.empty]
             takes_folder = needs in (["spark", "data_dir"], ["spark", "folder"])
@@ -51,10 +51,10 @@ def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> di
     return options
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = (), package: str = "tickloom") -> None:
+    jobs = find_jobs(modules)
     parser = argparse.ArgumentParser(
-        prog="python -m tickloom",
+        prog=f"python -m {package}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
         epilog="jobs:\n" + "\n".join(f"  {name:33} {job.__doc__.splitlines()[0]}" for name, job in jobs.items()),
     )
