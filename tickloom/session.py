@@ -10,6 +10,13 @@ _BATCH_JVM = (
     " -XX:ReservedCodeCacheSize=512m -XX:+ExitOnOutOfMemoryError"
 )
 
+# Without its native library, Hadoop starts a process for every local file that it creates. Checksum files and
+# success markers would double their number; Parquet has checksums of its own, and commit files mark success.
+_FEWER_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine. On a cluster, bring your own and set ``spark.checkpoint.dir``."""
@@ -19,6 +26,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.driver.extraJavaOptions", _BATCH_JVM)
         .config("spark.buffer.pageSize", "4m")
+        .config(map=_FEWER_LOCAL_FILES)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 4096)
         .config("spark.sql.session.timeZone", "UTC")
