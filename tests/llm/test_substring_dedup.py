@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
+from tickloom.llm import substring_dedup
 from tickloom.llm.substring_dedup import remove_repeats
 from tickloom.llm.suffixes import WindowShape, find_anchors, multikey_quicksort
 
@@ -66,8 +67,9 @@ def test_odd_rows_and_repeats_at_the_length_limit(spark):
     ]
 
 
-@pytest.mark.parametrize("length", [1, 6, 24, 60])
-def test_repeats_are_found_across_buckets_and_segments(spark, length):
+@pytest.mark.parametrize(("length", "most_ranges"), [(1, 1000), (6, 1000), (24, 1000), (60, 1000), (24, 1), (60, 1)])
+def test_repeats_are_found_across_buckets_and_segments(spark, monkeypatch, length, most_ranges):
+    monkeypatch.setattr(substring_dedup, "_MOST_RANGES", most_ranges)
     draw = random.Random(length)
 
     def noise(most):

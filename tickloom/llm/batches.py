@@ -34,3 +34,16 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Itera
     for batch in batches:
         for first, end in runs_of_size(flat_bytes(batch["text"])[1], text_bytes):
             yield batch.slice(first, end - first)
+
+
+def tables_of(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[pa.Table]:
+    """Regroup batches into consecutive tables of so many rows; the last may be shorter but is never empty."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        while len(table) >= rows:
+            yield table[:rows]
+            table = table[rows:]
+        held = table.to_batches() if len(table) else []
+    if held:
+        yield pa.Table.from_batches(held)

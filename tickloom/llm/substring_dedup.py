@@ -13,6 +13,7 @@ Hashes only narrow the search: every removal rests on a comparison of the bytes
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.frames import BEFORE_HERE, aggregate, derive, over, project, union_all
-from tickloom.llm.batches import bounded_batches, flat_bytes
+from tickloom.llm.batches import bounded_batches, flat_bytes, tables_of
 from tickloom.llm.documents import ROW_KEY_TYPE, row_key, text_bytes
 from tickloom.llm.skew import hottest, salted_join
 from tickloom.llm.suffixes import WindowShape, find_anchors, window_classes
 from tickloom.sources.store import materialize, release
 
 _ANCHORED_BYTES_AT_ONCE = 1 << 20
+_MOST_RANGES = 1000
 
 _ANCHOR_SCHEMA = (
     f"row_key {ROW_KEY_TYPE}, segment bigint, anchor bigint, first bigint, last bigint, lead_hash bigint,"
@@ -124,19 +126,25 @@ def _suffixes_with_shared_leads(segments: DataFrame, anchors: DataFrame, shape:
 
 
 def _sort_in_buckets(suffixes: DataFrame, side: str, shape: WindowShape, bucket_rows: int) -> DataFrame:
-    """Range-partition suffixes by one side of their anchors. Ties are split too, so copies cannot swell a bucket."""
-    fields = StructType.fromDDL(_BUCKET_SCHEMA)
-    schema = to_arrow_schema(fields)
+    """Range-partition suffixes by one side of their anchors. Ties are split too, so copies cannot swell a bucket.
+
+    The sample of splitters must not grow with the corpus. If more buckets are needed than there may be ranges, Spark
+    orders each range on disk and its task takes it one bucket at a time.
+    """
+    fields, key = StructType.fromDDL(_BUCKET_SCHEMA), (side, "row_key", "anchor")
+    schema, cores = to_arrow_schema(fields), suffixes.sparkSession.sparkContext.defaultParallelism
+    buckets, most_ranges = max(-(-suffixes.count() // bucket_rows), cores), max(_MOST_RANGES, 2 * cores)
+    ranges, rows_at_once = suffixes.repartitionByRange(min(buckets, most_ranges), *key), math.inf
+    if buckets > most_ranges:
+        ranges, rows_at_once = ranges.sortWithinPartitions(*key), bucket_rows
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            for columns in _compare_bucket(pa.Table.from_batches(held), side, shape):
+        for bucket in tables_of(batches, rows_at_once):
+            for columns in _compare_bucket(bucket, side, shape):
                 size = len(columns["row_key"])
                 filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in schema]
                 yield from pa.table(filled, schema=schema).to_batches()
 
-    buckets = max(-(-suffixes.count() // bucket_rows), suffixes.sparkSession.sparkContext.defaultParallelism)
-    ranges = suffixes.repartitionByRange(buckets, side, "row_key", "anchor")
     return materialize(ranges.mapInArrow(compare, fields), "zstd")
 
 
