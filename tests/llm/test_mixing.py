@@ -26,7 +26,7 @@ def test_prefix_sums_carry_on_across_ranges(spark):
     assert in_any_order(with_sums_before(table, ["place"], ["source"], n="size").collect()) == in_any_order(expected)
 
 
-def test_weights_go_round_the_sources_by_code_point(spark):
+def test_weights_cycle_through_the_sources_by_code_point(spark):
     docs = documents(spark, [(1, "", "en", source) for source in ("b", None, "B", "🙂", "￿", "a", "b")])
     assert dict(cycled_weights(docs).collect()) == {"B": 5, "a": 2, "b": 1, "￿": 5, "🙂": 2, None: 1}
 

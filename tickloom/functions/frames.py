@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,7 +95,7 @@ def task_count(rows: DataFrame, bytes_per_task: int = _INPUT_BYTES_PER_TASK) ->
     return max(spark.sparkContext.defaultParallelism, tasks)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all cores ahead of work whose cost per row is far above the row's size.
 
     The count is explicit because adaptive execution sizes partitions by bytes and would merge them.

@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.frames import task_count
+from tickloom.functions.frames import aggregate, task_count
 from tickloom.sources.files import split_bytes
+from tickloom.sources.store import materialize
 
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -44,10 +45,19 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("row_key")
 
 
-def keep_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in ``keepers``."""
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``row_key`` that a decision calls ``kept``.
+
+    There is a decision per row. Only the exceptions are joined, from a stored table, so that no text is shuffled if
+    Spark finds them few enough to broadcast.
+    """
+    by_key = aggregate(decisions, ["row_key"], kept="bool_or(kept)", copies="count(*)")
+    exceptions = materialize(by_key.where("NOT kept OR copies > 1").drop("copies"))
     wrapped = docs.select(row_key(), F.struct("*").alias("row"))
-    return wrapped.join(keepers, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    rows = wrapped.join(exceptions, "row_key", "left_anti")
+    if not (repeated := exceptions.where("kept")).isEmpty():
+        rows = rows.unionByName(wrapped.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return rows.select("row.*")
 
 
 def scan_width(rows: DataFrame) -> int:

@@ -50,7 +50,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, normalize: TextFunction = ascii_lower) -> DataFrame:
     """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    return keep_rows(docs, exact_duplicates(docs, normalize).where("kept").select("row_key"))
+    return keep_rows(docs, exact_duplicates(docs, normalize))
 
 
 def _combine(contents: DataFrame, hot: DataFrame) -> DataFrame:

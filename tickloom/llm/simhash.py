@@ -34,7 +34,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row per document with its ``fingerprint`` and ``component_id``.
+    """One row per document with its ``fingerprint``, its ``component_id``, and whether it is the one ``kept``.
 
     Texts are lower-cased in A to Z and split at ASCII white space. A text of fewer than ``shingle_words`` words is
     one shingle; a null or blank one has fingerprint 0, which links like any other. Fingerprints link if at most
@@ -64,13 +64,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         "fingerprint",
         "leader.doc_id AS component_id",
         "row_key",
-        leads="row_key = leader",
+        kept="row_key = leader",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of each component of :func:`near_duplicates`, that with the smallest id, with all its columns."""
-    return keep_rows(docs, near_duplicates(docs, shingle_words, max_distance).where("leads").select("row_key"))
+    return keep_rows(docs, near_duplicates(docs, shingle_words, max_distance))
 
 
 def _shingles(text: bytes, width: int) -> Iterator[Iterator[bytes]]:

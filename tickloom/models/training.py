@@ -52,6 +52,8 @@ _STORED_SCHEMA = (
 # Members are trained together as long as their weights add up to no more than this.
 _WEIGHTS_PER_WAVE = 1 << 24
 
+_FILES_PER_PORTION = 128
+
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _NORM_MOMENTUM = 0.1
@@ -84,7 +86,7 @@ class TrainingSettings:
     weight_decay: float = 0.0
     loss: str = "cross_entropy"
     hinge_margin: float = 1.0
-    replicas: int = 3
+    replicas: int = 8
     samples_per_update: int = 100_000
     head_start: float = 1.0
     seed: int = 0
@@ -170,7 +172,7 @@ def validate_sources(samples: DataFrame, plans: Sequence[ModelPlan], settings: T
     """How the unchanged members of each plan's source do on the samples that would validate their new heads."""
     members = _members(plans, settings)
     networks = {each.key: Ensemble(each.plan.architecture, {0: each.source_tensors}) for each in members}
-    metrics = _validate(_with_splits(samples, members, settings), members, networks) if members else {}
+    metrics = _validate(spread(_with_splits(samples, members, settings)), members, networks) if members else {}
     rows = [(each.plan.model_id, each.number, *metrics[each.key][1:]) for each in members if each.key in metrics]
     schema = "model_id string, member_no int, " + ", ".join(f"{name} double" for name in _METRICS)
     return member_summary(small_table(samples.sparkSession, rows, schema))
@@ -253,7 +255,10 @@ def _with_splits(samples: DataFrame, members: Sequence[_Member], settings: Train
     """The members' samples, each with its random ``place`` and with who ``trains`` on it."""
     inputs = sorted({name for member in members for name in member.plan.architecture.input_columns})
     wanted = samples.where(F.col("dataset").isin(sorted({member.dataset for member in members})))
-    rows = materialize(project(wanted, "dataset", "stock_id", "date", *inputs, target="double(target)"))
+    # Networks train in single precision, which halves what every pass moves.
+    singles = {name: f"CAST({name} AS array<float>)" for name, kind in wanted.dtypes if kind == "array<double>"}
+    rows = project(derive(wanted, **singles), "dataset", "stock_id", "date", *inputs, target="double(target)")
+    rows = materialize(rows)
     sizes = aggregate(rows, ["dataset"], samples="count(*)", mean="avg(target)", deviation="stddev_pop(target)")
     for row, member in itertools.product(sizes.collect(), members):
         if row.dataset == member.dataset:
@@ -268,9 +273,10 @@ def _store_in_portions(flagged: DataFrame, members: Sequence[_Member]) -> DataFr
     counts = {member.dataset: max(member.portions, 1) for member in members}
     counts = F.broadcast(small_table(flagged.sparkSession, counts.items(), "dataset string, portions int"))
     rows = derive(flagged.join(counts, "dataset"), portion="int(pmod(place, portions))").drop("portions")
+    rows = spread(rows, "portion", F.expr(f"pmod(place >> 32, {_FILES_PER_PORTION})"))
     if heads := [member for member in members if member.plan.source]:
         blocks = {member.key: Ensemble(member.plan.architecture, {0: member.source_tensors}) for member in heads}
-        featured = with_features(_for_members(spread(rows, "place"), heads), blocks)
+        featured = with_features(_for_members(rows, heads), blocks)
         featured = project(featured, "portion", "place", "target", "trains", "features", dataset="model_id")
         for member in heads:
             member.dataset = member.key
@@ -306,7 +312,7 @@ def _train_together(portions: DataFrame, active: list[_Member], settings: Traini
 def _validate(rows: DataFrame, members: Sequence[_Member], networks: Mapping[str, Ensemble]) -> dict[str, Row]:
     """The loss and confusion rates of each member's network on the samples that the member does not train on."""
     held_out = _for_members(rows, members).where("NOT trains[split]")
-    outputs = member_outputs(spread(held_out, "place"), networks, np.float32)
+    outputs = member_outputs(held_out, networks, np.float32)
     users: dict[str, list[int]] = {}
     for job, member in enumerate(members):
         formula = sample_loss(member.settings.loss, "output", "target", member.settings.hinge_margin)

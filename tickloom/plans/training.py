@@ -31,7 +31,7 @@ from tickloom.plans.markets import cn_market, us_market
 from tickloom.plans.parallel import side_by_side
 from tickloom.sources.store import Workspace, materialize, scratch_scope
 
-QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, head_start=0.1)
+QUICK = TrainingSettings(channels=2, learning_rate=5e-3, batch_size=64, replicas=3, head_start=0.1)
 QUICK_SEQUENCES = replace(QUICK, channels=8, batch_size=32)
 QUICK_GRID = replace(QUICK, batch_size=32)
 

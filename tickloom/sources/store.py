@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark import Broadcast
@@ -29,6 +30,7 @@ Part = int | str
 # Session setting: how many parts, such as years, one job builds and commits.
 PARTS_PER_COMMIT = "spark.tickloom.store.partsPerCommit"
 
+_build_locks: dict[str, Lock] = {}
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -141,8 +143,9 @@ class Table:
 
     @scratch_scope()
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Reuse the table if it is finished, and build it otherwise."""
-        return (self if self.exists() else self.write(build())).read()
+        """Reuse the table if it is finished, and build it otherwise. Other threads wait for that build."""
+        with _build_locks.setdefault(self.path, Lock()):
+            return (self if self.exists() else self.write(build())).read()
 
     def build_parts(
         self,
