@@ -1,9 +1,11 @@
-"""Contiguous shards whose largest is as small as it can be, with equal texts kept together."""
+"""Contiguous shards whose largest is as small as it can be, with groups of documents kept together."""
 
 from __future__ import annotations
 
 import bisect
+import functools
 import itertools
+import operator
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -11,22 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import aggregate, derive
-from tickloom.llm.documents import doc_id, text_bytes
+from tickloom.llm.documents import doc_id, scan_width, text_bytes
 from tickloom.llm.prefix_sums import with_sums_before
-from tickloom.sources.store import materialize, release
+from tickloom.sources.store import materialize, release, scratch_scope
 
 _GROUPS_PER_PAGE = 128
+_MOST_PUSHED_RANGES = 64
 
 Result = TypeVar("Result")
 
 
-def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8, group_by: str = "text") -> DataFrame:
     """One row per document with its ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
-    A document's ``size`` is its UTF-8 bytes plus ``row_overhead``; ``text_crc32`` lets a reader verify it. Equal
-    texts form a group that is never split, null and empty texts being one group. Groups are laid end to end in the
-    order of their SHA-256, so each shard is a random sample. A binary search finds the smallest ``capacity`` at
-    which greedy filling needs no more than ``shards``, and the line is cut as evenly as that capacity allows.
+    A document's ``size`` is its UTF-8 bytes plus ``row_overhead``; ``text_crc32`` lets a reader verify it. Rows that
+    are equal in the column ``group_by`` form a group that is never split, null and empty values being one group.
+    Groups are laid end to end in the order of their SHA-256 ``digest``, so each shard is a random sample. A binary
+    search finds the smallest ``capacity`` at which greedy filling needs no more than ``shards``, and the line is cut
+    as evenly as that capacity allows.
 
     Shards stay empty only if there are fewer groups than shards. Repeated rows and null ids get slots of their own.
     """
@@ -36,23 +40,22 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8) -> DataFr
         doc_id(),
         (F.length(text_bytes()).cast("bigint") + row_overhead).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
-        F.unhex(F.sha2(text_bytes(), 256)).alias("digest"),
+        _group_digest(group_by),
     )
     sizes = materialize(sizes)
     line = materialize(with_sums_before(sizes, ["digest", "doc_id"], bytes_before="size", rows_before="1"))
     groups = aggregate(
         line, ["digest"], low="min(bytes_before)", high="max(bytes_before + size)", first_row="min(rows_before)"
     )
-    pages = materialize(
-        aggregate(
-            groups,
-            [f"first_row div {_GROUPS_PER_PAGE} AS page"],
-            low="min(low)",
-            high="max(high)",
-            largest="max(high - low)",
-            starts="sort_array(collect_list(low))",
-        )
+    pages = aggregate(
+        derive(groups, page=f"first_row div {_GROUPS_PER_PAGE}").repartitionByRange("page"),
+        ["page"],
+        low="min(low)",
+        high="max(high)",
+        largest="max(high - low)",
+        starts="sort_array(collect_list(low))",
     )
+    pages = materialize(pages.sortWithinPartitions("page"))
     boundaries = _Boundaries(pages)
     capacity = _smallest_capacity(boundaries, shards)
     cuts = boundaries.settle(lambda: _even_cuts(boundaries, shards, capacity))
@@ -61,14 +64,35 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 8) -> DataFr
     placed = line.withColumn("shard", _cuts_reached(F.col("bytes_before"), cuts))
     first_rows = F.broadcast(aggregate(placed, ["shard"], first_row="min(rows_before)"))
     slotted = derive(placed.join(first_rows, "shard"), slot="rows_before - first_row", capacity=f"{capacity}L")
-    return slotted.select("doc_id", "size", "text_crc32", "shard", "slot", "capacity")
+    return slotted.select("doc_id", "size", "text_crc32", "shard", "slot", "capacity", "digest")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int, row_overhead: int = 8, group_by: str = "text") -> None:
+    """Store the rows, with all their columns, as the shards of :func:`assign_shards` in a new Parquet folder.
+
+    Each shard is a subfolder ``shard=N``, which takes the place of any column of that name. Many tasks share a shard,
+    and its files in name order hold its rows in slot order. Texts are shuffled once and never joined, since a row
+    can tell its shard from the digests at which the shards start.
+    """
+    with scratch_scope():
+        starts = aggregate(assign_shards(docs, shards, row_overhead, group_by), ["shard"], digest="min(digest)")
+        cuts = sorted(row.digest for row in starts.collect())[1:]
+    rows = docs.select(_group_digest(group_by), doc_id(), F.struct("*").dropFields("shard").alias("row"))
+    ranges = rows.repartitionByRange(scan_width(docs), "digest", "doc_id")
+    placed = ranges.withColumn("shard", _cuts_reached(F.col("digest"), cuts))
+    ordered = placed.sortWithinPartitions("shard", "digest", "doc_id")
+    ordered.select("row.*", "shard").write.partitionBy("shard").parquet(folder)
+
+
+def _group_digest(group_by: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(group_by).cast("string"), F.lit("")), 256)).alias("digest")
 
 
 class _Boundaries:
     """The byte offsets at which the line of groups may be cut.
 
-    They stay in Spark as pages of neighbouring groups. Only the pages in which a trial cut falls are fetched, so
-    what is held here follows the number of shards and not that of documents.
+    They stay in Spark as pages of neighbouring groups, stored in order. Only the pages in which a trial cut falls
+    are fetched, so what is read and held here follows the number of shards and not that of documents.
     """
 
     def __init__(self, pages: DataFrame):
@@ -94,23 +118,35 @@ class _Boundaries:
             result = walk()
             if not self._missed:
                 return result
-            wanted = sorted(self._missed)
-            holds_one = _cuts_reached(F.col("high") - 1, wanted) > _cuts_reached(F.col("low") - 1, wanted)
-            found = self._pages.where(holds_one).select("starts", "high").collect()
+            found = self._pages.where(_holds_any(sorted(self._missed))).select("starts", "high").collect()
             self._fetched = sorted(self._fetched + [[*page.starts, page.high] for page in found])
 
 
+def _holds_any(offsets: Sequence[int]) -> Column:
+    """Whether a page holds one of the sorted offsets. The plain ranges reach the scan, which skips all other files."""
+    step = -(-len(offsets) // _MOST_PUSHED_RANGES)
+    runs = [offsets[first : first + step] for first in range(0, len(offsets), step)]
+    is_near = functools.reduce(operator.or_, (F.expr(f"low <= {run[-1]}L AND high > {run[0]}L") for run in runs))
+    if step == 1:
+        return is_near
+    return is_near & (_cuts_reached(F.col("high") - 1, offsets) > _cuts_reached(F.col("low") - 1, offsets))
+
+
 def _smallest_capacity(boundaries: _Boundaries, shards: int) -> int:
-    def fits(capacity: int) -> bool:
+    def fill_greedily(capacity: int) -> int:
         filled = 0
         for _ in range(shards):
             filled = boundaries.around(filled + capacity)[0]
-        return filled == boundaries.total
+        return filled
+
+    def fits(capacity: int) -> bool:
+        return boundaries.settle(lambda: fill_greedily(capacity)) == boundaries.total
 
     # No shard wastes as much as a whole group, so the mean plus the largest group is always enough.
     mean = -(-boundaries.total // shards)
     candidates = range(max(mean, boundaries.largest_group), mean + boundaries.largest_group + 1)
-    return candidates[bisect.bisect_left(candidates, True, key=lambda size: boundaries.settle(lambda: fits(size)))]
+    # A group far above the mean decides the capacity alone, and one trial shows that.
+    return candidates[0 if fits(candidates[0]) else bisect.bisect_left(candidates, True, key=fits)]
 
 
 def _even_cuts(boundaries: _Boundaries, shards: int, capacity: int) -> list[int]:
@@ -142,7 +178,7 @@ def _even_cuts(boundaries: _Boundaries, shards: int, capacity: int) -> list[int]
     return edges[1:-1]
 
 
-def _cuts_reached(offset: Column, cuts: Sequence[int], passed: int = 0) -> Column:
+def _cuts_reached(offset: Column, cuts: Sequence[int | bytes], passed: int = 0) -> Column:
     """How many of the sorted cuts are at or below an offset, as a tree of comparisons."""
     if not cuts:
         return F.lit(passed)
