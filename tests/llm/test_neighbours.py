@@ -43,6 +43,14 @@ def test_factor_one_is_exact_with_ties_and_odd_rows(spark):
     assert sorted(found.collect()) == sorted(brute_force(rows, 20))
 
 
+def test_a_stored_index_is_searched_without_a_rebuild(spark, workspace):
+    rows = random_rows(200, 5)
+    table = vectors(spark, rows)
+    index = VectorIndex.from_table(workspace.save("index", VectorIndex.build(table, shard_rows=70, leaf_size=8).rows))
+    assert index.shards == 3
+    assert sorted(index.search(table.where("vec_id % 20 = 0"), 5).collect()) == sorted(brute_force(rows, 5))
+
+
 def test_the_tuned_factor_prunes_and_keeps_its_recall(spark):
     rows = random_rows(3000, 24)
     table = vectors(spark, rows)

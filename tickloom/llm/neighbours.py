@@ -52,6 +52,11 @@ class VectorIndex:
         schema = dealt.selectExpr("shard", "dims", "vec_id", "embedding", "0L AS slot", "0D AS radius").schema
         return cls(materialize(dealt.groupBy("shard", "dims").applyInArrow(arrange_shard, schema.toNullable())), shards)
 
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> VectorIndex:
+        """The index whose ``rows`` were stored earlier."""
+        return cls(rows, (rows.agg(F.max("shard")).first()[0] or 0) + 1)
+
     def search(self, queries: DataFrame, k: int, factor: float = EXACT, block_rows: int = 8192) -> DataFrame:
         """Each query's ``k`` nearest among the rows of other ids: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -53,9 +53,10 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     schema = "doc_id bigint, part int, part_offset bigint, doc_tokens bigint, ids binary"
     encoded = materialize(docs.select(doc_id(), text_bytes().alias("text")).mapInArrow(encode, schema), "zstd")
     totals = aggregate(encoded, ["part"], tokens="sum(doc_tokens)")
-    bases = project(totals, "part", base=sum_before("tokens", [], "part"))
+    # One row per task of the first pass, which bounds both this window and the broadcast.
+    bases = F.broadcast(project(totals, "part", base=sum_before("tokens", [], "part")))
 
-    placed = derive(encoded.join(F.broadcast(bases), "part"), doc_offset="base + part_offset")
+    placed = derive(encoded.join(bases, "part"), doc_offset="base + part_offset")
     # Measuring the ids here makes Spark fetch them once per document instead of once per piece.
     windows = f"sequence(doc_offset div {sequence_length}, (doc_offset + length(ids) div 4 - 1) div {sequence_length})"
     pieces = derive(
