@@ -61,9 +61,8 @@ def test_bad_backtest_requests_fail(spark, workspace, odd_data):
 
 
 def test_signals_can_be_limited_to_years(spark, odd_data):
-    assert backtests.signal_returns(spark, odd_data, (2023, 2023)).selectExpr("year(date)").distinct().collect() == [
-        (2023,)
-    ]
+    limited = backtests.signal_returns(spark, odd_data, years=(2023, 2023))
+    assert limited.selectExpr("year(date)").distinct().collect() == [(2023,)]
 
 
 def test_curves_keep_their_sign_after_ruin(spark):
