@@ -7,7 +7,7 @@ import pytest
 from tests.support import data_files, day
 from tickloom.operators.charts import ChartSpec
 from tickloom.operators.profiling import select_rows
-from tickloom.plans import backtests, charts, forecasts, samples, sequences
+from tickloom.plans import backtests, charts, datasets, forecasts, samples, sequences
 from tickloom.plans.datasets import chart_anchors
 from tickloom.plans.markets import cn_market, us_market
 
@@ -39,6 +39,23 @@ def test_a_one_year_build_reads_that_year_and_its_warm_up(spark, odd_data, works
     assert {row[1] for row in nearby.panel.where("year < 2024").groupBy("stock_id").count().collect()} == {40}
 
 
+def test_the_looks_of_a_grid_share_one_scan_shuffle_and_sort(spark, odd_data, workspace, monkeypatch):
+    plans = []
+
+    def watched(*arguments):
+        plans.append(plan_of(anchors := chart_anchors(*arguments)))
+        return anchors
+
+    monkeypatch.setattr(datasets, "chart_anchors", watched)
+    for _ in range(2):
+        datasets.build_chart_datasets(cn_market(spark, odd_data), [ChartSpec(5), ChartSpec(20)], ["month"], workspace)
+    assert len(plans) == 2
+    for plan in plans:
+        own_steps, shared, _ = plan.partition("InMemoryRelation")
+        assert shared and not re.search(r"Exchange|Sort \[|FileScan", own_steps)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_second_backtest_reads_only_its_years_of_the_stored_returns(spark, odd_data, workspace, tmp_path):
     backtests.backtest_summary(spark, odd_data, workspace.root)
     stored = data_files(tmp_path, "period_returns")

@@ -61,6 +61,11 @@ class ChartSpec:
     def width(self) -> int:
         return 3 * self.days
 
+    @property
+    def rows_needed(self) -> int:
+        """The bars behind one chart: those that it shows, and the warm-up of its averages."""
+        return self.days + max(self.averages, default=0)
+
     @property
     def volume_rows(self) -> int:
         return self.height // 5 if self.volume else 0

@@ -11,9 +11,15 @@ from tickloom.functions.frames import union_all
 from tickloom.functions.images import to_png
 from tickloom.operators import charts, windows
 from tickloom.operators.charts import ChartSpec
-from tickloom.plans.datasets import ARCHIVE_CHART, archive_charts, build_chart_dataset, chart_anchors, kept
+from tickloom.plans.datasets import (
+    ARCHIVE_CHART,
+    archive_charts,
+    build_chart_dataset,
+    build_chart_datasets,
+    chart_anchors,
+    kept,
+)
 from tickloom.plans.markets import Market, cn_market, for_both_markets, us_market
-from tickloom.plans.parallel import side_by_side
 from tickloom.sources.archive import unsound_shards
 from tickloom.sources.store import Workspace
 from tickloom.sources.tables import load_table
@@ -50,14 +56,12 @@ def chart_dataset_build(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def chart_dataset_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the US bar charts of all look-backs and rebalancing frequencies."""
-    workspace = Workspace(spark, out_dir)
-    market = us_market(spark, data_dir).stored_in(workspace)
-
-    def build(days: int) -> DataFrame:
-        samples = build_chart_dataset(market, ChartSpec(days), list(FREQUENCIES), workspace)
-        return samples.selectExpr(f"{days} AS ws", "freq", *_DIGEST, "period_ret", "ewma_var", "market_cap")
-
-    return union_all(side_by_side(spark, build, charts.IMAGE_HEIGHTS))
+    specs = [ChartSpec(days) for days in charts.IMAGE_HEIGHTS]
+    built = build_chart_datasets(us_market(spark, data_dir), specs, list(FREQUENCIES), Workspace(spark, out_dir))
+    return union_all(
+        samples.selectExpr(f"{spec.days} AS ws", "freq", *_DIGEST, "period_ret", "ewma_var", "market_cap")
+        for spec, samples in zip(specs, built)
+    )
 
 
 def chart_rejection_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from tickloom.operators.incremental import with_year
 from tickloom.operators.returns import FORWARD_RETURNS, by_period
 from tickloom.operators.samples import targets, with_return_labels
 from tickloom.plans.markets import Market
+from tickloom.plans.parallel import side_by_side
 from tickloom.sources import archive
-from tickloom.sources.store import Workspace, materialize
+from tickloom.sources.store import Workspace, commit_groups, materialize, scoped_cache, scratch_scope
 from tickloom.sources.tables import load_table
 
 ARCHIVE_CHART = charts.ChartSpec(5)
@@ -82,13 +84,32 @@ def build_chart_dataset(
     """
 
     def find_anchors(some_years: Sequence[int]) -> DataFrame:
-        nearby = market.around(some_years, spec.days + max(spec.averages, default=0), workspace)
+        nearby = market.around(some_years, spec.rows_needed, workspace)
         return chart_anchors(nearby, spec, freqs, _STORED_VALUES, some_years)
 
-    folder = workspace.folder(f"{market.name}/charts/{spec.name}/{_joined(freqs)}")
+    folder = _chart_folder(workspace, market, spec, freqs)
     return _store_by_year(folder, market.years if years is None else years, find_anchors, rebuild)
 
 
+def build_chart_datasets(
+    market: Market, specs: Sequence[charts.ChartSpec], freqs: Sequence[str], workspace: Workspace
+) -> list[DataFrame]:
+    """All years of :func:`build_chart_dataset` in several looks, which share one scan, shuffle and sort of a panel."""
+    market, spark = market.stored_in(workspace), workspace.spark
+    folders = {spec: _chart_folder(workspace, market, spec, freqs) for spec in specs}
+
+    def store(nearby: Market, years: Sequence[int], spec: charts.ChartSpec) -> None:
+        _store_by_year(folders[spec], years, partial(chart_anchors, nearby, spec, freqs, _STORED_VALUES), False)
+
+    finished = [folder.table("samples").parts() for folder in folders.values()]
+    for years in commit_groups(spark, (year for year in market.years if any(year not in each for each in finished))):
+        with scratch_scope():
+            nearby = market.around(years, max(spec.rows_needed for spec in specs), workspace)
+            scoped_cache(nearby.histories)
+            side_by_side(spark, partial(store, nearby, years), folders)
+    return [build_chart_dataset(market, spec, freqs, workspace) for spec in specs]
+
+
 def build_sequence_dataset(
     market: Market,
     days: int,
@@ -128,6 +149,10 @@ def _joined(freqs: Sequence[str]) -> str:
     return "-".join(frequency(name).name for name in freqs)
 
 
+def _chart_folder(workspace: Workspace, market: Market, spec: charts.ChartSpec, freqs: Sequence[str]) -> Workspace:
+    return workspace.folder(f"{market.name}/charts/{spec.name}/{_joined(freqs)}")
+
+
 def _sequence_folder(workspace: Workspace, market: Market, days: int, freqs: Sequence[str]) -> Workspace:
     return workspace.folder(f"{market.name}/sequences/{days}/{_joined(freqs)}")
 

@@ -46,7 +46,7 @@ class Market:
         """The panel with its stocks spread over all cores, for cutting and drawing windows without another shuffle."""
         if self.stored_panel is None:
             return build_panel(spread(self.bars, "stock_id"), self.calendar)
-        return spread(self.stored_panel, "stock_id")
+        return spread(self.stored_panel, "stock_id").sortWithinPartitions("stock_id", "date")
 
     @cached_property
     def years(self) -> list[int]:

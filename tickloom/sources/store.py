@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()
@@ -78,14 +78,30 @@ def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
     return shared
 
 
+def scoped_cache(rows: DataFrame) -> None:
+    """Keep rows on the executors until the end of the :func:`scratch_scope`; lost ones are computed again.
+
+    Unlike :func:`materialize` this keeps their partitioning and order, so plans over them neither shuffle nor sort.
+    """
+    if scope := _scope.get():
+        scope.callback(rows.unpersist)
+    rows.persist().count()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free on exit what was materialized or broadcast inside. The result must be stored or collected by then."""
+    """Free on exit what was materialized, cached or broadcast inside. The result must be stored or collected first."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
+def commit_groups(spark: SparkSession, parts: Iterable[Part], size: int | None = None) -> list[list[Part]]:
+    """Parts in order, in the groups that one job builds and commits. The size is by default a session setting."""
+    ordered, size = sorted(parts), size or int(spark.conf.get(PARTS_PER_COMMIT, "10"))
+    return [ordered[start : start + size] for start in range(0, len(ordered), size)]
+
+
 class Table:
     """A stored table with one writer at a time.
 
@@ -159,11 +175,10 @@ class Table:
         ``parts_per_commit``, by default a session setting, trades passes over the input against the
         work that a stop can lose.
         """
-        pending = sorted(set(parts) if rebuild else set(parts) - self.parts())
-        size = parts_per_commit or int(self.spark.conf.get(PARTS_PER_COMMIT, "10"))
-        for start in range(0, len(pending), size):
+        pending = set(parts) if rebuild else set(parts) - self.parts()
+        for group in commit_groups(self.spark, pending, parts_per_commit):
             with scratch_scope():
-                self.write_parts(build(pending[start : start + size]), pending[start : start + size])
+                self.write_parts(build(group), group)
         return self if self.exists() else self.write_parts(build([]), [])
 
     def unused_folders(self) -> list[str]:

@@ -36,10 +36,9 @@ def cn_bar_feed(workspace: Workspace, unit: str = "month") -> Feed:
 
 def latest_chart_feed(workspace: Workspace, spec: ChartSpec, unit: str = "month") -> Feed:
     """Every Chinese stock's chart as of its latest day, or the reason why there is none."""
-    needed = spec.days + max(spec.averages, default=0)
 
     def last_bars(bars: DataFrame, *keys: str) -> DataFrame:
-        return top_rows(bars, keys, "date DESC", needed, "_age").drop("_age")
+        return top_rows(bars, keys, "date DESC", spec.rows_needed, "_age").drop("_age")
 
     def period_tails(lines: DataFrame) -> DataFrame:
         return last_bars(cleaning.clean_cn_daily(lines, keep=("period",)), "stock_id", "period")
