@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tickloom.llm import jobs
 from tickloom.llm.exact_dedup import drop_exact_duplicates
 from tickloom.llm.mixing import mix
-from tickloom.llm.packing import pack
 from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.sources.store import Workspace, scratch_scope
@@ -42,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, each with its token ``ids`` and their checksum."""
-    pieces = pack(docs, jobs.tokenizer_file(jobs.WORD_TOKENIZER), jobs.WORD_END_ID, jobs.SEQUENCE_LENGTH)
-    return jobs.packing_report(pieces, "ids")
+    return jobs.packed_pieces(docs, "ids")
 
 
 STAGES = [

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import documents, in_any_order, odd_rows, words_of
+from tickloom.llm import mixing
 from tickloom.llm.jobs import cycled_weights
 from tickloom.llm.mixing import mix, plan_mix
 from tickloom.llm.prefix_sums import with_sums_before
@@ -60,6 +61,24 @@ def test_the_mix_holds_exactly_the_planned_words(spark):
     assert sums(((row.source, row.doc_id), len(words_of(row.text))) for row in taken) == planned
 
 
+def test_the_order_of_the_mix_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    orders = []
+    for tasks in (1, 7):
+        monkeypatch.setattr(mixing, "scan_width", lambda rows: tasks)
+        mixed = mix(documents(spark, odd_rows(), tasks), weights(spark, {"s0": 1, "s2": 2, "s3": 2}))
+        orders.append([(row.doc_id, row.text) for row in mixed.collect()])
+    assert orders[0] == orders[1] != in_any_order(orders[0])
+
+
+def test_rows_without_an_id_are_drawn_at_random_and_spread_over_the_tasks(spark):
+    docs = documents(spark, [(None, "w " * size) for size in range(1, 201)])
+    mixed = mix(docs, weights(spark, {"web": 1}), total_words=10_000)
+    taken = mixed.selectExpr("text", "spark_partition_id() AS task").collect()
+    sizes = [len(words_of(row.text)) for row in taken]
+    assert sum(sizes) == 10_000 and max(sizes) > 190
+    assert max(Counter(row.task for row in taken).values()) < len(taken) / 2
+
+
 def test_the_cut_can_fall_deep_inside_a_repeated_long_text(spark):
     docs = documents(spark, [(1, " a\n" * 200_000)] * 3)
     taken = mix(docs, weights(spark, {"web": 1}), total_words=350_000).collect()

@@ -56,16 +56,16 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> Da
     return numbered.select("source", F.lit(list(cycle))[(F.col("number") % len(cycle)).cast("int")].alias("weight"))
 
 
-def packing_report(pieces: DataFrame, *more: str) -> DataFrame:
-    """Where each piece comes from, the checksum of its ids, where it goes, and any ``more`` of its columns."""
+def packed_pieces(docs: DataFrame, *more: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack a stored table: where each piece comes from, its checksum, where it goes, and ``more`` of its columns."""
+    pieces = pack(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), WORD_END_ID, SEQUENCE_LENGTH, in_file_order=True)
     origin = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return pieces.selectExpr(*origin, "sequence_id", "offset", "doc_offset", *more)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list the pieces."""
-    docs = load_table(spark, data_dir, "documents")
-    return packing_report(pack(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), WORD_END_ID, SEQUENCE_LENGTH))
+    return packed_pieces(load_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:

@@ -10,6 +10,8 @@ from tickloom.llm.documents import BLANK, NOT_BLANK, doc_id, scan_width, text_or
 from tickloom.llm.prefix_sums import sum_before, with_sums_before
 from tickloom.sources.store import materialize
 
+_LAST_PLACE = (1 << 62) - 1
+
 
 def plan_mix(
     docs: DataFrame, weights: DataFrame, total_words: int | None = None, max_epochs: int = 3, seed: int = 0
@@ -22,8 +24,8 @@ def plan_mix(
     of their ids, and the running sum of their sizes is cut at the rounded target, inside a document if need be.
 
     Null is a source of its own. A source without a positive weight gives nothing, nor does a null or blank text,
-    whose ``size`` is 0. Rows that share an id are taken one after the other, shortest first. The result depends
-    only on the rows and the seed.
+    whose ``size`` is 0. Rows that share an id are taken one after the other, shortest first, and a row without an id
+    is drawn by its text. The result depends only on the rows and the seed.
     """
     sizes = materialize(docs.select(doc_id(), _source_key(), _draw(seed), word_count(text_or_empty()).alias("size")))
     budgets = _budgets(sizes, weights, total_words, max_epochs)
@@ -48,7 +50,8 @@ def mix(
     """The mix of :func:`plan_mix` itself: a row of ``docs`` for each time it is taken, in random order.
 
     All columns are unchanged, except that the last document of a source may have its ``text`` cut short. Texts
-    are shuffled once, since each row can tell its fate from the place where its source is cut.
+    are shuffled once, since each row can tell its fate from the place where its source is cut. Partitions are
+    consecutive ranges of one order, which does not depend on their number.
     """
     plan = plan_mix(docs, weights, total_words, max_epochs, seed).withColumn("source_key", _source_key())
     last_taken = "max(struct(draw, words_left)) FILTER (WHERE words_left > 0)"
@@ -59,12 +62,15 @@ def mix(
     copies = project(
         derive(counted.where("epochs > 0"), epoch="explode(sequence(1, epochs))"),
         "row",
-        place="xxhash64(source_key, draw, epoch)",
+        place=f"xxhash64(source_key, draw, epoch) & {_LAST_PLACE}",
         words_left="IF(epoch > whole_epochs AND draw = cut.draw, cut.words_left, NULL)",
     )
     size_at_cut = F.when(F.col("words_left").isNotNull(), word_count(F.col("row.text")))
-    shuffled = copies.repartition(scan_width(docs), "place").withColumn("size", size_at_cut)
-    allowed = derive(shuffled, words_left=f"words_left - {sum_before('size', ['place'], 'size')}")
+    # Places are uniform, so equal ranges need no sample, which would read the texts a second time.
+    tasks = scan_width(docs)
+    ranges = derive(copies, range_no=f"int(place div {_LAST_PLACE // tasks + 1})").repartitionById(tasks, "range_no")
+    words_before = sum_before("size", ["place", "range_no"], "size, xxhash64(row.text)")
+    allowed = derive(ranges.withColumn("size", size_at_cut), words_left=f"words_left - {words_before}")
     first_words = F.concat(F.lit(f"^(?:{BLANK}*+{NOT_BLANK}++){{"), F.col("words_left").cast("string"), F.lit("}+"))
     shortened = F.call_function("regexp_extract", F.col("row.text"), first_words, F.lit(0))
     text = F.when(F.col("words_left") < F.col("size"), shortened).otherwise(F.col("row.text"))
@@ -78,8 +84,9 @@ def _source_key() -> Column:
 
 
 def _draw(seed: int) -> Column:
-    """A random 60-bit number that only the seed and the document's id decide."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string")))
+    """A random 60-bit number that only the seed and the document's id, or else its text, decide."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.md5(text_or_empty()))
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), name))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint").alias("draw")
 
 

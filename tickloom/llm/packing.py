@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,9 @@ from tickloom.llm.tokenizing import BATCH_BYTES, SharedTokenizer
 from tickloom.sources.store import materialize
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 2048) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 2048, in_file_order: bool = False
+) -> DataFrame:
     """One boundary record for each piece that a document contributes to a sequence.
 
     The first pass encodes each partition where it lies and stores the ids with their place in the partition.
@@ -26,6 +29,9 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     and no id is shuffled, so documents follow one another in the order of the input's partitions and rows; sort
     the input for another order. Every sequence but the last is full.
 
+    Spark deals a table's files to partitions by their sizes and the number of cores. With ``in_file_order``, rows
+    read from one stored table keep the order in which they were written, so any cluster cuts the same sequences.
+
     A piece holds ``length`` of its document's ``doc_tokens`` ids, from ``start`` on, and lies at ``offset`` in
     sequence ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers. A null or empty text
     is just ``end_id``, and a long one spans several sequences. Repeated rows are packed as often as they occur;
@@ -33,30 +39,19 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     """
     if sequence_length < 1:
         raise ValueError("a sequence holds at least one token")
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, tokens = TaskContext.get().partitionId(), 0
-        for batch in bounded_batches(batches, BATCH_BYTES):
-            ids, bounds = tokenizer.encode(batch["text"], end_id)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "part": np.full(len(batch), part, np.int32),
-                    "part_offset": tokens + bounds[:-1],
-                    "doc_tokens": np.diff(bounds),
-                    "ids": binary_column(ids, bounds).cast(pa.binary()),
-                }
-            )
-            tokens += len(ids)
-
-    schema = "doc_id bigint, part int, part_offset bigint, doc_tokens bigint, ids binary"
-    encoded = materialize(docs.select(doc_id(), text_bytes().alias("text")).mapInArrow(encode, schema), "zstd")
-    totals = aggregate(encoded, ["part"], tokens="sum(doc_tokens)")
-    # One row per task of the first pass, which bounds both this window and the broadcast.
-    bases = F.broadcast(project(totals, "part", base=sum_before("tokens", [], "part")))
+    texts = docs.select(
+        doc_id(),
+        text_bytes().alias("text"),
+        (F.input_file_name() if in_file_order else F.lit("")).alias("file"),
+        (F.input_file_block_start() if in_file_order else F.lit(0).cast("bigint")).alias("block"),
+    )
+    encoded = materialize(_encode_runs(texts, SharedTokenizer(docs.sparkSession, tokenizer_path), end_id), "zstd")
+    totals = aggregate(encoded, ["file", "block", "part", "run"], tokens="sum(doc_tokens)")
+    # One row per partition or file split, which bounds both this window and the broadcast.
+    # Shorter names go first, since Spark pads the numbers of its files to five digits only.
+    bases = project(totals, "part", "run", base=sum_before("tokens", [], "length(file), file, block, part"))
 
-    placed = derive(encoded.join(bases, "part"), doc_offset="base + part_offset")
+    placed = derive(encoded.join(F.broadcast(bases), ["part", "run"]), doc_offset="base + run_offset")
     # Measuring the ids here makes Spark fetch them once per document instead of once per piece.
     windows = f"sequence(doc_offset div {sequence_length}, (doc_offset + length(ids) div 4 - 1) div {sequence_length})"
     pieces = derive(
@@ -92,3 +87,30 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
         ids=f"binary(array_join(CAST(pieces.ids AS array<string>), '') || {padding})",
         boundaries="transform(pieces, p -> struct(p.offset, p.doc_id, p.start, p.length))",
     )
+
+
+def _encode_runs(texts: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFrame:
+    """Each document's ids and their place in its ``run``: the rows that one task has from one block of a file."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, filled = {}, Counter()
+        for batch in bounded_batches(batches, BATCH_BYTES):
+            ids, bounds = tokenizer.encode(batch["text"], end_id)
+            splits = zip(batch["file"].to_pylist(), batch["block"].to_pylist())
+            runs, offsets = [numbers.setdefault(split, len(numbers)) for split in splits], []
+            for run, tokens in zip(runs, np.diff(bounds).tolist()):
+                offsets.append(filled[run])
+                filled[run] += tokens
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in ("doc_id", "file", "block")},
+                    "part": np.full(len(batch), TaskContext.get().partitionId(), np.int32),
+                    "run": pa.array(runs, pa.int32()),
+                    "run_offset": pa.array(offsets, pa.int64()),
+                    "doc_tokens": np.diff(bounds),
+                    "ids": binary_column(ids, bounds).cast(pa.binary()),
+                }
+            )
+
+    place = "file string, block bigint, part int, run int, run_offset bigint"
+    return texts.mapInArrow(encode, f"doc_id bigint, {place}, doc_tokens bigint, ids binary")
