@@ -86,11 +86,15 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise ValueError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows. A source of unknown size counts as the largest possible."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+
+
 def task_count(rows: DataFrame, bytes_per_task: int = _INPUT_BYTES_PER_TASK) -> int:
     """One task per ``bytes_per_task`` of the files behind the rows, without a limit, and at least one per core."""
-    spark = rows.sparkSession
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+    spark, size = rows.sparkSession, input_bytes(rows)
     tasks = size // bytes_per_task if size < _UNKNOWN_SIZE else int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, tasks)
 
