@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import documents, in_any_order, odd_rows, words_of
-from tickloom.llm import mixing
+from tickloom.llm import mixing, skew
 from tickloom.llm.jobs import cycled_weights
 from tickloom.llm.mixing import mix, plan_mix
 from tickloom.llm.prefix_sums import with_sums_before
@@ -61,9 +61,10 @@ def test_the_mix_holds_exactly_the_planned_words(spark):
     assert sums(((row.source, row.doc_id), len(words_of(row.text))) for row in taken) == planned
 
 
-def test_the_order_of_the_mix_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+def test_the_mix_is_the_same_on_more_tasks_and_with_too_many_sources_to_broadcast(spark, monkeypatch):
     orders = []
-    for tasks in (1, 7):
+    for tasks, broadcast_bytes in [(1, 1 << 20), (7, 0)]:
+        monkeypatch.setattr(skew, "_MAX_BROADCAST_BYTES", broadcast_bytes)
         monkeypatch.setattr(mixing, "scan_width", lambda rows: tasks)
         mixed = mix(documents(spark, odd_rows(), tasks), weights(spark, {"s0": 1, "s2": 2, "s3": 2}))
         orders.append([(row.doc_id, row.text) for row in mixed.collect()])

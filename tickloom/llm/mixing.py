@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.frames import aggregate, derive, project
 from tickloom.llm.documents import BLANK, NOT_BLANK, doc_id, scan_width, text_or_empty, word_count
 from tickloom.llm.prefix_sums import sum_before, with_sums_before
+from tickloom.llm.skew import look_up
 from tickloom.sources.store import materialize
 
 _LAST_PLACE = (1 << 62) - 1
@@ -29,9 +30,9 @@ def plan_mix(
     """
     sizes = materialize(docs.select(doc_id(), _source_key(), _draw(seed), word_count(text_or_empty()).alias("size")))
     budgets = _budgets(sizes, weights, total_words, max_epochs)
-    placed = with_sums_before(sizes, ["draw", "size"], ["source_key"], words_before="size").join(budgets, "source_key")
+    placed = with_sums_before(sizes, ["draw", "size"], ["source_key"], words_before="size")
     return project(
-        derive(placed, words_left="last_epoch_words - words_before"),
+        derive(look_up(placed, budgets, "source_key", "draw"), words_left="last_epoch_words - words_before"),
         "doc_id",
         "source_key.source",
         "size",
@@ -58,7 +59,7 @@ def mix(
     cuts = materialize(aggregate(plan, ["source_key", "whole_epochs"], cut=last_taken))
 
     rows = docs.where(text_or_empty().rlike(NOT_BLANK)).select(_source_key(), _draw(seed), F.struct("*").alias("row"))
-    counted = derive(rows.join(cuts, "source_key"), epochs="whole_epochs + IF(draw <= cut.draw, 1, 0)")
+    counted = derive(look_up(rows, cuts, "source_key", "draw"), epochs="whole_epochs + IF(draw <= cut.draw, 1, 0)")
     copies = project(
         derive(counted.where("epochs > 0"), epoch="explode(sequence(1, epochs))"),
         "row",
@@ -91,7 +92,7 @@ def _draw(seed: int) -> Column:
 
 
 def _budgets(sizes: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int) -> DataFrame:
-    """Each source's target, as whole epochs and the words of a last one. Stored, so that Spark knows its size."""
+    """Each source's target, as whole epochs and the words of a last one. Stored, so that its size is known."""
     stated = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     totals = aggregate(sizes, ["source_key"], source_size="sum(size)").join(stated, "source_key", "left")
     sources = materialize(derive(totals, weight="coalesce(weight, 0)", cap=f"source_size * {max_epochs}"))

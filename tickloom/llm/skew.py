@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.frames import derive, project
+from tickloom.functions.frames import derive, input_bytes, project
 from tickloom.sources.store import materialize
 
 # A key is hot if it holds at least one row in this many. So there cannot be more, which bounds the broadcast.
 _MAX_HOT_KEYS = 100_000
 _MIN_HOT_ROWS = 32
 
+_MAX_BROADCAST_BYTES = 8 << 20
+
 
 def hottest(counts: DataFrame, key: str, total: int) -> DataFrame:
     """The hot keys by their ``count`` among ``total`` rows, each with as many ``salts`` as rows are left per salt."""
@@ -34,3 +36,10 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot
     dealt = derive(with_salts(rows, hot, key), salt=f"int(pmod(xxhash64({spread_by}), salts))")
     copied = derive(with_salts(table, hot, key), salt="explode(sequence(0, salts - 1))")
     return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], "left")
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join rows to a stored table with a row per key: broadcast if its files are small, and salted if not."""
+    if input_bytes(stored) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), key, "left")
+    return salted_join(rows, stored, key, spread_by).drop("salt")
