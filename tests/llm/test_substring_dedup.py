@@ -25,8 +25,8 @@ def by_counting_every_window(rows, length):
         yield row[0], len(text), spans, bytes(byte for byte, gone in zip(text, covered) if not gone)
 
 
-def check(spark, rows, length, **sizes):
-    found = remove_repeats(documents(spark, rows), length, **sizes).collect()
+def check(spark, rows, length, partitions=3, **sizes):
+    found = remove_repeats(documents(spark, rows, partitions), length, **sizes).collect()
     found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in found]
     assert in_any_order(found) == in_any_order(by_counting_every_window(rows, length))
     return {row[0]: row[2] for row in found}
@@ -44,6 +44,21 @@ def test_periodic_text_leaves_few_suffixes(unit):
     assert len(find_anchors(data, np.array([0, len(data)]), WindowShape(400))["anchor"]) < 5
 
 
+def test_adjacent_copies_of_a_periodic_text_go_whole(spark):
+    # The repeated line is made up for the test.
+    rows = [(number, "click here\n" * 100) for number in range(2)]
+    assert check(spark, rows, 400, partitions=1) == {0: [(0, 1100)], 1: [(0, 1100)]}
+
+
+@pytest.mark.parametrize("segment_bytes", [70, 1 << 16])
+def test_a_period_does_not_reach_into_the_text_before(spark, segment_bytes):
+    draw, rows = random.Random(0), []
+    for number in range(200):
+        unit = draw.choice(["ab", "abc", "aabab"])
+        rows.append((number, (unit * 100)[draw.randrange(len(unit)) :][: draw.randint(20, 200)]))
+    check(spark, rows, 24, partitions=1, segment_bytes=segment_bytes)
+
+
 def test_odd_rows_and_repeats_at_the_length_limit(spark):
     letters = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=2000))
     planted = [

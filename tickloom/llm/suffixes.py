@@ -49,6 +49,8 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray, shape: WindowShape) -> di
     lead_hash = np.fromiter((xxh3_64_intdigest(raw[at : at + lead]) for at in anchor.tolist()), np.uint64, len(anchor))
     period = np.diff(anchor, prepend=0)
     suspects = np.flatnonzero((lead_hash[1:] == lead_hash[:-1]) & (text[1:] == text[:-1])) + 1
+    # What is echoed must lie in the same text, not in the one that happens to precede it in the buffer.
+    suspects = suspects[first[suspects] - period[suspects] >= bounds[text[suspects]]]
     stretches = zip(first[suspects].tolist(), (last[suspects] + shape.length).tolist(), period[suspects].tolist())
     echoes = np.zeros(len(anchor) + 1, bool)
     echoes[suspects] = [raw[start:end] == raw[start - shift : end - shift] for start, end, shift in stretches]
