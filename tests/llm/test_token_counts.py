@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, plain_ids, prose
-from tickloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from tickloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, token_totals, tokenizer_file
 from tickloom.llm.token_counts import TokenLedger, count_tokens
+from tickloom.sources.store import Table
 
 
 def counted(spark, rows, name=BYTE_TOKENIZER):
@@ -26,6 +27,15 @@ def totals(ledger):
     return {row[:3]: row[3:] for row in ledger.totals().collect()}
 
 
+@pytest.fixture
+def corpus(spark, tmp_path):
+    """A data folder of odd rows, and their totals under both tokenizers."""
+    folder, rows = str(tmp_path / "data"), odd_rows()
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    sums = recount(rows) | recount(rows, WORD_TOKENIZER)
+    return folder, {(source, lang, name.removesuffix(".json")): each for (source, lang, name), each in sums.items()}
+
+
 def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
     ledger, rows = TokenLedger(spark, str(tmp_path)), odd_rows()
     assert ledger.commit("load/1", counted(spark, rows).unionByName(counted(spark, rows, WORD_TOKENIZER)))
@@ -64,3 +74,36 @@ def test_empty_ledgers_and_batches_have_no_totals(spark, tmp_path):
     assert totals(ledger) == {}
     assert ledger.commit(0, counted(spark, [])) and ledger.commit(1)
     assert totals(ledger) == {}
+
+
+def test_the_job_reaches_whole_totals_through_revisions_deletes_and_a_replay(spark, tmp_path, monkeypatch, corpus):
+    (folder, expected), commit, tried = corpus, TokenLedger.commit, []
+
+    def recorded(ledger, *batch, **options):
+        tried.append(commit(ledger, *batch, **options))
+        return tried[-1]
+
+    monkeypatch.setattr(TokenLedger, "commit", recorded)
+    assert {row[:3]: row[3:] for row in token_totals(spark, folder, str(tmp_path)).collect()} == expected
+
+    entries = Table(spark, str(tmp_path / "token_ledger")).read().where("kind = 'entry'").collect()
+    assert any(entry.n_documents < 0 for entry in entries)
+    assert any(entry.n_documents == 0 and entry.n_tokens > 0 for entry in entries)
+    assert tried == [True, True, True, False]
+
+
+def test_a_stopped_job_goes_on_and_leaves_other_versions_alone(spark, tmp_path, monkeypatch, corpus):
+    (folder, expected), commit = corpus, TokenLedger.commit
+    ledger = TokenLedger(spark, str(tmp_path / "token_ledger"))
+    ledger.commit("another version", counted(spark, odd_rows()))
+
+    def stop_after_deletes(ledger, batch_id, counts=None, deleted=None, **options):
+        commit(ledger, batch_id, counts, deleted, **options)
+        if deleted is not None:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TokenLedger, "commit", stop_after_deletes)
+        token_totals(spark, folder, str(tmp_path))
+    token_totals(spark, folder, str(tmp_path))
+    assert totals(ledger) == expected | recount(odd_rows())

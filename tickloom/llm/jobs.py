@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.frames import union_all
+from tickloom.llm.documents import doc_id, text_or_empty
 from tickloom.llm.exact_dedup import exact_duplicates
 from tickloom.llm.mixing import plan_mix
 from tickloom.llm.neighbours import VectorIndex
@@ -129,11 +131,30 @@ def token_totals(
     batch_id: str = "initial",
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Commit the documents to a token ledger under both tokenizers, and give its totals by source and language."""
+    """Feed the documents to a token ledger under both tokenizers, and give its totals by source and language.
+
+    They arrive as a changing corpus does, in two loads. A tenth comes first as half-length drafts and is then revised,
+    another tenth is deleted and later restored, and one batch is delivered again. The final totals are those of the
+    whole table. After a stop, a run with the same ``out_dir`` and ``batch_id`` applies the missing batches.
+    """
     ledger = TokenLedger(spark, Workspace(spark, out_dir).folder("token_ledger").root)
     docs = load_table(spark, data_dir, "documents")
-    for name in (BYTE_TOKENIZER, WORD_TOKENIZER):
-        ledger.commit(f"{batch_id}-{name}", count_tokens(docs, tokenizer_file(name, tokenizer_dir)))
+    versions = {name: name.removesuffix(".json") for name in (BYTE_TOKENIZER, WORD_TOKENIZER)}
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return union_all(count_tokens(rows, tokenizer_file(name, tokenizer_dir), versions[name]) for name in versions)
+
+    # Rows that share an id, null included, must share a batch, or the later would replace the earlier.
+    tenth, text = F.pmod(F.xxhash64(doc_id()), F.lit(10)), text_or_empty()
+    is_early, is_revised, is_withdrawn = tenth < 5, tenth == 0, tenth == 1
+    early_text = F.when(is_revised, F.left(text, (F.length(text) / 2).cast("int"))).otherwise(text)
+    batches = {
+        "load": (counted(docs.where(is_early).withColumn("text", early_text)), None),
+        "update": (counted(docs.where(~is_early | is_revised)), docs.where(is_withdrawn)),
+        "restore": (counted(docs.where(is_withdrawn)), None),
+    }
+    for step in ("load", "update", "restore", "update"):
+        ledger.commit(f"{batch_id}-{step}", *batches[step], deleted_versions=list(versions.values()))
     return ledger.totals()
 
 

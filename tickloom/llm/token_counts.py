@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -70,13 +70,19 @@ class TokenLedger:
         """Documents, bytes and tokens of every group that has documents. Null is a source or language of its own."""
         return self._read("total", sorted(self._table.parts())[-1:]).drop("doc_id")
 
-    def commit(self, batch_id: str | int, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
+    def commit(
+        self,
+        batch_id: str | int,
+        counts: DataFrame | None = None,
+        deleted: DataFrame | None = None,
+        deleted_versions: Sequence[str] | None = None,
+    ) -> bool:
         """Apply a batch, unless it was applied before, and say whether it was applied now.
 
         ``counts``, from :func:`count_tokens`, inserts documents or revises their count, source or language under
-        that tokenizer version. ``deleted`` lists the ``doc_id`` of documents that leave under all versions; unknown
-        ones are ignored, and an id in both is deleted first and then inserted. Rows of one batch that share an id,
-        null included, all count, and are later revised or deleted together.
+        that tokenizer version. ``deleted`` lists the ``doc_id`` of documents that leave under ``deleted_versions``, by
+        default all; unknown ones are ignored, and an id in both is deleted first and then inserted. Rows of one batch
+        that share an id, null included, all count, and are later revised or deleted together.
         """
         if str(batch_id) in self.batch_ids():
             return False
@@ -86,7 +92,8 @@ class TokenLedger:
                 added = materialize(derive(counts, n_documents="1L").select(*_ENTRY_KEY, *MEASURES))
             touched = added.select("doc_id", "tokenizer_version")
             if deleted is not None:
-                touched = touched.unionByName(deleted.select(doc_id()), allowMissingColumns=True)
+                for version in [None] if deleted_versions is None else deleted_versions:
+                    touched = touched.union(deleted.select(doc_id(), F.lit(version).cast("string")))
             entries = materialize(_net(added.unionByName(self._retractions(touched)), _ENTRY_KEY))
             totals = _net(self.totals().unionByName(entries.drop("doc_id")), DIMENSIONS)
             self._write(entries, totals, [f"{len(self._table.parts()):08d}-{batch_id}"])
