@@ -1,6 +1,7 @@
 """Trained models find the planted patterns in held-out data, and training can be resumed."""
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -149,6 +150,21 @@ def test_every_training_sample_is_used_once_per_epoch_and_adam_carries_on(spark,
     assert steps == [140, 280]
 
 
+def test_members_take_their_passes_side_by_side_and_end_with_the_same_weights(spark, workspace, monkeypatch):
+    settings = replace(PAIR, max_epochs=1, samples_per_update=100)
+    plans, update, meeting = [ModelPlan("m", sequence_network(5, 2), "noise")], trainer._update, Barrier(2, timeout=60)
+
+    def meet(*arguments):
+        meeting.wait()
+        update(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(trainer, "_update", meet)
+        apart = train_ensembles(noise(spark), plans, settings, workspace.folder("apart"))["m"]
+    monkeypatch.setattr(trainer, "STEPS_AT_ONCE", 1)
+    assert apart.digest == train_ensembles(noise(spark), plans, settings, workspace.folder("together"))["m"].digest
+
+
 def test_a_diverged_member_fails_the_job(spark, workspace):
     plans, settings = [ModelPlan("m", sequence_network(5, 2), "noise")], replace(PAIR, max_epochs=1)
     with pytest.raises(PythonException, match="not finite"):
