@@ -87,6 +87,19 @@ def test_each_market_gets_its_own_head_on_unchanged_blocks(spark, odd_data, work
     assert_same_rows(*(rows.selectExpr("member_no", "tensor_name", "posexplode(weights)") for rows in blocks), 0)
 
 
+def test_heads_learn_from_one_stored_copy_of_each_chart(spark, odd_data, monkeypatch):
+    stored, train_together = [], trainer._train_together
+
+    def watch(portions, members, *arguments):
+        charts = sum({member.plan.model_id: member.samples for member in members}.values())
+        stored.append((portions.count() / charts, [name for name, kind in portions.dtypes if kind == "binary"]))
+        train_together(portions, members, *arguments)
+
+    monkeypatch.setattr(trainer, "_train_together", watch)
+    transfers.finetune_market_head(spark, odd_data, settings=replace(transfers.HEAD_SETTINGS, max_epochs=1))
+    assert stored == [(1, ["image"])]
+
+
 def test_models_retrained_per_market_earn_its_planted_pattern(spark, odd_data):
     summary = transfers.market_retrain_backtest(spark, odd_data).where("weighting = 'ew' AND bucket = 'H-L'")
     assert column(summary, "(market, sharpe > 3)", "market") == [("Nord", True), ("Sørland", True)]
