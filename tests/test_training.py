@@ -1,6 +1,7 @@
 """Trained models find the planted patterns in held-out data, and training can be resumed."""
 
 from dataclasses import replace
+from pathlib import Path
 from threading import Barrier
 
 import numpy as np
@@ -178,6 +179,24 @@ def test_members_take_their_passes_side_by_side_and_end_with_the_same_weights(sp
     assert apart.digest == train_ensembles(noise(spark), plans, settings, workspace.folder("together"))["m"].digest
 
 
+def test_a_pass_leaves_no_shuffle_files(spark, workspace, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, update, left = [Path(name) for name in disk.localDirsString()], trainer._update, []
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def watch(*arguments):
+        before = shuffle_files()
+        update(*arguments)
+        left.append(shuffle_files() - before)
+
+    monkeypatch.setattr(trainer, "_update", watch)
+    plans = [ModelPlan("m", sequence_network(5, 2), "noise")]
+    train_ensembles(noise(spark), plans, replace(PAIR, max_epochs=2), workspace)
+    assert left == [set(), set()]
+
+
 def test_a_diverged_member_fails_the_job(spark, workspace):
     plans, settings = [ModelPlan("m", sequence_network(5, 2), "noise")], replace(PAIR, max_epochs=1)
     with pytest.raises(PythonException, match="not finite"):
