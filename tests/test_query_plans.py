@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import data_files, day
+from tests.support import assert_same_rows, data_files, day
 from tickloom.operators.charts import ChartSpec
 from tickloom.operators.profiling import select_rows
 from tickloom.plans import backtests, charts, datasets, forecasts, samples, sequences
@@ -31,6 +31,14 @@ def test_a_stored_panel_is_pruned_and_shuffled_once(spark, odd_data, workspace):
     assert one_row.count() == 1
 
 
+def test_forward_returns_of_a_stored_panel_travel_only_with_period_ends(spark, odd_data, workspace):
+    market = cn_market(spark, odd_data).stored_in(workspace)
+    rows, ends = market.period_histories, "(ends_week OR ends_month OR ends_quarter)"
+    assert rows.where(f"NOT {ends} AND coalesce(ret_5d, ret_260d, ewma_var) IS NOT NULL").isEmpty()
+    assert_same_rows(*(each.where(ends).drop("index") for each in (rows, market.panel)), 0)
+    assert rows.count() == market.panel.count()
+
+
 def test_a_one_year_build_reads_that_year_and_its_warm_up(spark, odd_data, workspace):
     nearby = cn_market(spark, odd_data).around([2024], 40, workspace)
     plan = plan_of(chart_anchors(nearby, ChartSpec(20), ["week"], years=[2024]))
