@@ -1,5 +1,7 @@
 """Ranks are exact whether or not a group fits into one task."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,9 @@ from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, column
 from tickloom.functions.frames import aggregate, small_table
-from tickloom.operators.ranking import CrossSections, quantile, rank_normalize, top_rows
+from tickloom.operators import ranking
+from tickloom.operators.evaluation import mean_rank_correlations
+from tickloom.operators.ranking import ROWS_PER_TASK, CrossSections, quantile, rank_normalize, top_rows
 
 
 @pytest.fixture(params=["whole groups", "split groups"])
@@ -68,6 +72,30 @@ def test_rank_normalization_of_ties_nulls_and_constants(spark, either_way):
     assert column(scaled, "y", "id") == [0] * 5
 
 
+@pytest.fixture(params=[1000, 100], ids=["whole dates", "single columns"])
+def wide_dates(request, spark, monkeypatch):
+    """Six dates of 100 stocks with four columns, to be ranked in tasks of about 100 values."""
+    monkeypatch.setattr(ranking, "_VALUES_PER_TASK", 100, raising=False)
+    spark.conf.set(ROWS_PER_TASK, str(request.param))
+    values = pd.DataFrame(np.random.default_rng(3).normal(size=(600, 4)).round(1), columns=list("abcd"))
+    yield values.assign(date=np.arange(600) % 6, stock_id=range(600))
+    spark.conf.unset(ROWS_PER_TASK)
+
+
+def tasks_of_shuffles_by_date(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(date#[^)]* (\d+)\)", plan)]
+
+
+def test_rank_correlations_get_more_tasks_for_more_pairs(spark, wide_dates):
+    found = mean_rank_correlations(spark.createDataFrame(wide_dates), ["a", "b"], ["c", "d"])
+    assert tasks_of_shuffles_by_date(found) == [24]
+    expected = wide_dates.groupby("date")[list("abcd")].corr("spearman").groupby(level=1).mean()
+    assert column(found, "mean_corr", ["signal", "characteristic"]) == pytest.approx(
+        expected.loc[["a", "b"], ["c", "d"]].to_numpy().ravel(), abs=1e-12
+    )
+
+
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows(spark, count):
     top = top_rows(spark.range(4000).selectExpr("id", "0 AS key"), ["key"], "id DESC", count, "place")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.conventions import FIRST_TEST_YEAR, WEIGHTINGS
-from tickloom.functions.frames import THROUGH_HERE, aggregate, derive, fan_out, over, project, record, spread
+from tickloom.functions.frames import THROUGH_HERE, aggregate, derive, fan_out, over, project, record
 from tickloom.functions.numeric import correlation, share, softplus
 from tickloom.operators.ranking import CrossSections, mean_rank
 
@@ -114,17 +114,14 @@ def extreme_bucket_correlations(holdings: DataFrame, keys: Sequence[str], bucket
 
 def mean_rank_correlations(rows: DataFrame, signals: Sequence[str], characteristics: Sequence[str]) -> DataFrame:
     """Mean daily Spearman correlation of each signal with each characteristic, on the stocks that have both."""
-    sections = CrossSections.measure(rows.selectExpr("date", "stock_id", *signals, *characteristics), ["date"])
-    by_signal = sections.rows.selectExpr("*", f"posexplode(array({', '.join(signals)})) AS (signal, x)")
-    if sections.groups_fit:
-        # Shuffle rows while they are still wide; the characteristics unfold inside the task that ranks them.
-        by_signal = spread(by_signal, "date", "signal")
-    pairs = by_signal.selectExpr(
-        "date", "stock_id", "signal", "x", f"posexplode(array({', '.join(characteristics)})) AS (characteristic, y)"
+    wide = rows.selectExpr("date", "stock_id", *signals, *characteristics)
+    sections = CrossSections.measure(wide, ["date"], len(characteristics))
+    by_signal = sections.rows.selectExpr(
+        "date", "stock_id", *characteristics, f"posexplode(array({', '.join(signals)})) AS (signal, x)"
     )
-    complete = pairs.where("x IS NOT NULL AND y IS NOT NULL")
+    pairs = sections.subdivide(by_signal, ["signal"], len(signals)).unfold(characteristics, "characteristic", "y")
     pair = ["signal", "characteristic"]
-    dates = rank_correlations(sections.subdivide(complete, pair, len(signals) * len(characteristics)), "x", "y")
+    dates = rank_correlations(pairs.where("x IS NOT NULL AND y IS NOT NULL"), "x", "y")
     # A pair of columns that never meet still gets its row.
     all_pairs = project(
         rows.sparkSession.range(len(signals) * len(characteristics), numPartitions=1),
