@@ -96,6 +96,14 @@ def test_rank_correlations_get_more_tasks_for_more_pairs(spark, wide_dates):
     )
 
 
+def test_rank_normalization_gets_more_tasks_for_more_values(spark, wide_dates):
+    found = rank_normalize(spark.createDataFrame(wide_dates), ["date"], list("abcd"))
+    assert tasks_of_shuffles_by_date(found)[-1] == 24
+    ranks = wide_dates.groupby("date")[list("abcd")].rank().groupby(wide_dates["date"])
+    scaled = ranks.transform(lambda rank: 2 * (rank - rank.min()) / (rank.max() - rank.min()) - 1)
+    assert_same_rows(found, wide_dates.assign(**scaled))
+
+
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows(spark, count):
     top = top_rows(spark.range(4000).selectExpr("id", "0 AS key"), ["key"], "id DESC", count, "place")
