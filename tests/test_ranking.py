@@ -104,6 +104,14 @@ def test_rank_normalization_gets_more_tasks_for_more_values(spark, wide_dates):
     assert_same_rows(found, wide_dates.assign(**scaled))
 
 
+def test_rows_within_measured_groups_are_normalized_in_one_shuffle_and_never_stored(spark):
+    rows = spark.range(100).selectExpr("id % 4 AS date", "id", "double(id % 7) AS x")
+    some = rows.where("id > 20")
+    found = rank_normalize(some, ["date"], ["x"], within=CrossSections.measure(rows.select("date"), ["date"]))
+    assert not found.inputFiles() and len(tasks_of_shuffles_by_date(found)) == 1
+    assert_same_rows(found, rank_normalize(some, ["date"], ["x"]), 0)
+
+
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_rows(spark, count):
     top = top_rows(spark.range(4000).selectExpr("id", "0 AS key"), ["key"], "id DESC", count, "place")

@@ -13,7 +13,7 @@ from tickloom.functions.numeric import starred, stars_by_pvalue, stars_by_tstat
 from tickloom.operators import sequences
 from tickloom.operators.cleaning import clean_characteristics
 from tickloom.operators.evaluation import mean_rank_correlations
-from tickloom.operators.ranking import rank_normalize
+from tickloom.operators.ranking import CrossSections, rank_normalize
 from tickloom.operators.regression import Fit, Regression, fit_regressions, forecast_r2, stock_baselines
 from tickloom.operators.signals import SIGNAL_KEY
 from tickloom.plans.backtests import stored_signals
@@ -85,7 +85,8 @@ def _predictive_table(
         design, {name: target for target, name in baseline_of.items()}, f"NOT {later}", baseline_rows, keys
     )
     forecasts = [replace(fits[trained[each]], regression=each) for each in trained if fits[trained[each]]]
-    tested = design.where(later).join(baselines, [*keys, "stock_id"])
+    # Stored first, so that Spark knows their size and joins them without shuffling the design.
+    tested = design.where(later).join(materialize(baselines), [*keys, "stock_id"])
     scores = forecast_r2(tested, {fit: baseline_of[fit.regression.target] for fit in forecasts})
     return _term_table(
         design.sparkSession,
@@ -166,15 +167,19 @@ def _return_on_characteristics(
     return terms.selectExpr("signal", "spec", "term", "coef", "oos_r2")
 
 
-def _lags_with_signal(spark: SparkSession, data_dir: str, days: int) -> DataFrame:
+def _lags_with_signal(spark: SparkSession, data_dir: str, days: int, rank_returns: bool = False) -> DataFrame:
     """Complete rows of US lag features, with the ``up_prob`` of the stored chart model of the same look-back."""
     signals = stored_signals(spark, data_dir).where(f"model_id LIKE 'I{days}R%'").selectExpr(*SIGNAL_KEY, "up_prob")
-    return complete(lag_features(us_market(spark, data_dir), days)).join(signals, list(SIGNAL_KEY))
+    lags = complete(lag_features(us_market(spark, data_dir), days))
+    if not rank_returns:
+        return lags.join(signals, list(SIGNAL_KEY))
+    # No date has more rows than signals, which are far cheaper to store and count.
+    dates = CrossSections.measure(signals, ["freq", "date"])
+    return rank_normalize(lags.join(dates.rows, list(SIGNAL_KEY)), dates.keys, ["period_ret"], within=dates)
 
 
-def _return_on_lags(rows: DataFrame, days: int, method: str, first_test_year: int) -> DataFrame:
-    if method == "ols":
-        rows = rank_normalize(rows, ["freq", "date"], ["period_ret"])
+def _return_on_lags(design: DataFrame, days: int, method: str, first_test_year: int) -> DataFrame:
+    """``design`` is a stored table, whose returns are ranked if the method is least squares."""
     target = "period_ret" if method == "ols" else _rose("period_ret")
     regressions = {
         (freq, spec): Regression(method, target, features, f"freq = '{freq}'")
@@ -182,7 +187,7 @@ def _return_on_lags(rows: DataFrame, days: int, method: str, first_test_year: in
         for spec, features in _specs("up_prob", list(sequences.lag_features(days))).items()
     }
     own_baseline = f"{BASELINE_DAYS} div {by_frequency('horizon')}"
-    return _predictive_table(materialize(rows), ("freq", "spec"), regressions, first_test_year, own_baseline, ["freq"])
+    return _predictive_table(design, ("freq", "spec"), regressions, first_test_year, own_baseline, ["freq"])
 
 
 def _signal_on_lags(rows: DataFrame, days: int, method: str, first_test_year: int) -> DataFrame:
@@ -203,7 +208,8 @@ def return_on_lag_features(
     first_test_year: int = FIRST_TEST_YEAR,
 ) -> DataFrame:
     """Whether the chart signal predicts returns beyond a regression on the same scaled prices and volumes."""
-    terms = _return_on_lags(_lags_with_signal(spark, data_dir, days), days, method, first_test_year)
+    design = materialize(_lags_with_signal(spark, data_dir, days, rank_returns=method == "ols"))
+    terms = _return_on_lags(design, days, method, first_test_year)
     table = terms.selectExpr("freq", "spec", "term", "coef", "tstat", "oos_r2")
     return Workspace(spark, out_dir).save("return_on_lag_features", table, file_format="csv")
 
@@ -230,7 +236,7 @@ def lag_regression_report(
     first_test_year: int = FIRST_TEST_YEAR,
 ) -> DataFrame:
     """The regressions of the signal and of returns on the lag features in one table, with starred coefficients."""
-    rows = materialize(_lags_with_signal(spark, data_dir, days))
+    rows = materialize(_lags_with_signal(spark, data_dir, days, rank_returns=method == "ols"))
     of_signal, of_return = side_by_side(
         spark, lambda regress: regress(rows, days, method, first_test_year), (_signal_on_lags, _return_on_lags)
     )
