@@ -7,7 +7,8 @@ import pytest
 from tests.support import assert_same_rows, bars_with_returns, column, data_files, defined, run_sql, weekdays
 from tickloom.conventions import FORWARD_HORIZONS
 from tickloom.functions.frames import derive, small_table
-from tickloom.operators import returns
+from tickloom.operators import incremental, returns
+from tickloom.operators.dedupe import keep_last
 from tickloom.plans.ingest import apply_corrections
 from tickloom.plans.markets import us_market
 from tickloom.plans.panels import extend_panel
@@ -89,6 +90,32 @@ def test_corrections_do_not_depend_on_the_order_or_repetition_of_loads(spark, od
     assert_same_rows(apply_corrections(spark, loads), run_sql(latest, usable=defined("usable_us_lines", odd_data)))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_a_load_too_large_to_broadcast_is_merged_in_one_shuffle(spark, workspace, monkeypatch, broadcast_keys):
+    def merge(first, last, line_no):
+        lines = spark.range(first, last).selectExpr(
+            "id AS stock_id", "date_add(DATE'2024-01-01', int(id % 50)) AS date", f"{line_no} AS line_no"
+        )
+        incremental.upsert(table, materialize(lines), key, lambda rows: keep_last(rows, key, ["line_no"]))
+
+    def watch(rows, parts):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_parts(rows, parts)
+
+    table, key = workspace.table("lines", "period"), ["stock_id", "date"]
+    plans, write_parts = [], table.write_parts
+    monkeypatch.setattr(table, "write_parts", watch)
+    monkeypatch.setattr(incremental, "_MAX_BROADCAST_KEYS", broadcast_keys, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merge(0, 100, 1)
+        merge(90, 200, 2)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [plan.count("- Exchange ") for plan in plans] == [1, 1]
+    assert column(table.read(), "line_no", "stock_id") == [1] * 90 + [2] * 110
+
+
 def rewritten_periods(folder, before):
     return {path.parent.name.removeprefix("period=") for path in data_files(folder) - before}
 
