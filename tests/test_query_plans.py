@@ -64,6 +64,16 @@ def test_the_looks_of_a_grid_share_one_scan_shuffle_and_sort(spark, odd_data, wo
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_grid_built_in_one_step_stores_only_tightly_packed_samples(spark, odd_data, workspace, tmp_path):
+    market, spec = cn_market(spark, odd_data), ChartSpec(5)
+    (built,) = datasets.build_chart_datasets(market, [spec], ["month"], workspace)
+    assert not data_files(tmp_path, "panel")
+    assert {path.suffixes[-2] for path in data_files(tmp_path, "samples")} == {".zstd"}
+    apart = workspace.folder("apart")
+    from_stored = datasets.build_chart_dataset(market.stored_in(apart), spec, ["month"], apart)
+    assert_same_rows(built, from_stored, 0)
+
+
 def test_a_second_backtest_reads_only_its_years_of_the_stored_returns(spark, odd_data, workspace, tmp_path):
     backtests.backtest_summary(spark, odd_data, workspace.root)
     stored = data_files(tmp_path, "period_returns")
