@@ -75,6 +75,8 @@ def volatility_feed(workspace: Workspace, unit: str = "month") -> Feed:
 
     def periods(bars: DataFrame) -> DataFrame:
         log_growth = "IF(ret > -1, log1p(ret), double('-infinity'))"
+        # The bars are narrower than the terms made from them, so they go through the shuffle first.
+        bars = bars.repartition("stock_id", "period")
         days = derive(bars, days="1L", last_date="date", squares="ret * ret", log_growth=log_growth, last_close="close")
         return condense(days, "stock_id", "period")
 
