@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, column, data_files, defined, run_sql
 from tickloom.functions.frames import derive, small_table
 from tickloom.operators.charts import ChartSpec, draw_charts
 from tickloom.operators.evaluation import monthly_accuracy
+from tickloom.operators.incremental import period_of
 from tickloom.operators.returns import with_return_index
 from tickloom.plans.backtests import signal_returns, us_period_returns
 from tickloom.plans.markets import cn_market
@@ -94,3 +95,13 @@ def test_signal_accuracy(spark, odd_data, workspace, deliver):
     assert_same_rows(
         in_two_runs(feed, deliver, "predictions"), monthly_accuracy(signal_returns(spark, odd_data), ["model_id"])
     )
+
+
+@pytest.mark.parametrize("unit, shuffles", [("month", False), ("quarter", True)])
+def test_only_periods_longer_than_a_chart_are_shuffled_to_be_trimmed(spark, odd_data, workspace, unit, shuffles):
+    spec = ChartSpec(20)
+    feed = monitors.latest_chart_feed(workspace, spec, unit)
+    lines = derive(feed.resolve(feed.parse(load_table(spark, odd_data, "cn_daily"))), period=period_of(unit))
+    tails = feed.digest(workspace.save("lines", lines))
+    assert ("Exchange" in tails._jdf.queryExecution().executedPlan().toString()) == shuffles
+    assert max(column(tails.groupBy("stock_id", "period").count(), "count", "period")) <= spec.rows_needed

@@ -9,7 +9,7 @@ from tickloom.operators import cleaning, signals
 from tickloom.operators.charts import ChartSpec, draw_charts
 from tickloom.operators.dedupe import keep_first
 from tickloom.operators.evaluation import monthly_accuracy
-from tickloom.operators.incremental import period_of
+from tickloom.operators.incremental import UNITS, period_of
 from tickloom.operators.ranking import top_rows
 from tickloom.operators.returns import BY_STOCK, EWMA_DECAY, decayed_count, with_return_index
 from tickloom.sources.store import Workspace
@@ -41,7 +41,9 @@ def latest_chart_feed(workspace: Workspace, spec: ChartSpec, unit: str = "month"
         return top_rows(bars, keys, "date DESC", spec.rows_needed, "_age").drop("_age")
 
     def period_tails(lines: DataFrame) -> DataFrame:
-        return last_bars(cleaning.clean_cn_daily(lines, keep=("period",)), "stock_id", "period")
+        bars = cleaning.clean_cn_daily(lines, keep=("period",))
+        # A stock has one bar a day at most, so a short period is its own tail and needs no shuffle.
+        return bars if UNITS[unit] <= spec.rows_needed else last_bars(bars, "stock_id", "period")
 
     def draw(bars: DataFrame) -> DataFrame:
         history = derive(with_return_index(last_bars(bars, "stock_id")), is_latest=f"lead(date) {BY_STOCK} IS NULL")
