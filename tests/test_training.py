@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from tests.brute_force import total_loss
 from tests.support import area_under_roc, assert_same_rows, column, data_files, day, defined
-from tickloom.functions.frames import derive, project
+from tickloom.functions.frames import derive, project, small_table
 from tickloom.models import training as trainer
 from tickloom.models import weights as stored_weights
 from tickloom.models.architecture import chart_network, sequence_network, variants
@@ -197,6 +197,21 @@ def test_a_pass_leaves_no_shuffle_files(spark, workspace, monkeypatch):
     assert left == [set(), set()]
 
 
+def test_a_pass_opens_only_the_files_of_its_own_dataset_and_portion(spark, workspace, monkeypatch):
+    names, files, train_together = ["Sørland/north", "it's: all"], [], trainer._train_together
+
+    def watch(portions, *arguments):
+        files.extend(portions.selectExpr("input_file_name() AS file", "dataset", "portion").distinct().collect())
+        train_together(portions, *arguments)
+
+    monkeypatch.setattr(trainer, "_train_together", watch)
+    samples = noise(spark).drop("dataset").crossJoin(small_table(spark, zip(names), "dataset string"))
+    plans = [ModelPlan(f"m{number}", sequence_network(5, 2), name) for number, name in enumerate(names)]
+    models = train_ensembles(samples, plans, replace(PAIR, members=1, max_epochs=1, samples_per_update=50), workspace)
+    assert len(files) == len({row.file for row in files}) == 2 * 4
+    assert models["m0"].digest == models["m1"].digest
+
+
 def test_a_diverged_member_fails_the_job(spark, workspace):
     plans, settings = [ModelPlan("m", sequence_network(5, 2), "noise")], replace(PAIR, max_epochs=1)
     with pytest.raises(PythonException, match="not finite"):
