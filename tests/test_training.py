@@ -212,6 +212,27 @@ def test_a_pass_opens_only_the_files_of_its_own_dataset_and_portion(spark, works
     assert models["m0"].digest == models["m1"].digest
 
 
+def test_replicas_get_their_samples_without_a_shuffle_however_they_share_tasks(spark, workspace, monkeypatch):
+    passes, sum_blocks, digests = [], trainer.sum_blocks, []
+
+    def watch(blocks, *arguments):
+        passes.append(blocks._jdf.queryExecution().executedPlan().toString())
+        return sum_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(trainer, "sum_blocks", watch)
+    samples = derive(noise(spark), dataset="IF(int(stock_id) < 80, 'a', 'b')")
+    plans = [ModelPlan(name, sequence_network(5, 2), name) for name in "ab"]
+    for tasks, some in ((1, plans), (6, plans[1:])):
+        spark.conf.set(trainer.TRAINING_TASKS, str(tasks))
+        try:
+            models = train_ensembles(samples, some, replace(PAIR, max_epochs=1), workspace.folder(str(tasks)))
+            digests.append(models["b"].digest)
+        finally:
+            spark.conf.unset(trainer.TRAINING_TASKS)
+    assert len(passes) == 2 and not any("Exchange" in plan for plan in passes)
+    assert digests[0] == digests[1]
+
+
 def test_a_diverged_member_fails_the_job(spark, workspace):
     plans, settings = [ModelPlan("m", sequence_network(5, 2), "noise")], replace(PAIR, max_epochs=1)
     with pytest.raises(PythonException, match="not finite"):
