@@ -25,3 +25,8 @@ def test_images_are_read_in_place(kind):
 def test_uneven_or_missing_images_are_refused(values):
     with pytest.raises(ValueError, match="equally long"):
         arrays.byte_matrix(pa.array(values))
+
+
+def test_packed_lists_read_like_the_lists():
+    column = pa.array([[9.0], [0.1, None], [-2.5, 1e30]], pa.list_(pa.float32()))[1:]
+    assert np.array_equal(arrays.number_matrix(arrays.pack_singles(column), 2), arrays.list_matrix(column, 2))

@@ -233,6 +233,19 @@ def test_replicas_get_their_samples_without_a_shuffle_however_they_share_tasks(s
     assert digests[0] == digests[1]
 
 
+def test_passes_read_sequences_as_four_bytes_per_step(spark, workspace, monkeypatch):
+    lengths, train_together = [], trainer._train_together
+
+    def watch(portions, *arguments):
+        lengths.extend(portions.selectExpr(*(f"octet_length({name})" for name in CHANNELS)).distinct().collect())
+        train_together(portions, *arguments)
+
+    monkeypatch.setattr(trainer, "_train_together", watch)
+    plans = [ModelPlan("m", sequence_network(5, 2), "noise")]
+    train_ensembles(noise(spark), plans, replace(PAIR, max_epochs=1), workspace)
+    assert lengths == [(4 * 5,) * len(CHANNELS)]
+
+
 def test_a_diverged_member_fails_the_job(spark, workspace):
     plans, settings = [ModelPlan("m", sequence_network(5, 2), "noise")], replace(PAIR, max_epochs=1)
     with pytest.raises(PythonException, match="not finite"):
