@@ -1,15 +1,19 @@
 """The shape of the physical plans, which decides how jobs behave on large data."""
 
 import re
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, data_files, day
 from tickloom.operators.charts import ChartSpec
 from tickloom.operators.profiling import select_rows
-from tickloom.plans import backtests, charts, datasets, forecasts, samples, sequences
+from tickloom.plans import backtests, charts, datasets, forecasts, samples, sequences, training
 from tickloom.plans.datasets import chart_anchors
+from tickloom.plans.experiments import Study
 from tickloom.plans.markets import cn_market, us_market
+from tickloom.sources import store
 
 
 def plan_of(rows):
@@ -83,6 +87,21 @@ def test_a_second_backtest_reads_only_its_years_of_the_stored_returns(spark, odd
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >= 2024", plan_of(again))
 
 
+def test_a_chinese_experiment_merges_the_vendor_rows_once(spark, odd_data, workspace, monkeypatch):
+    settings, write_folder, from_vendor = replace(training.QUICK, members=1, max_epochs=1), store.write_folder, []
+
+    def watch(rows, path, *arguments):
+        if any("cn_daily" in name for name in rows.inputFiles()):
+            from_vendor.append(Path(path).parent.stem)
+        write_folder(rows, path, *arguments)
+
+    monkeypatch.setattr(store, "write_folder", watch)
+    results = training.cn_chart_experiment(spark, odd_data, workspace.root, settings=settings)
+    assert from_vendor == ["bars", "calendar"]
+    unstored = Study(cn_market(spark, odd_data), settings, workspace.folder("unstored"))
+    assert_same_rows(results, unstored.run([training.WEEKLY_CHARTS]), 1e-8)
+
+
 def test_a_calendar_reads_only_the_date_column(spark, odd_data):
     assert "ReadSchema: struct<trddt:string>" in plan_of(cn_market(spark, odd_data).calendar)
 

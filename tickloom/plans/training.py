@@ -124,7 +124,8 @@ def cn_chart_experiment(
 ) -> DataFrame:
     """Train a chart ensemble on the Chinese market itself, then measure and backtest it out of sample."""
     experiment = Experiment(f"I{look_back}R{horizon}", ChartSpec(look_back), frequency_of_horizon(horizon).name)
-    return Study(cn_market(spark, data_dir), settings, Workspace(spark, out_dir)).run([experiment])
+    workspace = Workspace(spark, out_dir)
+    return Study(cn_market(spark, data_dir).with_stored_bars(workspace), settings, workspace).run([experiment])
 
 
 def training_filter_comparison(
