@@ -1,5 +1,6 @@
 """Trained models find the planted patterns in held-out data, and training can be resumed."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from threading import Barrier
@@ -233,6 +234,27 @@ def test_replicas_get_their_samples_without_a_shuffle_however_they_share_tasks(s
     assert digests[0] == digests[1]
 
 
+def test_the_passes_of_an_epoch_share_one_query_and_each_reads_one_flat_portion(spark, workspace, monkeypatch):
+    epochs, scans, shares, sum_blocks = [], [], trainer._shares, trainer.sum_blocks
+
+    def count(*arguments):
+        epochs.append(arguments[-1])
+        return shares(*arguments)
+
+    def watch(blocks, *arguments):
+        scans.append(blocks._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata())
+        return sum_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(trainer, "_shares", count)
+    monkeypatch.setattr(trainer, "sum_blocks", watch)
+    settings = replace(PAIR, members=1, max_epochs=2, samples_per_update=50)
+    train_ensembles(noise(spark), [ModelPlan("m", sequence_network(5, 2), "noise")], settings, workspace)
+    assert epochs == [0, 1]
+    read = [re.findall(r"portion#\d+ = (\d+)", scan.apply("PartitionFilters")) for scan in scans]
+    assert sorted(read) == [[portion] for portion in "00112233"]
+    assert not any("array" in scan.apply("ReadSchema") for scan in scans)
+
+
 def test_passes_read_sequences_as_four_bytes_per_step(spark, workspace, monkeypatch):
     lengths, train_together = [], trainer._train_together
 
